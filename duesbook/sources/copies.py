@@ -1,0 +1,43 @@
+"""A stored copy of a source table that takes inserts, updates and deletes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from duesbook.operators.changes import apply_changes, latest_changes
+from duesbook.sources.schemas import SOURCE_SCHEMAS
+from duesbook.sources.store import Draft, ResultStore, StoredTable, StoreView
+from duesbook.sources.tables import read_table
+
+
+class StoredCopy:
+    """The table as first copied, plus the latest change per id, merged when it is read.
+
+    An upsert therefore writes only its changes, never the whole table. As the time of each change
+    and the deletes are kept, batches may be applied twice or in any order.
+    """
+
+    def __init__(self, table: str, change_table: str):
+        self._source = table
+        self._base = StoredTable(f"{table}/base", SOURCE_SCHEMAS[table])
+        self._changes = StoredTable(
+            f"{table}/changes", SOURCE_SCHEMAS[change_table], merge=latest_changes
+        )
+
+    def create(self, store: ResultStore, data_dir: str) -> None:
+        """Copy the source table into the store, unless it is there already."""
+        if not store.has(self._base):
+            with store.publish() as draft:
+                draft.write(self._base, read_table(store.spark, data_dir, self._source, check=True))
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        """Apply changes; they take effect when the draft is published."""
+        draft.append(self._changes, latest_changes(changes))
+
+    def read(self, store: StoreView) -> DataFrame:
+        """The current rows."""
+        return apply_changes(store.read(self._base), store.read(self._changes))
+
+
+PARTNER_COPY = StoredCopy("partners", "partner_changes")
+LINE_COPY = StoredCopy("membership_lines", "line_changes")
