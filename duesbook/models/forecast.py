@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duesbook.operators.coverage import branch_movements
 from duesbook.period import REPORT_YEAR
 from duesbook.rules import NO_ORGANISATION
-from duesbook.sources.scratch import materialize_counting
+from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import read_snapshot, read_table
 
 # Members who have renewed before and those who just came stay at different rates, and the usual
@@ -28,12 +28,12 @@ def branch_budget_forecast(
     make-up of the year before. Without any history the forecast repeats the last count.
     """
     movements = branch_movements(read_snapshot(spark, data_dir), year)
-    is_training = f"year BETWEEN {year - 1 - training_years} AND {year - 2}"
-    history, examples = materialize_counting(_with_predictors(movements), is_training)
+    history = materialize(_with_predictors(movements))
+    examples = history.where(F.col("year").between(year - 1 - training_years, year - 2))
 
     forecast = F.col("covered").cast("double")
-    if examples:
-        weights = _fit(history.where(is_training))
+    if not examples.isEmpty():
+        weights = _fit(examples)
         estimate = sum(F.col(name) * weight for name, weight in zip(PREDICTORS, weights))
         forecast = F.greatest(estimate, F.lit(0.0))
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions.membership import is_paid
@@ -41,15 +40,9 @@ def lapse_risk(
     snapshot = read_snapshot(spark, data_dir)
     examples = materialize(member_profiles(snapshot, scored_year - training_years, scored_year))
     members = examples.where(F.col("year") == scored_year)
-    columns = ["member_id", "years_covered", "lapsed"]
-    if members.isEmpty():
-        return members.select(*columns, F.lit(0.0).alias("risk"))
-
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=4096)
-    learner = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-4)
-    model = learner.fit(hasher.transform(_outcomes_per_profile(examples, scored_year)))
-    scored = model.transform(hasher.transform(members))
-    return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    log_odds = F.lit(0.0) if members.isEmpty() else _learn_log_odds(examples, scored_year)
+    risk = 1 / (1 + F.exp(-log_odds))
+    return members.select("member_id", "years_covered", "lapsed", risk.alias("risk"))
 
 
 def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> DataFrame:
@@ -80,17 +73,28 @@ def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> Data
             "year",
             "years_covered",
             "NOT array_contains(years, year + 1) AS lapsed",
-            *(f"string({value}) AS {trait}" for trait, value in TRAITS.items()),
+            *(f"concat('{trait}=', {value}) AS {trait}" for trait, value in TRAITS.items()),
         )
     )
 
 
-def _outcomes_per_profile(examples: DataFrame, before_year: int) -> DataFrame:
-    """Weighted training rows. The optimizer's passes then read profiles rather than members."""
-    outcomes = examples.groupBy(*TRAITS).agg(
-        F.expr(f"count_if(year < {before_year} AND lapsed) AS lapses"),
-        F.expr(f"count_if(year < {before_year} AND NOT lapsed) AS renewals"),
+def _learn_log_odds(examples: DataFrame, before_year: int) -> Column:
+    """Fit on the years before the given one, and return the model as a sum of points per trait.
+
+    Examples are counted per profile first, so the optimizer's passes never read single members.
+    """
+    outcomes = materialize(
+        examples.groupBy(*TRAITS).agg(
+            F.expr(f"count_if(year < {before_year} AND lapsed) AS lapses"),
+            F.expr(f"count_if(year < {before_year} AND NOT lapsed) AS renewals"),
+        )
     )
-    return materialize(
-        outcomes.selectExpr(*TRAITS, "stack(2, 1D, lapses, 0D, renewals) AS (label, members)")
+    training = outcomes.selectExpr(
+        f"array({', '.join(TRAITS)}) AS traits",
+        "stack(2, 1D, lapses, 0D, renewals) AS (label, members)",
     ).withColumn("weight", F.col("members") + PRIOR_WEIGHT)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(training)
+    learner = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-4)
+    model = learner.fit(encoder.transform(training))
+    points = F.map_from_arrays(F.lit(encoder.vocabulary), F.lit(model.coefficients.toArray()))
+    return sum((points[F.col(trait)] for trait in TRAITS), F.lit(model.intercept))

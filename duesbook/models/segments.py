@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duesbook.operators.coverage import member_years
 from duesbook.operators.organisations import Directory, sum_by_branch
 from duesbook.period import REPORT_YEAR
-from duesbook.sources.scratch import materialize, materialize_counting
+from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot, read_snapshot
 
 GROWTH_YEARS = 3
@@ -36,9 +36,9 @@ def branch_segments(
     The groups come from k-means on the standardised measures, and are numbered from 1 by rising
     size of their branches. ``rate_gap`` is how much more a branch is paid per member than its peers.
     """
-    profiles, branches = materialize_counting(branch_profiles(read_snapshot(spark, data_dir), year))
+    profiles = materialize(branch_profiles(read_snapshot(spark, data_dir), year))
     grouped = profiles.withColumn("segment", F.lit(1))
-    if min(branches, segments) > 1:
+    if min(profiles.count(), segments) > 1:
         grouped = materialize(_cluster(profiles, segments, seed))
     peers = grouped.groupBy("segment").agg(
         F.expr("count(*) AS segment_size"), F.expr("double(avg(rate)) AS peer_rate")

@@ -9,7 +9,7 @@ from duesbook.functions.membership import is_person
 from duesbook.functions.text import fold_zip
 from duesbook.operators.cohorts import as_members
 from duesbook.operators.organisations import Directory
-from duesbook.operators.skew import shared, skew_join
+from duesbook.operators.skew import HotKeys, shared, skew_join
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import read_table
 
@@ -32,11 +32,10 @@ def branch_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     advised = persons
     for clue in CLUES:
         by_clue = proposals.where(F.col("clue") == clue).selectExpr(
-            f"value AS {clue}", f"proposal AS by_{clue}", "demand"
-        )
-        advised = skew_join(
-            advised, by_clue.drop("demand"), [clue], spread_by=["member_id"], demand=by_clue
+            f"value AS {clue}", f"proposal AS by_{clue}", "voters"
         )
+        hot = HotKeys(by_clue, [clue], weight="voters")
+        advised = skew_join(advised, by_clue.drop("voters"), [clue], spread_by=["member_id"], hot=hot)
     overall = proposals.where("clue = 'none'").select(F.max("proposal")).scalar()
     best = F.coalesce(F.greatest(*(f"by_{clue}" for clue in CLUES)), overall)
     return advised.withColumn("best", best).selectExpr(
@@ -84,7 +83,7 @@ def _proposals(training: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(votes) / (sum(votes) + 1) AS confidence"),
             F.expr("min_by(known_branch_id, struct(-votes, known_branch_id)) AS branch_id"),
-            F.expr("sum(votes) AS demand"),
+            F.expr("sum(votes) AS voters"),
         )
-        .selectExpr("clue", "value", "struct(confidence, branch_id) AS proposal", "demand")
+        .selectExpr("clue", "value", "struct(confidence, branch_id) AS proposal", "voters")
     )

@@ -7,6 +7,8 @@ reduction starts in the scan tasks, so an account with a third of all lines is n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,29 +104,39 @@ def classify(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
     However many runs there are, this takes one scan and one shuffle of the lines and one join to
     the partners. Spark computes the aggregates that runs have in common only once.
     """
-    in_play = membership.is_paid()
-    if any(run.rules.late_cancellations for run in runs):
-        in_play |= membership.is_canceled()
-    lines = membership_product_lines(snapshot.lines.where(in_play), snapshot.products)
-    reasons = sorted({reason for run in runs for reason in run.rules.accepted_reasons})
-    partners = eligible_members(snapshot.partners, CountingRules(accepted_reasons=tuple(reasons)))
-
-    facts, cohorts = [], []
+    aggregates, cohorts, may_count = [], [], []
     for index, run in enumerate(runs):
         known = membership.is_known(run.period)
-        first_paid = F.min(F.when(known & membership.is_paid(), F.col("date_from")))
-        renewing = F.bool_or(known & membership.renews(run.period, run.rules))
-        facts += [first_paid.alias(f"first_paid_{index}"), renewing.alias(f"renewing_{index}")]
-        cohorts.append(cohort_of(run, F.col(f"first_paid_{index}"), F.col(f"renewing_{index}")))
-
+        paid_from = F.when(known & membership.is_paid(), F.col("date_from"))
+        renews = known & membership.renews(run.period, run.rules)
+        aggregates.append(F.min(paid_from).alias(f"first_paid_{index}"))
+        aggregates.append(F.bool_or(renews).alias(f"renewing_{index}"))
+        first_paid, renewing = F.col(f"first_paid_{index}"), F.col(f"renewing_{index}")
+        may_count.append(renewing | membership.in_new_window(first_paid, run.period))
+        cohorts.append(cohort_of(run, first_paid, renewing))
+    histories = per_member(_lines_in_play(snapshot, runs), *aggregates).where(reduce(or_, may_count))
+
+    reasons = tuple(sorted({reason for run in runs for reason in run.rules.accepted_reasons}))
     needs_no_line = any(run.rules.new_by is NewBy.CREATION for run in runs)
     return (
-        partners.join(per_member(lines, *facts), "member_id", "left" if needs_no_line else "inner")
+        eligible_members(snapshot.partners, CountingRules(accepted_reasons=reasons))
+        .join(histories, "member_id", "left" if needs_no_line else "inner")
         .select("*", F.array(*cohorts).alias("cohorts"))
         .where("array_max(cohorts) IS NOT NULL")
     )
 
 
+def _lines_in_play(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
+    """The lines that can matter to any of the runs, by tests that the scan can apply."""
+    state_counts = membership.is_paid()
+    if any(run.rules.late_cancellations for run in runs):
+        state_counts |= membership.is_canceled()
+    periods = [run.period for run in runs]
+    last_start = max(max(p.new_to, p.renewal_cutoff, p.renewal_to) for p in periods)
+    lines = snapshot.lines.where(state_counts & (F.col("date_from") <= last_start))
+    return membership_product_lines(lines, snapshot.products)
+
+
 def cohort_of(run: Run, first_paid: Column, renewing: Column) -> Column:
     """A partner's cohort, or null, given their first paid day and whether a line renews them."""
     joined = membership.created_or_start() if run.rules.new_by is NewBy.CREATION else first_paid

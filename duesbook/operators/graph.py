@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.operators.skew import shared, skew_join
-from duesbook.sources.scratch import materialize, materialize_counting
+from duesbook.sources.scratch import materialize
 
 
 def ancestors(starts: DataFrame, partners: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def _reachable(starts: DataFrame, partners: DataFrame) -> DataFrame:
             .agg(F.expr("min(depth) AS depth"))
         )
         span *= 2
-        paths, still_growing = materialize_counting(first_visits, f"depth = {span - 1}")
-        if not still_growing:
+        paths = materialize(first_visits)
+        if paths.where(f"depth = {span - 1}").isEmpty():
             return paths
         halfway = jumps.selectExpr("ancestor_id AS origin", "target AS ancestor_id")
         jumps = skew_join(halfway, jumps, ["ancestor_id"], "inner", spread_by=["origin"])
@@ -73,9 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are only ever aggregated, so neither long chains nor hubs are a problem.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links, unsettled = materialize_counting(links.distinct())
-    while unsettled:
-        links, unsettled = materialize_counting(_small_star(shared(_large_star(links))), "moved")
+    links = materialize(links.distinct().withColumn("moved", F.lit(True)))
+    while not links.where("moved").isEmpty():
+        links = materialize(_small_star(shared(_large_star(links))))
     # Only stars are left, each centred on the least id of its component.
     leaves = links.selectExpr("high AS node", "low AS component")
     return leaves.unionByName(links.selectExpr("low AS node", "low AS component").distinct())

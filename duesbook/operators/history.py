@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.operators.changes import IS_DELETE, latest_per_key
-from duesbook.operators.skew import shared, skew_join
+from duesbook.operators.skew import HotKeys, shared, skew_join
 from duesbook.operators.timeline import along_timeline, following, last_known, previous, running_sum
 from duesbook.rules import NO_ORGANISATION
 
@@ -83,8 +83,8 @@ def branch_as_of(events: DataFrame, partners: DataFrame, changes: DataFrame) ->
     ).where("is_event")
 
     snapshot = partners.selectExpr("id AS partner", f"{NAMED_BRANCH} AS snapshot_branch_id")
-    demand = owned.selectExpr("partner", "1 AS demand")
-    resolved = skew_join(dated, snapshot, ["partner"], spread_by=["change_id"], demand=demand)
+    hot = HotKeys(owned, ["partner"])
+    resolved = skew_join(dated, snapshot, ["partner"], spread_by=["change_id"], hot=hot)
     return resolved.selectExpr(
         *events.columns,
         "nvl2(in_force, in_force.branch_id, snapshot_branch_id) AS branch_id",

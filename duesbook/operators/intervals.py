@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesbook.operators.skew import shared, skew_join
+from duesbook.operators.skew import HotKeys, shared, skew_join
 
 
 def day_intervals(lines: DataFrame) -> DataFrame:
@@ -77,16 +77,15 @@ def overlapping_intervals(intervals: DataFrame, key: str, identity: str) -> Data
         .select(key, "point", "opens", "closes", "opened", "closed", "crowded")
     )
     at_start = totals.where("opens > 0").selectExpr(
-        key, "point AS start", "opens AS demand", "closed AS over", "crowded AS crowded_before"
+        key, "point AS start", "opens", "closed AS ended", "crowded AS crowded_before"
     )
     at_stop = totals.where("closes > 0").selectExpr(
-        key, "point AS stop", "closes AS demand", "opened - opens AS begun", "crowded"
+        key, "point AS stop", "closes", "opened - opens AS begun", "crowded"
     )
     measured = intervals
-    for end, at_end in (("start", at_start), ("stop", at_stop)):
-        measured = skew_join(
-            measured, at_end.drop("demand"), [key, end], "inner", spread_by=[identity], demand=at_end
-        )
+    for end, at_end, count in (("start", at_start, "opens"), ("stop", at_stop, "closes")):
+        hot = HotKeys(at_end, [key, end], weight=count)
+        measured = skew_join(measured, at_end, [key, end], "inner", spread_by=[identity], hot=hot)
     return measured.selectExpr(
-        *intervals.columns, "begun - over - 1 AS others", "crowded - crowded_before AS shared"
+        *intervals.columns, "begun - ended - 1 AS others", "crowded - crowded_before AS shared"
     ).where("others > 0")

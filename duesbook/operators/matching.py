@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duesbook.functions.membership import is_person
 from duesbook.functions.text import compose_accents, fold_email, fold_text, fold_zip
 from duesbook.operators.graph import connected_components
-from duesbook.operators.skew import shared, skew_join
+from duesbook.operators.skew import HotKeys, shared, skew_join
 from duesbook.sources.scratch import materialize
 
 MATCHED_COLUMNS = ("name", "zip", "email")
@@ -47,14 +47,15 @@ def _match_keys(persons: DataFrame) -> DataFrame:
 
 def person_clusters(persons: DataFrame) -> DataFrame:
     """Group folded persons who are connected by chains of matches; loners are left out."""
-    keyed = shared(_match_keys(persons).where("sign = 1").drop("sign"))
+    keyed = _match_keys(persons).where("sign = 1")
     # Linking everybody under a key to its least id connects them with n - 1 edges.
-    hubs = (
+    hubs = shared(
         keyed.groupBy("key")
-        .agg(F.expr("min(member_id) AS b"), F.expr("count(*) AS demand"))
-        .where("demand > 1")
+        .agg(F.expr("min(member_id) AS b"), F.expr("count(*) AS holders"))
+        .where("holders > 1")
     )
-    edges = skew_join(keyed, hubs, ["key"], "inner", spread_by=["member_id"], demand=hubs)
+    hot = HotKeys(hubs, ["key"], weight="holders")
+    edges = skew_join(keyed, hubs, ["key"], "inner", spread_by=["member_id"], hot=hot)
     members = connected_components(edges.selectExpr("member_id AS a", "b")).selectExpr(
         "node AS member_id", "component AS cluster_id"
     )
@@ -90,6 +91,29 @@ def earlier_matches(persons: DataFrame, former: DataFrame) -> DataFrame:
     )
 
 
+def _lookalikes(named: DataFrame) -> DataFrame:
+    """Set aside the many persons who cannot be within one edit of anybody.
+
+    One edit spoils at most one quarter of a name. Two names that close agree in the other three,
+    counted from the front and from the back, with quarters measured on the shorter name.
+    """
+    outlines = (
+        named.selectExpr(
+            "*", "explode(sequence(int((length(name) - 1) / 4), int(length(name) / 4))) AS quarter"
+        )
+        .selectExpr("*", "explode(array(0, 1, 2, 3)) AS spoiled")
+        .selectExpr(
+            "member_id",
+            "xxhash64(zip, left(name, spoiled * quarter), right(name, (3 - spoiled) * quarter))"
+            " AS outline",
+        )
+    )
+    common = materialize(outlines.groupBy("outline").count().where("count > 1"))
+    hot = HotKeys(common, ["outline"], weight="count")
+    alike = skew_join(outlines, common, ["outline"], "left_semi", spread_by=["member_id"], hot=hot)
+    return named.join(alike, "member_id", "left_semi")
+
+
 def near_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs of distinct (``zip``, ``name``) one edit apart, as ``zip``, ``name``, ``other_name``.
 
@@ -118,7 +142,7 @@ def similar_pairs(persons: DataFrame) -> DataFrame:
     Spellings are matched first, each once. Only the pairs that are returned are then spelled out,
     and those of a very common spelling are spread over many tasks.
     """
-    named = shared(persons.select("member_id", "zip", "name").dropna())
+    named = materialize(_lookalikes(shared(persons.select("member_id", "zip", "name").dropna())))
     spellings = named.groupBy("zip", "name").agg(F.expr("count(*) AS holders"))
     repeated = spellings.where("holders > 1").selectExpr("zip", "name", "name AS other_name")
     matches = materialize(near_spellings(spellings).unionByName(repeated))

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duesbook.functions.membership import is_person
 from duesbook.functions.money import RATE, ledger_rate
-from duesbook.operators.skew import is_small, skew_join
+from duesbook.operators.skew import HotKeys, is_small, skew_join
 from duesbook.rules import BRANCH_TYPE, NO_ORGANISATION, UNKNOWN
 from duesbook.sources.scratch import materialize
 
@@ -34,9 +35,9 @@ ORGANISATION_COLUMNS = (
 class Directory:
     """The partners that others link to, ready to be looked up.
 
-    Organisations are a sliver of the partner table. Unless that table is small as it is, they are
-    written out once, so that each lookup broadcasts them if they fit and salts the large branches
-    if they do not.
+    They are a sliver of the partner table: the organisations, and the odd person. Unless that table
+    is small as it is, they are picked out and written once. Each lookup then broadcasts them if
+    they fit, and salts the large branches if they do not.
     """
 
     _FIELDS = {
@@ -48,48 +49,52 @@ class Directory:
     }
 
     def __init__(self, partners: DataFrame):
-        self._records = partners.selectExpr(
-            *(f"{source} AS {field}" for field, source in self._FIELDS.items())
-        )
-        self._demand = None
+        self._records, self._hot = partners, None
         if not is_small(partners):
-            linked = _linked_ids(partners).join(self._records, F.expr("link = id"), "left")
-            linked = materialize(linked)
-            self._records = linked.where("id IS NOT NULL")
-            # Whoever links to a branch goes on to look up its parent.
-            self._demand = linked.selectExpr("explode(array(link, parent_id)) AS link", "demand")
+            demand = _demand(partners)
+            # Few links lead to anything but an organisation, so this join seldom needs a shuffle.
+            strays = materialize(demand.where("NOT is_organisation").select("id", "demand"))
+            linked = partners.join(strays, "id", "left").where(~is_person() | F.isnotnull("demand"))
+            self._records = materialize(linked.select(*self._FIELDS.values()))
+            self._hot = HotKeys(demand, ["id"], weight="demand")
 
     def look_up(self, rows: DataFrame, link: str, prefix: str) -> DataFrame:
         """Add ``<prefix>_id``, ``_name``, ``_parent_id``, ``_remittance`` and ``_bonus``.
 
         They describe the partner whose id is in column ``link``, and are null if there is none.
         """
-        fields = [f"{field} AS {prefix}_{field}" for field in self._FIELDS]
+        fields = [f"{source} AS {prefix}_{field}" for field, source in self._FIELDS.items()]
         records = self._records.selectExpr(f"id AS {link}", *fields)
-        if self._demand is None:
-            return rows.join(records, link, "left")
         spread_by = ["member_id"] if "member_id" in rows.columns else rows.columns
-        demand = self._demand.withColumnRenamed("link", link)
-        return skew_join(rows, records, [link], spread_by=spread_by, demand=demand)
+        return skew_join(rows, records, [link], spread_by=spread_by, hot=self._hot)
 
 
-def _linked_ids(partners: DataFrame) -> DataFrame:
-    """Every id that a lookup can ask for, as ``link``, with the number of partners using it."""
+def _demand(partners: DataFrame) -> DataFrame:
+    """Each ``id`` that a lookup can ask for, how often at most, and if it ``is_organisation``."""
     direct = (
         partners.select(F.explode(F.array(*BRANCH_LINKS, "recruiting_organisation_id")).alias("id"))
         .where("id IS NOT NULL")
         .groupBy("id")
         .agg(F.expr("count(*) AS demand"))
     )
-    # Most parents are the households of people, which no lookup reaches.
-    parents = (
-        partners.where("partner_up_id IS NOT NULL")
+    # Whoever links to a branch goes on to its parent. The households of other people stay out.
+    onward = (
+        partners.where(~is_person() | F.isnotnull("partner_up_id"))
         .join(direct, "id", "left")
-        .where(f"demand IS NOT NULL OR organisation_type_id = {BRANCH_TYPE}")
-        .selectExpr("partner_up_id AS id", "1L AS demand")
+        .where(~is_person() | F.isnotnull("demand"))
+        .selectExpr(
+            """stack(2,
+                id,            0L,                  organisation_type_id IS NOT NULL,
+                partner_up_id, coalesce(demand, 1), false
+            ) AS (id, demand, is_organisation)"""
+        )
+    )
+    return (
+        onward.where("id IS NOT NULL")
+        .unionByName(direct.selectExpr("*", "false AS is_organisation"))
+        .groupBy("id")
+        .agg(F.expr("sum(demand) AS demand"), F.expr("bool_or(is_organisation) AS is_organisation"))
     )
-    links = direct.unionByName(parents).withColumnRenamed("id", "link")
-    return links.groupBy("link").agg(F.expr("sum(demand) AS demand"))
 
 
 def _rate_or_zero(column: str) -> Column:

@@ -7,6 +7,7 @@ that they are joined to grow with the data and cannot be assumed to fit a broadc
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,30 +36,40 @@ def shared(rows: DataFrame) -> DataFrame:
 def lane_count(rows: DataFrame) -> int:
     """The number of parts into which a hot group is split."""
     partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return min(int(partitions), MAX_LANES)
+    # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
+    return min(4 * int(partitions), MAX_LANES)
 
 
 def lane_of(columns: Sequence[str], lanes: int) -> Column:
     """A salt that depends only on the row's values, so a retried task assigns the same one."""
-    return F.pmod(F.xxhash64(*columns), F.lit(lanes)).cast("int")
+    return F.expr(f"int(pmod(xxhash64({', '.join(columns)}), {lanes}))")
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Column:
-    """A test for the heaviest keys, as many as there are lanes.
+class HotKeys:
+    """The heaviest keys of some rows, as many as there are lanes.
 
-    Every other key then holds less than one lane's share of the rows. The keys are looked up now
-    and fixed in the test, so all its uses agree.
+    Every other key then holds less than one lane's share of the rows. The keys are looked up when
+    first needed and then fixed, so that both sides of a join agree on them.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    heaviest = (
-        rows.dropna(subset=list(keys))
-        .groupBy(F.expr(f"{fingerprint} AS fingerprint"))
-        .agg(F.expr(f"sum({weight}) AS weight"))
-        .orderBy(F.desc("weight"), "fingerprint")
-        .take(lane_count(rows))
-    )
-    listed = ", ".join(f"{row.fingerprint}L" for row in heaviest)
-    return F.expr(f"{fingerprint} IN ({listed})" if heaviest else "false")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str = "1"):
+        self._rows, self._keys, self._weight = rows, list(keys), weight
+
+    @cached_property
+    def _fingerprints(self) -> list[int]:
+        heaviest = (
+            self._rows.dropna(subset=self._keys)
+            .groupBy(F.xxhash64(*self._keys).alias("fingerprint"))
+            .agg(F.expr(f"sum({self._weight}) AS weight"))
+            .orderBy(F.desc("weight"), "fingerprint")
+            .take(lane_count(self._rows))
+        )
+        return [row.fingerprint for row in heaviest]
+
+    def contain(self, keys: Sequence[str]) -> Column:
+        """Whether these columns, of the same types as the counted ones, hold a hot key."""
+        listed = ", ".join(f"{fingerprint}L" for fingerprint in self._fingerprints)
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})" if listed else "false")
 
 
 def skew_join(
@@ -68,7 +79,7 @@ def skew_join(
     how: str = "left",
     *,
     spread_by: Sequence[str],
-    demand: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Equal to ``facts.join(lookup, keys, how)``, without sending a hot key to a single task.
 
@@ -79,21 +90,21 @@ def skew_join(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: columns in which the facts of one key differ.
-        demand: the keys with an estimate of their number of facts in a column ``demand``. It saves
-            computing the facts an extra time, and affects only the balance, never the result.
+        hot: the heavy keys, if there is a cheaper source for them than the facts. They affect only
+            the balance, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched copies of hot lookup rows")
     keys = list(keys)
     if is_small(lookup):
         return facts.join(lookup, keys, how)
-    if facts.select(keys).dtypes != lookup.select(keys).dtypes:
+    if any(facts.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {keys} must have the same types on both sides")
 
     lanes = lane_count(facts)
-    hot = is_hot(facts, keys) if demand is None else is_hot(demand, keys, weight="demand")
-    null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.when(hot | null_key, lane_of(spread_by, lanes)).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(hot, lanes - 1).otherwise(0)))
+    is_hot = (hot or HotKeys(facts, keys)).contain(keys)
+    is_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.when(is_hot | is_null, lane_of(spread_by, lanes)).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     salted = facts.withColumn("_lane", salt)
     return salted.join(lookup.withColumn("_lane", copies), [*keys, "_lane"], how).drop("_lane")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duesbook.operators.skew import is_hot, is_small, lane_count, shared
+from duesbook.operators.skew import HotKeys, is_small, lane_count, shared
 from duesbook.sources.scratch import materialize
 
 
@@ -81,7 +81,7 @@ def along_timeline(events: DataFrame, key: str, order: Sequence[str], **scans: S
     events = shared(events)
     if is_small(events):
         return events.withColumns(plain)
-    hot = is_hot(events, [key])
+    hot = HotKeys(events, [key]).contain([key])
     sliced = _scan_slices(events.where(hot), key, order, scans)
     return events.where(~hot).withColumns(plain).unionByName(sliced)
 

@@ -157,9 +157,9 @@ def stream_payment_matches(
         stream_table(spark, data_dir, "move_lines", files_per_batch)
         .where("credit > 0 AND line_id IS NOT NULL AND create_date IS NOT NULL")
         .selectExpr("false AS is_bill", "id", "line_id", "create_date", "credit")
+        .dropDuplicates(["id"])
     )
-    events = bills.unionByName(payments, allowMissingColumns=True).dropDuplicates(["is_bill", "id"])
     store = stream_store(spark, store_dir, "stream_payment_matches")
-    catch_up(events, store, take_in)
+    catch_up(bills.unionByName(payments, allowMissingColumns=True), store, take_in)
     lapsed = F.expr(f"billed_at + {PAYMENT_TERM}") < F.lit(as_of).cast("timestamp_ntz")
     return store.read(MATCHES).withColumn("overdue", (F.col("payments") == 0) & lapsed)
