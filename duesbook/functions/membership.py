@@ -3,6 +3,8 @@
 Period bounds enter as literals, so the predicates on source columns reach the Parquet scan.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from duesbook.rules import (
     RenewalTest,
 )
 
+# The day on which a partner's record was made, else their stored date of joining.
+CREATED_OR_START = "coalesce(CAST(create_date AS date), membership_start)"
+
+
+def _between(column: str, first: date, last: date) -> Column:
+    return F.expr(f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'")
+
 
 def archive_reason() -> Column:
     """Why a partner was archived, with 0 for no reason."""
@@ -25,8 +34,8 @@ def archive_reason() -> Column:
 
 def is_eligible(rules: CountingRules = STANDARD_COUNTING) -> Column:
     """A partner is active, or archived for an accepted reason. A null status never counts."""
-    active = F.col("active")
-    return active | (~active & archive_reason().isin(*rules.accepted_reasons))
+    accepted = archive_reason().isin(*rules.accepted_reasons)
+    return F.expr("active") | (F.expr("NOT active") & accepted)
 
 
 def is_person() -> Column:
@@ -34,19 +43,14 @@ def is_person() -> Column:
     return F.expr("organisation_type_id IS NULL")
 
 
-def created_or_start() -> Column:
-    """The day on which a partner's record was made, else their stored date of joining."""
-    return F.expr("coalesce(CAST(create_date AS date), membership_start)")
-
-
 def has_tenure(period: Period) -> Column:
     """A partner joined early enough to count as renewed."""
-    return F.col("membership_start") < period.tenure_cutoff
+    return F.expr(f"membership_start < DATE '{period.tenure_cutoff}'")
 
 
-def in_new_window(day: Column, period: Period) -> Column:
+def in_new_window(column: str, period: Period) -> Column:
     """A date of joining falls in the period, both ends included."""
-    return day.between(period.new_from, period.new_to)
+    return _between(column, period.new_from, period.new_to)
 
 
 def is_paid() -> Column:
@@ -63,13 +67,22 @@ def is_known(period: Period) -> Column:
     """A line had been entered by the period's run day. Undated lines always had."""
     if period.run_day is None:
         return F.lit(True)
-    entered = F.to_date("create_date")
-    return entered.isNull() | (entered <= period.run_day)
+    return F.expr(f"create_date IS NULL OR CAST(create_date AS date) <= DATE '{period.run_day}'")
+
+
+def starts_by(day: date) -> Column:
+    """A line starts on or before a day."""
+    return F.expr(f"date_from <= DATE '{day}'")
+
+
+def runs_beyond(day: date) -> Column:
+    """A line ends after a day."""
+    return F.expr(f"date_to > DATE '{day}'")
 
 
 def covers_year(period: Period) -> Column:
     """A line starts by the renewal cutoff and runs beyond 1 January."""
-    return (F.col("date_from") <= period.renewal_cutoff) & (F.col("date_to") > period.year_start)
+    return starts_by(period.renewal_cutoff) & runs_beyond(period.year_start)
 
 
 def in_renewal_window(period: Period) -> Column:
@@ -78,21 +91,20 @@ def in_renewal_window(period: Period) -> Column:
     April also takes lines that were already running on 1 January, and asks of all its lines that
     they run beyond that day.
     """
-    starts_in_window = F.col("date_from").between(period.renewal_from, period.renewal_to)
+    starts_in_window = _between("date_from", period.renewal_from, period.renewal_to)
     if not period.is_advance:
         return starts_in_window
-    already_running = F.col("date_from") <= period.year_start
-    return (starts_in_window | already_running) & (F.col("date_to") > period.year_start)
+    return (starts_in_window | starts_by(period.year_start)) & runs_beyond(period.year_start)
 
 
 def renews(period: Period, rules: CountingRules = STANDARD_COUNTING) -> Column:
     """A line of a membership product makes its partner a candidate for renewal."""
     accepted = is_paid()
     if rules.late_cancellations:
-        accepted |= is_canceled() & (F.col("date_cancel") > period.year_end)
+        accepted |= is_canceled() & F.expr(f"date_cancel > DATE '{period.year_end}'")
     if rules.first_line_cutoff:
         # The earliest line starts by the cutoff exactly if some line does.
-        accepted &= F.col("date_from") <= period.renewal_cutoff
+        accepted &= starts_by(period.renewal_cutoff)
     by_window = rules.renewal_test is RenewalTest.PERIOD_WINDOW
     return accepted & (in_renewal_window(period) if by_window else covers_year(period))
 

@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def fold_text(text: Column | str) -> Column:
     """Lower case, with outer spaces dropped and inner runs made one. Blank text becomes null."""
-    return F.nullif(F.regexp_replace(F.trim(F.lower(text)), " {2,}", " "), F.lit(""))
+    return F.regexp_replace(F.lower(F.nullif(F.trim(text), F.lit(""))), " {2,}", " ")
 
 
 def fold_zip(text: Column | str) -> Column:
     """Lower case without any spaces. A blank postcode becomes null."""
-    return F.nullif(F.replace(F.lower(text), F.lit(" ")), F.lit(""))
+    return F.replace(F.lower(F.nullif(F.trim(text), F.lit(""))), F.lit(" "))
 
 
 def fold_email(text: Column | str) -> Column:
@@ -20,8 +22,10 @@ def fold_email(text: Column | str) -> Column:
 
 
 def compose_accents(text: Column | str) -> Column:
-    """Unicode form NFC. Spark has no built-in for it, so it runs on Arrow batches.
+    """Unicode form NFC.
 
-    The function is anonymous so that it is shipped by value: workers need not have this package.
+    Spark has no function for it, but ships the ICU library for its collations. Calling that keeps
+    the rows in the JVM.
     """
-    return F.pandas_udf(lambda values: values.str.normalize("NFC"), "string")(text)
+    composed = F.java_method(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    return F.when(F.isnotnull(text), composed)

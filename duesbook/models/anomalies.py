@@ -20,8 +20,8 @@ def recruitment_anomalies(spark: SparkSession, data_dir: str, threshold: float =
 
     Two things are compared with the two years before, each in standard deviations:
 
-    * ``volume_score``: more recruits than ``expected`` from the recruiter's usual ratio to those who
-      join by themselves, which accounts for the season and the association's growth;
+    * ``volume_score``: more recruits than ``expected`` from the recruiter's usual ratio to those
+      who join by themselves, which accounts for the season and the association's growth;
     * ``payment_score``: more recruits than usual whose fee never reached the books.
 
     ``score`` is the greater, and a month is ``flagged`` from the threshold upwards.
@@ -71,15 +71,13 @@ def score_claims(claims: DataFrame) -> DataFrame:
         .withColumn("recruits_before", F.coalesce(F.sum("recruits").over(earlier), F.lit(0)))
         .join(F.broadcast(_background(claims)), "index")
     )
-    volume = _excess("recruits", "walk_ins + 1", "recruits_before", "walk_ins_before + months_before")
+    volume = _excess("recruits", "walk_ins", "recruits_before", "walk_ins_before")
     payment = _excess("unpaid", "checkable", "unpaid_before", "checkable_before")
     return compared.select(
         "recruiter_id",
         "month",
         "recruits",
-        F.expr(
-            "try_divide(recruits_before * (walk_ins + 1), walk_ins_before + months_before)"
-        ).alias("expected"),
+        F.expr("try_divide(recruits_before * walk_ins, walk_ins_before) AS expected"),
         "bonus",
         "unpaid",
         volume.alias("volume_score"),
@@ -90,7 +88,8 @@ def score_claims(claims: DataFrame) -> DataFrame:
 def _background(claims: DataFrame) -> DataFrame:
     """The association's figures in each month, and over the history before it."""
     monthly = claims.groupBy("index").agg(
-        F.expr("sum(if(recruiter_id IS NULL, recruits, 0)) AS walk_ins"),
+        # One is added so that a month in which nobody joined unprompted can still be compared.
+        F.expr("sum(if(recruiter_id IS NULL, recruits, 0)) + 1 AS walk_ins"),
         F.expr("sum(checkable) AS checkable"),
         F.expr("sum(unpaid) AS unpaid"),
     )
@@ -101,11 +100,7 @@ def _background(claims: DataFrame) -> DataFrame:
     return (
         monthly.withColumn("age", F.expr(f"explode(sequence(0, {HISTORY_MONTHS}))"))
         .groupBy(F.expr("index + age AS index"))
-        .agg(
-            F.expr("sum(if(age = 0, walk_ins, 0)) AS walk_ins"),
-            F.expr("max(age) AS months_before"),
-            *before,
-        )
+        .agg(F.expr("sum(if(age = 0, walk_ins, 0)) AS walk_ins"), *before)
     )
 
 

@@ -72,11 +72,11 @@ def _with_predictors(movements: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> list[float]:
-    """Weighted least squares. The variance of a count grows with it, so large branches weigh less."""
+    """Least squares, weighted because the variance of a count grows with its size."""
     training = examples.select(
         array_to_vector(F.array(*PREDICTORS)).alias("features"),
         F.col("covered_next").alias("label"),
         (1 / F.col("covered")).alias("weight"),
     )
     learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    return learner.fit(training).coefficients.toArray().tolist()
+    return learner.fit(training).coefficients.toArray().round(6).tolist()

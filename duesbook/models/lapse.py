@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.membership import is_paid
 from duesbook.operators import coverage
+from duesbook.operators.cohorts import per_member
 from duesbook.period import REPORT_YEAR
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot, read_snapshot
@@ -19,7 +20,7 @@ TRAITS = {
     "recruited_tenure": "if(recruiting_organisation_id IS NULL, 0, least(years_covered, 3))",
     "returned": "years_covered > 1 AND NOT array_contains(years, year - 1)",
     "prepaid": "covered_until > year",
-    "product": "latest_line.membership_id",
+    "product": "latest_product",
     "purchases": "least(other_products, 3)",
     "arrears": "least(unpaid_lines, 2)",
 }
@@ -46,28 +47,19 @@ def lapse_risk(
 
 
 def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> DataFrame:
-    """A row per member and covered year in a range: their ``TRAITS`` and whether they ``lapsed``."""
+    """Per member and covered year in a range, their ``TRAITS`` and whether they ``lapsed``."""
+    years = range(first_year, last_year + 1)
     flags = snapshot.products.selectExpr("id AS membership_id", "membership_product")
-    known_from = f"greatest({coverage.FIRST_COVERED_YEAR}, {first_year})"
-    renews = "paid AND membership_product"
-    to_date = (
-        snapshot.lines.where("date_from IS NOT NULL")
-        .join(flags, "membership_id", "left")
-        .withColumn("paid", is_paid())
-        .withColumn("year", F.explode(F.expr(coverage.years_between(known_from, str(last_year)))))
-        .groupBy(F.col("partner").alias("member_id"), "year")
-        .agg(
-            F.expr(f"max({coverage.LAST_COVERED_YEAR}) FILTER (WHERE {renews}) AS covered_until"),
-            F.expr(f"max(struct(date_from, membership_id)) FILTER (WHERE {renews}) AS latest_line"),
-            F.expr("count_if(membership_product IS NOT TRUE) AS other_products"),
-            F.expr("count_if(membership_product AND paid IS NOT TRUE) AS unpaid_lines"),
-        )
+    lines = snapshot.lines.join(flags, "membership_id", "left").withColumns(
+        {"paid": is_paid(), "known_in": F.expr(coverage.FIRST_COVERED_YEAR)}
     )
+    records = per_member(lines, F.array(*map(_record_as_of, years)).alias("records"))
     return (
         coverage.member_years(snapshot, last_year + 1)
-        .join(to_date, "member_id")
+        .join(records, "member_id")
+        .select("*", F.inline("records"))
         .where("array_contains(years, year)")
-        .withColumn("years_covered", F.expr("size(filter(years, covered -> covered <= year))"))
+        .withColumn("years_covered", F.expr("int(array_position(sort_array(years), year))"))
         .selectExpr(
             "member_id",
             "year",
@@ -78,6 +70,22 @@ def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> Data
     )
 
 
+def _record_as_of(year: int) -> Column:
+    """Aggregate those lines of a member that had started by a year's renewal cutoff."""
+    known = f"known_in <= {year}"
+    renewing = f"FILTER (WHERE {known} AND paid AND membership_product)"
+    # One number rather than a pair, because only fixed-width values aggregate without a sort.
+    by_start_then_product = "shiftleft(bigint(unix_date(date_from)), 32) + hash(membership_id)"
+    return F.expr(
+        f"""struct(
+            {year} AS year,
+            max({coverage.LAST_COVERED_YEAR}) {renewing} AS covered_until,
+            max_by(membership_id, {by_start_then_product}) {renewing} AS latest_product,
+            count_if({known} AND membership_product IS NOT TRUE) AS other_products,
+            count_if({known} AND membership_product AND paid IS NOT TRUE) AS unpaid_lines)"""
+    )
+
+
 def _learn_log_odds(examples: DataFrame, before_year: int) -> Column:
     """Fit on the years before the given one, and return the model as a sum of points per trait.
 
@@ -96,5 +104,7 @@ def _learn_log_odds(examples: DataFrame, before_year: int) -> Column:
     encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(training)
     learner = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-4)
     model = learner.fit(encoder.transform(training))
-    points = F.map_from_arrays(F.lit(encoder.vocabulary), F.lit(model.coefficients.toArray()))
-    return sum((points[F.col(trait)] for trait in TRAITS), F.lit(model.intercept))
+    # Rounding keeps the scores from depending on the order in which tasks happened to finish.
+    weights = model.coefficients.toArray().round(4)
+    points = F.map_from_arrays(F.lit(encoder.vocabulary), F.lit(weights))
+    return sum((points[F.col(trait)] for trait in TRAITS), F.lit(round(model.intercept, 4)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duesbook.operators.coverage import member_years
 from duesbook.operators.organisations import Directory, sum_by_branch
+from duesbook.operators.skew import spread
 from duesbook.period import REPORT_YEAR
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot, read_snapshot
@@ -34,7 +35,7 @@ def branch_segments(
     """Branches grouped by size, growth, retention and recruitment, with their peers' mean rate.
 
     The groups come from k-means on the standardised measures, and are numbered from 1 by rising
-    size of their branches. ``rate_gap`` is how much more a branch is paid per member than its peers.
+    size of their branches. ``rate_gap`` is how much more a branch gets per member than its peers.
     """
     profiles = materialize(branch_profiles(read_snapshot(spark, data_dir), year))
     grouped = profiles.withColumn("segment", F.lit(1))
@@ -89,7 +90,9 @@ def branch_profiles(snapshot: Snapshot, year: int) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    measured = profiles.withColumn("measures", array_to_vector(F.array(F.log("members"), *RATIOS)))
+    # The seeded start draws rows by position, so a repeatable result needs a repeatable layout.
+    arranged = spread(profiles, "branch_id").sortWithinPartitions("branch_id")
+    measured = arranged.withColumn("measures", array_to_vector(F.array(F.log("members"), *RATIOS)))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     scaled = scaler.fit(measured).transform(measured)
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(scaled)

@@ -35,7 +35,8 @@ def branch_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
             f"value AS {clue}", f"proposal AS by_{clue}", "voters"
         )
         hot = HotKeys(by_clue, [clue], weight="voters")
-        advised = skew_join(advised, by_clue.drop("voters"), [clue], spread_by=["member_id"], hot=hot)
+        advice = by_clue.drop("voters")
+        advised = skew_join(advised, advice, [clue], spread_by=["member_id"], hot=hot)
     overall = proposals.where("clue = 'none'").select(F.max("proposal")).scalar()
     best = F.coalesce(F.greatest(*(f"by_{clue}" for clue in CLUES)), overall)
     return advised.withColumn("best", best).selectExpr(

@@ -61,9 +61,9 @@ def first_paid_in_period(snapshot: Snapshot, period: Period) -> DataFrame:
     """Those whose first paid line ever starts in the period; a returning member is not new."""
     known = snapshot.lines.where(membership.is_known(period))
     # A line that starts after the period cannot be the first of a new member.
-    started = known.where(F.col("date_from") <= period.new_to)
+    started = known.where(membership.starts_by(period.new_to))
     first_paid = first_paid_dates(started, snapshot.products)
-    return first_paid.where(membership.in_new_window(F.col("first_paid"), period))
+    return first_paid.where(membership.in_new_window("first_paid", period))
 
 
 def covered_members(
@@ -109,12 +109,12 @@ def classify(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
         known = membership.is_known(run.period)
         paid_from = F.when(known & membership.is_paid(), F.col("date_from"))
         renews = known & membership.renews(run.period, run.rules)
-        aggregates.append(F.min(paid_from).alias(f"first_paid_{index}"))
-        aggregates.append(F.bool_or(renews).alias(f"renewing_{index}"))
-        first_paid, renewing = F.col(f"first_paid_{index}"), F.col(f"renewing_{index}")
-        may_count.append(renewing | membership.in_new_window(first_paid, run.period))
+        first_paid, renewing = f"first_paid_{index}", f"renewing_{index}"
+        aggregates += [F.min(paid_from).alias(first_paid), F.bool_or(renews).alias(renewing)]
+        may_count.append(F.col(renewing) | membership.in_new_window(first_paid, run.period))
         cohorts.append(cohort_of(run, first_paid, renewing))
-    histories = per_member(_lines_in_play(snapshot, runs), *aggregates).where(reduce(or_, may_count))
+    histories = per_member(_lines_in_play(snapshot, runs), *aggregates)
+    histories = histories.where(reduce(or_, may_count))
 
     reasons = tuple(sorted({reason for run in runs for reason in run.rules.accepted_reasons}))
     needs_no_line = any(run.rules.new_by is NewBy.CREATION for run in runs)
@@ -133,15 +133,15 @@ def _lines_in_play(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
         state_counts |= membership.is_canceled()
     periods = [run.period for run in runs]
     last_start = max(max(p.new_to, p.renewal_cutoff, p.renewal_to) for p in periods)
-    lines = snapshot.lines.where(state_counts & (F.col("date_from") <= last_start))
+    lines = snapshot.lines.where(state_counts & membership.starts_by(last_start))
     return membership_product_lines(lines, snapshot.products)
 
 
-def cohort_of(run: Run, first_paid: Column, renewing: Column) -> Column:
-    """A partner's cohort, or null, given their first paid day and whether a line renews them."""
-    joined = membership.created_or_start() if run.rules.new_by is NewBy.CREATION else first_paid
+def cohort_of(run: Run, first_paid: str, renewing: str) -> Column:
+    """A partner's cohort, or null, from columns for their first paid day and for renewing."""
+    joined = membership.CREATED_OR_START if run.rules.new_by is NewBy.CREATION else first_paid
     cohort = F.when(membership.in_new_window(joined, run.period), NEW).when(
-        renewing & membership.has_tenure(run.period), RENEWAL
+        F.col(renewing) & membership.has_tenure(run.period), RENEWAL
     )
     return F.when(membership.is_eligible(run.rules), cohort)
 

@@ -73,14 +73,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are only ever aggregated, so neither long chains nor hubs are a problem.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct().withColumn("moved", F.lit(True)))
-    while not links.where("moved").isEmpty():
+    links = materialize(links.distinct())
+    while not _only_stars(links):
         links = materialize(_small_star(shared(_large_star(links))))
-    # Only stars are left, each centred on the least id of its component.
     leaves = links.selectExpr("high AS node", "low AS component")
     return leaves.unionByName(links.selectExpr("low AS node", "low AS component").distinct())
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other, so that all hang on a least id."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    inner = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    return inner.where("is_inner").isEmpty()
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.expr("min(low) AS lowest"))
 
@@ -88,18 +94,11 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return skew_join(links, lowest, ["low"], spread_by=["high"]).selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    handed_on = skew_join(links, lowest, ["low"], spread_by=["high"])
+    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    return (
-        skew_join(links, _lowest_neighbours(links), ["high"], "inner", spread_by=["low"])
-        .selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
-        )
-        .groupBy("high", "low")
-        .agg(F.expr("bool_or(moved) AS moved"))
-    )
+    joined = skew_join(links, _lowest_neighbours(links), ["high"], "inner", spread_by=["low"])
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()

@@ -37,7 +37,7 @@ def dated_versions(
     for a state that still holds. A delete ends a version without starting one.
     """
     state = f"struct({', '.join(tracked)})"
-    initial = table.selectExpr("id", "CAST(NULL AS timestamp_ntz) AS changed_at", f"{state} AS state")
+    initial = table.selectExpr("id", "NULL AS changed_at", f"{state} AS state")
     edits = changes.selectExpr(
         "id", "changed_at", "change_id", f"if({IS_DELETE}, NULL, {state}) AS state"
     )
@@ -108,9 +108,10 @@ def with_branch_before(steps: DataFrame, partners: DataFrame) -> DataFrame:
     initial = partners.selectExpr("id AS member_id", f"{NAMED_BRANCH} AS to_branch_id").join(
         steps.select("member_id").distinct(), "member_id", "left_semi"
     )
-    return along_timeline(
+    in_sequence = along_timeline(
         steps.unionByName(initial, allowMissingColumns=True),
         "member_id",
         ["changed_at", "change_id"],
         from_branch_id=previous("to_branch_id"),
-    ).where("change_id IS NOT NULL").fillna({"from_branch_id": NO_ORGANISATION})
+    )
+    return in_sequence.where("change_id IS NOT NULL").fillna({"from_branch_id": NO_ORGANISATION})

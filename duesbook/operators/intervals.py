@@ -25,12 +25,14 @@ def _over(key: str) -> str:
 
 
 def _sweep(intervals: DataFrame, key: str) -> DataFrame:
-    """Per key and ``point``, the intervals that open and close there, and those that have so far."""
+    """Per key and ``point``, the intervals that open and close there, and their running totals."""
     ends = intervals.selectExpr(key, "stack(2, start, 1, 0, stop, 0, 1) AS (point, opens, closes)")
     return (
         ends.groupBy(key, "point")
         .agg(F.expr("sum(opens) AS opens"), F.expr("sum(closes) AS closes"))
-        .selectExpr("*", f"sum(opens) {_over(key)} AS opened", f"sum(closes) {_over(key)} AS closed")
+        .selectExpr(
+            "*", f"sum(opens) {_over(key)} AS opened", f"sum(closes) {_over(key)} AS closed"
+        )
         .selectExpr(
             "*", "opened - closed AS depth", "opened - closed - opens + closes AS depth_before"
         )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duesbook.functions.membership import is_new
+from duesbook.functions.money import AMOUNT
 from duesbook.operators.skew import lane_count, lane_of, shared, skew_join
+from duesbook.sources.scratch import materialize
 
 
 def duplicate_members(ledger: DataFrame) -> DataFrame:
@@ -21,28 +24,32 @@ def duplicate_members(ledger: DataFrame) -> DataFrame:
     return found.selectExpr(*ledger.columns, "explode(sequence(2, int(copies))) AS r")
 
 
+def recruiter_totals(ledger: DataFrame) -> DataFrame:
+    """New members and their bonus per recruiter name and rate. Renewals add nothing."""
+    return (
+        ledger.groupBy("recruiter_name", "bonus_rate")
+        .agg(F.count_if(is_new()).alias("recruited"))
+        .withColumn("bonus", F.expr(f"CAST(recruited * bonus_rate AS {AMOUNT})"))
+    )
+
+
 def draw_sample(ledger: DataFrame, strata: Sequence[str], size: int, seed: str) -> DataFrame:
     """Draw the ``size`` members with the smallest lots from each stratum.
 
     A lot is the SHA-256 digest of the seed followed by the member id, so anyone can redraw the
-    sample. Strata are counted and drawn in lanes first; only each lane's winners meet in one task.
+    sample. A stratum is drawn from in lanes first; only the winners of its lanes meet in one task.
     """
-    lots = ledger.select(
-        "member_id",
-        *strata,
-        F.sha2(F.concat(F.lit(seed), F.col("member_id").cast("string")), 256).alias("lot"),
-        lane_of(["member_id"], lane_count(ledger)).alias("lane"),
+
+    def smallest(lots: DataFrame, *group: Column | str) -> DataFrame:
+        draw = F.row_number().over(Window.partitionBy(*group).orderBy("lot"))
+        return lots.withColumn("draw", draw).where(F.col("draw") <= size)
+
+    members = materialize(ledger.select("member_id", *strata))
+    lot = F.sha2(F.concat(F.lit(seed), F.col("member_id").cast("string")), 256)
+    lane = lane_of(["member_id"], lane_count(members))
+    drawn = smallest(smallest(members.withColumn("lot", lot), *strata, lane), *strata)
+    sizes = members.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
+    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
+    return drawn.join(sizes, list(strata)).select(
+        "member_id", *strata, "draw", "stratum_size", weight.alias("weight")
     )
-    lane = Window.partitionBy(*strata, "lane")
-    winners = lots.withColumns(
-        {"place": F.row_number().over(lane.orderBy("lot")), "lane_size": F.count("*").over(lane)}
-    ).where(F.col("place") <= size)
-
-    stratum = Window.partitionBy(*strata)
-    drawn = winners.select(
-        "member_id",
-        *strata,
-        F.row_number().over(stratum.orderBy("lot")).alias("draw"),
-        F.sum(F.expr("if(place = 1, lane_size, 0)")).over(stratum).alias("stratum_size"),
-    ).where(F.col("draw") <= size)
-    return drawn.withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))

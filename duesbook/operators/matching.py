@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duesbook.functions.membership import is_person
 from duesbook.functions.text import compose_accents, fold_email, fold_text, fold_zip
 from duesbook.operators.graph import connected_components
-from duesbook.operators.skew import HotKeys, shared, skew_join
+from duesbook.operators.skew import HotKeys, shared, skew_join, spread
 from duesbook.sources.scratch import materialize
 
 MATCHED_COLUMNS = ("name", "zip", "email")
@@ -47,7 +47,7 @@ def _match_keys(persons: DataFrame) -> DataFrame:
 
 def person_clusters(persons: DataFrame) -> DataFrame:
     """Group folded persons who are connected by chains of matches; loners are left out."""
-    keyed = _match_keys(persons).where("sign = 1")
+    keyed = _match_keys(materialize(persons)).where("sign = 1")
     # Linking everybody under a key to its least id connects them with n - 1 edges.
     hubs = shared(
         keyed.groupBy("key")
@@ -74,7 +74,9 @@ def earlier_matches(persons: DataFrame, former: DataFrame) -> DataFrame:
     per_key = (
         _match_keys(former)
         .groupBy("key")
-        .agg(F.expr("count(*) AS holders"), F.expr("min(struct(first_paid, member_id)) AS earliest"))
+        .agg(
+            F.expr("count(*) AS holders"), F.expr("min(struct(first_paid, member_id)) AS earliest")
+        )
     )
     keyed = _match_keys(shared(persons))
     kept = keyed.drop("key", "sign").columns
@@ -91,27 +93,28 @@ def earlier_matches(persons: DataFrame, former: DataFrame) -> DataFrame:
     )
 
 
+def _with_common_signature(rows: DataFrame, identity: str) -> DataFrame:
+    """Keep the rows whose ``signature`` occurs again. Counting shuffles only the signatures."""
+    common = materialize(rows.groupBy("signature").count().where("count > 1"))
+    hot = HotKeys(common, ["signature"], weight="count")
+    return skew_join(rows, common, ["signature"], "left_semi", spread_by=[identity], hot=hot)
+
+
 def _lookalikes(named: DataFrame) -> DataFrame:
-    """Set aside the many persons who cannot be within one edit of anybody.
+    """Cheaply set aside the many persons who cannot be within one edit of anybody.
 
     One edit spoils at most one quarter of a name. Two names that close agree in the other three,
     counted from the front and from the back, with quarters measured on the shorter name.
     """
+    outline = "zip, left(name, spoiled * quarter), right(name, (3 - spoiled) * quarter)"
     outlines = (
         named.selectExpr(
             "*", "explode(sequence(int((length(name) - 1) / 4), int(length(name) / 4))) AS quarter"
         )
         .selectExpr("*", "explode(array(0, 1, 2, 3)) AS spoiled")
-        .selectExpr(
-            "member_id",
-            "xxhash64(zip, left(name, spoiled * quarter), right(name, (3 - spoiled) * quarter))"
-            " AS outline",
-        )
+        .selectExpr("member_id", f"xxhash64({outline}) AS signature")
     )
-    common = materialize(outlines.groupBy("outline").count().where("count > 1"))
-    hot = HotKeys(common, ["outline"], weight="count")
-    alike = skew_join(outlines, common, ["outline"], "left_semi", spread_by=["member_id"], hot=hot)
-    return named.join(alike, "member_id", "left_semi")
+    return named.join(_with_common_signature(outlines, "member_id"), "member_id", "left_semi")
 
 
 def near_spellings(spellings: DataFrame) -> DataFrame:
@@ -121,16 +124,18 @@ def near_spellings(spellings: DataFrame) -> DataFrame:
     on the hashes of those variants, and only the hits are measured. A variant is shared by at most
     its length times the alphabet's size of spellings, however crowded the postcode.
     """
-    variants = spellings.selectExpr(
-        "zip", "name", "explode(sequence(0, length(name))) AS dropped"
-    ).selectExpr(
-        "zip", "name", "xxhash64(zip, left(name, dropped) || substr(name, dropped + 2)) AS variant"
+    variant = "zip, left(name, dropped - 1) || substr(name, dropped + 1)"
+    variants = (
+        spread(spellings, "zip", "name")
+        .selectExpr("zip", "name", "explode(sequence(0, length(name))) AS dropped")
+        # Dropping any one of a run of equal characters gives the same variant.
+        .where("dropped = 0 OR substr(name, dropped, 1) <> substr(name, dropped + 1, 1)")
+        .selectExpr("zip", "name", f"xxhash64({variant}) AS signature")
     )
-    others = variants.selectExpr("zip AS other_zip", "name AS other_name", "variant")
-    # Spark does not scale its size estimate by the explode, and would broadcast far too much.
+    hits = materialize(_with_common_signature(variants, "name"))
     return (
-        variants.join(others.hint("merge"), "variant")
-        .where("name < other_name AND zip = other_zip AND levenshtein(name, other_name, 1) = 1")
+        hits.join(hits.withColumnRenamed("name", "other_name"), ["signature", "zip"])
+        .where("name < other_name AND levenshtein(name, other_name, 1) = 1")
         .select("zip", "name", "other_name")
         .distinct()
     )
@@ -142,15 +147,19 @@ def similar_pairs(persons: DataFrame) -> DataFrame:
     Spellings are matched first, each once. Only the pairs that are returned are then spelled out,
     and those of a very common spelling are spread over many tasks.
     """
-    named = materialize(_lookalikes(shared(persons.select("member_id", "zip", "name").dropna())))
-    spellings = named.groupBy("zip", "name").agg(F.expr("count(*) AS holders"))
+    named = materialize(persons.select("member_id", "zip", "name")).dropna()
+    suspects = materialize(_lookalikes(named))
+    spellings = suspects.groupBy("zip", "name").agg(F.expr("count(*) AS holders"))
     repeated = spellings.where("holders > 1").selectExpr("zip", "name", "name AS other_name")
-    matches = materialize(near_spellings(spellings).unionByName(repeated))
+    matches = shared(near_spellings(spellings).unionByName(repeated))
 
-    half = skew_join(named, matches, ["zip", "name"], "inner", spread_by=["member_id"])
-    others = named.selectExpr("member_id AS other_id", "zip", "name AS other_name")
+    hot = HotKeys(suspects, ["zip", "name"])
+    half = skew_join(suspects, matches, ["zip", "name"], "inner", spread_by=["member_id"], hot=hot)
+    # Few rows can make very many pairs, so they are spread out even if the others are broadcast.
+    half = spread(shared(half), "member_id")
+    others = suspects.selectExpr("member_id AS other_id", "zip", "name AS other_name")
     return (
-        skew_join(shared(half), others, ["zip", "other_name"], "inner", spread_by=["member_id"])
+        skew_join(half, others, ["zip", "other_name"], "inner", spread_by=["member_id"])
         .where("name <> other_name OR member_id < other_id")
         .selectExpr(
             "least(member_id, other_id) AS id_a",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.money import CENTS, sum_or_zero
-from duesbook.operators.skew import skew_join
+from duesbook.operators.skew import shared, skew_join
 
 
 def as_billed_lines(lines: DataFrame) -> DataFrame:
@@ -18,6 +18,19 @@ def last_reconciliations(entries: DataFrame) -> DataFrame:
     return reconciled.groupBy("line_id").agg(F.expr("max(last_rec_date) AS last_rec_date"))
 
 
+def with_reconciliation(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``rec_date``, a line's last reconciliation if it was ``reconciled``, else its start."""
+    return (
+        as_billed_lines(lines)
+        .join(last_reconciliations(entries), "line_id", "left")
+        .selectExpr(
+            "*",
+            "coalesce(last_rec_date, date_from) AS rec_date",
+            "last_rec_date IS NOT NULL AS reconciled",
+        )
+    )
+
+
 def receipts(entries: DataFrame) -> DataFrame:
     """Per line, its ``entries`` and the net amount ``received``. A redelivery counts once."""
     return (
@@ -30,7 +43,11 @@ def receipts(entries: DataFrame) -> DataFrame:
 
 
 def unmatched_entries(entries: DataFrame, lines: DataFrame) -> DataFrame:
-    """The entries whose line is null or unknown, each once."""
-    known = as_billed_lines(lines).select("line_id")
-    unmatched = skew_join(entries, known, ["line_id"], "left_anti", spread_by=["id"])
-    return unmatched.select(entries.columns).distinct()
+    """The entries whose line is null or unknown, each once.
+
+    The unknown line ids are found first. They are usually few, and then no entry is shuffled.
+    """
+    paid_ids = entries.select("line_id").dropna().distinct()
+    unknown = shared(paid_ids.join(as_billed_lines(lines), "line_id", "left_anti"))
+    dangling = skew_join(entries, unknown, ["line_id"], "left_semi", spread_by=["id"])
+    return entries.where("line_id IS NULL").unionByName(dangling).distinct()

@@ -33,11 +33,19 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, which Spark then leaves unmerged however small."""
+    return rows.repartition(_shuffle_partitions(rows), *columns)
+
+
 def lane_count(rows: DataFrame) -> int:
     """The number of parts into which a hot group is split."""
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
-    return min(4 * int(partitions), MAX_LANES)
+    return min(4 * _shuffle_partitions(rows), MAX_LANES)
 
 
 def lane_of(columns: Sequence[str], lanes: int) -> Column:

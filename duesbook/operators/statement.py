@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.money import AMOUNT
 from duesbook.operators.ledger import as_groups, ledger_groups
-from duesbook.operators.runs import fan_out, label_names
+from duesbook.operators.runs import fan_out
 from duesbook.operators.skew import skew_join
 from duesbook.period import Period
 from duesbook.rules import (
@@ -81,7 +81,7 @@ def fill_roster(listed: DataFrame, earned: DataFrame, by: Sequence[str] = ()) ->
     """Add ``members`` and ``remittance`` to the listed organisations.
 
     Earnings as an umbrella come first, so a branch that is the parent of another branch shows
-    those instead of its own. The row for members without a branch only ever counts them.
+    those instead of its own.
     """
     by_role = earned.groupBy(*by, "org_id").agg(
         *(
@@ -93,7 +93,7 @@ def fill_roster(listed: DataFrame, earned: DataFrame, by: Sequence[str] = ()) ->
 
     def pick(figure: str) -> str:
         return f"""CASE
-            WHEN umbrella_members > 0 AND org_id <> {NO_ORGANISATION} THEN umbrella_{figure}
+            WHEN umbrella_members > 0 THEN umbrella_{figure}
             WHEN branch_members > 0 AND tier = {BRANCH_TIER} THEN branch_{figure}
             ELSE 0 END"""
 
@@ -116,7 +116,7 @@ def credit_recruiters(
         .groupBy(*keys)
         .agg(F.expr("sum(members) AS recruited"), F.expr("sum(amount) AS bonus"))
     )
-    is_paid = F.col("tier").isin(*rules.bonus_tiers) & (F.col("org_id") != NO_ORGANISATION)
+    is_paid = F.col("tier").isin(*rules.bonus_tiers)
     return (
         skew_join(listed, bonuses, keys, spread_by=["org_id"])
         .withColumn("is_paid", is_paid)
@@ -135,17 +135,7 @@ def with_row_total(rows: DataFrame) -> DataFrame:
 
 def drop_placeholder_rows(rows: DataFrame) -> DataFrame:
     """Drop the organisations that have no name or are named like a placeholder."""
-    return rows.where(
-        f"org_name NOT IN ('{UNKNOWN}', '{NO_UMBRELLA}') OR org_id = {NO_ORGANISATION}"
-    )
-
-
-def _fixed_row(like: DataFrame, tier: int, org_id: int | None, name: str) -> DataFrame:
-    return like.sparkSession.range(1, numPartitions=1).select(
-        F.lit(tier).alias("tier"),
-        F.lit(org_id).cast("long").alias("org_id"),
-        F.lit(name).alias("org_name"),
-    )
+    return rows.where(f"org_name NOT IN ('{UNKNOWN}', '{NO_UMBRELLA}')")
 
 
 def with_grand_total(rows: DataFrame, labels: Sequence[Mapping] = ({},)) -> DataFrame:
@@ -161,7 +151,9 @@ def with_grand_total(rows: DataFrame, labels: Sequence[Mapping] = ({},)) -> Data
         f"stack(2, tier, org_id, org_name, {TOTAL_TIER}, NULL, '{TOTAL}')"
         " AS (tier, org_id, org_name)",
     )
-    empty_totals = fan_out(_fixed_row(rows, TOTAL_TIER, None, TOTAL), labels)
+    empty_total = rows.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"{TOTAL_TIER} AS tier", f"'{TOTAL}' AS org_name"
+    )
     sums = [
         f"sum({figure}) FILTER (WHERE tier <> {TOTAL_TIER}) AS {figure}"
         if figure in COUNTS
@@ -169,12 +161,31 @@ def with_grand_total(rows: DataFrame, labels: Sequence[Mapping] = ({},)) -> Data
         for figure in FIGURES
     ]
     return (
-        twice.unionByName(empty_totals, allowMissingColumns=True)
+        twice.unionByName(fan_out(empty_total, labels), allowMissingColumns=True)
         .groupBy(*by, "tier", "org_id", "org_name")
         .agg(*map(F.expr, sums))
     )
 
 
+def _unknown_branch_rows(earned: DataFrame, labels: Sequence[Mapping]) -> DataFrame:
+    """Per run, a row that counts the members without a branch, even if none, and pays nothing."""
+    by = list(labels[0])
+    nobody = earned.sparkSession.range(1, numPartitions=1).selectExpr("0L AS members")
+    return (
+        earned.where(f"role = 'branch' AND org_id = {NO_ORGANISATION}")
+        .unionByName(fan_out(nobody, labels), allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(F.expr("sum(members) AS members"))
+        .selectExpr(
+            "*",
+            f"{BRANCH_TIER} AS tier",
+            f"{NO_ORGANISATION} AS org_id",
+            f"'{UNKNOWN}' AS org_name",
+            *(f"0 AS {figure}" for figure in FIGURES if figure != "members"),
+        )
+    )
+
+
 def statement_of_earnings(
     earned: DataFrame,
     partners: DataFrame,
@@ -183,12 +194,12 @@ def statement_of_earnings(
 ) -> DataFrame:
     """The statement rows for ``earnings``; ``labels`` lists the runs that they belong to."""
     by = list(labels[0])
-    listed = roster(partners, rules)
-    if rules.unknown_branch_row:
-        listed = listed.unionByName(_fixed_row(listed, BRANCH_TIER, NO_ORGANISATION, UNKNOWN))
-    listed = fan_out(drop_placeholder_rows(listed), labels)
+    listed = fan_out(drop_placeholder_rows(roster(partners, rules)), labels)
     rows = fill_roster(credit_recruiters(listed, earned, rules, by), earned, by)
-    return with_grand_total(with_row_total(rows), labels)
+    rows = with_grand_total(with_row_total(rows), labels)
+    if rules.unknown_branch_row:
+        rows = rows.unionByName(_unknown_branch_rows(earned, labels))
+    return rows
 
 
 def statement_of_groups(
@@ -220,7 +231,6 @@ def build_statements(
     snapshot: Snapshot, runs: Sequence[Run], rules: StatementRules = STANDARD_STATEMENT
 ) -> DataFrame:
     """The statement rows of several runs from one pass, led by the labels of their run."""
-    label_names(runs)
     labels = [run.labels for run in runs]
     return statement_of_groups(ledger_groups(snapshot, runs), snapshot.partners, rules, labels)
 

@@ -73,7 +73,8 @@ class Period:
         bounds = {}
         for bound, by_period in BOUNDS.items():
             years, month, day = by_period[name]
-            bounds[bound] = date(year + years, month, day)
+            # A placeholder date such as 0001-01-01 brings a backfill to a year with none before it.
+            bounds[bound] = date(year + years, month, day) if year + years else date.min
         return cls(year=year, name=name, run_day=run_day, **bounds)
 
     @property

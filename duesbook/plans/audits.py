@@ -14,7 +14,7 @@ from duesbook.functions import membership
 from duesbook.functions.money import AMOUNT, sum_or_zero
 from duesbook.operators import cohorts
 from duesbook.operators.ledger import build_ledgers, ledger_groups
-from duesbook.operators.ledger_checks import draw_sample, duplicate_members
+from duesbook.operators.ledger_checks import draw_sample, duplicate_members, recruiter_totals
 from duesbook.operators.organisations import Directory, resolve_branch, resolve_recruiter
 from duesbook.operators.statement import earnings, fill_roster, roster, statement_of_earnings
 from duesbook.period import APRIL, DECEMBER, REPORT_YEAR, Period
@@ -37,7 +37,7 @@ def member_audit_view(
     snapshot = read_snapshot(spark, data_dir)
     stored_fields = [
         "membership_state",
-        membership.created_or_start().alias("created_or_start"),
+        F.expr(membership.CREATED_OR_START).alias("created_or_start"),
         "membership_start",
         "membership_stop",
         "membership_pay_date",
@@ -83,13 +83,8 @@ def recruiter_name_search(
     text: str = SEARCHED_TEXT,
 ) -> DataFrame:
     """Recruits and bonus per recruiter name and rate, for the names that contain a text."""
-    return (
-        ledger_preview(spark, data_dir, year, period)
-        .where(F.col("recruiter_name").contains(text))
-        .groupBy("recruiter_name", "bonus_rate")
-        .agg(F.count_if(membership.is_new()).alias("recruited"))
-        .withColumn("bonus", F.expr(f"CAST(recruited * bonus_rate AS {AMOUNT})"))
-    )
+    ledger = ledger_preview(spark, data_dir, year, period)
+    return recruiter_totals(ledger.where(F.col("recruiter_name").contains(text)))
 
 
 def member_trace(
@@ -200,7 +195,7 @@ def uncounted_paying_members(
         .when(F.isnull("membership_start"), "no_start_date")
         .otherwise("short_tenure")
     )
-    cohort = cohorts.cohort_of(Run(bounds), F.col("first_paid"), F.col("renewing"))
+    cohort = cohorts.cohort_of(Run(bounds), "first_paid", "renewing")
     return (
         payers.join(partners, "member_id", "left")
         .where(cohort.isNull())

@@ -1,6 +1,6 @@
 """What the jobs in ``audits`` return, in DuckDB SQL."""
 
-from duesbook.plans import members_sql
+from duesbook.plans import members_sql, stages_sql
 from duesbook.plans import rules_sql as sql
 
 MEMBER_AUDIT_VIEW = f"""
@@ -18,9 +18,7 @@ RECRUITER_DRILLDOWN = f"""
 SELECT * FROM {sql.LEDGER} WHERE recruiter_name = 'Velquiras Marsh' AND bonus_rate > 0"""
 
 RECRUITER_NAME_SEARCH = f"""
-SELECT recruiter_name, bonus_rate, count(*) FILTER (cohort = 'new') AS recruited,
-       sum(if(cohort = 'new', bonus_rate, 0))::DECIMAL(18, 1) AS bonus
-FROM {sql.LEDGER} WHERE contains(recruiter_name, 'Marsh') GROUP BY ALL"""
+SELECT * FROM ({stages_sql.RECRUITER_TOTALS}) WHERE contains(recruiter_name, 'Marsh')"""
 
 MEMBER_TRACE = f"""
 SELECT * FROM (

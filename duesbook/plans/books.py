@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duesbook.functions.membership import is_paid
+from duesbook.functions.membership import covers_year, in_new_window, is_paid
 from duesbook.functions.money import CENTS
 from duesbook.operators import payments
-from duesbook.plans.members import paid_membership_lines
+from duesbook.operators.cohorts import membership_product_lines, per_member
+from duesbook.period import APRIL, REPORT_YEAR, Period
+from duesbook.plans.members import ledger_preview, paid_membership_lines
 from duesbook.rules import BOOKS_OPEN
 from duesbook.sources.schemas import SOURCE_SCHEMAS
 from duesbook.sources.store import ResultStore, StoredTable
-from duesbook.sources.tables import read_table
+from duesbook.sources.tables import read_snapshot, read_table
 
 UNMATCHED_ENTRIES = StoredTable("unmatched_entries", SOURCE_SCHEMAS["move_lines"])
 
@@ -20,16 +24,54 @@ UNMATCHED_ENTRIES = StoredTable("unmatched_entries", SOURCE_SCHEMAS["move_lines"
 def reconciliation_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid membership line dated by its last reconciliation, else by its own start."""
     lines = paid_membership_lines(spark, data_dir)
-    reconciled = payments.last_reconciliations(read_table(spark, data_dir, "move_lines"))
+    dated = payments.with_reconciliation(lines, read_table(spark, data_dir, "move_lines"))
+    return dated.select("line_id", "partner", "date_from", "rec_date", "reconciled")
+
+
+def reconciliation_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    period: str = APRIL,
+    cutoff: date | None = None,
+) -> DataFrame:
+    """The ledger rows of members whose fee for the year had been reconciled by a cutoff day.
+
+    ``payment_cutoff`` goes by a member's latest payment, which the next renewal overwrites. This
+    goes by ``rec_date``, the earliest among the year's own lines, so it also works for past years.
+    """
+    bounds = Period.of(year, period)
+    of_the_year = covers_year(bounds) | in_new_window("date_from", bounds)
+    lines = paid_membership_lines(spark, data_dir).where(of_the_year)
+    dated = payments.with_reconciliation(lines, read_table(spark, data_dir, "move_lines"))
+    in_time = dated.where(F.col("rec_date") <= (cutoff or bounds.new_to))
+    payers = per_member(in_time, F.expr("min(rec_date) AS rec_date"))
+    return ledger_preview(spark, data_dir, year, period).join(payers, "member_id")
+
+
+def renewal_invoice_runs(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Per year, the days on which the next year's renewals were invoiced in bulk.
+
+    A bulk day has at least ``min_share`` of the year's invoices for the coming 1 January.
+    ``renewal_to``, the day before the first, is the bound to give to ``period_overrides``.
+    """
+    snapshot = read_snapshot(spark, data_dir)
+    daily = (
+        membership_product_lines(snapshot.lines, snapshot.products)
+        .where("date_from = add_months(trunc(CAST(create_date AS date), 'year'), 12)")
+        .groupBy(F.to_date("create_date").alias("day"))
+        .agg(F.expr("count(*) AS invoices"))
+        .withColumn("year", F.year("day"))
+        .withColumn("advance_invoices", F.sum("invoices").over(Window.partitionBy("year")))
+    )
     return (
-        payments.as_billed_lines(lines)
-        .join(reconciled, "line_id", "left")
-        .selectExpr(
-            "line_id",
-            "partner",
-            "date_from",
-            "coalesce(last_rec_date, date_from) AS rec_date",
-            "last_rec_date IS NOT NULL AS reconciled",
+        daily.where(F.col("invoices") / F.col("advance_invoices") >= min_share)
+        .groupBy("year", "advance_invoices")
+        .agg(
+            F.expr("sum(invoices) AS bulk_invoices"),
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
+            F.expr("date_sub(min(day), 1) AS renewal_to"),
         )
     )
 

@@ -8,6 +8,27 @@ SELECT l.id AS line_id, partner, date_from, coalesce(max(last_rec_date), date_fr
 FROM {sql.PAID} l LEFT JOIN move_lines m ON m.line_id = l.id
 GROUP BY l.id, partner, date_from"""
 
+RECONCILIATION_CUTOFF = f"""
+SELECT * FROM {sql.ledger(new_to="04-30")} JOIN (
+    SELECT partner AS member_id, min(rec_date) AS rec_date
+    FROM ({RECONCILIATION_DATE})
+    WHERE line_id IN (
+        SELECT id FROM membership_lines
+        WHERE {sql.covers(2019)} OR date_from BETWEEN DATE '2019-01-01' AND DATE '2019-04-30')
+    GROUP BY partner) USING (member_id)
+WHERE rec_date <= DATE '2019-04-30'"""
+
+RENEWAL_INVOICE_RUNS = f"""
+WITH advance AS (
+    SELECT year(create_date)::INT AS year, create_date::DATE AS day,
+           count(*) OVER (PARTITION BY year) AS advance_invoices
+    FROM membership_lines
+    WHERE {sql.MEMBERSHIP_PRODUCT} AND date_from = make_date(year + 1, 1, 1)
+    QUALIFY 50 * count(*) OVER (PARTITION BY day) >= advance_invoices)
+SELECT year, advance_invoices, count(*) AS bulk_invoices,
+       min(day) AS first_day, max(day) AS last_day, min(day) - 1 AS renewal_to
+FROM advance GROUP BY ALL"""
+
 PAYMENT_MATCHING = """
 SELECT l.id AS line_id, partner, count(m.id) AS entries,
        coalesce(sum(credit), 0)::DECIMAL(18, 2) AS received,

@@ -35,10 +35,9 @@ def month_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditional_values(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The period of a year in which each payer first counts as new, or null if in neither."""
     snapshot = read_snapshot(spark, data_dir)
-    first_paid = F.col("first_paid")
-    first_period = F.when(membership.in_new_window(first_paid, Period.of(year, APRIL)), APRIL).when(
-        membership.in_new_window(first_paid, Period.of(year, DECEMBER)), DECEMBER
-    )
+    in_april = membership.in_new_window("first_paid", Period.of(year, APRIL))
+    in_december = membership.in_new_window("first_paid", Period.of(year, DECEMBER))
+    first_period = F.when(in_april, APRIL).when(in_december, DECEMBER)
     payers = cohorts.first_paid_dates(snapshot.lines, snapshot.products)
     return payers.withColumn("first_period", first_period)
 
@@ -51,7 +50,7 @@ def list_and_range_tests(
     return paid_membership_lines(spark, data_dir).select(
         F.col("id").alias("line_id"),
         F.col("membership_id").isin(*LISTED_PRODUCTS).alias("listed_product"),
-        membership.in_new_window(F.col("date_from"), bounds).alias("starts_in_period"),
+        membership.in_new_window("date_from", bounds).alias("starts_in_period"),
         membership.covers_year(bounds).alias("covers_year"),
         membership.in_renewal_window(bounds).alias("in_renewal_window"),
     )
@@ -63,8 +62,8 @@ def null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_id",
         membership.archive_reason().alias("reason_id"),
         F.expr(NAMED_BRANCH).alias("named_branch_id"),
-        F.coalesce("recruiting_organisation_id", F.lit(NO_ORGANISATION)).alias("named_recruiter_id"),
-        membership.created_or_start().alias("created_or_start"),
+        F.expr(f"coalesce(recruiting_organisation_id, {NO_ORGANISATION}) AS named_recruiter_id"),
+        F.expr(membership.CREATED_OR_START).alias("created_or_start"),
     )
 
 

@@ -9,7 +9,8 @@ SELECT id AS member_id, membership_start,
 FROM partners WHERE membership_start IS NOT NULL"""
 
 CONDITIONAL_VALUES = f"""
-SELECT *, if(year(first_paid) = 2019, if(month(first_paid) <= 4, 'APR', 'DEC'), NULL) AS first_period
+SELECT *,
+       if(year(first_paid) = 2019, if(month(first_paid) <= 4, 'APR', 'DEC'), NULL) AS first_period
 FROM {sql.FIRST_PAID}"""
 
 LIST_AND_RANGE_TESTS = f"""

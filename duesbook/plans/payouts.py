@@ -31,8 +31,8 @@ CALENDAR = StoredTable("calendar", schemas.CALENDAR)
 LEDGER = StoredTable("ledger", schemas.LEDGER)
 STATEMENT = StoredTable("statement", schemas.TIERED_STATEMENT)
 
-# Exports and backfills use all lines, whenever entered. They have tables of their own, so that
-# they cannot replace the April run that was actually paid.
+# The other jobs have tables of their own, so that they cannot alter a run that was actually paid.
+CURRENT_LEDGER = StoredTable("current/ledger", schemas.LEDGER)
 EXPORTED_LEDGER = StoredTable("export/ledger", schemas.LEDGER)
 EXPORTED_STATEMENT = StoredTable("export/statement", schemas.TIERED_STATEMENT)
 LEDGER_CSV = StoredTable("export/ledger_csv", schemas.LEDGER, "csv")
@@ -99,6 +99,13 @@ def remittance_statement(
     return run_period(snapshot, bounds, ResultStore(spark, store_dir)).statement
 
 
+def store_current_ledger(snapshot: Snapshot, period: Period, store: ResultStore) -> DataFrame:
+    """Replace the period's current ledger, and return it as stored."""
+    with store.publish() as draft:
+        draft.write(CURRENT_LEDGER, build_ledger(snapshot, period), period)
+    return store.read(CURRENT_LEDGER, period)
+
+
 def member_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -108,14 +115,11 @@ def member_ledger(
 ) -> DataFrame:
     """Every new or renewed member of a period, with branch, recruiter, umbrella and rates.
 
-    It replaces the period's exported ledger, and leaves the one behind a stored statement alone.
+    It is stored as the period's current ledger, which ``merge_ledger_changes`` keeps up to date.
     """
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir, check=True)
-    store = ResultStore(spark, store_dir)
-    with store.publish() as draft:
-        draft.write(EXPORTED_LEDGER, build_ledger(snapshot, bounds), bounds)
-    return store.read(EXPORTED_LEDGER, bounds)
+    return store_current_ledger(snapshot, bounds, ResultStore(spark, store_dir))
 
 
 def april_as_run(year: int, run_day: date | None = None) -> Period:
@@ -193,7 +197,7 @@ def _start_years(lines: DataFrame) -> DataFrame:
 
 
 def statement_backfill(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, periods_per_pass: int = 16
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, periods_per_pass: int = 32
 ) -> DataFrame:
     """The April and December statements of every year in which a paid line starts.
 

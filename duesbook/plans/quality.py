@@ -125,7 +125,7 @@ def repeat_recruit_bonuses(
         )
     )
     former = payers.where(F.col("first_paid") < bounds.year_start)
-    new = payers.where(F.col("eligible") & membership.in_new_window(F.col("first_paid"), bounds))
+    new = payers.where(F.col("eligible") & membership.in_new_window("first_paid", bounds))
     rewarded = (
         resolve_recruiter(new, Directory(snapshot.partners))
         .where("bonus_rate > 0")

@@ -150,7 +150,8 @@ def recruitment_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     cost = (F.col("recruits") * rounded_rate("recruiter_bonus")).cast(AMOUNT)
     return (
         _of_known_recruiters(totals, snapshot.partners)
-        .select("recruiter_id", "first_year", "recruits", "stayed", cost.alias("bonus_cost"), "fees")
+        .withColumn("bonus_cost", cost)
+        .select("recruiter_id", "first_year", "recruits", "stayed", "bonus_cost", "fees")
         .withColumn("payback", F.expr("try_divide(double(fees), double(bonus_cost))"))
     )
 

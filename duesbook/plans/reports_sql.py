@@ -52,7 +52,8 @@ SELECT f.from_branch_id, f.to_branch_id, f.members,
        coalesce(f.lost, 0)::DECIMAL(18, 1) AS remittance_lost,
        coalesce(f.gained, 0)::DECIMAL(18, 1) AS remittance_gained
 FROM flows f
-LEFT JOIN flows back ON back.from_branch_id = f.to_branch_id AND back.to_branch_id = f.from_branch_id"""
+LEFT JOIN flows back
+       ON back.from_branch_id = f.to_branch_id AND back.to_branch_id = f.from_branch_id"""
 
 TOP_RECRUITERS = f"""
 SELECT year(first_paid)::INT AS year, r.id AS recruiter_id, r.name AS recruiter_name,

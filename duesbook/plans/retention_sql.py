@@ -15,7 +15,8 @@ numbered AS (
     FROM reached)
 SELECT partner, spell::INT AS spell_no, min(date_from) AS spell_start, max(date_to) AS spell_end,
        count(*) AS line_count,
-       (spell_start - lag(spell_end) OVER (PARTITION BY partner ORDER BY spell) - 1)::INT AS gap_days
+       (spell_start - lag(spell_end) OVER (PARTITION BY partner ORDER BY spell) - 1)::INT
+           AS gap_days
 FROM numbered GROUP BY partner, spell"""
 
 MONTHLY_BRANCH_HEADCOUNT = f"""
@@ -28,7 +29,8 @@ WITH counts AS (
     WHERE month_end BETWEEN date_from AND date_to GROUP BY ALL)
 SELECT c.*, c.members - coalesce(earlier.members, 0) AS year_change
 FROM counts c LEFT JOIN counts earlier
-  ON earlier.branch_id = c.branch_id AND earlier.month_end = last_day(c.month_end - INTERVAL 1 YEAR)"""
+  ON earlier.branch_id = c.branch_id
+ AND earlier.month_end = last_day(c.month_end - INTERVAL 1 YEAR)"""
 
 BRANCH_MEMBER_MOVEMENTS = f"""
 WITH cover AS {_COVER}
@@ -62,7 +64,8 @@ WITH RECURSIVE streaks AS (
     FROM (SELECT *, year - row_number() OVER (PARTITION BY member_id ORDER BY year) AS spell
           FROM {_COVER})),
 rates AS (
-    SELECT streak, avg((member_id IN (SELECT member_id FROM streaks WHERE year = 2019))::INT) AS rate
+    SELECT streak,
+           avg((member_id IN (SELECT member_id FROM streaks WHERE year = 2019))::INT) AS rate
     FROM streaks WHERE year = 2018 GROUP BY streak),
 aged(branch_id, is_intake, age, streak, members) AS (
     SELECT branch_id, streak = 1, 0, streak, count(*)::DOUBLE

@@ -100,7 +100,8 @@ def roster(partners: str = "partners") -> str:
     return f"""(
         SELECT if(organisation_type_id = 7, 2, 1) AS tier, id AS org_id, name AS org_name
         FROM {partners}
-        WHERE active AND (organisation_type_id = 7 OR (organisation_type_id = 1 AND id <> 254827)))"""
+        WHERE active
+          AND (organisation_type_id = 7 OR (organisation_type_id = 1 AND id <> 254827)))"""
 
 
 def figures(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions import membership
-from duesbook.operators import cohorts, organisations, runs, statement
+from duesbook.operators import cohorts, ledger_checks, organisations, runs, statement
 from duesbook.operators.ledger import ledger_groups
 from duesbook.operators.organisations import Directory
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
@@ -64,8 +64,9 @@ def bind_period(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The dates of each paid line next to the bounds that they are tested against."""
-    lines = paid_membership_lines(spark, data_dir).selectExpr("id AS line_id", "date_from", "date_to")
-    return runs.bind_period(lines, Period.of(year, period))
+    lines = paid_membership_lines(spark, data_dir)
+    dates = lines.selectExpr("id AS line_id", "date_from", "date_to")
+    return runs.bind_period(dates, Period.of(year, period))
 
 
 def coverage_overlap(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -220,11 +221,8 @@ def umbrella_totals(
 def recruiter_totals(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """New members and bonus per recruiter in the ledger, before they are matched by name."""
-    earned = _earnings(spark, data_dir, year, period).where("role = 'recruiter'")
-    return earned.selectExpr(
-        "org_id AS recruiter_id", "recruiter_name", "members AS recruited", "amount AS bonus"
-    )
+    """New members and bonus per recruiter name and rate in the ledger."""
+    return ledger_checks.recruiter_totals(ledger_preview(spark, data_dir, year, period))
 
 
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,9 @@ SELECT umbrella_id, count(*) AS members, sum(umbrella_rate)::DECIMAL(18, 1) AS r
 FROM ({REMITTANCE_BASE}) GROUP BY ALL"""
 
 RECRUITER_TOTALS = f"""
-SELECT recruiter_id, recruiter_name, count(*) AS recruited, sum(bonus_rate)::DECIMAL(18, 1) AS bonus
-FROM {sql.LEDGER} WHERE cohort = 'new' GROUP BY ALL"""
+SELECT recruiter_name, bonus_rate, count(*) FILTER (cohort = 'new') AS recruited,
+       sum(if(cohort = 'new', bonus_rate, 0))::DECIMAL(18, 1) AS bonus
+FROM {sql.LEDGER} GROUP BY ALL"""
 
 BRANCH_ROSTER = f"SELECT * FROM {sql.roster()} WHERE tier = 1"
 

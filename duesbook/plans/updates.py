@@ -15,13 +15,13 @@ from duesbook.operators.history import TRACKED, branch_as_of, dated_versions
 from duesbook.operators.ledger import build_ledger
 from duesbook.operators.statement import FIGURES, build_statement, subtract_statements
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
+from duesbook.plans.copies import PARTNER_COPY
+from duesbook.plans.payouts import CURRENT_LEDGER, store_current_ledger
 from duesbook.sources import schemas
-from duesbook.sources.copies import PARTNER_COPY
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import ResultStore, StoredTable
 from duesbook.sources.tables import Snapshot, read_snapshot, read_table
 
-CURRENT_LEDGER = StoredTable("current/ledger", schemas.LEDGER)
 LEDGER_CHANGES = StoredTable(
     "current/ledger_changes", schemas.led_by(schemas.LEDGER, action=schemas.TEXT)
 )
@@ -69,8 +69,7 @@ def merge_ledger_changes(
     snapshot = read_snapshot(spark, data_dir)
     store = ResultStore(spark, store_dir)
     if not store.has(CURRENT_LEDGER, bounds):
-        with store.publish() as draft:
-            draft.write(CURRENT_LEDGER, build_ledger(snapshot, bounds), bounds)
+        store_current_ledger(snapshot, bounds, store)
 
     old = store.read(CURRENT_LEDGER, bounds)
     new = build_ledger(_after_changes(spark, data_dir, snapshot), bounds)

@@ -98,8 +98,8 @@ def new_members_by_creation(
 ) -> DataFrame:
     """New members by the day on which their record was made, without asking for a payment."""
     members = cohorts.eligible_members(read_table(spark, data_dir, "partners"))
-    dated = members.select("member_id", membership.created_or_start().alias("joined"))
-    return dated.where(membership.in_new_window(F.col("joined"), Period.of(year, period)))
+    dated = members.select("member_id", F.expr(membership.CREATED_OR_START).alias("joined"))
+    return dated.where(membership.in_new_window("joined", Period.of(year, period)))
 
 
 def renewals_by_period_window(
@@ -116,14 +116,10 @@ def period_overrides(
 
     ``Period.with_bounds`` moves a bound to a fixed date or by a month offset.
     """
-    runs = [
-        Run(
-            period,
-            BY_WINDOW,
-            {"scenario": name, "renewal_from": period.renewal_from, "renewal_to": period.renewal_to},
-        )
-        for name, period in scenarios.items()
-    ]
+    runs = []
+    for name, period in scenarios.items():
+        window = {"renewal_from": period.renewal_from, "renewal_to": period.renewal_to}
+        runs.append(Run(period, BY_WINDOW, {"scenario": name, **window}))
     return _candidates_per_run(read_snapshot(spark, data_dir), runs).select(
         "scenario", "member_id", "renewal_from", "renewal_to", "first_from"
     )

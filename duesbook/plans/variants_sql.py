@@ -93,7 +93,8 @@ SELECT umbrella_name, umbrella_id, count(*) AS members, count(DISTINCT branch_id
 FROM ({UMBRELLA_BY_MAPPING}) LEFT JOIN umbrella_tariff USING (umbrella_name) GROUP BY ALL"""
 
 UMBRELLA_RATE_BY_TARIFF = f"""
-SELECT member_id, m.umbrella_name, t.umbrella_id, coalesce(t.rate, 0)::DECIMAL(3, 1) AS umbrella_rate,
+SELECT member_id, m.umbrella_name, t.umbrella_id,
+       coalesce(t.rate, 0)::DECIMAL(3, 1) AS umbrella_rate,
        l.umbrella_id AS ledger_umbrella_id, l.umbrella_rate AS ledger_umbrella_rate
 FROM {sql.LEDGER} l
 JOIN ({UMBRELLA_BY_MAPPING}) m USING (member_id)

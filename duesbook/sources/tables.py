@@ -53,12 +53,9 @@ def read_snapshot(spark: SparkSession, data_dir: str, check: bool = False) -> Sn
     return Snapshot(*(read_table(spark, data_dir, table, check) for table in SNAPSHOT_TABLES))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with its declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path to a single file, but accepts a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -11,12 +11,12 @@ from duesbook.operators.history import branch_steps, with_branch_before
 from duesbook.operators.organisations import Directory, resolve_recruiter
 from duesbook.operators.skew import skew_join
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
-from duesbook.sources.copies import LINE_COPY
+from duesbook.plans.copies import LINE_COPY
 from duesbook.sources.schemas import DATE, LONG, TIMESTAMP, schema_of
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import Draft, StoredTable
 from duesbook.sources.tables import read_table, stream_table
-from duesbook.streaming.runner import catch_up, stream_store
+from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
 _MOVE_COLUMNS = {
     "change_id": LONG,
@@ -58,7 +58,7 @@ def stream_line_upserts(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stored copy of the membership lines, with the stream of their changes applied."""
     store = stream_store(spark, store_dir, "stream_line_upserts")
@@ -74,7 +74,7 @@ def stream_new_members(
     year: int = REPORT_YEAR,
     period: str = DECEMBER,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The period's new members as lines arrive; an older line that turns up withdraws its member.
 
@@ -105,7 +105,7 @@ def stream_branch_moves(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each edit by which a member enters, leaves or switches a branch.
 
@@ -140,7 +140,7 @@ def stream_recruitment_windows(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each recruiter's sign-ups in windows of four weeks, one of which starts every Monday."""
     # Windows are aligned to 1 January 1970, a Thursday, unless they are offset.

@@ -17,7 +17,7 @@ from duesbook.sources.schemas import BOOLEAN, DATE, LONG, PRICE, TIMESTAMP, sche
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import Draft, StoredTable
 from duesbook.sources.tables import read_table, stream_table
-from duesbook.streaming.runner import catch_up, stream_store
+from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
 PAYMENT_TERM = "INTERVAL 45 DAYS"
 SNAPSHOT_DAY = date(2020, 2, 1)
@@ -41,7 +41,9 @@ def _sum_matches(rows: DataFrame) -> DataFrame:
 
 DAILY_TOTALS = StoredTable(
     "daily_totals",
-    schema_of(day=DATE, branch_id=LONG, entries=LONG, received=schemas.CENTS, refunded=schemas.CENTS),
+    schema_of(
+        day=DATE, branch_id=LONG, entries=LONG, received=schemas.CENTS, refunded=schemas.CENTS
+    ),
     merge=lambda rows: _sum_daily(rows, "branch_id"),
 )
 
@@ -73,7 +75,7 @@ def stream_daily_payments(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The fees received and refunded per day and branch.
 
@@ -131,7 +133,7 @@ def stream_payment_matches(
     data_dir: str,
     as_of: date = SNAPSHOT_DAY,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each billed line with its payments of the first 45 days, and whether it is overdue.
 

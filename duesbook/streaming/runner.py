@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.sources.store import Draft, ResultStore
 
+# A long backlog is taken in several batches, so that a stop does not lose all of it.
+FILES_PER_BATCH = 1000
+
 # Without watermarks state grows with the data, so it belongs on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -19,11 +19,13 @@ from duesbook.sources.schemas import LONG, SOURCE_SCHEMAS, TEXT, TIERED_STATEMEN
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import Draft, StoredTable
 from duesbook.sources.tables import Snapshot, read_snapshot, stream_table
-from duesbook.streaming.runner import catch_up, stream_store
+from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
 _GROUP_KEYS = {**dict.fromkeys(LINKS, LONG), "cohorts": ArrayType(TEXT)}
 
-PARTNER_EDITS = StoredTable("partner_edits", SOURCE_SCHEMAS["partner_changes"], merge=latest_changes)
+PARTNER_EDITS = StoredTable(
+    "partner_edits", SOURCE_SCHEMAS["partner_changes"], merge=latest_changes
+)
 LINE_EDITS = StoredTable("line_edits", SOURCE_SCHEMAS["line_changes"], merge=latest_changes)
 MEMBER_COUNTS = StoredTable("member_counts", schema_of(**_GROUP_KEYS, members=LONG))
 STATEMENT = StoredTable("statement", TIERED_STATEMENT)
@@ -35,7 +37,7 @@ def stream_statement(
     year: int = REPORT_YEAR,
     period: str = DECEMBER,
     store_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The statement of a period on the tables with all edits applied.
 
@@ -77,7 +79,9 @@ def _unwrap(batch: DataFrame, table: str) -> DataFrame:
     return latest_changes(batch.where(f"{table} IS NOT NULL").select(f"{table}.*"))
 
 
-def _touched_members(before: Snapshot, partner_edits: DataFrame, line_edits: DataFrame) -> DataFrame:
+def _touched_members(
+    before: Snapshot, partner_edits: DataFrame, line_edits: DataFrame
+) -> DataFrame:
     """The edited partners, and both the former and the new owners of the edited lines."""
     former_owners = before.lines.join(line_edits, "id", "left_semi").select("partner")
     owners = former_owners.unionByName(line_edits.select("partner"))

@@ -122,12 +122,13 @@ def _partners():
 
 def tables(edits=None):
     """The source tables, with some fields of some partners replaced."""
+    canceled_late = {"state": "canceled", "date_cancel": date(2020, 1, 15)}
     return {
         "partners": [row | (edits or {}).get(row["id"], {}) for row in _partners()],
         "membership_lines": [
             *(line(number, *paid) for number, paid in enumerate(PAID_MEMBERSHIPS, start=1)),
             line(50, 115, "2019-01-01", "2019-12-31", membership_id=MAGAZINE),
-            line(51, 115, "2019-01-01", "2019-12-31", state="canceled", date_cancel=date(2020, 1, 5)),
+            line(51, 115, "2019-01-01", "2019-12-31", **canceled_late),
         ],
         "products": [
             {"id": MEMBERSHIP, "membership_product": True},

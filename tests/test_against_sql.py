@@ -56,6 +56,7 @@ def test_on_realistic_tables(spark, medium_dir, name):
         "load_source_tables",
         "remittance_statement",
         "statement_backfill",
+        "unknown_branch_bucket",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):

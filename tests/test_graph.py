@@ -70,8 +70,8 @@ def test_similar_pairs_wherever_the_slip_is_and_however_long_the_name(spark):
     names = ["".join(word) for size in range(1, 6) for word in product("a\U0001f332", repeat=size)]
     for base in ("ana lind", "zoë bergman", "abcdefghijklmnop"):
         names += [base, base]
-        for at in range(len(base) + 1):
-            names += [base[:at] + slip + base[at + cut :] for slip, cut in [("x", 0), ("x", 1), ("", 1)]]
+        for at, (slip, cut) in product(range(len(base) + 1), [("x", 0), ("x", 1), ("", 1)]):
+            names.append(base[:at] + slip + base[at + cut :])
     persons = [(number, "1" if number % 9 else "2", name) for number, name in enumerate(names)]
     expected = [
         (a, b, distance)

@@ -12,7 +12,8 @@ from tests.tables import by_key, rows_of
 @pytest.fixture(scope="module")
 def spans():
     chance = random.Random(3)
-    starts = [(chance.choice([0, chance.randrange(25)]), chance.randrange(-30, 60)) for _ in range(150)]
+    owners = [chance.choice([0, chance.randrange(25)]) for _ in range(150)]
+    starts = [(owner, chance.randrange(-30, 60)) for owner in owners]
     return [
         (number, key, start, start + chance.choice([1, 1, 2, 3, 25]))
         for number, (key, start) in enumerate(starts + starts[:10])

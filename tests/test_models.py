@@ -48,8 +48,8 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
                count(*) FILTER (year = 2019) AS members_2019
         FROM {COVER} WHERE branch_id <> 0 GROUP BY branch_id HAVING members_2018 > 0"""
     assert_matches_sql(result.drop("forecast", "budget"), medium_dir, facts)
-    rates = "SELECT id AS branch_id, coalesce(remittance_exist_member, 0)::DOUBLE AS rate FROM partners"
-    branches = result.toPandas().merge(run_sql(medium_dir, rates).to_pandas())
+    rates = "SELECT id AS branch_id, remittance_exist_member::DOUBLE AS rate FROM partners"
+    branches = result.toPandas().merge(run_sql(medium_dir, rates).to_pandas().fillna(0))
     naive_error = (branches.members_2018 - branches.members_2019).abs().sum()
     assert (branches.forecast - branches.members_2019).abs().sum() <= 0.9 * naive_error
     assert list(branches.budget) == pytest.approx(list(branches.forecast * branches.rate))
@@ -101,15 +101,16 @@ def test_segments_tell_large_settled_branches_from_small_recruiting_ones(spark,
         rate = Decimal(branch)
         partners.append({"id": branch, "organisation_type_id": 1, "remittance_exist_member": rate})
         for member in range(branch * 1000, branch * 1001 + (200 if settled else 20)):
-            recruiter = None if settled else branch
+            recruiter, start = (None, "2010-01-01") if settled else (branch, "2019-01-01")
             partners.append(
                 {"id": member, "department_id": branch, "recruiting_organisation_id": recruiter}
             )
-            lines.append(line(member, member, "2010-01-01" if settled else "2019-01-01", "2019-12-31"))
+            lines.append(line(member, member, start, "2019-12-31"))
     data_dir = write_tables(tmp_path, partners=partners, membership_lines=lines, products=PRODUCTS)
     found = branch_segments(spark, data_dir, segments=2)
     assert by_key(found, "branch_id", "segment", "segment_size", "rate_gap") == {
-        branch: (2, 4, branch - 6.5) if branch > 4 else (1, 4, branch - 2.5) for branch in range(1, 9)
+        branch: (2, 4, branch - 6.5) if branch > 4 else (1, 4, branch - 2.5)
+        for branch in range(1, 9)
     }
 
 

@@ -98,3 +98,15 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_periods(
     resumed = payouts.statement_backfill(spark, association_dir, store_dir, periods_per_pass=3)
     assert passes == [["2018-APR", "2018-DEC", "2019-APR"], ["2019-DEC"], ["2019-DEC"]]
     assert_matches_sql(resumed, association_dir, payouts_sql.STATEMENT_BACKFILL)
+
+
+def test_a_backfill_copes_with_mistyped_and_placeholder_years(spark, tmp_path):
+    tables = association.tables()
+    tables["membership_lines"] += [
+        line(90, 101, "0001-01-01", "9999-12-31"),
+        line(91, 102, "0219-03-01", "2019-12-31"),
+        line(92, 103, "9999-12-31", "9999-12-31"),
+    ]
+    data_dir = write_tables(tmp_path, **tables)
+    backfill = payouts.statement_backfill(spark, data_dir)
+    assert_matches_sql(backfill, data_dir, payouts_sql.STATEMENT_BACKFILL)

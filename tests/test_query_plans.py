@@ -24,7 +24,8 @@ def scans(plan, table):
 
 def test_any_number_of_runs_share_one_scan_of_the_lines(spark, small_dir, plan_of):
     runs = [Run.for_period(Period.of(year)) for year in range(2010, 2020)]
-    (scan,) = scans(plan_of(ledger_groups(read_snapshot(spark, small_dir), runs)), "membership_lines")
+    groups = ledger_groups(read_snapshot(spark, small_dir), runs)
+    (scan,) = scans(plan_of(groups), "membership_lines")
     assert "EqualTo(state,paid)" in scan
     assert "LessThanOrEqual(date_from,2019-12-31)" in scan
     assert "member_price" not in scan and "create_date" not in scan

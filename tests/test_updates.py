@@ -17,7 +17,7 @@ def test_partner_changes_may_come_in_any_batches_and_twice(spark, odd_dir, tmp_p
     assert_matches_sql(merged, odd_dir, updates_sql.MERGE_PARTNER_CHANGES)
 
 
-def test_the_merged_ledger_is_the_new_one_and_merging_again_alters_nothing(spark, odd_dir, tmp_path):
+def test_merging_gives_the_new_ledger_and_merging_again_alters_nothing(spark, odd_dir, tmp_path):
     assert not updates.merge_ledger_changes(spark, odd_dir, store_dir=str(tmp_path)).isEmpty()
     assert updates.merge_ledger_changes(spark, odd_dir, store_dir=str(tmp_path)).isEmpty()
     new_ledger = rules_sql.ledger(
@@ -31,7 +31,7 @@ def test_the_merged_ledger_is_the_new_one_and_merging_again_alters_nothing(spark
 def test_every_book_entry_is_matched_or_set_aside(spark, odd_dir, tmp_path):
     matched = books.payment_matching(spark, odd_dir, str(tmp_path))
     unmatched = ResultStore(spark, str(tmp_path)).read(books.UNMATCHED_ENTRIES)
-    expected = "SELECT DISTINCT m.* FROM move_lines m ANTI JOIN membership_lines l ON l.id = line_id"
+    expected = "SELECT DISTINCT * FROM move_lines ANTI JOIN membership_lines l ON l.id = line_id"
     assert_matches_sql(unmatched, odd_dir, expected)
     entries = {entry["id"] for entry in odd_rows.tables()["move_lines"]}
     assert sum(row.entries for row in matched.collect()) + unmatched.count() == len(entries)
