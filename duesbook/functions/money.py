@@ -16,15 +16,19 @@ def rate_out_of_range(column: str) -> Column:
     return F.expr(f"abs({column}) >= {RATE_LIMIT}")
 
 
-def ledger_rate(column: str) -> Column:
+def ledger_rate(column: str, member: str | None = None) -> Column:
     """A stored rate as the ledger holds it: one decimal, halves away from zero.
 
     A rate that does not fit fails the job. A bare cast would turn it into null outside ANSI mode,
     and the organisation would silently go unpaid.
+
+    The error quotes the ``member`` column. That also ties the check to the member: Spark would
+    otherwise push a filter on the rate below the lookup, and fail on a rate that nobody earns.
     """
+    context = f", ' for member ', {member}" if member else ""
     return F.expr(
         f"""CASE WHEN abs({column}) >= {RATE_LIMIT}
-                 THEN raise_error(concat('Rate out of range: ', {column}))
+                 THEN raise_error(concat('Rate out of range: ', {column}{context}))
                  ELSE CAST({column} AS {RATE}) END"""
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duesbook.functions.membership import is_paid
 from duesbook.operators import coverage
 from duesbook.operators.cohorts import per_member
+from duesbook.operators.skew import broadcast_codes
 from duesbook.period import REPORT_YEAR
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot, read_snapshot
@@ -50,7 +51,7 @@ def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> Data
     """Per member and covered year in a range, their ``TRAITS`` and whether they ``lapsed``."""
     years = range(first_year, last_year + 1)
     flags = snapshot.products.selectExpr("id AS membership_id", "membership_product")
-    lines = snapshot.lines.join(flags, "membership_id", "left").withColumns(
+    lines = snapshot.lines.join(broadcast_codes(flags), "membership_id", "left").withColumns(
         {"paid": is_paid(), "known_in": F.expr(coverage.FIRST_COVERED_YEAR)}
     )
     records = per_member(lines, F.array(*map(_record_as_of, years)).alias("records"))

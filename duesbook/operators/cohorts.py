@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions import membership
+from duesbook.operators.skew import broadcast_codes
 from duesbook.period import Period
 from duesbook.rules import NEW, RENEWAL, STANDARD_COUNTING, CountingRules, NewBy, Run
 from duesbook.sources.tables import Snapshot
@@ -22,7 +23,8 @@ from duesbook.sources.tables import Snapshot
 def membership_product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines that bill a membership, in any state."""
     memberships = products.where("membership_product").selectExpr("id AS product_id")
-    return lines.join(memberships, F.expr("membership_id = product_id"), "left_semi")
+    bills_one = F.expr("membership_id = product_id")
+    return lines.join(broadcast_codes(memberships), bills_one, "left_semi")
 
 
 def paid_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -56,14 +56,19 @@ def _one_row_per_run(classified: DataFrame, runs: Sequence[Run]) -> DataFrame:
 
 
 def build_ledgers(
-    snapshot: Snapshot, runs: Sequence[Run], extra: Sequence[Column | str] = ()
+    snapshot: Snapshot,
+    runs: Sequence[Run],
+    extra: Sequence[Column | str] = (),
+    directory: Directory | None = None,
 ) -> DataFrame:
     """The ledgers of several runs from one pass, each row led by the labels of its run.
 
-    ``extra`` appends columns of the member's own record.
+    Args:
+        extra: columns of the member's own record to append.
+        directory: where to find organisations, if the snapshot holds only some of the partners.
     """
     members = with_own_parent(classify(snapshot, runs))
-    resolved = resolve_organisations(members, Directory(snapshot.partners))
+    resolved = resolve_organisations(members, directory or Directory(snapshot.partners))
     return _one_row_per_run(resolved, runs).select(*label_names(runs), *ledger_columns(), *extra)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.membership import is_person
-from duesbook.functions.money import RATE, ledger_rate
-from duesbook.operators.skew import HotKeys, is_small, skew_join
+from duesbook.functions.money import ledger_rate
+from duesbook.operators.skew import HotKeys, broadcast_codes, is_small, shared, skew_join
 from duesbook.rules import BRANCH_TYPE, NO_ORGANISATION, UNKNOWN
 from duesbook.sources.scratch import materialize
 
@@ -51,12 +51,13 @@ class Directory:
     def __init__(self, partners: DataFrame):
         self._records, self._hot = partners, None
         if not is_small(partners):
-            demand = _demand(partners)
+            targets = _link_targets(partners)
             # Few links lead to anything but an organisation, so this join seldom needs a shuffle.
-            strays = materialize(demand.where("NOT is_organisation").select("id", "demand"))
-            linked = partners.join(strays, "id", "left").where(~is_person() | F.isnotnull("demand"))
+            strays = targets.where("NOT via_organisation").selectExpr("id", "true AS is_stray")
+            linked = partners.join(materialize(strays.distinct()), "id", "left")
+            linked = linked.where(~is_person() | F.col("is_stray"))
             self._records = materialize(linked.select(*self._FIELDS.values()))
-            self._hot = HotKeys(demand, ["id"], weight="demand")
+            self._hot = HotKeys(targets, ["id"], weight="uses")
 
     def look_up(self, rows: DataFrame, link: str, prefix: str) -> DataFrame:
         """Add ``<prefix>_id``, ``_name``, ``_parent_id``, ``_remittance`` and ``_bonus``.
@@ -65,40 +66,42 @@ class Directory:
         """
         fields = [f"{source} AS {prefix}_{field}" for field, source in self._FIELDS.items()]
         records = self._records.selectExpr(f"id AS {link}", *fields)
-        spread_by = ["member_id"] if "member_id" in rows.columns else rows.columns
+        spread_by = ["member_id"] if _member_key(rows) else rows.columns
         return skew_join(rows, records, [link], spread_by=spread_by, hot=self._hot)
 
 
-def _demand(partners: DataFrame) -> DataFrame:
-    """Each ``id`` that a lookup can ask for, how often at most, and if it ``is_organisation``."""
-    direct = (
-        partners.select(F.explode(F.array(*BRANCH_LINKS, "recruiting_organisation_id")).alias("id"))
-        .where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.expr("count(*) AS demand"))
-    )
-    # Whoever links to a branch goes on to its parent. The households of other people stay out.
-    onward = (
-        partners.where(~is_person() | F.isnotnull("partner_up_id"))
-        .join(direct, "id", "left")
-        .where(~is_person() | F.isnotnull("demand"))
-        .selectExpr(
-            """stack(2,
-                id,            0L,                  organisation_type_id IS NOT NULL,
-                partner_up_id, coalesce(demand, 1), false
-            ) AS (id, demand, is_organisation)"""
-        )
+def _link_targets(partners: DataFrame) -> DataFrame:
+    """Each linked ``id`` and its parent, with the link's ``uses``, from one scan and no join.
+
+    ``via_organisation`` is false for a linked person or dangling id, and for the parent of such a
+    person. The households of all other people stay out, as no lookup reaches them.
+    """
+    mentions = partners.withColumn("is_organisation", ~is_person()).selectExpr(
+        """stack(5,
+            department_id,                            1, false, NULL,
+            department_choice_id,                     1, false, NULL,
+            recruiting_organisation_id,               1, false, NULL,
+            if(is_organisation, partner_up_id, NULL), 1, false, NULL,
+            if(is_organisation OR partner_up_id IS NOT NULL, id, NULL),
+                                                      0, is_organisation, partner_up_id
+        ) AS (id, uses, is_organisation, parent_id)"""
     )
     return (
-        onward.where("id IS NOT NULL")
-        .unionByName(direct.selectExpr("*", "false AS is_organisation"))
+        mentions.where("id IS NOT NULL")
         .groupBy("id")
-        .agg(F.expr("sum(demand) AS demand"), F.expr("bool_or(is_organisation) AS is_organisation"))
+        .agg(
+            F.expr("sum(uses) AS uses"),
+            F.expr("bool_or(is_organisation) AS via_organisation"),
+            F.expr("max(parent_id) AS parent_id"),
+        )
+        .where("uses > 0")
+        .selectExpr("explode(array(id, parent_id)) AS id", "uses", "via_organisation")
     )
 
 
-def _rate_or_zero(column: str) -> Column:
-    return F.coalesce(ledger_rate(column), F.expr(f"CAST(0 AS {RATE})"))
+def _member_key(rows: DataFrame) -> str | None:
+    """The key of rows that are single members, as opposed to groups of them."""
+    return "member_id" if "member_id" in rows.columns else None
 
 
 def with_own_parent(partners: DataFrame) -> DataFrame:
@@ -123,7 +126,8 @@ def resolve_branch(members: DataFrame, directory: Directory) -> DataFrame:
         "nvl2(chosen_id, chosen_remittance, nvl2(default_id, default_remittance, 0))"
         " AS branch_remittance",
     )
-    return branches.withColumn("branch_rate", ledger_rate("branch_remittance"))
+    rate = ledger_rate("branch_remittance", _member_key(members))
+    return branches.withColumn("branch_rate", rate)
 
 
 def resolve_recruiter(members: DataFrame, directory: Directory) -> DataFrame:
@@ -133,7 +137,7 @@ def resolve_recruiter(members: DataFrame, directory: Directory) -> DataFrame:
         {
             "recruiter_id": F.expr(f"coalesce(recruiting_id, {NO_ORGANISATION})"),
             "recruiter_name": F.expr(f"coalesce(recruiting_name, '{UNKNOWN}')"),
-            "bonus_rate": _rate_or_zero("recruiting_bonus"),
+            "bonus_rate": ledger_rate("coalesce(recruiting_bonus, 0)", _member_key(members)),
         }
     )
 
@@ -153,7 +157,7 @@ def resolve_umbrella(members: DataFrame, directory: Directory) -> DataFrame:
                 f"coalesce(if({has_branch}, umbrella_link, upper_id), {NO_ORGANISATION})"
             ),
             "umbrella_name": F.expr(f"coalesce(upper_name, if({has_branch}, '', '{UNKNOWN}'))"),
-            "umbrella_rate": _rate_or_zero("upper_remittance"),
+            "umbrella_rate": ledger_rate("coalesce(upper_remittance, 0)", _member_key(members)),
         }
     )
 
@@ -179,6 +183,19 @@ def sum_by_branch(
     return resolve_branch(pairs, directory).groupBy("branch_id", *keys).agg(*totals)
 
 
+def dependants(partners: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``id`` of the partners whose organisations involve a ``changed`` one, with repeats."""
+
+    def linking_to(links: Sequence[str], targets: DataFrame) -> DataFrame:
+        linked = with_own_parent(partners).select("id", F.explode(F.array(*links)).alias("link"))
+        targets = targets.selectExpr("id AS link")
+        found = skew_join(linked.dropna(), targets, ["link"], "left_semi", spread_by=["id"])
+        return found.select("id")
+
+    children = linking_to(["partner_up_id"], changed)
+    return linking_to(LINKS, shared(changed.select("id").unionByName(children)))
+
+
 def override_rates(
     partners: DataFrame, overrides: DataFrame, flat_bonus: float | None = None
 ) -> DataFrame:
@@ -189,7 +206,7 @@ def override_rates(
     rates = ("remittance_exist_member", "remittance_new_member")
     special = overrides.selectExpr("org_id AS id", *(f"{rate} AS special_{rate}" for rate in rates))
     return (
-        partners.join(special, "id", "left")
+        partners.join(broadcast_codes(special), "id", "left")
         .withColumns({rate: F.coalesce(f"special_{rate}", rate) for rate in rates})
         .drop(*(f"special_{rate}" for rate in rates))
     )

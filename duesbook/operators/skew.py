@@ -17,6 +17,9 @@ from duesbook.sources.scratch import materialize
 # At most this many keys are treated as hot, and each is split over at most this many tasks.
 MAX_LANES = 1024
 
+# A table of codes with at most this many rows is broadcast, whatever Spark estimates.
+MAX_CODES = 100_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table that the rows are computed from is under the broadcast threshold."""
@@ -25,6 +28,16 @@ def is_small(rows: DataFrame) -> bool:
     return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
 
 
+def broadcast_codes(codes: DataFrame) -> DataFrame:
+    """Broadcast a table that should not grow, such as the products, after checking that it has not.
+
+    A shuffle on a handful of codes is as skewed as can be, and Spark would choose one whenever it
+    cannot tell the table's size or automatic broadcasts are off.
+    """
+    fits = is_small(codes) or codes.limit(MAX_CODES + 1).count() <= MAX_CODES
+    return F.broadcast(codes) if fits else codes
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Prepare rows for several uses: compute them once, unless they come from small tables.
 

@@ -1,12 +1,10 @@
-"""The older way to find umbrellas and their rates: from hand-kept lists, not from parents.
-
-The lists are small and do not grow with the members, so Spark broadcasts them by their size.
-"""
+"""The older way to find umbrellas and their rates: from hand-kept lists, not from parents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.money import RATE
+from duesbook.operators.skew import broadcast_codes
 from duesbook.rules import NO_UMBRELLA
 
 
@@ -24,12 +22,12 @@ def map_umbrella_names(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     matching = "filter(rules, r -> r.excluded_postcode IS NULL OR r.excluded_postcode <> postcode)"
     name = F.expr(f"coalesce(get({matching}, 0).umbrella_name, '{NO_UMBRELLA}')")
-    mapped = ledger.join(rules, "branch_id", "left").withColumn("umbrella_name", name)
-    return mapped.selectExpr(*ledger.columns)
+    mapped = ledger.join(broadcast_codes(rules), "branch_id", "left")
+    return mapped.withColumn("umbrella_name", name).selectExpr(*ledger.columns)
 
 
 def apply_tariff(rows: DataFrame, tariff: DataFrame) -> DataFrame:
     """Set ``umbrella_id`` and ``umbrella_rate`` by exact ``umbrella_name``, else to null and 0."""
     rate = F.expr(f"CAST(coalesce(rate, 0) AS {RATE})")
-    priced = rows.drop("umbrella_id").join(tariff, "umbrella_name", "left")
+    priced = rows.drop("umbrella_id").join(broadcast_codes(tariff), "umbrella_name", "left")
     return priced.withColumn("umbrella_rate", rate).drop("rate")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.money import rate_out_of_range
-from duesbook.operators.skew import shared, skew_join
+from duesbook.operators.skew import broadcast_codes, shared, skew_join
 from duesbook.rules import BRANCH_TYPE, NO_ORGANISATION
 from duesbook.sources.tables import Snapshot, SourceError
 
@@ -44,13 +44,12 @@ def _report(rows: DataFrame, table: str, row_count: str, **failed: Column) -> Da
 def partner_faults(partners: DataFrame, reasons: DataFrame) -> DataFrame:
     """Count the partners with a missing status or rate, a dangling link or an outsize rate."""
     links = partners.selectExpr("id", f"explode(array({_PARTNER_LINKS})) AS link").dropna()
-    dangling = links.select("link").distinct().join(
-        partners.selectExpr("id AS link"), "link", "left_anti"
-    )
+    existing = partners.selectExpr("id AS link")
+    dangling = links.select("link").distinct().join(existing, "link", "left_anti")
     misled = skew_join(links, shared(dangling), ["link"], "left_semi", spread_by=["id"])
     listed = reasons.selectExpr("id AS inactive_id", "true AS listed")
     return _report(
-        partners.join(listed, "inactive_id", "left"),
+        partners.join(broadcast_codes(listed), "inactive_id", "left"),
         "partners",
         "count(*)",
         null_active=F.expr("count_if(active IS NULL)"),
@@ -79,7 +78,7 @@ def line_faults(snapshot: Snapshot) -> DataFrame:
         "repeated_line": "sum(copies - 1)",
     }
     per_partner = (
-        distinct.join(products, "membership_id", "left")
+        distinct.join(broadcast_codes(products), "membership_id", "left")
         .groupBy("partner")
         .agg(
             F.expr("sum(copies) AS lines"),

@@ -33,7 +33,7 @@ SEARCHED_TEXT = "Marsh"
 def member_audit_view(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """Each ledger row next to the member's stored membership fields, for checking by hand."""
+    """The ledger widened with the dates and status on each member's record, for an auditor."""
     snapshot = read_snapshot(spark, data_dir)
     stored_fields = [
         "membership_state",
@@ -58,7 +58,7 @@ def duplicate_ledger_rows(spark: SparkSession, data_dir: str, table: str = "ledg
 def bonus_without_recruiter(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The ledger rows that carry a bonus although the recruiter's name is empty."""
+    """Bonuses that cannot be told apart by name, because their recruiter's is the empty text."""
     ledger = ledger_preview(spark, data_dir, year, period)
     return ledger.where("recruiter_name = '' AND bonus_rate <> 0")
 
@@ -94,7 +94,7 @@ def member_trace(
     period: str = DECEMBER,
     member_ids: Sequence[int] = TRACED_MEMBERS,
 ) -> DataFrame:
-    """The records of some members at every stage of a run, to see why they do or do not count."""
+    """The trail of some members from their record to the ledger, to answer a branch's question."""
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
     traced = replace(

@@ -77,7 +77,7 @@ def renewal_invoice_runs(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def payment_matching(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Whether each line is settled, short, overpaid, or marked paid without any payment.
+    """What each line should have brought in against what the books show, with a ``status``.
 
     Covers the lines that have entries, and the paid ones entered since the books opened. Entries
     that belong to no line are stored as a table of their own.

@@ -21,9 +21,9 @@ RANK_ERROR = 0.0005
 
 
 def approx_members_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different people have ever paid as of each year, per branch and overall.
+    """The association's reach by year: an estimate of everybody who had paid at least once.
 
-    The overall rows have a null ``branch_id``. ``line_count``, of the year itself, is exact.
+    Rows are per branch, and overall with a null ``branch_id``. The year's ``line_count`` is exact.
     """
     snapshot = read_snapshot(spark, data_dir)
     yearly = (
@@ -48,7 +48,7 @@ def approx_members_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_year_overlap(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """About how many members any two years, up to the given one, have in all and in common.
+    """Long-run turnover: the estimated union and intersection of the members of two years.
 
     Only one sketch per year and task is shuffled, never the members.
     """

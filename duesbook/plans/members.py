@@ -39,7 +39,7 @@ def new_members(
 
 
 def renewal_candidates(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The members with a paid membership that covers the year, new and recent ones included."""
+    """Everybody eligible whose payment reaches into the year; renewals are drawn from them."""
     snapshot = read_snapshot(spark, data_dir)
     return cohorts.renewal_candidates(snapshot, Period.of(year)).select("member_id")
 
@@ -47,12 +47,12 @@ def renewal_candidates(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 def renewed_members(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The members who are covered, are not new, and joined before July of the year before."""
+    """The renewal cohort: candidates of long enough standing who do not count as new."""
     return cohorts.renewed_members(read_snapshot(spark, data_dir), Period.of(year, period))
 
 
 def member_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every partner's branch, recruiter and umbrella, and the rate that each would earn."""
+    """Who would be paid for each partner, and how much, whether or not that partner counts."""
     partners = read_table(spark, data_dir, "partners")
     members = with_own_parent(cohorts.as_members(partners))
     resolved = resolve_organisations(members, Directory(partners))
@@ -66,7 +66,10 @@ def payment_cutoff(
     period: str = APRIL,
     cutoff: date | None = None,
 ) -> DataFrame:
-    """The ledger rows of members who had paid by a cutoff day, by default the period's last."""
+    """The ledger without late payers, so that no advance goes out on fees not yet received.
+
+    The cutoff is the period's last day unless another is given.
+    """
     cutoff = cutoff or Period.of(year, period).new_to
     return paid_by(ledger_preview(spark, data_dir, year, period), cutoff)
 

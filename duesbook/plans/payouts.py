@@ -113,7 +113,7 @@ def member_ledger(
     period: str = DECEMBER,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Every new or renewed member of a period, with branch, recruiter, umbrella and rates.
+    """The ledger of a period, in which a branch can see whom it is being paid for.
 
     It is stored as the period's current ledger, which ``merge_ledger_changes`` keeps up to date.
     """
@@ -199,7 +199,7 @@ def _start_years(lines: DataFrame) -> DataFrame:
 def statement_backfill(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, periods_per_pass: int = 32
 ) -> DataFrame:
-    """The April and December statements of every year in which a paid line starts.
+    """Statements for all past periods under today's rules, so that years can be compared.
 
     Periods that the store already holds are skipped, so a stopped backfill resumes where it was.
     The periods of a pass share one scan of the lines and are published together: larger passes are

@@ -36,7 +36,7 @@ def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reasons for archiving, how many partners each holds, and whether those still count."""
+    """Archived partners per reason, to judge the list of reasons that keep a member counted."""
     used = (
         read_table(spark, data_dir, "partners")
         .where("NOT active")
@@ -79,7 +79,7 @@ def membership_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Memberships paid twice: paid lines that share days with another of the same partner."""
+    """Candidates for a refund: paid lines whose days the same partner paid for more than once."""
     lines = paid_membership_lines(spark, data_dir)
     return overlapping_intervals(day_intervals(lines), "partner", identity="id").selectExpr(
         "id AS line_id",
@@ -92,7 +92,7 @@ def overlapping_paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namesake_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Organisations and recruiters with equal or nearly equal names; bonuses go by name."""
+    """Organisations that share a bonus through their name, or would after a tidy-up of spelling."""
     partners = read_table(spark, data_dir, "partners")
     recruiters = partners.selectExpr("recruiting_organisation_id AS id").dropna().distinct()
     recruiting_persons = partners.where(membership.is_person()).join(recruiters, "id", "left_semi")
@@ -102,12 +102,12 @@ def namesake_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of persons in one postcode whose names are equal or one typing slip apart."""
+    """Likely double records: neighbours in a postcode whose names differ by one edit at most."""
     return matching.similar_pairs(matching.folded_persons(read_table(spark, data_dir, "partners")))
 
 
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of one person, linked by chains of shared emails or shared names and postcodes."""
+    """Sets of records to merge, joined by any path of equal emails or equal names and postcodes."""
     partners = read_table(spark, data_dir, "partners")
     return matching.person_clusters(matching.folded_persons(partners))
 
@@ -115,7 +115,7 @@ def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_recruit_bonuses(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """Bonuses for new members who had already paid in an earlier year under another record."""
+    """Bonuses to question: the recruit looks like a former member who was entered afresh."""
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
     extra = ["recruiting_organisation_id", membership.is_eligible().alias("eligible")]

@@ -66,7 +66,7 @@ def monthly_statement_accrual(
 def branch_choice_flows(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The members and remittance that move between branches because members choose their own."""
+    """What free choice of branch costs and brings, for each pair of default and chosen branch."""
     snapshot = read_snapshot(spark, data_dir)
     directory = Directory(snapshot.partners)
     movers = (
@@ -103,7 +103,7 @@ def _of_known_recruiters(totals: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def top_recruiters(spark: SparkSession, data_dir: str, positions: int = 10) -> DataFrame:
-    """The recruiters that brought in the most new members in each year; ties share a position."""
+    """Each year's league table of recruiters, with their share; ties have the same position."""
     snapshot = read_snapshot(spark, data_dir)
     first_paid = cohorts.first_paid_dates(snapshot.lines, snapshot.products).dropna()
     counts = (
@@ -129,7 +129,7 @@ def top_recruiters(spark: SparkSession, data_dir: str, positions: int = 10) -> D
 
 
 def recruitment_payback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per recruiter and year, its bonuses against the fees that its recruits went on to pay."""
+    """Whether bonuses pay off: fees received per euro of bonus, by recruiter and year of intake."""
     snapshot = read_snapshot(spark, data_dir)
     payers = cohorts.per_member(
         cohorts.paid_lines(snapshot.lines, snapshot.products).where("date_from IS NOT NULL"),
@@ -166,7 +166,7 @@ def organisation_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_rollup(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The ledger's members and branch remittances under every organisation, at any depth."""
+    """Branch totals passed up to every ancestor, so that provinces and the like get figures too."""
     snapshot = read_snapshot(spark, data_dir)
     branches = materialize(
         ledger_groups(snapshot, [Run(Period.of(year, period))])

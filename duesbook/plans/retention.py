@@ -39,7 +39,7 @@ def _month_number(day: str) -> str:
 def monthly_branch_headcount(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Each branch's paid-up members at every month's end up to a year's, and the yearly change.
+    """A monthly series of headcounts per branch up to a year's end, each against a year before.
 
     A spell adds one where it starts and takes it off where it stops, so months are spelled out per
     branch and never per member.
@@ -81,7 +81,7 @@ def monthly_branch_headcount(
 def branch_member_movements(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Each branch's membership from year to year: kept, joined, returned and lapsed."""
+    """Why a branch grew or shrank in each year: who stayed, came, came back or left."""
     return coverage.branch_movements(read_snapshot(spark, data_dir), year)
 
 

@@ -29,6 +29,11 @@ def covers(year: int | str) -> str:
     return f"date_from <= make_date({year}, 8, 31) AND date_to > make_date({year}, 1, 1)"
 
 
+def _rate(stored: str) -> str:
+    # DuckDB may evaluate this below a join, for outsize rates that nobody earns.
+    return f"TRY_CAST(round({stored}, 1) AS DECIMAL(3, 1))"
+
+
 def organisations(partners: str = "partners") -> str:
     """Each partner's branch, recruiter and umbrella with their rates."""
     return f"""(
@@ -45,14 +50,13 @@ def organisations(partners: str = "partners") -> str:
         SELECT member_id,
                coalesce(b.id, 0) AS branch_id,
                branch_name,
-               round(if(b.id IS NULL, 0, b.remittance_exist_member), 1)::DECIMAL(3, 1)
-                   AS branch_rate,
+               {_rate("if(b.id IS NULL, 0, b.remittance_exist_member)")} AS branch_rate,
                coalesce(r.id, 0) AS recruiter_id,
                coalesce(r.name, 'unknown') AS recruiter_name,
-               round(coalesce(r.remittance_new_member, 0), 1)::DECIMAL(3, 1) AS bonus_rate,
+               {_rate("coalesce(r.remittance_new_member, 0)")} AS bonus_rate,
                coalesce(b.partner_up_id, u.id, 0) AS umbrella_id,
                coalesce(u.name, if(b.id IS NULL, 'unknown', '')) AS umbrella_name,
-               round(coalesce(u.remittance_exist_member, 0), 1)::DECIMAL(3, 1) AS umbrella_rate
+               {_rate("coalesce(u.remittance_exist_member, 0)")} AS umbrella_rate
         FROM linked
         LEFT JOIN everyone b ON b.id = linked.branch
         LEFT JOIN everyone r ON r.id = linked.recruiter

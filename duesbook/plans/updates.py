@@ -10,17 +10,21 @@ from duesbook.operators.changes import (
     changed_snapshot,
     diff_tables,
     latest_changes,
+    only_members,
+    touched_members,
 )
 from duesbook.operators.history import TRACKED, branch_as_of, dated_versions
-from duesbook.operators.ledger import build_ledger
+from duesbook.operators.ledger import build_ledgers
+from duesbook.operators.organisations import Directory, dependants
 from duesbook.operators.statement import FIGURES, build_statement, subtract_statements
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.plans.copies import PARTNER_COPY
 from duesbook.plans.payouts import CURRENT_LEDGER, store_current_ledger
+from duesbook.rules import Run
 from duesbook.sources import schemas
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import ResultStore, StoredTable
-from duesbook.sources.tables import Snapshot, read_snapshot, read_table
+from duesbook.sources.tables import read_snapshot, read_table
 
 LEDGER_CHANGES = StoredTable(
     "current/ledger_changes", schemas.led_by(schemas.LEDGER, action=schemas.TEXT)
@@ -37,9 +41,10 @@ PARTNER_HISTORY = StoredTable(
 )
 
 
-def _after_changes(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> Snapshot:
+def _latest_edits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The change that counts per partner and per line, each written once for its many uses."""
     tables = (read_table(spark, data_dir, name) for name in ("partner_changes", "line_changes"))
-    return changed_snapshot(snapshot, *(materialize(latest_changes(table)) for table in tables))
+    return [materialize(latest_changes(table)) for table in tables]
 
 
 def merge_partner_changes(
@@ -62,8 +67,9 @@ def merge_ledger_changes(
 ) -> DataFrame:
     """Bring a stored ledger up to date with the edits, and list the rows that this changed.
 
-    A store without that ledger first gets the one of the snapshot. The new ledger is worked out in
-    full, because an edit to one organisation reaches members who have no edit of their own.
+    A store without that ledger first gets the one of the snapshot. Only the members whom an
+    edit can reach are worked out again: through their record, their lines or their organisations.
+    The change tables must therefore hold all edits since the snapshot that the ledger came from.
     """
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
@@ -71,34 +77,41 @@ def merge_ledger_changes(
     if not store.has(CURRENT_LEDGER, bounds):
         store_current_ledger(snapshot, bounds, store)
 
-    old = store.read(CURRENT_LEDGER, bounds)
-    new = build_ledger(_after_changes(spark, data_dir, snapshot), bounds)
+    partner_edits, line_edits = _latest_edits(spark, data_dir)
+    edited = changed_snapshot(snapshot, partner_edits, line_edits)
+    touched = touched_members(snapshot, partner_edits, read_table(spark, data_dir, "line_changes"))
+    reached = materialize(touched.union(dependants(snapshot.partners, partner_edits)).distinct())
+
+    stored = store.read(CURRENT_LEDGER, bounds)
+    old = stored.join(reached.toDF("member_id"), "member_id", "left_semi")
+    directory = Directory(edited.partners)
+    new = build_ledgers(only_members(edited, reached), [Run(bounds)], directory=directory)
     with store.publish() as draft:
         draft.write(LEDGER_CHANGES, diff_tables(old, new, "member_id"), bounds)
         changed = draft.read(LEDGER_CHANGES, bounds)
-        draft.write(CURRENT_LEDGER, apply_diff(old, changed, "member_id"), bounds)
+        draft.write(CURRENT_LEDGER, apply_diff(stored, changed, "member_id"), bounds)
     return changed
 
 
 def statement_corrections(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """What must be paid or clawed back per organisation because records changed after the run."""
+    """The follow-up payments and recoveries that later edits make necessary."""
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
-    corrected = build_statement(_after_changes(spark, data_dir, snapshot), bounds)
+    edited = changed_snapshot(snapshot, *_latest_edits(spark, data_dir))
     differs = " OR ".join(f"{figure} <> 0" for figure in FIGURES)
     status = f"""CASE WHEN NOT in_earlier THEN 'added' WHEN NOT in_later THEN 'removed'
         WHEN {differs} THEN 'changed' END"""
     return (
-        subtract_statements(corrected, build_statement(snapshot, bounds))
+        subtract_statements(build_statement(edited, bounds), build_statement(snapshot, bounds))
         .selectExpr(*schemas.STATEMENT.names, f"{status} AS status")
         .where("status IS NOT NULL")
     )
 
 
 def partner_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store dated versions of each partner's status, organisations and rates, and return them."""
+    """A slowly changing dimension of the partners, to look up who was where at what rate."""
     partners = read_table(spark, data_dir, "partners")
     changes = read_table(spark, data_dir, "partner_changes")
     store = ResultStore(spark, store_dir)

@@ -137,7 +137,7 @@ def renewals_by_first_line_cutoff(
 def renewals_with_late_cancellations(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """Renewed members, also counting and marking those who canceled only after the year."""
+    """Renewals if a cancellation in a later year does not undo this one; the gains are marked."""
     bounds = Period.of(year, period)
     runs = [Run(bounds), Run(bounds, LATE_CANCELLATIONS)]
     return (
@@ -172,7 +172,7 @@ def lines_by_product_list(
 def recruiter_fallback(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """New members credited to their recruiter, else to their default branch, at a flat bonus."""
+    """Whom new members were credited to when the home branch stood in for a missing recruiter."""
     snapshot = read_snapshot(spark, data_dir)
     first_paid = cohorts.first_paid_in_period(snapshot, Period.of(year, period))
     members = cohorts.eligible_members(snapshot.partners).join(first_paid, "member_id", "left_semi")
@@ -188,7 +188,7 @@ def recruiter_fallback(
 def renewal_only_totals(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """Remittances per branch and per umbrella when only renewed members earn one."""
+    """What branches and umbrellas earned in the days when new members brought no remittance."""
     run = Run(Period.of(year, period), RENEWALS_ONLY)
     earned = earnings(ledger_groups(read_snapshot(spark, data_dir), [run]))
     return earned.where("role <> 'recruiter'").selectExpr(
@@ -243,7 +243,7 @@ def umbrella_rate_by_tariff(
 def statement_with_mapped_umbrellas(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The statement with umbrellas and their rates taken from the hand-kept lists."""
+    """The statement as it was made before umbrellas were recorded as parents of branches."""
     snapshot = read_snapshot(spark, data_dir)
     ledger = build_ledger(snapshot, Period.of(year, period))
     mapped = _with_listed_umbrellas(spark, data_dir, ledger)
@@ -253,7 +253,7 @@ def statement_with_mapped_umbrellas(
 def unknown_branch_bucket(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The statement with one more row, which counts the members who have no branch."""
+    """The statement with a row ``unknown`` that shows how many members no branch is paid for."""
     snapshot = read_snapshot(spark, data_dir)
     rules = StatementRules(unknown_branch_row=True)
     return in_order(build_statement(snapshot, Period.of(year, period), rules=rules))
@@ -262,7 +262,7 @@ def unknown_branch_bucket(
 def statement_bonus_by_id(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """The statement with bonuses matched by id, so that namesakes are paid only their own."""
+    """The statement if each bonus went to the recruiter itself and not to all its namesakes."""
     snapshot = read_snapshot(spark, data_dir)
     rules = StatementRules(bonus_match=BonusMatch.ID)
     return in_order(build_statement(snapshot, Period.of(year, period), rules=rules))
@@ -301,7 +301,10 @@ def statement_by_tier(
 def rule_version_comparison(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
-    """What each organisation would gain or lose under each counting rule used or tried."""
+    """Six statements from one pass, one per rule version, to price a change of the rules.
+
+    ``difference`` is an organisation's total minus its total under the current rules.
+    """
     bounds = Period.of(year, period)
     versions = {
         "current": Run(bounds),

@@ -60,7 +60,7 @@ def stream_line_upserts(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """A stored copy of the membership lines, with the stream of their changes applied."""
+    """A replica of the lines that follows their edits, without touching the source table."""
     store = stream_store(spark, store_dir, "stream_line_upserts")
     LINE_COPY.create(store, data_dir)
     changes = stream_table(spark, data_dir, "line_changes", files_per_batch)
@@ -107,7 +107,7 @@ def stream_branch_moves(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Each edit by which a member enters, leaves or switches a branch.
+    """The edits that change a member's branch, so that both branches can be told.
 
     A late edit takes its place among its member's earlier ones and corrects the move after it.
     Those are kept in the store rather than in per-key state, which a busy account would outgrow.

@@ -77,7 +77,7 @@ def stream_daily_payments(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The fees received and refunded per day and branch.
+    """A daily cash position per branch: money in, money back, and the number of entries.
 
     A batch is summed per line, then per partner, then per branch, so that no join meets more than
     one row per day for any key.

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from duesbook.operators.changes import changed_snapshot, latest_changes
+from duesbook.operators.changes import (
+    changed_snapshot,
+    latest_changes,
+    only_members,
+    touched_members,
+)
 from duesbook.operators.ledger import count_by_links, resolve_groups
 from duesbook.operators.organisations import LINKS
-from duesbook.operators.skew import skew_join
 from duesbook.operators.statement import in_order, statement_of_groups
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.rules import Run
@@ -23,10 +25,8 @@ from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
 _GROUP_KEYS = {**dict.fromkeys(LINKS, LONG), "cohorts": ArrayType(TEXT)}
 
-PARTNER_EDITS = StoredTable(
-    "partner_edits", SOURCE_SCHEMAS["partner_changes"], merge=latest_changes
-)
-LINE_EDITS = StoredTable("line_edits", SOURCE_SCHEMAS["line_changes"], merge=latest_changes)
+PARTNER_EDITS = StoredTable("partner_changes", SOURCE_SCHEMAS["partner_changes"])
+LINE_EDITS = StoredTable("line_changes", SOURCE_SCHEMAS["line_changes"])
 MEMBER_COUNTS = StoredTable("member_counts", schema_of(**_GROUP_KEYS, members=LONG))
 STATEMENT = StoredTable("statement", TIERED_STATEMENT)
 
@@ -54,19 +54,20 @@ def stream_statement(
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
         before = current(draft) if draft.has(MEMBER_COUNTS) else None
-        partner_edits = draft.append(PARTNER_EDITS, _unwrap(batch, "partner_changes"))
-        line_edits = draft.append(LINE_EDITS, _unwrap(batch, "line_changes"))
+        partner_edits = _absorb(draft, PARTNER_EDITS, batch)
+        line_edits = _absorb(draft, LINE_EDITS, batch)
         after = current(draft)
         if before is None:
             counts = count_by_links(after, [run])
         else:
-            touched = _touched_members(before, partner_edits, line_edits)
-            counts = _recount(draft.read(MEMBER_COUNTS), before, after, touched, run)
+            touched = materialize(touched_members(before, partner_edits, line_edits))
+            were, are = only_members(before, touched), only_members(after, touched)
+            counts = _recount(draft.read(MEMBER_COUNTS), were, are, run)
         _restate(draft, counts, after.partners, run)
 
     partner_stream, line_stream = (
         stream_table(spark, data_dir, name, files_per_batch).selectExpr(f"struct(*) AS {name}")
-        for name in ("partner_changes", "line_changes")
+        for name in (PARTNER_EDITS.name, LINE_EDITS.name)
     )
     catch_up(partner_stream.unionByName(line_stream, allowMissingColumns=True), store, take_in)
     if not store.has(STATEMENT):
@@ -75,34 +76,23 @@ def stream_statement(
     return in_order(store.read(STATEMENT))
 
 
-def _unwrap(batch: DataFrame, table: str) -> DataFrame:
-    return latest_changes(batch.where(f"{table} IS NOT NULL").select(f"{table}.*"))
-
+def _absorb(draft: Draft, edits: StoredTable, batch: DataFrame) -> DataFrame:
+    """Merge a batch's edits of one table into the stored ones, and return them.
 
-def _touched_members(
-    before: Snapshot, partner_edits: DataFrame, line_edits: DataFrame
-) -> DataFrame:
-    """The edited partners, and both the former and the new owners of the edited lines."""
-    former_owners = before.lines.join(line_edits, "id", "left_semi").select("partner")
-    owners = former_owners.unionByName(line_edits.select("partner"))
-    return materialize(owners.union(partner_edits.select("id")).dropna().distinct())
+    They are merged now rather than appended, because each batch reads the result many times.
+    """
+    arrived = batch.where(f"{edits.name} IS NOT NULL").select(f"{edits.name}.*")
+    known = draft.read(edits).unionByName(arrived) if draft.has(edits) else arrived
+    draft.write(edits, latest_changes(known))
+    return arrived
 
 
-def _recount(
-    counts: DataFrame, before: Snapshot, after: Snapshot, touched: DataFrame, run: Run
-) -> DataFrame:
-    def count_touched(snapshot: Snapshot) -> DataFrame:
-        theirs = replace(
-            snapshot,
-            partners=snapshot.partners.join(touched.toDF("id"), "id", "left_semi"),
-            lines=skew_join(snapshot.lines, touched, ["partner"], "left_semi", spread_by=["id"]),
-        )
-        return count_by_links(theirs, [run])
-
-    withdrawn = count_touched(before).withColumn("members", -F.col("members"))
+def _recount(counts: DataFrame, before: Snapshot, after: Snapshot, run: Run) -> DataFrame:
+    """Take some members out of the counts as they were, and put them in as they are."""
+    withdrawn = count_by_links(before, [run]).withColumn("members", -F.col("members"))
     return (
         counts.unionByName(withdrawn)
-        .unionByName(count_touched(after))
+        .unionByName(count_by_links(after, [run]))
         .groupBy(*_GROUP_KEYS)
         .agg(F.expr("sum(members) AS members"))
         .where("members <> 0")

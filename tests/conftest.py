@@ -20,12 +20,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    """Make every table count as large, so that jobs take the path that they take on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session to which every table is large, so that jobs take the path they take at scale."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -38,6 +38,18 @@ MOMENTS = [
     for shift in (-INSTANT, timedelta(0), timedelta(days=5), timedelta(days=14), timedelta(days=45))
 ]
 
+# Nobody links to these, so their rates must not fail any job.
+UNUSED_OUTSIZE_RATES = [
+    {
+        "id": org_id,
+        "name": name,
+        "organisation_type_id": 9,
+        "remittance_exist_member": Decimal(250),
+        "remittance_new_member": Decimal(-250),
+    }
+    for org_id, name in [(300, ""), (301, "Velquiras Marsh")]
+]
+
 
 class _Generator:
     def __init__(self, seed):
@@ -118,7 +130,7 @@ def tables(seed=1):
     make = _Generator(seed)
     partner_ids = [*ORGANISATION_IDS, *PERSON_IDS]
     return {
-        "partners": [make.partner(partner_id) for partner_id in partner_ids],
+        "partners": [*map(make.partner, partner_ids), *UNUSED_OUTSIZE_RATES],
         "membership_lines": [make.line(line_id) for line_id in range(1, 700)],
         "move_lines": make.redelivered(make.entry(entry_id) for entry_id in range(600)),
         "partner_changes": make.redelivered(

@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly agrees with its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from duesbook.catalog import JOBS
@@ -11,12 +13,14 @@ EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
 SKEW_SENSITIVE_JOBS = [
     "branch_at_line_change",
     "duplicate_person_clusters",
+    "hierarchy_rollup",
     "load_source_tables",
     "member_organisations",
+    "merge_ledger_changes",
     "namesake_organisations",
-    "organisation_ancestors",
     "overlapping_paid_lines",
     "partner_history",
+    "payment_matching",
     "repeat_recruit_bonuses",
     "rule_version_comparison",
     "similar_member_pairs",
@@ -24,40 +28,44 @@ SKEW_SENSITIVE_JOBS = [
     "stream_payment_matches",
 ]
 
+# Jobs that promise a row, or that loop or write, even when there is nothing to work on.
+EMPTY_SENSITIVE_JOBS = [
+    "branch_headcount",
+    "duplicate_person_clusters",
+    "export_results",
+    "ledger_rollup",
+    "load_source_tables",
+    "remittance_statement",
+    "statement_backfill",
+    "unknown_branch_bucket",
+]
 
-def check(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]))
-
+MAIN_JOBS = ["remittance_statement", "member_ledger", "settlement_delta", "payment_matching"]
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+CASES = [
+    *((name, "odd_dir", "spark") for name in EXACT_JOBS),
+    *((name, "odd_dir", "spark_without_broadcasts") for name in SKEW_SENSITIVE_JOBS),
+    *((name, "empty_dir", "spark") for name in EMPTY_SENSITIVE_JOBS),
+    *((name, "medium_dir", "spark") for name in MAIN_JOBS),
+]
 
 
-@pytest.mark.parametrize("name", SKEW_SENSITIVE_JOBS)
-def test_when_nothing_fits_a_broadcast(spark, odd_dir, without_broadcasts, name):
-    check(spark, odd_dir, name)
+def compare(name, data_dir, spark):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]))
 
 
-@pytest.mark.parametrize(
-    "name", ["remittance_statement", "member_ledger", "membership_spells", "payment_matching"]
-)
-def test_on_realistic_tables(spark, medium_dir, name):
-    check(spark, medium_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """Run the selected cases side by side; one job on small tables keeps only one core busy."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for item in selected:
+        name, *fixtures = case = item.callspec.params["case"]
+        started[case] = pool.submit(compare, name, *map(request.getfixturevalue, fixtures))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "branch_headcount",
-        "duplicate_person_clusters",
-        "export_results",
-        "ledger_rollup",
-        "load_source_tables",
-        "remittance_statement",
-        "statement_backfill",
-        "unknown_branch_bucket",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_agrees_with_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -40,12 +40,13 @@ def test_period_bounds_reach_the_scan(spark, small_dir, plan_of):
 
 
 def test_a_large_partner_table_is_scanned_once_and_never_broadcast(
-    spark, small_dir, plan_of, without_broadcasts
+    spark_without_broadcasts, small_dir, plan_of
 ):
-    plan = plan_of(members.ledger_preview(spark, small_dir))
+    plan = plan_of(members.ledger_preview(spark_without_broadcasts, small_dir))
     (scan,) = scans(plan, "partners")
     assert "notes" not in scan and "email" not in scan
-    assert "Broadcast" not in plan
+    broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
+    assert broadcasts == ["product_id"]
 
 
 @pytest.mark.parametrize(

@@ -5,22 +5,25 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from duesbook.operators.skew import skew_join
+from duesbook.operators.skew import broadcast_codes, skew_join
 from duesbook.operators.timeline import along_timeline, following, last_known, previous, running_sum
 from tests.tables import by_key, rows_of
 
-pytestmark = pytest.mark.usefixtures("without_broadcasts")
+
+@pytest.fixture
+def session(spark_without_broadcasts):
+    return spark_without_broadcasts
 
 
 @pytest.fixture
-def facts(spark):
+def facts(session):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"
-    return spark.range(6000).selectExpr("id", key)
+    return session.range(6000).selectExpr("id", key)
 
 
 @pytest.fixture
-def lookup(spark):
-    return spark.range(450).selectExpr("nullif(id % 400, 1) AS key", "id AS value")
+def lookup(session):
+    return session.range(450).selectExpr("nullif(id % 400, 1) AS key", "id AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -29,16 +32,23 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(facts.join(lookup, ["key"], how)))
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup):
+def test_hot_and_null_keys_are_spread_over_tasks(session, facts, lookup):
     joined = skew_join(facts, lookup.where("value < 400"), ["key"], spread_by=["id"])
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         tasks = Counter(rows_of(joined, "key", F.spark_partition_id()))
     finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+        session.conf.unset("spark.sql.adaptive.enabled")
     assert max(tasks.values()) < 2000 / 3
 
 
+def test_a_table_of_codes_is_broadcast_only_while_it_is_short(facts, lookup, monkeypatch, capsys):
+    for limit, expected in [(450, "BroadcastHashJoin"), (449, "SortMergeJoin")]:
+        monkeypatch.setattr("duesbook.operators.skew.MAX_CODES", limit)
+        facts.join(broadcast_codes(lookup), "key").explain()
+        assert expected in capsys.readouterr().out
+
+
 def test_joins_that_salting_would_spoil_are_refused(facts, lookup):
     with pytest.raises(ValueError):
         skew_join(facts, lookup, ["key"], "full", spread_by=["id"])
@@ -47,8 +57,8 @@ def test_joins_that_salting_would_spoil_are_refused(facts, lookup):
 
 
 @pytest.mark.parametrize("size", [1, 40, 1500])
-def test_sliced_windows_equal_a_walk_through_each_key(spark, size):
-    events = spark.range(size).selectExpr(
+def test_sliced_windows_equal_a_walk_through_each_key(session, size):
+    events = session.range(size).selectExpr(
         "id",
         "if(id % 2 = 0, 0, id % 200) AS key",
         "pmod(hash(id), 5) AS amount",

@@ -143,7 +143,7 @@ def test_a_rate_that_does_not_fit_fails_the_run(spark, tmp_path, ansi):
     session.conf.set("spark.sql.ansi.enabled", ansi)
     tables = association.tables({10: {"remittance_exist_member": euros("99.95")}})
     ledger = build_ledger(read_snapshot(session, write_tables(tmp_path, **tables)), DECEMBER)
-    with pytest.raises(Exception, match="Rate out of range: 99.95"):
+    with pytest.raises(Exception, match="Rate out of range: 99.95 for member 1"):
         ledger.collect()
 
 

@@ -1,10 +1,13 @@
 """Jobs that merge edits into stored tables, or store more than they return."""
 
+from datetime import datetime
+
 from duesbook import Period
 from duesbook.plans import books, rules_sql, updates, updates_sql, variants, variants_sql
 from duesbook.sources.store import ResultStore
-from tests import odd_rows
-from tests.tables import assert_matches_sql, write_tables
+from tests import association, odd_rows
+from tests.association import line
+from tests.tables import add_file, assert_matches_sql, by_key, write_tables
 
 
 def test_partner_changes_may_come_in_any_batches_and_twice(spark, odd_dir, tmp_path):
@@ -28,6 +31,19 @@ def test_merging_gives_the_new_ledger_and_merging_again_alters_nothing(spark, od
     assert_matches_sql(stored, odd_dir, f"FROM {new_ledger}")
 
 
+def test_a_line_that_moves_on_leaves_the_ledger_row_of_its_interim_owner(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **association.tables())
+
+    def move_line(change_id, owner):
+        edit = {"change_id": change_id, "changed_at": datetime(2020, 2, 1), "op": "update"}
+        add_file(data_dir, "line_changes", [line(3, owner, "2019-04-30", "2019-12-31", **edit)])
+        merged = updates.merge_ledger_changes(spark, data_dir, store_dir=str(tmp_path / "store"))
+        return by_key(merged, "member_id", "action")
+
+    assert move_line(1, 114) == {102: "delete", 114: "insert"}
+    assert move_line(2, 115) == {114: "delete", 115: "insert"}
+
+
 def test_every_book_entry_is_matched_or_set_aside(spark, odd_dir, tmp_path):
     matched = books.payment_matching(spark, odd_dir, str(tmp_path))
     unmatched = ResultStore(spark, str(tmp_path)).read(books.UNMATCHED_ENTRIES)
