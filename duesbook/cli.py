@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from types import UnionType
@@ -69,6 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(topic, *(f"  {name:34}{_summary(job)}" for name, job in jobs.items()), sep="\n")
         return
 
+    logging.basicConfig(format="duesbook: %(message)s")
+    logging.getLogger("duesbook").setLevel(logging.INFO)
     output, file_format, shown = (options.pop(key) for key in ("output", "format", "show"))
     try:
         result = JOBS[name](build_session(), **options)

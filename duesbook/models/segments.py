@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from duesbook.operators.coverage import member_years
 from duesbook.operators.organisations import Directory, sum_by_branch
-from duesbook.operators.skew import spread
 from duesbook.period import REPORT_YEAR
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot, read_snapshot
 
 GROWTH_YEARS = 3
+BRANCHES_PER_TASK = 100_000
 
 # Each ratio as its numerator and denominator.
 RATIOS = {
@@ -39,8 +39,11 @@ def branch_segments(
     """
     profiles = materialize(branch_profiles(read_snapshot(spark, data_dir), year))
     grouped = profiles.withColumn("segment", F.lit(1))
-    if min(profiles.count(), segments) > 1:
-        grouped = materialize(_cluster(profiles, segments, seed))
+    branches = profiles.count()
+    if min(branches, segments) > 1:
+        # The seeded start draws rows by position, so a repeatable result needs a repeatable layout.
+        arranged = profiles.repartition(branches // BRANCHES_PER_TASK + 2, "branch_id")
+        grouped = materialize(_cluster(arranged.sortWithinPartitions("branch_id"), segments, seed))
     peers = grouped.groupBy("segment").agg(
         F.expr("count(*) AS segment_size"), F.expr("double(avg(rate)) AS peer_rate")
     )
@@ -90,9 +93,7 @@ def branch_profiles(snapshot: Snapshot, year: int) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    # The seeded start draws rows by position, so a repeatable result needs a repeatable layout.
-    arranged = spread(profiles, "branch_id").sortWithinPartitions("branch_id")
-    measured = arranged.withColumn("measures", array_to_vector(F.array(F.log("members"), *RATIOS)))
+    measured = profiles.withColumn("measures", array_to_vector(F.array(F.log("members"), *RATIOS)))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     scaled = scaler.fit(measured).transform(measured)
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(scaled)

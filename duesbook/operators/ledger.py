@@ -19,6 +19,7 @@ from duesbook.operators.organisations import (
     LINKS,
     ORGANISATION_COLUMNS,
     Directory,
+    resolve_members,
     resolve_organisations,
     with_own_parent,
 )
@@ -67,8 +68,8 @@ def build_ledgers(
         extra: columns of the member's own record to append.
         directory: where to find organisations, if the snapshot holds only some of the partners.
     """
-    members = with_own_parent(classify(snapshot, runs))
-    resolved = resolve_organisations(members, directory or Directory(snapshot.partners))
+    directory = directory or Directory(snapshot.partners)
+    resolved = resolve_members(classify(snapshot, runs), snapshot.partners, directory)
     return _one_row_per_run(resolved, runs).select(*label_names(runs), *ledger_columns(), *extra)
 
 
@@ -93,9 +94,9 @@ def count_by_links(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
     )
 
 
-def resolve_groups(counts: DataFrame, partners: DataFrame, runs: Sequence[Run]) -> DataFrame:
+def resolve_groups(counts: DataFrame, directory: Directory, runs: Sequence[Run]) -> DataFrame:
     """Turn the result of ``count_by_links`` into the groups of each run."""
-    groups = _one_row_per_run(resolve_organisations(counts, Directory(partners)), runs)
+    groups = _one_row_per_run(resolve_organisations(counts, directory), runs)
     if len({run.rules.remittance_base for run in runs}) == 1:
         earns = earns_remittance(runs[0].rules)
     else:
@@ -106,7 +107,7 @@ def resolve_groups(counts: DataFrame, partners: DataFrame, runs: Sequence[Run])
 
 def ledger_groups(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
     """The groups of each run. Members are counted before any organisation is looked up."""
-    return resolve_groups(count_by_links(snapshot, runs), snapshot.partners, runs)
+    return resolve_groups(count_by_links(snapshot, runs), Directory(snapshot.partners), runs)
 
 
 def as_groups(ledger: DataFrame, rules: CountingRules = STANDARD_COUNTING) -> DataFrame:

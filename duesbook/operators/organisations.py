@@ -31,6 +31,13 @@ ORGANISATION_COLUMNS = (
     "umbrella_rate",
 )
 
+# The unrounded value behind each rate of the ledger.
+_STORED_RATES = {
+    "branch_rate": "branch_remittance",
+    "bonus_rate": "recruiter_bonus",
+    "umbrella_rate": "umbrella_remittance",
+}
+
 
 class Directory:
     """The partners that others link to, ready to be looked up.
@@ -38,6 +45,9 @@ class Directory:
     They are a sliver of the partner table: the organisations, and the odd person. Unless that table
     is small as it is, they are picked out and written once. Each lookup then broadcasts them if
     they fit, and salts the large branches if they do not.
+
+    Attributes:
+        partners: those rows. They include every organisation, so a roster can be read from them.
     """
 
     _FIELDS = {
@@ -49,14 +59,15 @@ class Directory:
     }
 
     def __init__(self, partners: DataFrame):
-        self._records, self._hot = partners, None
+        self.partners, self._hot = partners, None
         if not is_small(partners):
-            targets = _link_targets(partners)
+            targets = materialize(_link_targets(partners))
             # Few links lead to anything but an organisation, so this join seldom needs a shuffle.
             strays = targets.where("NOT via_organisation").selectExpr("id", "true AS is_stray")
-            linked = partners.join(materialize(strays.distinct()), "id", "left")
+            linked = partners.join(shared(strays.distinct()), "id", "left")
             linked = linked.where(~is_person() | F.col("is_stray"))
-            self._records = materialize(linked.select(*self._FIELDS.values()))
+            columns = [*self._FIELDS.values(), "organisation_type_id", "active"]
+            self.partners = materialize(linked.select(columns))
             self._hot = HotKeys(targets, ["id"], weight="uses")
 
     def look_up(self, rows: DataFrame, link: str, prefix: str) -> DataFrame:
@@ -65,8 +76,8 @@ class Directory:
         They describe the partner whose id is in column ``link``, and are null if there is none.
         """
         fields = [f"{source} AS {prefix}_{field}" for field, source in self._FIELDS.items()]
-        records = self._records.selectExpr(f"id AS {link}", *fields)
-        spread_by = ["member_id"] if _member_key(rows) else rows.columns
+        records = self.partners.selectExpr(f"id AS {link}", *fields)
+        spread_by = ["member_id"] if "member_id" in rows.columns else rows.columns
         return skew_join(rows, records, [link], spread_by=spread_by, hot=self._hot)
 
 
@@ -99,9 +110,9 @@ def _link_targets(partners: DataFrame) -> DataFrame:
     )
 
 
-def _member_key(rows: DataFrame) -> str | None:
-    """The key of rows that are single members, as opposed to groups of them."""
-    return "member_id" if "member_id" in rows.columns else None
+def _with_rates(rows: DataFrame, *rates: str) -> DataFrame:
+    member = "member_id" if "member_id" in rows.columns else None
+    return rows.withColumns({rate: ledger_rate(_STORED_RATES[rate], member) for rate in rates})
 
 
 def with_own_parent(partners: DataFrame) -> DataFrame:
@@ -126,20 +137,18 @@ def resolve_branch(members: DataFrame, directory: Directory) -> DataFrame:
         "nvl2(chosen_id, chosen_remittance, nvl2(default_id, default_remittance, 0))"
         " AS branch_remittance",
     )
-    rate = ledger_rate("branch_remittance", _member_key(members))
-    return branches.withColumn("branch_rate", rate)
+    return _with_rates(branches, "branch_rate")
 
 
 def resolve_recruiter(members: DataFrame, directory: Directory) -> DataFrame:
     """Add the recruiter and its ``bonus_rate``, whether or not the member is new."""
-    linked = directory.look_up(members, "recruiting_organisation_id", "recruiting")
-    return linked.withColumns(
-        {
-            "recruiter_id": F.expr(f"coalesce(recruiting_id, {NO_ORGANISATION})"),
-            "recruiter_name": F.expr(f"coalesce(recruiting_name, '{UNKNOWN}')"),
-            "bonus_rate": ledger_rate("coalesce(recruiting_bonus, 0)", _member_key(members)),
-        }
+    recruiters = directory.look_up(members, "recruiting_organisation_id", "recruiting").selectExpr(
+        "*",
+        f"coalesce(recruiting_id, {NO_ORGANISATION}) AS recruiter_id",
+        f"coalesce(recruiting_name, '{UNKNOWN}') AS recruiter_name",
+        "coalesce(recruiting_bonus, 0) AS recruiter_bonus",
     )
+    return _with_rates(recruiters, "bonus_rate")
 
 
 def resolve_umbrella(members: DataFrame, directory: Directory) -> DataFrame:
@@ -149,24 +158,41 @@ def resolve_umbrella(members: DataFrame, directory: Directory) -> DataFrame:
     to be found.
     """
     has_branch = f"branch_id <> {NO_ORGANISATION}"
-    link = F.expr(f"if({has_branch}, branch_parent_id, own_parent_id)")
-    linked = directory.look_up(members.withColumn("umbrella_link", link), "umbrella_link", "upper")
-    return linked.withColumns(
-        {
-            "umbrella_id": F.expr(
-                f"coalesce(if({has_branch}, umbrella_link, upper_id), {NO_ORGANISATION})"
-            ),
-            "umbrella_name": F.expr(f"coalesce(upper_name, if({has_branch}, '', '{UNKNOWN}'))"),
-            "umbrella_rate": ledger_rate("coalesce(upper_remittance, 0)", _member_key(members)),
-        }
+    up_link = f"if({has_branch}, branch_parent_id, own_parent_id) AS up_link"
+    umbrellas = directory.look_up(members.selectExpr("*", up_link), "up_link", "upper").selectExpr(
+        "*",
+        f"coalesce(if({has_branch}, up_link, upper_id), {NO_ORGANISATION}) AS umbrella_id",
+        f"coalesce(upper_name, if({has_branch}, '', '{UNKNOWN}')) AS umbrella_name",
+        "coalesce(upper_remittance, 0) AS umbrella_remittance",
     )
+    return _with_rates(umbrellas, "umbrella_rate")
 
 
-def resolve_organisations(members: DataFrame, directory: Directory) -> DataFrame:
-    """Add the ``ORGANISATION_COLUMNS`` to rows that have the ``LINKS``."""
+def resolve_organisations(rows: DataFrame, directory: Directory) -> DataFrame:
+    """Add the ``ORGANISATION_COLUMNS`` to rows that have the ``LINKS``, by four lookups."""
     for resolve in (resolve_branch, resolve_umbrella, resolve_recruiter):
-        members = resolve(members, directory)
-    return members
+        rows = resolve(rows, directory)
+    return rows
+
+
+def resolve_members(members: DataFrame, partners: DataFrame, directory: Directory) -> DataFrame:
+    """Add the ``ORGANISATION_COLUMNS`` to single members, all of whom are among ``partners``.
+
+    If the directory cannot be broadcast, four lookups would shuffle the members four times. Their
+    far fewer combinations of links are then resolved instead, and joined back in one shuffle.
+    """
+    members = with_own_parent(members)
+    if is_small(directory.partners):
+        return resolve_organisations(members, directory)
+    links = F.struct(*LINKS).alias("links")
+    combinations = with_own_parent(partners).groupBy(*LINKS).agg(F.expr("count(*) AS uses"))
+    found = [_STORED_RATES.get(name, name) for name in ORGANISATION_COLUMNS]
+    resolved = resolve_organisations(combinations, directory).select(links, "uses", *found)
+    resolved = materialize(resolved)
+    hot = HotKeys(resolved, ["links"], weight="uses")
+    keyed = members.select("*", links)
+    joined = skew_join(keyed, resolved, ["links"], "inner", spread_by=["member_id"], hot=hot)
+    return _with_rates(joined, *_STORED_RATES)
 
 
 def sum_by_branch(

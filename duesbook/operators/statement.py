@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.money import AMOUNT
-from duesbook.operators.ledger import as_groups, ledger_groups
+from duesbook.operators.ledger import as_groups, count_by_links, resolve_groups
+from duesbook.operators.organisations import Directory
 from duesbook.operators.runs import fan_out
 from duesbook.operators.skew import skew_join
 from duesbook.period import Period
@@ -231,8 +232,9 @@ def build_statements(
     snapshot: Snapshot, runs: Sequence[Run], rules: StatementRules = STANDARD_STATEMENT
 ) -> DataFrame:
     """The statement rows of several runs from one pass, led by the labels of their run."""
-    labels = [run.labels for run in runs]
-    return statement_of_groups(ledger_groups(snapshot, runs), snapshot.partners, rules, labels)
+    directory = Directory(snapshot.partners)
+    groups = resolve_groups(count_by_links(snapshot, runs), directory, runs)
+    return statement_of_groups(groups, directory.partners, rules, [run.labels for run in runs])
 
 
 def build_statement(
@@ -245,9 +247,13 @@ def build_statement(
     return build_statements(snapshot, [Run(period, counting)], rules)
 
 
-def in_order(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The statement as printed: branches, umbrellas, total, each by name in code point order."""
-    return rows.orderBy(*by, "tier", "org_name", "org_id").drop("tier")
+def in_order(rows: DataFrame, by: Sequence[str] = (), collation: str | None = None) -> DataFrame:
+    """The statement as printed: branches, then umbrellas, then the total.
+
+    Names are ordered by code point, or by a language's rules given a collation such as ``nl``.
+    """
+    name = F.collate("org_name", collation) if collation else "org_name"
+    return rows.orderBy(*by, "tier", name, "org_id").drop("tier")
 
 
 def subtract_statements(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from duesbook.rules import NO_ORGANISATION, Run
 from duesbook.sources.tables import read_snapshot, read_table
 
 
-def month_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenure_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each member completes six months of tenure, and so the first year they can renew."""
     members = cohorts.as_members(read_table(spark, data_dir, "partners"))
     return members.where("membership_start IS NOT NULL").selectExpr(
@@ -32,7 +32,7 @@ def month_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conditional_values(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def first_counted_periods(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The period of a year in which each payer first counts as new, or null if in neither."""
     snapshot = read_snapshot(spark, data_dir)
     in_april = membership.in_new_window("first_paid", Period.of(year, APRIL))
@@ -42,7 +42,7 @@ def conditional_values(spark: SparkSession, data_dir: str, year: int = REPORT_YE
     return payers.withColumn("first_period", first_period)
 
 
-def list_and_range_tests(
+def line_test_results(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """How each paid line fares in every date test; null means that a missing date fails it."""
@@ -56,7 +56,7 @@ def list_and_range_tests(
     )
 
 
-def null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def defaulted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rules take each partner's optional fields to be where those are empty."""
     return cohorts.as_members(read_table(spark, data_dir, "partners")).select(
         "member_id",
@@ -67,7 +67,7 @@ def null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def type_casts(
+def ledger_as_text(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The ledger with ``new_member_id`` and ``active`` as text, for sheets that expect them so."""
@@ -75,7 +75,7 @@ def type_casts(
     return ledger_preview(spark, data_dir, year, period).withColumns(as_text)
 
 
-def money_arithmetic(
+def rounding_gains(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """What each organisation gains or loses per role because its rate is rounded before summing."""

@@ -2,35 +2,35 @@
 
 from duesbook.plans import rules_sql as sql
 
-MONTH_ARITHMETIC = """
+TENURE_DATES = """
 SELECT id AS member_id, membership_start,
        (membership_start + INTERVAL 6 MONTH)::DATE AS tenure_reached,
        (year(membership_start) + if(month(membership_start) < 7, 1, 2))::INT AS first_renewal_year
 FROM partners WHERE membership_start IS NOT NULL"""
 
-CONDITIONAL_VALUES = f"""
+FIRST_COUNTED_PERIODS = f"""
 SELECT *,
        if(year(first_paid) = 2019, if(month(first_paid) <= 4, 'APR', 'DEC'), NULL) AS first_period
 FROM {sql.FIRST_PAID}"""
 
-LIST_AND_RANGE_TESTS = f"""
+LINE_TEST_RESULTS = f"""
 SELECT id AS line_id, membership_id IN (2, 5, 6, 7, 205, 206, 207, 208) AS listed_product,
        year(date_from) = 2019 AS starts_in_period, {sql.covers(2019)} AS covers_year,
        date_from BETWEEN DATE '2019-05-01' AND DATE '2019-11-30' AS in_renewal_window
 FROM {sql.PAID}"""
 
-NULL_DEFAULTS = """
+DEFAULTED_FIELDS = """
 SELECT id AS member_id, coalesce(inactive_id, 0) AS reason_id,
        coalesce(department_choice_id, department_id, 0) AS named_branch_id,
        coalesce(recruiting_organisation_id, 0) AS named_recruiter_id,
        coalesce(create_date::DATE, membership_start) AS created_or_start
 FROM partners"""
 
-TYPE_CASTS = f"""
+LEDGER_AS_TEXT = f"""
 SELECT * REPLACE (new_member_id::VARCHAR AS new_member_id, active::VARCHAR AS active)
 FROM {sql.LEDGER}"""
 
-MONEY_ARITHMETIC = " UNION ALL ".join(
+ROUNDING_GAINS = " UNION ALL ".join(
     f"""SELECT '{role}' AS role, id AS org_id, count(*) AS members, {stored} AS stored_rate,
                sum({rate})::DECIMAL(18, 1) AS amount,
                sum({rate} - {stored})::DECIMAL(18, 2) AS rounding_gain

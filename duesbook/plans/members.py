@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.operators import cohorts
 from duesbook.operators.ledger import build_ledger, paid_by
-from duesbook.operators.organisations import (
-    ORGANISATION_COLUMNS,
-    Directory,
-    resolve_organisations,
-    with_own_parent,
-)
+from duesbook.operators.organisations import ORGANISATION_COLUMNS, Directory, resolve_members
 from duesbook.period import APRIL, DECEMBER, REPORT_YEAR, Period
 from duesbook.sources.tables import read_snapshot, read_table
 
@@ -54,8 +49,7 @@ def renewed_members(
 def member_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would be paid for each partner, and how much, whether or not that partner counts."""
     partners = read_table(spark, data_dir, "partners")
-    members = with_own_parent(cohorts.as_members(partners))
-    resolved = resolve_organisations(members, Directory(partners))
+    resolved = resolve_members(cohorts.as_members(partners), partners, Directory(partners))
     return resolved.select("member_id", *ORGANISATION_COLUMNS)
 
 

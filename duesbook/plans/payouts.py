@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.operators.cohorts import paid_lines
 from duesbook.operators.ledger import as_groups, build_ledger, build_ledgers
+from duesbook.operators.organisations import Directory
 from duesbook.operators.runs import bind_period, calendars
 from duesbook.operators.statement import (
     build_statement,
@@ -74,11 +75,12 @@ def run_period(
 
     The statement is made from the ledger as written, so the two always agree.
     """
+    directory = Directory(snapshot.partners)
+    ledger = build_ledgers(snapshot, [Run(period, counting)], directory=directory)
     with store.publish() as draft:
         draft.write(CALENDAR, bind_period(store.spark.range(1, numPartitions=1), period), period)
-        draft.write(LEDGER, build_ledger(snapshot, period, counting), period)
-        ledger = draft.read(LEDGER, period)
-        rows = statement_of_ledger(ledger, snapshot.partners, counting, rules)
+        draft.write(LEDGER, ledger, period)
+        rows = statement_of_ledger(draft.read(LEDGER, period), directory.partners, counting, rules)
         draft.write(STATEMENT, rows, period)
     return StoredRun(store, period)
 
@@ -179,13 +181,15 @@ def export_results(
     runs = [Run.for_period(bounds) for bounds in periods]
     snapshot = read_snapshot(spark, data_dir, check=True)
     store = ResultStore(spark, store_dir)
+    directory = Directory(snapshot.partners)
+    ledgers = build_ledgers(snapshot, runs, directory=directory)
     with store.publish() as draft:
-        draft.write_periods(EXPORTED_LEDGER, build_ledgers(snapshot, runs), periods)
-        ledgers = draft.read_periods(EXPORTED_LEDGER, periods)
-        draft.write_periods(LEDGER_CSV, ledgers, periods)
+        draft.write_periods(EXPORTED_LEDGER, ledgers, periods)
+        written = draft.read_periods(EXPORTED_LEDGER, periods)
+        draft.write_periods(LEDGER_CSV, written, periods)
 
         labels = [run.labels for run in runs]
-        statements = statement_of_groups(as_groups(ledgers), snapshot.partners, labels=labels)
+        statements = statement_of_groups(as_groups(written), directory.partners, labels=labels)
         draft.write_periods(EXPORTED_STATEMENT, statements, periods)
         for bounds in periods:
             draft.write(STATEMENT_CSV, in_order(draft.read(EXPORTED_STATEMENT, bounds)), bounds)

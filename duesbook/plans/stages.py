@@ -5,6 +5,8 @@ The steps are listed in the order of a run: sources, members, ledger, statement.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from duesbook.sources import schemas
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import read_snapshot, read_table
 
+_Step = Callable[[DataFrame, Directory], DataFrame]
+
 
 def scan_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and organisations, checked against their declared schema."""
@@ -60,7 +64,7 @@ def membership_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.membership_product_lines(snapshot.lines, snapshot.products)
 
 
-def bind_period(
+def lines_with_bounds(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The dates of each paid line next to the bounds that they are tested against."""
@@ -69,7 +73,7 @@ def bind_period(
     return runs.bind_period(dates, Period.of(year, period))
 
 
-def coverage_overlap(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def covering_lines(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The paid lines that start by 31 August and run beyond 1 January."""
     return paid_membership_lines(spark, data_dir).where(membership.covers_year(Period.of(year)))
 
@@ -98,13 +102,13 @@ def eligible_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("member_id", "active", "inactive_id")
 
 
-def tenure_filter(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def tenured_partners(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The partners who joined before July of the year before."""
     partners = read_table(spark, data_dir, "partners").where(membership.has_tenure(Period.of(year)))
     return cohorts.as_members(partners).select("member_id", "membership_start")
 
 
-def member_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and stored start of each paying partner next to their first paid day."""
     members = cohorts.as_members(read_table(spark, data_dir, "partners"))
     return members.join(first_paid_date(spark, data_dir), "member_id").select(
@@ -112,7 +116,7 @@ def member_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exclude_new_members(
+def candidates_not_new(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The renewal candidates who are not new, before the tenure test."""
@@ -121,7 +125,7 @@ def exclude_new_members(
     return cohorts.renewal_candidates(snapshot, bounds).join(new, "member_id", "left_anti")
 
 
-def union_cohorts(
+def counted_members(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The new and the renewed members together, each with their cohort."""
@@ -129,7 +133,7 @@ def union_cohorts(
     return members.select("member_id", "cohort")
 
 
-def _resolved(spark: SparkSession, data_dir: str, *steps) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str, *steps: _Step) -> DataFrame:
     partners = read_table(spark, data_dir, "partners")
     directory = Directory(partners)
     members = organisations.with_own_parent(cohorts.as_members(partners))
@@ -164,7 +168,7 @@ def bonus_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("member_id", "recruiter_id", "bonus_rate")
 
 
-def own_parent_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def own_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The umbrella that each partner has when without a branch: only branches have one."""
 
     def own_parent(members: DataFrame, directory: Directory) -> DataFrame:
@@ -239,19 +243,19 @@ def umbrella_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roster(spark, data_dir).where(F.col("tier") == UMBRELLA_TIER)
 
 
-def drop_placeholder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def printed_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations that a statement prints: those on the roster that have a real name."""
     return statement.drop_placeholder_rows(_roster(spark, data_dir))
 
 
-def fill_roster(
+def roster_remittances(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The whole roster with its members and remittances."""
     return statement.fill_roster(_roster(spark, data_dir), _earnings(spark, data_dir, year, period))
 
 
-def credit_recruiters(
+def roster_bonuses(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The whole roster with the recruits and bonuses that match its names."""
@@ -264,11 +268,11 @@ def row_total(
 ) -> DataFrame:
     """The printed organisations with all their figures, before the grand total is added."""
     earned = materialize(_earnings(spark, data_dir, year, period))
-    rows = statement.fill_roster(drop_placeholder_rows(spark, data_dir), earned)
+    rows = statement.fill_roster(printed_roster(spark, data_dir), earned)
     return statement.with_row_total(statement.credit_recruiters(rows, earned))
 
 
-def union_statement_tiers(
+def tiered_statement(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The rows of branches, umbrellas and the grand total together, each with its tier."""
@@ -279,12 +283,12 @@ def grand_total(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """What the association owes in all."""
-    rows = union_statement_tiers(spark, data_dir, year, period)
+    rows = tiered_statement(spark, data_dir, year, period)
     return rows.where(F.col("tier") == TOTAL_TIER).select(schemas.STATEMENT.names)
 
 
-def statement_order(
+def statement_preview(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """A preview of the statement in printing order, which stores no run."""
-    return statement.in_order(union_statement_tiers(spark, data_dir, year, period))
+    return statement.in_order(tiered_statement(spark, data_dir, year, period))

@@ -19,7 +19,7 @@ FROM inactive_reasons r"""
 
 MEMBERSHIP_PRODUCT_LINES = f"SELECT * FROM membership_lines WHERE {sql.MEMBERSHIP_PRODUCT}"
 
-BIND_PERIOD = f"""
+LINES_WITH_BOUNDS = f"""
 SELECT id AS line_id, date_from, date_to, 2019 AS year, 'DEC' AS period,
        DATE '2019-01-01' AS year_start, DATE '2019-12-31' AS year_end,
        year_start AS new_from, year_end AS new_to,
@@ -28,7 +28,7 @@ SELECT id AS line_id, date_from, date_to, 2019 AS year, 'DEC' AS period,
        DATE '2018-06-30' AS prior_midyear
 FROM {sql.PAID}"""
 
-COVERAGE_OVERLAP = f"SELECT * FROM {sql.PAID} WHERE {sql.covers(2019)}"
+COVERING_LINES = f"SELECT * FROM {sql.PAID} WHERE {sql.covers(2019)}"
 
 FIRST_PAID_DATE = f"SELECT * FROM {sql.FIRST_PAID}"
 
@@ -36,22 +36,22 @@ FIRST_PAID_IN_WINDOW = f"SELECT * FROM {sql.FIRST_PAID} WHERE year(first_paid) =
 
 COVERED_MEMBERS = f"""
 SELECT partner AS member_id, min(date_from) AS first_from
-FROM ({COVERAGE_OVERLAP}) WHERE partner IS NOT NULL GROUP BY partner"""
+FROM ({COVERING_LINES}) WHERE partner IS NOT NULL GROUP BY partner"""
 
 ELIGIBLE_MEMBERS = f"SELECT id AS member_id, active, inactive_id FROM partners WHERE {sql.ELIGIBLE}"
 
-TENURE_FILTER = """
+TENURED_PARTNERS = """
 SELECT id AS member_id, membership_start FROM partners WHERE membership_start < DATE '2018-07-01'"""
 
-MEMBER_HISTORY_JOIN = f"""
+MEMBER_HISTORIES = f"""
 SELECT member_id, active, inactive_id, membership_start, first_paid
 FROM {sql.FIRST_PAID} JOIN partners ON id = member_id"""
 
-EXCLUDE_NEW_MEMBERS = f"""
+CANDIDATES_NOT_NEW = f"""
 SELECT * FROM ({COVERED_MEMBERS}) ANTI JOIN ({FIRST_PAID_IN_WINDOW}) USING (member_id)
 WHERE member_id IN {sql.ELIGIBLE_IDS}"""
 
-UNION_COHORTS = f"SELECT member_id, cohort FROM {sql.LEDGER}"
+COUNTED_MEMBERS = f"SELECT member_id, cohort FROM {sql.LEDGER}"
 
 RESOLVE_BRANCH = f"""
 SELECT member_id, department_choice_id, department_id, branch_id, branch_name FROM {_LINKED}"""
@@ -67,7 +67,7 @@ _WITHOUT_BRANCHES = """(
     SELECT * REPLACE (NULL::BIGINT AS department_id, NULL::BIGINT AS department_choice_id)
     FROM partners)"""
 
-OWN_PARENT_JOIN = f"""
+OWN_PARENTS = f"""
 SELECT member_id, umbrella_id, umbrella_name FROM {sql.organisations(_WITHOUT_BRANCHES)}"""
 
 RESOLVE_UMBRELLA = f"""
@@ -94,19 +94,19 @@ BRANCH_ROSTER = f"SELECT * FROM {sql.roster()} WHERE tier = 1"
 
 UMBRELLA_ROSTER = f"SELECT * FROM {sql.roster()} WHERE tier = 2"
 
-DROP_PLACEHOLDER_ROWS = f"""
+PRINTED_ROSTER = f"""
 SELECT * FROM {sql.roster()} WHERE org_name NOT IN ('unknown', 'no umbrella')"""
 
-FILL_ROSTER = f"SELECT tier, org_id, org_name, members, remittance FROM {_FIGURES}"
+ROSTER_REMITTANCES = f"SELECT tier, org_id, org_name, members, remittance FROM {_FIGURES}"
 
-CREDIT_RECRUITERS = f"SELECT tier, org_id, org_name, recruited, bonus FROM {_FIGURES}"
+ROSTER_BONUSES = f"SELECT tier, org_id, org_name, recruited, bonus FROM {_FIGURES}"
 
-UNION_STATEMENT_TIERS = f"""
+TIERED_STATEMENT = f"""
 SELECT * EXCLUDE (run) FROM {sql.statements(*sql.as_only_run(sql.LEDGER))}"""
 
-ROW_TOTAL = f"SELECT * FROM ({UNION_STATEMENT_TIERS}) WHERE tier < 3"
+ROW_TOTAL = f"SELECT * FROM ({TIERED_STATEMENT}) WHERE tier < 3"
 
 GRAND_TOTAL = f"SELECT * FROM {sql.STATEMENT} WHERE org_id IS NULL"
 
-STATEMENT_ORDER = f"""
-SELECT {sql.STATEMENT_COLUMNS} FROM ({UNION_STATEMENT_TIERS}) ORDER BY tier, org_name, org_id"""
+STATEMENT_PREVIEW = f"""
+SELECT {sql.STATEMENT_COLUMNS} FROM ({TIERED_STATEMENT}) ORDER BY tier, org_name, org_id"""

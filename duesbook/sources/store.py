@@ -14,6 +14,7 @@ A store has one writer at a time; a job that was overtaken by another fails when
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from duesbook.sources.folders import Folder
 from duesbook.sources.schemas import INT, TEXT, led_by
 from duesbook.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 class MissingResult(LookupError):
     """A table or period has not been stored."""
@@ -79,7 +82,7 @@ class StoreView:
     def read(self, table: StoredTable, period: Period | None = None) -> DataFrame:
         """The current rows. A table that is appended to starts out empty."""
         if table.merge and not self.has(table):
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self._no_rows(table.schema)
         folders = self.folders(table, period)
         rows = formats.reader(self.spark, table.file_format, table.schema).load(folders)
         return table.merge(rows) if len(folders) > 1 else rows
@@ -89,10 +92,14 @@ class StoreView:
         schema = table.period_schema
         folders = [folder for period in periods for folder in self.folders(table, period)]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self._no_rows(schema)
         reader = formats.reader(self.spark, table.file_format, schema)
         return reader.load(folders, basePath=f"{self.root}/{table.name}").select(schema.names)
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        # The limit tells the optimizer that there are none, so that joins to them cost nothing.
+        return self.spark.createDataFrame([], schema).limit(0)
+
 
 class Draft(StoreView):
     """The next state of a store. It reads its own writes; nobody else sees them yet."""
@@ -162,4 +169,6 @@ class ResultStore(StoreView):
         yield draft
         manifest = {"number": number, "last_batch": last_batch, "versions": draft.versions}
         self._manifests.create_text(f"{number:08d}.json", json.dumps(manifest, indent=1))
+        changed = [name for name, now in draft.versions.items() if now != self.versions.get(name)]
+        logger.info("Published in %s: %s", self.root, ", ".join(changed))
         self._number, self.last_batch, self.versions = number, last_batch, draft.versions

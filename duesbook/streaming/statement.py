@@ -13,7 +13,7 @@ from duesbook.operators.changes import (
     touched_members,
 )
 from duesbook.operators.ledger import count_by_links, resolve_groups
-from duesbook.operators.organisations import LINKS
+from duesbook.operators.organisations import LINKS, Directory
 from duesbook.operators.statement import in_order, statement_of_groups
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.rules import Run
@@ -101,5 +101,6 @@ def _recount(counts: DataFrame, before: Snapshot, after: Snapshot, run: Run) ->
 
 def _restate(draft: Draft, counts: DataFrame, partners: DataFrame, run: Run) -> None:
     draft.write(MEMBER_COUNTS, counts)
-    groups = resolve_groups(draft.read(MEMBER_COUNTS), partners, [run])
-    draft.write(STATEMENT, statement_of_groups(groups, partners))
+    directory = Directory(partners)
+    groups = resolve_groups(draft.read(MEMBER_COUNTS), directory, [run])
+    draft.write(STATEMENT, statement_of_groups(groups, directory.partners))

@@ -11,6 +11,7 @@ EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
 
 # Between them, these jobs use every salted join and sliced window.
 SKEW_SENSITIVE_JOBS = [
+    "bonus_without_recruiter",
     "branch_at_line_change",
     "duplicate_person_clusters",
     "hierarchy_rollup",

@@ -39,7 +39,7 @@ def test_period_bounds_reach_the_scan(spark, small_dir, plan_of):
     assert "LessThanOrEqual(date_from,2017-11-03)" in scan
 
 
-def test_a_large_partner_table_is_scanned_once_and_never_broadcast(
+def test_a_large_ledger_meets_its_organisations_in_one_salted_join(
     spark_without_broadcasts, small_dir, plan_of
 ):
     plan = plan_of(members.ledger_preview(spark_without_broadcasts, small_dir))
@@ -47,6 +47,8 @@ def test_a_large_partner_table_is_scanned_once_and_never_broadcast(
     assert "notes" not in scan and "email" not in scan
     broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
     assert broadcasts == ["product_id"]
+    shuffles = re.findall(r"hashpartitioning\(([a-z_, ]+), \d", re.sub(r"#\d+L?", "", plan))
+    assert shuffles == ["member_id", "member_id", "links, _lane", "links, _lane"]
 
 
 @pytest.mark.parametrize(

@@ -130,11 +130,13 @@ def test_a_dangling_parent_keeps_its_id_but_has_no_name_or_rate(edited):
     assert umbrellas[110] == (777, "", 0)
 
 
-def test_names_are_ordered_by_code_point_within_their_tier(edited):
+def test_names_are_ordered_within_their_tier_by_code_point_or_by_language(edited):
     names = {10: "alder", 11: "Émile", 12: "Zinc", 13: "", 70: "South", 71: "North"}
     snapshot = edited({org_id: {"name": name} for org_id, name in names.items()})
     statement = build_statement(snapshot, DECEMBER, rules=StatementRules(unknown_branch_row=True))
     assert [row[0] for row in rows_of(in_order(statement))] == [13, 12, 10, 0, 11, 71, 70, None]
+    in_dutch = in_order(statement, collation="nl")
+    assert [row[0] for row in rows_of(in_dutch)] == [13, 10, 11, 0, 12, 71, 70, None]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
