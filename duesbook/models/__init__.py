@@ -1 +1 @@
-"""Jobs that learn from the history. They are judged on held-out data, not against fixed output."""
+"""Jobs that learn from the history. They are tested on held-out data, not against fixed output."""

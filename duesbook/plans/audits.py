@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions import membership
@@ -97,32 +95,39 @@ def member_trace(
     """The trail of some members from their record to the ledger, to answer a branch's question."""
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
-    traced = replace(
-        snapshot,
-        partners=snapshot.partners.where(F.col("id").isin(*member_ids)),
-        lines=snapshot.lines.where(F.col("partner").isin(*member_ids)),
+    lines = snapshot.lines.where(F.col("partner").isin(*member_ids))
+    partners = cohorts.as_members(snapshot.partners.where(F.col("id").isin(*member_ids)))
+    eligible = membership.is_eligible()
+    members = partners.join(_payment_facts(lines, snapshot.products, bounds), "member_id", "left")
+    verdicts = members.withColumns(
+        {
+            "is_new": eligible & membership.in_new_window("first_paid", bounds),
+            "is_candidate": eligible & F.col("renewing"),
+            "cohort": cohorts.cohort_of(Run(bounds), "first_paid", "renewing"),
+        }
     )
-    lines = traced.lines.withColumnRenamed("partner", "member_id")
-    ledger = cohorts.member_cohorts(traced, bounds)
-    stages = [
-        _stage("partner", cohorts.as_members(traced.partners), "name", "membership_start"),
-        _stage("line", lines, "state", "date_from", record="id"),
-        _stage("new", cohorts.new_members(traced, bounds), day="first_paid"),
-        _stage("candidate", cohorts.renewal_candidates(traced, bounds)),
-        _stage("ledger", ledger, "cohort", "membership_pay_date"),
-    ]
-    return reduce(DataFrame.unionByName, stages)
+    stages = verdicts.selectExpr(
+        "member_id",
+        """stack(4,
+            true,               'partner',   member_id, name,   membership_start,
+            is_new,             'new',       member_id, NULL,   first_paid,
+            is_candidate,       'candidate', member_id, NULL,   NULL,
+            cohort IS NOT NULL, 'ledger',    member_id, cohort, membership_pay_date
+        ) AS (reached, stage, record_id, detail, stage_date)""",
+    )
+    line_stage = lines.selectExpr("partner", "'line'", "id", "state", "date_from")
+    return stages.where("reached").drop("reached").union(line_stage)
 
 
-def _stage(
-    name: str, rows: DataFrame, detail: str = "NULL", day: str = "NULL", record: str = "member_id"
+def _payment_facts(
+    lines: DataFrame, products: DataFrame, period: Period, *more: Column
 ) -> DataFrame:
-    return rows.selectExpr(
-        "member_id",
-        f"'{name}' AS stage",
-        f"{record} AS record_id",
-        f"{detail} AS detail",
-        f"{day} AS stage_date",
+    """Per member, the two facts that decide a cohort: ``first_paid`` and ``renewing``."""
+    return cohorts.per_member(
+        cohorts.paid_lines(lines, products),
+        F.expr("min(date_from) AS first_paid"),
+        F.bool_or(membership.covers_year(period)).alias("renewing"),
+        *more,
     )
 
 
@@ -179,12 +184,8 @@ def uncounted_paying_members(
     bounds = Period.of(year)
     snapshot = read_snapshot(spark, data_dir)
     in_year = (F.col("date_from") <= bounds.year_end) & (F.col("date_to") >= bounds.year_start)
-    payers = cohorts.per_member(
-        cohorts.paid_lines(snapshot.lines, snapshot.products),
-        F.expr("min(date_from) AS first_paid"),
-        F.bool_or(membership.covers_year(bounds)).alias("renewing"),
-        F.bool_or(in_year).alias("paid_in_year"),
-    ).where("paid_in_year")
+    paid_in_year = F.bool_or(in_year).alias("paid_in_year")
+    payers = _payment_facts(snapshot.lines, snapshot.products, bounds, paid_in_year)
     partners = cohorts.as_members(snapshot.partners).withColumn(
         "eligible", F.coalesce(membership.is_eligible(), F.lit(False))
     )
@@ -197,7 +198,8 @@ def uncounted_paying_members(
     )
     cohort = cohorts.cohort_of(Run(bounds), "first_paid", "renewing")
     return (
-        payers.join(partners, "member_id", "left")
+        payers.where("paid_in_year")
+        .join(partners, "member_id", "left")
         .where(cohort.isNull())
         .select("member_id", reason.alias("reason"), "first_paid")
     )

@@ -36,7 +36,7 @@ def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived partners per reason, to judge the list of reasons that keep a member counted."""
+    """Archived partners per reason, to weigh the list of reasons that keep a member counted."""
     used = (
         read_table(spark, data_dir, "partners")
         .where("NOT active")

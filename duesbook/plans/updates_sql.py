@@ -42,14 +42,14 @@ WINDOW in_time AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
 QUALIFY present"""
 
 BRANCH_AT_LINE_CHANGE = """
-SELECT DISTINCT ON (l.change_id)
-       l.change_id, l.id AS line_id, l.partner, l.changed_at,
+SELECT DISTINCT l.change_id, l.id AS line_id, l.partner, l.changed_at,
        CASE WHEN c.op <> 'delete' THEN coalesce(c.department_choice_id, c.department_id, 0)
             WHEN c.op IS NULL THEN p.branch END AS branch_id,
        p.branch AS snapshot_branch_id
 FROM line_changes l
 LEFT JOIN (SELECT id, coalesce(department_choice_id, department_id, 0) AS branch FROM partners) p
        ON p.id = l.partner
-LEFT JOIN partner_changes c ON c.id = l.partner AND c.changed_at <= l.changed_at
-WHERE l.op <> 'delete'
-ORDER BY l.change_id, c.changed_at DESC, c.change_id DESC"""
+ASOF LEFT JOIN (
+    SELECT DISTINCT ON (id, changed_at) * FROM partner_changes ORDER BY change_id DESC) c
+       ON c.id = l.partner AND c.changed_at <= l.changed_at
+WHERE l.op <> 'delete'"""

@@ -55,7 +55,7 @@ def read_snapshot(spark: SparkSession, data_dir: str, check: bool = False) -> Sn
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    # By default Spark skips a file that is dated a week before the newest one that it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream refuses a path to a single file, but accepts a pattern that matches one.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.schema(SOURCE_SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")

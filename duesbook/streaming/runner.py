@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duesbook.sources.store import Draft, ResultStore
+from duesbook.sources.folders import Folder
+from duesbook.sources.store import Draft, MissingResult, ResultStore
+
+_CHECKPOINT = "_checkpoint"
 
 # A long backlog is taken in several batches, so that a stop does not lose all of it.
 FILES_PER_BATCH = 1000
@@ -51,6 +54,8 @@ def catch_up(
     The stream's checkpoint lies in the store, and each publication records its batch. A batch that
     Spark repeats after a stop is therefore recognised and not applied again.
     """
+    if store.last_batch >= 0 and not Folder(store.spark, store.root).has(_CHECKPOINT):
+        raise MissingResult(f"{store.root} has lost its {_CHECKPOINT}; start over in a new store")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch:
@@ -63,7 +68,7 @@ def catch_up(
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .option("checkpointLocation", f"{store.root}/{_CHECKPOINT}")
         .trigger(availableNow=True)
     )
     with _state_on_disk(store.spark):

@@ -13,11 +13,13 @@ from duesbook.sources.schemas import SOURCE_SCHEMAS
 
 
 def add_file(data_dir, table, rows):
-    """Add a file of rows to a table. Columns that a row leaves out are null."""
+    """Add a file of rows to a table and return it. Columns that a row leaves out are null."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_SCHEMAS[table]))
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
+    pq.write_table(content, file)
+    return file
 
 
 def write_tables(data_dir, **tables):

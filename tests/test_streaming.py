@@ -1,5 +1,7 @@
 """Streams end up with the batch result, whatever the batches and wherever they are stopped."""
 
+import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -7,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duesbook.catalog import JOBS
-from duesbook.sources.store import Draft, ResultStore
-from duesbook.streaming.runner import STATE_SETTINGS
+from duesbook.sources.store import Draft, MissingResult, ResultStore
+from duesbook.streaming.runner import STATE_SETTINGS, stream_store
 from tests import association, odd_rows
 from tests.tables import add_file, assert_matches_sql, rows_of, sql_of
 
@@ -50,7 +52,9 @@ def test_late_rows_repeats_and_stops_change_nothing(spark, tmp_path, monkeypatch
 
     def deliver(part):
         for table in streamed:
-            add_file(data_dir, table, tables[table][part::3])
+            # Each delivery is dated a month before the one that it follows.
+            written = time.time() - part * 30 * 24 * 3600
+            os.utime(add_file(data_dir, table, tables[table][part::3]), (written, written))
 
     def catch_up():
         return job(spark, data_dir, store_dir=str(tmp_path / "store"), files_per_batch=1)
@@ -76,3 +80,10 @@ def test_the_statement_exists_before_any_edit_arrives(spark, tmp_path):
     for table in STREAMED_TABLES["stream_statement"]:
         Path(tmp_path, f"{table}.parquet").mkdir()
     assert rows_of(JOBS["stream_statement"](spark, str(tmp_path))) == association.DECEMBER_STATEMENT
+
+
+def test_a_store_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
+    with stream_store(spark, str(tmp_path), "stream_daily_payments").publish(batch_id=3):
+        pass
+    with pytest.raises(MissingResult, match="lost its _checkpoint"):
+        JOBS["stream_daily_payments"](spark, odd_dir, store_dir=str(tmp_path))
