@@ -19,6 +19,9 @@ from duesbook.rules import (
     RenewalTest,
 )
 
+# Why a partner was archived, with 0 for no reason.
+ARCHIVE_REASON = "coalesce(inactive_id, 0)"
+
 # The day on which a partner's record was made, else their stored date of joining.
 CREATED_OR_START = "coalesce(CAST(create_date AS date), membership_start)"
 
@@ -27,14 +30,9 @@ def _between(column: str, first: date, last: date) -> Column:
     return F.expr(f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'")
 
 
-def archive_reason() -> Column:
-    """Why a partner was archived, with 0 for no reason."""
-    return F.expr("coalesce(inactive_id, 0)")
-
-
 def is_eligible(rules: CountingRules = STANDARD_COUNTING) -> Column:
     """A partner is active, or archived for an accepted reason. A null status never counts."""
-    accepted = archive_reason().isin(*rules.accepted_reasons)
+    accepted = F.expr(ARCHIVE_REASON).isin(*rules.accepted_reasons)
     return F.expr("active") | (F.expr("NOT active") & accepted)
 
 

@@ -7,13 +7,12 @@ reduction starts in the scan tasks, so an account with a third of all lines is n
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions import membership
+from duesbook.operators.runs import fan_out
 from duesbook.operators.skew import broadcast_codes
 from duesbook.period import Period
 from duesbook.rules import NEW, RENEWAL, STANDARD_COUNTING, CountingRules, NewBy, Run
@@ -100,34 +99,81 @@ def renewal_candidates(
     return only_eligible(covered_members(snapshot, period, rules), snapshot.partners, rules)
 
 
-def classify(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
-    """The partners who count in any of the runs, with ``cohorts``: a cohort or null per run.
+def line_facts(runs: Sequence[Run]) -> list[Column]:
+    """The aggregates over a member's lines that ``with_cohort`` reads, two per run.
 
-    However many runs there are, this takes one scan and one shuffle of the lines and one join to
-    the partners. Spark computes the aggregates that runs have in common only once.
+    Spark computes those that several runs have in common only once.
     """
-    aggregates, cohorts, may_count = [], [], []
+    facts = []
     for index, run in enumerate(runs):
         known = membership.is_known(run.period)
-        paid_from = F.when(known & membership.is_paid(), F.col("date_from"))
-        renews = known & membership.renews(run.period, run.rules)
-        first_paid, renewing = f"first_paid_{index}", f"renewing_{index}"
-        aggregates += [F.min(paid_from).alias(first_paid), F.bool_or(renews).alias(renewing)]
-        may_count.append(F.col(renewing) | membership.in_new_window(first_paid, run.period))
-        cohorts.append(cohort_of(run, first_paid, renewing))
-    histories = per_member(_lines_in_play(snapshot, runs), *aggregates)
-    histories = histories.where(reduce(or_, may_count))
-
-    reasons = tuple(sorted({reason for run in runs for reason in run.rules.accepted_reasons}))
-    needs_no_line = any(run.rules.new_by is NewBy.CREATION for run in runs)
+        first_paid = F.min(F.when(known & membership.is_paid(), F.col("date_from")))
+        renewing = F.bool_or(known & membership.renews(run.period, run.rules))
+        facts += [first_paid.alias(f"first_paid_{index}"), renewing.alias(f"renewing_{index}")]
+    return facts
+
+
+def with_cohort(members: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Repeat partners that carry their ``line_facts`` per run, and decide their ``cohort`` in it.
+
+    Also adds ``run_index`` and the tests behind the decision. The runs enter as data, so that the
+    generated code stays small enough to be compiled however many of them there are.
+    """
+    facts = [
+        f"array({', '.join(f'{fact}_{index}' for index in range(len(runs)))}) AS {fact}_by_run"
+        for fact in ("first_paid", "renewing")
+    ]
+    settings = [
+        {
+            "run_index": index,
+            "new_from": run.period.new_from,
+            "new_to": run.period.new_to,
+            "tenure_cutoff": run.period.tenure_cutoff,
+            "accepted_reasons": list(run.rules.accepted_reasons),
+            "by_creation": run.rules.new_by is NewBy.CREATION,
+        }
+        for index, run in enumerate(runs)
+    ]
+    accepted = f"array_contains(accepted_reasons, {membership.ARCHIVE_REASON})"
+    joined = f"if(by_creation, {membership.CREATED_OR_START}, first_paid)"
     return (
-        eligible_members(snapshot.partners, CountingRules(accepted_reasons=reasons))
-        .join(histories, "member_id", "left" if needs_no_line else "inner")
-        .select("*", F.array(*cohorts).alias("cohorts"))
-        .where("array_max(cohorts) IS NOT NULL")
+        fan_out(members.selectExpr("*", *facts), settings)
+        .selectExpr(
+            "*",
+            "first_paid_by_run[run_index] AS first_paid",
+            "renewing_by_run[run_index] AS renewing",
+            f"active OR (NOT active AND {accepted}) AS eligible",
+        )
+        .selectExpr(
+            "*",
+            f"eligible AND {joined} BETWEEN new_from AND new_to AS is_new",
+            "eligible AND renewing AND membership_start < tenure_cutoff AS may_renew",
+        )
+        .selectExpr("*", f"if(is_new, '{NEW}', if(may_renew, '{RENEWAL}', NULL)) AS cohort")
     )
 
 
+def classify(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
+    """A row per run and partner who counts in it, with ``run_index`` and ``cohort``.
+
+    All runs share one scan and one shuffle of the lines, and one join to the partners.
+    """
+    histories = per_member(_lines_in_play(snapshot, runs), *line_facts(runs))
+    needs_no_line = any(run.rules.new_by is NewBy.CREATION for run in runs)
+    how = "left" if needs_no_line else "inner"
+    members = as_members(snapshot.partners).join(histories, "member_id", how)
+    return with_cohort(members, runs).where("is_new OR may_renew")
+
+
+def compare_cohorts(snapshot: Snapshot, keep: Sequence[str] = (), **runs: Run) -> DataFrame:
+    """The members who count in any of the runs, with a column per run for their cohort in it."""
+    columns = [
+        F.expr(f"max(cohort) FILTER (WHERE run_index = {index}) AS {name}")
+        for index, name in enumerate(runs)
+    ]
+    return classify(snapshot, list(runs.values())).groupBy("member_id", *keep).agg(*columns)
+
+
 def _lines_in_play(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
     """The lines that can matter to any of the runs, by tests that the scan can apply."""
     state_counts = membership.is_paid()
@@ -139,20 +185,11 @@ def _lines_in_play(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
     return membership_product_lines(lines, snapshot.products)
 
 
-def cohort_of(run: Run, first_paid: str, renewing: str) -> Column:
-    """A partner's cohort, or null, from columns for their first paid day and for renewing."""
-    joined = membership.CREATED_OR_START if run.rules.new_by is NewBy.CREATION else first_paid
-    cohort = F.when(membership.in_new_window(joined, run.period), NEW).when(
-        F.col(renewing) & membership.has_tenure(run.period), RENEWAL
-    )
-    return F.when(membership.is_eligible(run.rules), cohort)
-
-
 def member_cohorts(
     snapshot: Snapshot, period: Period, rules: CountingRules = STANDARD_COUNTING
 ) -> DataFrame:
     """The partners who count in the period, each once, with their ``cohort``."""
-    return classify(snapshot, [Run(period, rules)]).selectExpr("*", "cohorts[0] AS cohort")
+    return classify(snapshot, [Run(period, rules)])
 
 
 def renewed_members(

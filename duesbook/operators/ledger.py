@@ -23,7 +23,7 @@ from duesbook.operators.organisations import (
     resolve_organisations,
     with_own_parent,
 )
-from duesbook.operators.runs import label_names
+from duesbook.operators.runs import label_names, with_labels
 from duesbook.period import Period
 from duesbook.rules import NEW, STANDARD_COUNTING, CountingRules, Run
 from duesbook.sources import schemas
@@ -44,18 +44,6 @@ def ledger_columns() -> list[Column]:
     return [F.expr(f"{_DERIVED_COLUMNS.get(name, name)} AS {name}") for name in names]
 
 
-def _one_row_per_run(classified: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Unpack ``cohorts`` into rows with a ``cohort``, its ``run_index`` and that run's labels."""
-    if len(runs) == 1:
-        rows = classified.selectExpr("*", "0 AS run_index", "cohorts[0] AS cohort")
-    else:
-        rows = classified.selectExpr("*", "posexplode(cohorts) AS (run_index, cohort)")
-        rows = rows.where("cohort IS NOT NULL")
-    for name in label_names(runs):
-        rows = rows.withColumn(name, F.get(F.lit([run.labels[name] for run in runs]), "run_index"))
-    return rows
-
-
 def build_ledgers(
     snapshot: Snapshot,
     runs: Sequence[Run],
@@ -70,7 +58,7 @@ def build_ledgers(
     """
     directory = directory or Directory(snapshot.partners)
     resolved = resolve_members(classify(snapshot, runs), snapshot.partners, directory)
-    return _one_row_per_run(resolved, runs).select(*label_names(runs), *ledger_columns(), *extra)
+    return with_labels(resolved, runs).select(*label_names(runs), *ledger_columns(), *extra)
 
 
 def build_ledger(
@@ -81,22 +69,22 @@ def build_ledger(
 
 
 def count_by_links(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
-    """Count the ``members`` who have the same organisation links and the same cohorts.
+    """Count the ``members`` of each run who have the same organisation links and cohort.
 
     A recruiter matters only for new members, so it is blanked for the rest to get fewer groups.
     """
-    recruiter = f"CASE WHEN array_contains(cohorts, '{NEW}') THEN recruiting_organisation_id END"
+    recruiter = f"CASE WHEN cohort = '{NEW}' THEN recruiting_organisation_id END"
     return (
         with_own_parent(classify(snapshot, runs))
         .withColumn("recruiting_organisation_id", F.expr(recruiter))
-        .groupBy(*LINKS, "cohorts")
+        .groupBy("run_index", *LINKS, "cohort")
         .agg(F.expr("count(*) AS members"))
     )
 
 
 def resolve_groups(counts: DataFrame, directory: Directory, runs: Sequence[Run]) -> DataFrame:
     """Turn the result of ``count_by_links`` into the groups of each run."""
-    groups = _one_row_per_run(resolve_organisations(counts, directory), runs)
+    groups = with_labels(resolve_organisations(counts, directory), runs)
     if len({run.rules.remittance_base for run in runs}) == 1:
         earns = earns_remittance(runs[0].rules)
     else:

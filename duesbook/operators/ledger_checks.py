@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.membership import is_new
 from duesbook.functions.money import AMOUNT
-from duesbook.operators.skew import lane_count, lane_of, shared, skew_join
+from duesbook.operators.skew import lane_count, lane_of, skew_join
 from duesbook.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def duplicate_members(ledger: DataFrame) -> DataFrame:
 
     Each such row is listed once for every surplus row of its member, numbered ``r`` from 2.
     """
-    ledger = shared(ledger)
+    ledger = materialize(ledger)
     repeated = ledger.groupBy("member_id").agg(F.expr("count(*) AS copies")).where("copies > 1")
     found = skew_join(ledger, repeated, ["member_id"], "inner", spread_by=ledger.columns)
     return found.selectExpr(*ledger.columns, "explode(sequence(2, int(copies))) AS r")

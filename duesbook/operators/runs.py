@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,23 @@ def label_names(runs: Sequence[Run]) -> list[str]:
     return names
 
 
+def with_labels(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Add the labels of the run that each row's ``run_index`` stands for."""
+    labels = {name: _as_column([run.labels[name] for run in runs]) for name in label_names(runs)}
+    return rows.withColumns({name: F.get(values, "run_index") for name, values in labels.items()})
+
+
+def _as_column(value: object) -> Column:
+    # PySpark cannot pass on a date before the year 1000, to which a mistyped year can lead.
+    return F.expr(f"DATE '{value}'") if isinstance(value, date) else F.lit(value)
+
+
 def fan_out(rows: DataFrame, variants: Sequence[Mapping[str, object]]) -> DataFrame:
     """Repeat each row once per variant, adding that variant's constants or expressions."""
     if len(variants) == 1:
-        return rows.withColumns({name: F.lit(value) for name, value in variants[0].items()})
+        return rows.withColumns({name: _as_column(value) for name, value in variants[0].items()})
     structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
+        F.struct(*(_as_column(value).alias(name) for name, value in variant.items()))
         for variant in variants
     ]
     kept = [name for name in rows.columns if name not in variants[0]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions import membership
@@ -13,7 +13,12 @@ from duesbook.functions.money import AMOUNT, sum_or_zero
 from duesbook.operators import cohorts
 from duesbook.operators.ledger import build_ledgers, ledger_groups
 from duesbook.operators.ledger_checks import draw_sample, duplicate_members, recruiter_totals
-from duesbook.operators.organisations import Directory, resolve_branch, resolve_recruiter
+from duesbook.operators.organisations import (
+    BRANCH_LINKS,
+    Directory,
+    resolve_branch,
+    resolve_recruiter,
+)
 from duesbook.operators.statement import earnings, fill_roster, roster, statement_of_earnings
 from duesbook.period import APRIL, DECEMBER, REPORT_YEAR, Period
 from duesbook.plans.members import ledger_preview
@@ -93,44 +98,25 @@ def member_trace(
     member_ids: Sequence[int] = TRACED_MEMBERS,
 ) -> DataFrame:
     """The trail of some members from their record to the ledger, to answer a branch's question."""
-    bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
     lines = snapshot.lines.where(F.col("partner").isin(*member_ids))
     partners = cohorts.as_members(snapshot.partners.where(F.col("id").isin(*member_ids)))
-    eligible = membership.is_eligible()
-    members = partners.join(_payment_facts(lines, snapshot.products, bounds), "member_id", "left")
-    verdicts = members.withColumns(
-        {
-            "is_new": eligible & membership.in_new_window("first_paid", bounds),
-            "is_candidate": eligible & F.col("renewing"),
-            "cohort": cohorts.cohort_of(Run(bounds), "first_paid", "renewing"),
-        }
-    )
-    stages = verdicts.selectExpr(
+    runs = [Run(Period.of(year, period))]
+    paid = cohorts.paid_lines(lines, snapshot.products)
+    histories = cohorts.per_member(paid, *cohorts.line_facts(runs))
+    stages = cohorts.with_cohort(partners.join(histories, "member_id", "left"), runs).selectExpr(
         "member_id",
         """stack(4,
-            true,               'partner',   member_id, name,   membership_start,
-            is_new,             'new',       member_id, NULL,   first_paid,
-            is_candidate,       'candidate', member_id, NULL,   NULL,
-            cohort IS NOT NULL, 'ledger',    member_id, cohort, membership_pay_date
+            true,                  'partner',   member_id, name,   membership_start,
+            is_new,                'new',       member_id, NULL,   first_paid,
+            eligible AND renewing, 'candidate', member_id, NULL,   NULL,
+            cohort IS NOT NULL,    'ledger',    member_id, cohort, membership_pay_date
         ) AS (reached, stage, record_id, detail, stage_date)""",
     )
     line_stage = lines.selectExpr("partner", "'line'", "id", "state", "date_from")
     return stages.where("reached").drop("reached").union(line_stage)
 
 
-def _payment_facts(
-    lines: DataFrame, products: DataFrame, period: Period, *more: Column
-) -> DataFrame:
-    """Per member, the two facts that decide a cohort: ``first_paid`` and ``renewing``."""
-    return cohorts.per_member(
-        cohorts.paid_lines(lines, products),
-        F.expr("min(date_from) AS first_paid"),
-        F.bool_or(membership.covers_year(period)).alias("renewing"),
-        *more,
-    )
-
-
 def branch_headcount(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
@@ -184,25 +170,19 @@ def uncounted_paying_members(
     bounds = Period.of(year)
     snapshot = read_snapshot(spark, data_dir)
     in_year = (F.col("date_from") <= bounds.year_end) & (F.col("date_to") >= bounds.year_start)
-    paid_in_year = F.bool_or(in_year).alias("paid_in_year")
-    payers = _payment_facts(snapshot.lines, snapshot.products, bounds, paid_in_year)
-    partners = cohorts.as_members(snapshot.partners).withColumn(
-        "eligible", F.coalesce(membership.is_eligible(), F.lit(False))
-    )
-    reason = (
-        F.when(F.isnull("eligible"), "unknown_partner")
-        .when(~F.col("eligible"), "not_eligible")
-        .when(~F.col("renewing"), "outside_cutoff")
-        .when(F.isnull("membership_start"), "no_start_date")
-        .otherwise("short_tenure")
-    )
-    cohort = cohorts.cohort_of(Run(bounds), "first_paid", "renewing")
-    return (
-        payers.where("paid_in_year")
-        .join(partners, "member_id", "left")
-        .where(cohort.isNull())
-        .select("member_id", reason.alias("reason"), "first_paid")
-    )
+    payers = cohorts.per_member(
+        cohorts.paid_lines(snapshot.lines, snapshot.products),
+        *cohorts.line_facts([Run(bounds)]),
+        F.bool_or(in_year).alias("paid_in_year"),
+    ).where("paid_in_year")
+    members = payers.join(snapshot.partners, F.expr("member_id = id"), "left")
+    reason = """CASE WHEN id IS NULL THEN 'unknown_partner'
+        WHEN eligible IS NOT TRUE THEN 'not_eligible'
+        WHEN renewing IS NOT TRUE THEN 'outside_cutoff'
+        WHEN membership_start IS NULL THEN 'no_start_date'
+        ELSE 'short_tenure' END"""
+    uncounted = cohorts.with_cohort(members, [Run(bounds)]).where("cohort IS NULL")
+    return uncounted.selectExpr("member_id", f"{reason} AS reason", "first_paid")
 
 
 def april_rerun_drift(
@@ -210,12 +190,12 @@ def april_rerun_drift(
 ) -> DataFrame:
     """The members whose April cohort changes through lines that were entered after the run."""
     snapshot = read_snapshot(spark, data_dir)
-    runs = [Run(april_as_run(year, run_day)), Run(Period.of(year, APRIL))]
-    drifted = (
-        cohorts.classify(snapshot, runs)
-        .selectExpr("*", "cohorts[0] AS stored_cohort", "cohorts[1] AS rerun_cohort")
-        .where("stored_cohort IS DISTINCT FROM rerun_cohort")
-    )
+    drifted = cohorts.compare_cohorts(
+        snapshot,
+        keep=[*BRANCH_LINKS, "recruiting_organisation_id"],
+        stored_cohort=Run(april_as_run(year, run_day)),
+        rerun_cohort=Run(Period.of(year, APRIL)),
+    ).where("stored_cohort IS DISTINCT FROM rerun_cohort")
     directory = Directory(snapshot.partners)
     return resolve_recruiter(resolve_branch(drifted, directory), directory).select(
         "member_id", "stored_cohort", "rerun_cohort", "branch_id", "recruiter_id", "bonus_rate"

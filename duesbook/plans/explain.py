@@ -60,7 +60,7 @@ def defaulted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rules take each partner's optional fields to be where those are empty."""
     return cohorts.as_members(read_table(spark, data_dir, "partners")).select(
         "member_id",
-        membership.archive_reason().alias("reason_id"),
+        F.expr(membership.ARCHIVE_REASON).alias("reason_id"),
         F.expr(NAMED_BRANCH).alias("named_branch_id"),
         F.expr(f"coalesce(recruiting_organisation_id, {NO_ORGANISATION}) AS named_recruiter_id"),
         F.expr(membership.CREATED_OR_START).alias("created_or_start"),

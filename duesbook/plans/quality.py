@@ -40,7 +40,7 @@ def inactive_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     used = (
         read_table(spark, data_dir, "partners")
         .where("NOT active")
-        .groupBy(membership.archive_reason().alias("id"))
+        .groupBy(F.expr(membership.ARCHIVE_REASON).alias("id"))
         .agg(F.expr("count(*) AS partners"))
     )
     listed = read_table(spark, data_dir, "inactive_reasons").withColumn("listed", F.lit(True))

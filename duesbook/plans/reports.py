@@ -69,11 +69,8 @@ def branch_choice_flows(
     """What free choice of branch costs and brings, for each pair of default and chosen branch."""
     snapshot = read_snapshot(spark, data_dir)
     directory = Directory(snapshot.partners)
-    movers = (
-        count_by_links(snapshot, [Run(Period.of(year, period))])
-        .where("department_id <> department_choice_id")
-        .selectExpr("*", "cohorts[0] AS cohort")
-    )
+    counts = count_by_links(snapshot, [Run(Period.of(year, period))])
+    movers = counts.where("department_id <> department_choice_id")
     flows = (
         resolve_recruiter(movers, directory)
         .groupBy("department_id", "department_choice_id")

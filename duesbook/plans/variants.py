@@ -139,12 +139,11 @@ def renewals_with_late_cancellations(
 ) -> DataFrame:
     """Renewals if a cancellation in a later year does not undo this one; the gains are marked."""
     bounds = Period.of(year, period)
-    runs = [Run(bounds), Run(bounds, LATE_CANCELLATIONS)]
-    return (
-        cohorts.classify(read_snapshot(spark, data_dir), runs)
-        .where(f"cohorts[1] = '{RENEWAL}'")
-        .selectExpr("member_id", "cohorts[0] IS NULL AS by_cancellation")
+    members = cohorts.compare_cohorts(
+        read_snapshot(spark, data_dir), strict=Run(bounds), lenient=Run(bounds, LATE_CANCELLATIONS)
     )
+    renewed = members.where(F.col("lenient") == RENEWAL)
+    return renewed.selectExpr("member_id", "strict IS NULL AS by_cancellation")
 
 
 def lines_by_product_list(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from duesbook.operators.changes import (
     changed_snapshot,
@@ -17,13 +16,13 @@ from duesbook.operators.organisations import LINKS, Directory
 from duesbook.operators.statement import in_order, statement_of_groups
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.rules import Run
-from duesbook.sources.schemas import LONG, SOURCE_SCHEMAS, TEXT, TIERED_STATEMENT, schema_of
+from duesbook.sources.schemas import INT, LONG, SOURCE_SCHEMAS, TEXT, TIERED_STATEMENT, schema_of
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import Draft, StoredTable
 from duesbook.sources.tables import Snapshot, read_snapshot, stream_table
 from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
-_GROUP_KEYS = {**dict.fromkeys(LINKS, LONG), "cohorts": ArrayType(TEXT)}
+_GROUP_KEYS = {"run_index": INT, **dict.fromkeys(LINKS, LONG), "cohort": TEXT}
 
 PARTNER_EDITS = StoredTable("partner_changes", SOURCE_SCHEMAS["partner_changes"])
 LINE_EDITS = StoredTable("line_changes", SOURCE_SCHEMAS["line_changes"])
