@@ -19,6 +19,15 @@ from duesbook.sources.tables import SourceError
 
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
+# Help for the options that many jobs share. A job's description explains its other ones.
+_HELP = {
+    "year": "the report year (default: %(default)s)",
+    "store_dir": "where results are kept between jobs (default: a new scratch folder)",
+    "run_day": "ignore the lines entered after this day (default: 22 May)",
+    "cutoff": "the last day on which a payment counts (default: the period's last)",
+    "files_per_batch": "how many new files a batch takes at most (default: %(default)s)",
+}
+
 
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")
@@ -38,7 +47,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
                 nargs="+" if container is Sequence else None,
                 choices=PERIODS if name == "period" else None,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_HELP.get(name, "default: %(default)s"),
             )
 
 

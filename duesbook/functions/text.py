@@ -8,7 +8,10 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 def fold_text(text: Column | str) -> Column:
     """Lower case, with outer spaces dropped and inner runs made one. Blank text becomes null."""
-    return F.regexp_replace(F.lower(F.nullif(F.trim(text), F.lit(""))), " {2,}", " ")
+    lowered = F.lower(F.nullif(F.trim(text), F.lit("")))
+    # Few texts have such a run, and looking for one is far cheaper than the pattern.
+    has_run = F.contains(text, F.lit("  "))
+    return F.when(has_run, F.regexp_replace(lowered, " +", " ")).otherwise(lowered)
 
 
 def fold_zip(text: Column | str) -> Column:

@@ -66,6 +66,21 @@ MATCHES = StoredTable(
 )
 
 
+def _first_deliveries(entries: DataFrame) -> DataFrame:
+    """Each entry once, in the batch that first brings it. The stream must run in update mode.
+
+    ``dropDuplicates`` on a stream sends every copy of an entry to one task. An aggregate keeps the
+    same state, but merges a flood of copies before the shuffle.
+    """
+    # In a stream the current time is that of the batch, also when the batch is repeated.
+    return (
+        entries.withColumn("batch_time", F.current_timestamp())
+        .groupBy("id", "line_id", "create_date", "credit")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+        .where("is_first")
+    )
+
+
 def _look_up(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a large table. Narrowing it first spares its shuffle when the batch is small."""
     return totals.join(table.join(totals, key, "left_semi"), key, "left")
@@ -94,9 +109,8 @@ def stream_daily_payments(
         draft.append(DAILY_TOTALS, sum_by_branch(members, directory, ["day"], **sums))
 
     entries = (
-        stream_table(spark, data_dir, "move_lines", files_per_batch)
+        _first_deliveries(stream_table(spark, data_dir, "move_lines", files_per_batch))
         .where("create_date IS NOT NULL")
-        .dropDuplicates(["id"])
         .selectExpr(
             "CAST(create_date AS date) AS day",
             "line_id",
@@ -106,7 +120,7 @@ def stream_daily_payments(
         )
     )
     store = stream_store(spark, store_dir, "stream_daily_payments")
-    catch_up(entries, store, take_in)
+    catch_up(entries, store, take_in, output_mode="update")
     return store.read(DAILY_TOTALS)
 
 
@@ -156,12 +170,12 @@ def stream_payment_matches(
         .selectExpr("true AS is_bill", "id", "id AS line_id", "create_date")
     )
     payments = (
-        stream_table(spark, data_dir, "move_lines", files_per_batch)
+        _first_deliveries(stream_table(spark, data_dir, "move_lines", files_per_batch))
         .where("credit > 0 AND line_id IS NOT NULL AND create_date IS NOT NULL")
         .selectExpr("false AS is_bill", "id", "line_id", "create_date", "credit")
-        .dropDuplicates(["id"])
     )
     store = stream_store(spark, store_dir, "stream_payment_matches")
-    catch_up(bills.unionByName(payments, allowMissingColumns=True), store, take_in)
+    events = bills.unionByName(payments, allowMissingColumns=True)
+    catch_up(events, store, take_in, output_mode="update")
     lapsed = F.expr(f"billed_at + {PAYMENT_TERM}") < F.lit(as_of).cast("timestamp_ntz")
     return store.read(MATCHES).withColumn("overdue", (F.col("payments") == 0) & lapsed)
