@@ -6,6 +6,8 @@ that they are joined to grow with the data and cannot be assumed to fit a broadc
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from duesbook.sources.scratch import materialize
 
-# At most this many keys are treated as hot, and each is split over at most this many tasks.
-MAX_LANES = 1024
+# Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
+LANES_PER_PARTITION = 4
 
 # A table of codes with at most this many rows is broadcast, whatever Spark estimates.
 MAX_CODES = 100_000
@@ -56,41 +58,59 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def lane_count(rows: DataFrame) -> int:
-    """The number of parts into which a hot group is split."""
-    # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
-    return min(4 * _shuffle_partitions(rows), MAX_LANES)
+    """The number of parts into which a group that holds all the rows is split."""
+    return LANES_PER_PARTITION * _shuffle_partitions(rows)
 
 
-def lane_of(columns: Sequence[str], lanes: int) -> Column:
+def lane_of(columns: Sequence[str], lanes: int | Column) -> Column:
     """A salt that depends only on the row's values, so a retried task assigns the same one."""
-    return F.expr(f"int(pmod(xxhash64({', '.join(columns)}), {lanes}))")
+    return F.pmod(F.xxhash64(*columns), F.lit(lanes)).cast("int")
 
 
 class HotKeys:
-    """The heaviest keys of some rows, as many as there are lanes.
+    """The keys that each hold more than one shuffle partition's share of some rows.
 
-    Every other key then holds less than one lane's share of the rows. The keys are looked up when
-    first needed and then fixed, so that both sides of a join agree on them.
+    There are therefore fewer of them than partitions. They are looked up when first needed and
+    then fixed, so that both sides of a join agree on them.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str = "1"):
         self._rows, self._keys, self._weight = rows, list(keys), weight
 
     @cached_property
-    def _fingerprints(self) -> list[int]:
+    def _fingerprints_by_lanes(self) -> dict[int, list[int]]:
+        partitions = _shuffle_partitions(self._rows)
+        # The rollup's grand total sorts first.
         heaviest = (
             self._rows.dropna(subset=self._keys)
-            .groupBy(F.xxhash64(*self._keys).alias("fingerprint"))
-            .agg(F.expr(f"sum({self._weight}) AS weight"))
-            .orderBy(F.desc("weight"), "fingerprint")
-            .take(lane_count(self._rows))
+            .select(F.xxhash64(*self._keys).alias("fingerprint"), F.expr(f"{self._weight} AS part"))
+            .rollup("fingerprint")
+            .agg(F.expr("coalesce(sum(part), 0) AS weight"))
+            .orderBy(F.desc("weight"), F.asc_nulls_first("fingerprint"))
+            .take(partitions)
         )
-        return [row.fingerprint for row in heaviest]
-
-    def contain(self, keys: Sequence[str]) -> Column:
-        """Whether these columns, of the same types as the counted ones, hold a hot key."""
-        listed = ", ".join(f"{fingerprint}L" for fingerprint in self._fingerprints)
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})" if listed else "false")
+        found = defaultdict(list)
+        for key in heaviest[1:]:
+            share = max(heaviest[0].weight / partitions, 1)
+            if key.weight > share:
+                lanes = LANES_PER_PARTITION * 2 ** math.ceil(math.log2(key.weight / share))
+                found[lanes].append(key.fingerprint)
+        return found
+
+    def __bool__(self) -> bool:
+        return bool(self._fingerprints_by_lanes)
+
+    def lanes(self, keys: Sequence[str]) -> Column:
+        """The lanes of the key in these columns: in proportion to its weight if hot, else one.
+
+        The columns must have the same types as the counted ones.
+        """
+        fingerprint = f"xxhash64({', '.join(keys)})"
+        cases = " ".join(
+            f"WHEN {fingerprint} IN ({', '.join(f'{value}L' for value in values)}) THEN {lanes}"
+            for lanes, values in self._fingerprints_by_lanes.items()
+        )
+        return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
 
 
 def skew_join(
@@ -104,9 +124,9 @@ def skew_join(
 ) -> DataFrame:
     """Equal to ``facts.join(lookup, keys, how)``, without sending a hot key to a single task.
 
-    A small lookup is left to Spark to broadcast. Otherwise the facts of the heaviest keys are
-    salted over all lanes and their lookup rows copied to each lane. Null keys match nothing, so
-    they are salted without copies.
+    A small lookup is left to Spark to broadcast. Otherwise the facts of hot keys are salted over
+    their lanes, and their lookup rows copied to each lane. Null keys match nothing, so they are
+    salted without copies.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -122,10 +142,9 @@ def skew_join(
     if any(facts.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {keys} must have the same types on both sides")
 
-    lanes = lane_count(facts)
-    is_hot = (hot or HotKeys(facts, keys)).contain(keys)
+    lanes = (HotKeys(facts, keys) if hot is None else hot).lanes(keys)
     is_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.when(is_hot | is_null, lane_of(spread_by, lanes)).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+    salt = lane_of(spread_by, F.when(is_null, lane_count(facts)).otherwise(lanes))
+    copies = F.explode(F.sequence(F.lit(0), lanes - 1))
     salted = facts.withColumn("_lane", salt)
     return salted.join(lookup.withColumn("_lane", copies), [*keys, "_lane"], how).drop("_lane")

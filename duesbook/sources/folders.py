@@ -29,6 +29,13 @@ class Folder:
         matches = self._file_system.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that end in ``old``; Spark's writers choose suffixes themselves."""
+        for status in self._file_system.globStatus(self._child(f"*{old}")):
+            target = self._child(status.getPath().getName().removesuffix(old) + new)
+            if not self._file_system.rename(status.getPath(), target):
+                raise OSError(f"Could not create {target.toString()}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._file_system.open(self._child(name))) as stream:
