@@ -196,7 +196,8 @@ class Graph:
         query_ids, cosines = queries["id"].to_numpy()[asking[hit]], cosines[hit]
         order = np.lexsort((ids, -cosines, query_ids))
         order = order[ids[order] != query_ids[order]]
-        best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+        asked = query_ids[order]
+        best = order[np.arange(len(order)) - np.searchsorted(asked, asked) < k]
         return query_ids[best], ids[best], cosines[best]
 
     def _walk(

@@ -77,7 +77,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hnsw.search_graph_index(index, embeddings.where("vec_id % 50 = 0"), k=5)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     documents = read_corpus(spark, data_dir, "documents")
     vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)

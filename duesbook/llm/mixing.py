@@ -5,8 +5,8 @@ blocks of equal size. The schedule has a slot for every block. Slot i draws the
 i / phi modulo 1, and the cumulative weights say which source owns that point. So every stretch of
 the schedule, not just the whole, holds each source in nearly its share.
 
-The points are taken on a grid as fine as the schedule is long. Each grid point is then drawn exactly
-once, and every source gets exactly the slots that its target needs.
+The points are taken on a grid as fine as the schedule is long. Each grid point is then drawn
+exactly once, and every source gets exactly the slots that its target needs.
 """
 
 from __future__ import annotations

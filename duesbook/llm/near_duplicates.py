@@ -69,9 +69,9 @@ def near_duplicate_groups(
     document's own. Words are parted by ASCII white space, with A-Z lowered. A text with fewer words
     than a shingle is one shingle; a null or blank text has none and is linked with nothing.
 
-    A row with a null id is linked with nothing, has a null component and is kept. Rows that repeat
-    an id are each matched by their own text; if that id is the smallest in two groups, they count
-    as one. Other columns are ignored.
+    A row with a null id is linked with nothing, has a null component and is kept. Repeated rows
+    each give a row. Links run between the smallest ids of equal sets, so two different texts that
+    have the same smallest id share a group. Other columns are ignored.
     """
     return _label(_keyed(documents, id_column, text_column), similarity).selectExpr(
         "id AS doc_id", "n_shingles", "component_id", "id <=> component_id AS kept"

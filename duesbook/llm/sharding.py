@@ -89,7 +89,9 @@ def shuffle_table(spark: SparkSession, path: str, shards: int, seed: int = 0) ->
     )
 
 
-def deal_chunk(chunk_sizes: np.ndarray, part_sizes: np.ndarray, chunk: int, seed: int) -> np.ndarray:
+def deal_chunk(
+    chunk_sizes: np.ndarray, part_sizes: np.ndarray, chunk: int, seed: int
+) -> np.ndarray:
     """For each row of a chunk, the part that it goes to and the lot that orders it there."""
     counts = matrix_row(chunk_sizes, part_sizes, chunk, seed)
     random = np.random.default_rng([seed, chunk, chunk + 1])
@@ -97,7 +99,9 @@ def deal_chunk(chunk_sizes: np.ndarray, part_sizes: np.ndarray, chunk: int, seed
     return np.stack([parts, random.integers(2**63, size=len(parts))])
 
 
-def matrix_row(chunk_sizes: np.ndarray, part_sizes: np.ndarray, chunk: int, seed: int) -> np.ndarray:
+def matrix_row(
+    chunk_sizes: np.ndarray, part_sizes: np.ndarray, chunk: int, seed: int
+) -> np.ndarray:
     """How many rows one chunk sends to each part.
 
     The chunks are halved again and again, and each halving is drawn from a seed of its own. So all

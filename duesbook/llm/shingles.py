@@ -35,8 +35,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         hashes *= _ODD_MULTIPLIER
         hashes ^= hashes >> np.uint64(32)
 
-    starts, counts = words.offsets[:-1] + np.arange(len(texts)) * (width - 1), np.diff(words.offsets)
-    counts = np.maximum(counts - width + 1, np.minimum(counts, 1))
+    lengths = np.diff(words.offsets)
+    starts = words.offsets[:-1] + np.arange(len(texts)) * (width - 1)
+    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
     return [_distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
 
 
@@ -56,9 +57,8 @@ def sketch(texts: pa.Array, width: int, seed: int) -> pa.Array:
         np.multiply(values, multiplier, out=permuted)
         tokens[sizes > 0, place] = np.minimum.reduceat(permuted, starts)
     fingerprints = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
-    return pa.StructArray.from_arrays(
-        [pa.array(sizes), fingerprints, pack_rows(tokens)], ["n_shingles", "fingerprint", "signature"]
-    )
+    fields = [pa.array(sizes), fingerprints, pack_rows(tokens)]
+    return pa.StructArray.from_arrays(fields, ["n_shingles", "fingerprint", "signature"])
 
 
 def linked_groups(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:

@@ -110,7 +110,8 @@ class TokenCounter:
         survivors[short] = self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
         for run in np.flatnonzero(~short):
             survivors[run] = self._merge_by_heap(symbols[runs[run] : runs[run + 1]].tolist())
-        return row_sums(survivors, np.searchsorted(runs, offsets)) + row_sums(further_bytes, offsets)
+        merged = row_sums(survivors, np.searchsorted(runs, offsets))
+        return merged + row_sums(further_bytes, offsets)
 
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols each run keeps. Runs that are done leave the arrays."""

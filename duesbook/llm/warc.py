@@ -78,7 +78,7 @@ def write_archives(
 
 
 def _without_last_zero(member: bytes) -> bytes:
-    """Spark's text writer ends every row with a separator, which here supplies a member's last byte.
+    """Spark's text writer ends every row with a separator, which supplies a member's last byte.
 
     That byte is the top one of the content's size. Where it is not zero, an empty member follows.
     """
@@ -115,7 +115,7 @@ def scan_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 3
 
 
 def records(scan: DataFrame) -> DataFrame:
-    """The sound records of a scan. ``payload_digest`` is SHA-1 in base32; headers are lower-case."""
+    """The sound records of a scan, with header names in lower case and SHA-1 digests in base32."""
     return scan.where("fault IS NULL").selectExpr(
         "archive",
         "offset",

@@ -16,7 +16,9 @@ from urllib.parse import quote
 PAGE_HEADER = "warc-page-id"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP, _GZIP_MAGIC = 31, b"\x1f\x8b\x08"
@@ -49,7 +51,7 @@ def page_record(
     original_id: int | None,
     date: str,
 ) -> bytes:
-    """A response as a gzip member, or a revisit if another page, ``original_id``, has the payload."""
+    """A gzipped response, or a revisit if another page, ``original_id``, has the payload."""
     block = _HTTP_HEAD.format(size).encode() + (payload or b"")
     headers = {
         "WARC-Type": "response" if original_id is None else "revisit",
@@ -134,18 +136,18 @@ def _record(data: bytes, offset: int) -> Entry:
     end = head.end() + int(headers["content-length"])
     if not data.startswith(_BLANK_LINE, end):
         raise Damaged("block does not end at its length")
-    payload = block = data[head.end() : end]
-    _check_digest(headers, "warc-block-digest", block)
+    http_head, payload = b"", data[head.end() : end]
+    _check_digest(headers, "warc-block-digest", payload)
     if headers.get("content-type", "").startswith("application/http"):
-        payload = block.partition(_BLANK_LINE)[2]
+        http_head, _, payload = payload.partition(_BLANK_LINE)
 
     algorithm, _, stated = headers.get("warc-payload-digest", "").partition(":")
     if headers["warc-type"] == "revisit":
         digest = stated.upper() if algorithm.lower() == "sha1" else None
     else:
         digest = _base32(hashlib.sha1(payload).digest())
-        # Where the block is vouched for, a differing payload digest is of the decoded payload.
-        if "warc-block-digest" not in headers:
+        # Writers disagree on whether a chunked payload is digested before or after decoding.
+        if b"\r\ntransfer-encoding:" not in http_head.lower():
             _check_digest(headers, "warc-payload-digest", payload)
     return Entry(offset, end + len(_BLANK_LINE) - offset, headers, payload, digest)
 
