@@ -20,16 +20,18 @@ INTAKE_YEARS = 5
 
 
 def branch_budget_forecast(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, training_years: int = 5
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, half_life: float = 3.0
 ) -> DataFrame:
     """Each branch's forecast members and budget for a year, next to the actual count.
 
     One regression, pooled over all branches and earlier years, relates a year's members to the
-    make-up of the year before. Without any history the forecast repeats the last count.
+    make-up of the year before. An example's weight halves with every ``half_life`` years of age.
+    Without any history the forecast repeats the last count.
     """
     movements = branch_movements(read_snapshot(spark, data_dir), year)
     history = materialize(_with_predictors(movements))
-    examples = history.where(F.col("year").between(year - 1 - training_years, year - 2))
+    recency = F.pow(0.5, (year - 2 - F.col("year")) / half_life)
+    examples = history.where(F.col("year") <= year - 2).withColumn("recency", recency)
 
     forecast = F.col("covered").cast("double")
     if not examples.isEmpty():
@@ -76,7 +78,7 @@ def _fit(examples: DataFrame) -> list[float]:
     training = examples.select(
         array_to_vector(F.array(*PREDICTORS)).alias("features"),
         F.col("covered_next").alias("label"),
-        (1 / F.col("covered")).alias("weight"),
+        (F.col("recency") / F.col("covered")).alias("weight"),
     )
     learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
     return learner.fit(training).coefficients.toArray().round(6).tolist()

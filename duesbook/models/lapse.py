@@ -7,11 +7,11 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.functions.membership import is_paid
+from duesbook.functions.membership import is_paid, starts_by
 from duesbook.operators import coverage
-from duesbook.operators.cohorts import per_member
+from duesbook.operators.cohorts import as_members
 from duesbook.operators.skew import broadcast_codes
-from duesbook.period import REPORT_YEAR
+from duesbook.period import REPORT_YEAR, Period
 from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot, read_snapshot
 
@@ -20,47 +20,43 @@ TRAITS = {
     "tenure": "least(years_covered, 8)",
     "recruited_tenure": "if(recruiting_organisation_id IS NULL, 0, least(years_covered, 3))",
     "returned": "years_covered > 1 AND NOT array_contains(years, year - 1)",
-    "prepaid": "covered_until > year",
-    "product": "latest_product",
-    "purchases": "least(other_products, 3)",
-    "arrears": "least(unpaid_lines, 2)",
+    "prepaid": "array_max(known.covered_until) > year",
+    "product": "element_at(array_compact(known.latest_product), -1)",
+    "purchases": "least(aggregate(known.other_products, 0L, (a, b) -> a + b), 3)",
+    "arrears": "least(aggregate(known.unpaid_lines, 0L, (a, b) -> a + b), 2)",
 }
 
 # The weight of one imagined lapse and renewal per profile, which keeps sparse history learnable.
 PRIOR_WEIGHT = 0.01
 
 
-def lapse_risk(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, training_years: int = 4
-) -> DataFrame:
+def lapse_risk(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The members of the year before, with their risk of lapsing and whether they then did.
 
-    A logistic regression learns from the lapses of earlier years. Each member is described as they
-    stood at that year's renewal cutoff, so nothing of the outcome leaks into the score.
+    A logistic regression learns from the lapses of all earlier years. Each member is described as
+    they stood at that year's renewal cutoff, so nothing of the outcome leaks into the score.
     """
     scored_year = year - 1
     snapshot = read_snapshot(spark, data_dir)
-    examples = materialize(member_profiles(snapshot, scored_year - training_years, scored_year))
+    examples = materialize(member_profiles(snapshot, scored_year))
     members = examples.where(F.col("year") == scored_year)
     log_odds = F.lit(0.0) if members.isEmpty() else _learn_log_odds(examples, scored_year)
     risk = 1 / (1 + F.exp(-log_odds))
     return members.select("member_id", "years_covered", "lapsed", risk.alias("risk"))
 
 
-def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> DataFrame:
-    """Per member and covered year in a range, their ``TRAITS`` and whether they ``lapsed``."""
-    years = range(first_year, last_year + 1)
-    flags = snapshot.products.selectExpr("id AS membership_id", "membership_product")
-    lines = snapshot.lines.join(broadcast_codes(flags), "membership_id", "left").withColumns(
-        {"paid": is_paid(), "known_in": F.expr(coverage.FIRST_COVERED_YEAR)}
-    )
-    records = per_member(lines, F.array(*map(_record_as_of, years)).alias("records"))
+def member_profiles(snapshot: Snapshot, last_year: int) -> DataFrame:
+    """Per member and covered year up to the last, their ``TRAITS`` and whether they ``lapsed``."""
+    span = coverage.years_between("r.known_in", f"least(nvl(r.covered_until, 0), {last_year + 1})")
+    covered = f"array_distinct(flatten(array_compact(transform(records, r -> {span}))))"
     return (
-        coverage.member_years(snapshot, last_year + 1)
-        .join(records, "member_id")
-        .select("*", F.inline("records"))
-        .where("array_contains(years, year)")
-        .withColumn("years_covered", F.expr("int(array_position(sort_array(years), year))"))
+        as_members(snapshot.partners)
+        .join(_yearly_records(snapshot, last_year + 1), "member_id")
+        .withColumn("years", F.sort_array(F.expr(covered)))
+        .selectExpr("*", "posexplode(years) AS (years_before, year)")
+        .where(F.col("year") <= last_year)
+        .withColumn("years_covered", F.col("years_before") + 1)
+        .withColumn("known", F.expr("filter(records, r -> r.known_in <= year)"))
         .selectExpr(
             "member_id",
             "year",
@@ -71,19 +67,30 @@ def member_profiles(snapshot: Snapshot, first_year: int, last_year: int) -> Data
     )
 
 
-def _record_as_of(year: int) -> Column:
-    """Aggregate those lines of a member that had started by a year's renewal cutoff."""
-    known = f"known_in <= {year}"
-    renewing = f"FILTER (WHERE {known} AND paid AND membership_product)"
+def _yearly_records(snapshot: Snapshot, last_year: int) -> DataFrame:
+    """A member's lines summed per year by whose renewal cutoff they had started, from one scan.
+
+    The list of ``records`` is bounded by the calendar, not by the number of lines.
+    """
+    flags = snapshot.products.selectExpr("id AS membership_id", "membership_product")
+    started = snapshot.lines.where(starts_by(Period.of(last_year).renewal_cutoff))
+    renewing = "FILTER (WHERE paid AND membership_product)"
     # One number rather than a pair, because only fixed-width values aggregate without a sort.
     by_start_then_product = "shiftleft(bigint(unix_date(date_from)), 32) + hash(membership_id)"
-    return F.expr(
-        f"""struct(
-            {year} AS year,
-            max({coverage.LAST_COVERED_YEAR}) {renewing} AS covered_until,
-            max_by(membership_id, {by_start_then_product}) {renewing} AS latest_product,
-            count_if({known} AND membership_product IS NOT TRUE) AS other_products,
-            count_if({known} AND membership_product AND paid IS NOT TRUE) AS unpaid_lines)"""
+    figures = {
+        "covered_until": f"max({coverage.LAST_COVERED_YEAR}) {renewing}",
+        "latest_product": f"max_by(membership_id, {by_start_then_product}) {renewing}",
+        "other_products": "count_if(membership_product IS NOT TRUE)",
+        "unpaid_lines": "count_if(membership_product AND paid IS NOT TRUE)",
+    }
+    return (
+        started.where("partner IS NOT NULL")
+        .join(broadcast_codes(flags), "membership_id", "left")
+        .withColumn("paid", is_paid())
+        .groupBy(F.expr("partner AS member_id"), F.expr(f"{coverage.FIRST_COVERED_YEAR} known_in"))
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+        .groupBy("member_id")
+        .agg(F.sort_array(F.collect_list(F.struct("known_in", *figures))).alias("records"))
     )
 
 

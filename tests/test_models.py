@@ -71,6 +71,33 @@ def test_predictions_ignore_what_happened_later(spark, odd_dir, tmp_path, job, k
     assert by_key(job(spark, odd_dir), key, prediction) == pytest.approx(blind, abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    ("job", "key", "prediction"),
+    [(lapse_risk, "member_id", "risk"), (branch_budget_forecast, "branch_id", "forecast")],
+)
+def test_the_oldest_years_move_the_predictions_too(spark, odd_dir, tmp_path, job, key, prediction):
+    tables = odd_rows.tables()
+    for member in range(9_000_000, 9_000_300):
+        tables["partners"].append({"id": member, "department_id": 9_000_000})
+        tables["membership_lines"].append(
+            line(member, member, "2004-01-01", "2004-12-31", membership_id=9_000_000)
+        )
+    tables["products"].append({"id": 9_000_000, "membership_product": True})
+    plain = by_key(job(spark, odd_dir), key, prediction)
+    moved = by_key(job(spark, write_tables(tmp_path, **tables)), key, prediction)
+    assert moved.keys() == plain.keys() and moved != pytest.approx(plain, abs=1e-3)
+
+
+@pytest.mark.parametrize("job", TOPICS["Models"].values())
+def test_models_give_the_same_on_the_path_for_large_tables(
+    spark, spark_without_broadcasts, odd_dir, job
+):
+    small, large = (job(session, odd_dir) for session in (spark, spark_without_broadcasts))
+    order = [name for name, kind in small.dtypes if kind != "double"]
+    expected = [pytest.approx(row, abs=1e-3) for row in rows_of(small.orderBy(order))]
+    assert rows_of(large.orderBy(order)) == expected
+
+
 def test_branch_suggestions_are_as_good_as_the_commonest_branch_of_a_postcode(spark, medium_dir):
     query = "SELECT id AS member_id, nullif(replace(lower(zip), ' ', ''), '') AS zip FROM partners"
     persons = branch_suggestion(spark, medium_dir).toPandas()
