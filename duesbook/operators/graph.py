@@ -9,60 +9,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesbook.functions.membership import is_person
 from duesbook.operators.skew import shared, skew_join
 from duesbook.sources.scratch import materialize
 
+# Chains are followed through this many persons one step at a time. If they go on even then, all
+# partners join in the doubling, which keeps the number of passes logarithmic.
+_SINGLE_STEPS = 4
+
 
 def ancestors(starts: DataFrame, partners: DataFrame) -> DataFrame:
     """Follow ``partner_up_id`` from each distinct ``org_id`` in ``starts``, to any depth.
 
-    Gives a row per start and partner visited, itself included: ``ancestor_id``, ``depth`` and
-    ``link``, which is ``parent`` where the chain goes on, and otherwise says why it stops: ``top``,
-    ``dangling`` or ``cycle``.
+    Repeats a start's columns per partner visited, itself included, with ``ancestor_id``, ``depth``
+    and ``link``, which is ``parent`` where the chain goes on, and otherwise says why it stops:
+    ``top``, ``dangling`` or ``cycle``.
+
+    Each pass appends to a chain the chain of the partner at which it breaks off, so depth d takes
+    log2(d) passes.
     """
-    paths = _reachable(starts, partners)
-    # The deepest id reached is a dangling one, one without a parent, or one that closes a cycle.
-    deepest = paths.groupBy("org_id").agg(
-        F.expr("max_by(ancestor_id, depth) AS id"), F.expr("max(depth) AS deepest")
-    )
-    found = partners.selectExpr("id", "if(partner_up_id IS NULL, 'top', 'cycle') AS ending")
-    endings = skew_join(deepest, found, ["id"], spread_by=["org_id"]).selectExpr(
-        "org_id",
-        "if(ending IS NULL, deepest - 1, deepest) AS last_depth",
-        "coalesce(ending, 'dangling') AS last_link",
+    chains = links_in_reach(starts, partners).selectExpr(
+        "id", "array(id) AS chain", "parent AS next", "if(parent IS NULL, 'top', NULL) AS ending"
     )
+    while not (unfinished := chains.where("ending IS NULL").drop("ending")).isEmpty():
+        rests = chains.selectExpr("id AS next", "chain AS rest", "next AS beyond", "ending")
+        longer = skew_join(unfinished, rests, ["next"], spread_by=["id"]).selectExpr(
+            "id",
+            "nvl(array_union(chain, rest), chain) AS chain",
+            "beyond AS next",
+            """CASE WHEN rest IS NULL THEN 'dangling' WHEN arrays_overlap(chain, rest) THEN 'cycle'
+                    ELSE ending END AS ending""",
+        )
+        chains = materialize(chains.where("ending IS NOT NULL").unionByName(longer))
     return (
-        skew_join(paths, endings, ["org_id"], "inner", spread_by=["ancestor_id"])
-        .where("depth <= last_depth")
+        starts.join(chains.withColumnRenamed("id", "org_id"), "org_id")
+        .selectExpr("*", "size(chain) - 1 AS deepest", "posexplode(chain) AS (depth, ancestor_id)")
         .selectExpr(
-            "org_id", "ancestor_id", "depth", "if(depth = last_depth, last_link, 'parent') AS link"
+            *starts.columns, "ancestor_id", "depth", "if(depth = deepest, ending, 'parent') AS link"
         )
     )
 
 
-def _reachable(starts: DataFrame, partners: DataFrame) -> DataFrame:
-    """Pointer doubling: each pass doubles the known length, so depth d takes log2(d) passes."""
-    paths = starts.selectExpr("org_id", "org_id AS ancestor_id", "0 AS depth")
-    jumps = partners.where("partner_up_id IS NOT NULL").selectExpr(
-        "id AS ancestor_id", "partner_up_id AS target"
-    )
-    span = 1
-    while True:
-        jumps = materialize(jumps)
-        further = skew_join(paths, jumps, ["ancestor_id"], "inner", spread_by=["org_id"])
-        further = further.selectExpr("org_id", "target AS ancestor_id", f"depth + {span} AS depth")
-        first_visits = (
-            paths.unionByName(further)
-            .groupBy("org_id", "ancestor_id")
-            .agg(F.expr("min(depth) AS depth"))
-        )
-        span *= 2
-        paths = materialize(first_visits)
-        if paths.where(f"depth = {span - 1}").isEmpty():
-            return paths
-        halfway = jumps.selectExpr("ancestor_id AS origin", "target AS ancestor_id")
-        jumps = skew_join(halfway, jumps, ["ancestor_id"], "inner", spread_by=["origin"])
-        jumps = jumps.selectExpr("origin AS ancestor_id", "target")
+def links_in_reach(starts: DataFrame, partners: DataFrame) -> DataFrame:
+    """``id`` and ``parent`` of the organisations, and of the few persons that their chains reach.
+
+    Most parents are the households of persons, which no chain comes near.
+    """
+    links = partners.selectExpr("id", "partner_up_id AS parent", "organisation_type_id")
+    asked = links.join(starts.selectExpr("org_id AS id", "true AS is_start"), "id", "left")
+    known = materialize(asked.where(~is_person() | F.col("is_start")).select("id", "parent"))
+    links, newest = links.select("id", "parent"), known
+    for _ in range(_SINGLE_STEPS):
+        wanted = newest.selectExpr("parent AS id").dropna().subtract(known.select("id"))
+        newest = materialize(links.join(wanted, "id", "left_semi"))
+        known = known.unionByName(newest)
+        if newest.where("parent IS NOT NULL").isEmpty():
+            return known
+    return links
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

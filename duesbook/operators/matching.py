@@ -93,49 +93,31 @@ def earlier_matches(persons: DataFrame, former: DataFrame) -> DataFrame:
     )
 
 
-def _with_common_signature(rows: DataFrame, identity: str) -> DataFrame:
-    """Keep the rows whose ``signature`` occurs again. Counting shuffles only the signatures."""
-    common = materialize(rows.groupBy("signature").count().where("count > 1"))
-    hot = HotKeys(common, ["signature"], weight="count")
-    return skew_join(rows, common, ["signature"], "left_semi", spread_by=[identity], hot=hot)
-
-
-def _lookalikes(named: DataFrame) -> DataFrame:
-    """Cheaply set aside the many persons who cannot be within one edit of anybody.
-
-    One edit spoils at most one quarter of a name. Two names that close agree in the other three,
-    counted from the front and from the back, with quarters measured on the shorter name.
-    """
-    outline = "zip, left(name, spoiled * quarter), right(name, (3 - spoiled) * quarter)"
-    outlines = (
-        named.selectExpr(
-            "*", "explode(sequence(int((length(name) - 1) / 4), int(length(name) / 4))) AS quarter"
-        )
-        .selectExpr("*", "explode(array(0, 1, 2, 3)) AS spoiled")
-        .selectExpr("member_id", f"xxhash64({outline}) AS signature")
-    )
-    return named.join(_with_common_signature(outlines, "member_id"), "member_id", "left_semi")
-
-
 def near_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs of distinct (``zip``, ``name``) one edit apart, as ``zip``, ``name``, ``other_name``.
 
-    Two such names become equal when at most one character is dropped from each. Names are joined
-    on the hashes of those variants, and only the hits are measured. A variant is shared by at most
-    its length times the alphabet's size of spellings, however crowded the postcode.
+    Two such names become equal when at most one character is dropped from each. Only the hash of
+    each such variant and the id of its ``spelling`` are shuffled, and only the hits are measured.
+    A variant is shared by at most its length times the alphabet's size of spellings, however
+    crowded the postcode.
     """
     variant = "zip, left(name, dropped - 1) || substr(name, dropped + 1)"
-    variants = (
-        spread(spellings, "zip", "name")
-        .selectExpr("zip", "name", "explode(sequence(0, length(name))) AS dropped")
+    hits = (
+        spread(spellings, "spelling")
+        .selectExpr("*", "explode(sequence(0, length(name))) AS dropped")
         # Dropping any one of a run of equal characters gives the same variant.
         .where("dropped = 0 OR substr(name, dropped, 1) <> substr(name, dropped + 1, 1)")
-        .selectExpr("zip", "name", f"xxhash64({variant}) AS signature")
+        .groupBy(F.expr(f"xxhash64({variant}) AS signature"))
+        .agg(F.collect_list("spelling").alias("sharers"))
+        .where("size(sharers) > 1")
+        .selectExpr("sharers", "explode(sharers) AS spelling")
+        .selectExpr("spelling", "explode(sharers) AS other")
+        .where("spelling < other")
     )
-    hits = materialize(_with_common_signature(variants, "name"))
     return (
-        hits.join(hits.withColumnRenamed("name", "other_name"), ["signature", "zip"])
-        .where("name < other_name AND levenshtein(name, other_name, 1) = 1")
+        hits.join(spellings, "spelling")
+        .join(spellings.selectExpr("spelling AS other", "zip", "name other_name"), ["other", "zip"])
+        .where("levenshtein(name, other_name, 1) = 1")
         .select("zip", "name", "other_name")
         .distinct()
     )
@@ -148,16 +130,19 @@ def similar_pairs(persons: DataFrame) -> DataFrame:
     and those of a very common spelling are spread over many tasks.
     """
     named = materialize(persons.select("member_id", "zip", "name")).dropna()
-    suspects = materialize(_lookalikes(named))
-    spellings = suspects.groupBy("zip", "name").agg(F.expr("count(*) AS holders"))
+    spellings = materialize(
+        named.groupBy("zip", "name").agg(
+            F.expr("min(member_id) AS spelling"), F.expr("count(*) AS holders")
+        )
+    )
     repeated = spellings.where("holders > 1").selectExpr("zip", "name", "name AS other_name")
     matches = shared(near_spellings(spellings).unionByName(repeated))
 
-    hot = HotKeys(suspects, ["zip", "name"])
-    half = skew_join(suspects, matches, ["zip", "name"], "inner", spread_by=["member_id"], hot=hot)
+    hot = HotKeys(spellings, ["zip", "name"], weight="holders")
+    half = skew_join(named, matches, ["zip", "name"], "inner", spread_by=["member_id"], hot=hot)
     # Few rows can make very many pairs, so they are spread out even if the others are broadcast.
     half = spread(shared(half), "member_id")
-    others = suspects.selectExpr("member_id AS other_id", "zip", "name AS other_name")
+    others = named.selectExpr("member_id AS other_id", "zip", "name AS other_name")
     return (
         skew_join(half, others, ["zip", "other_name"], "inner", spread_by=["member_id"])
         .where("name <> other_name OR member_id < other_id")

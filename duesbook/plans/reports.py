@@ -11,7 +11,6 @@ from duesbook.operators import cohorts
 from duesbook.operators.graph import ancestors
 from duesbook.operators.ledger import count_by_links, ledger_groups
 from duesbook.operators.organisations import Directory, resolve_recruiter
-from duesbook.operators.skew import skew_join
 from duesbook.operators.statement import build_statements
 from duesbook.period import DECEMBER, REPORT_YEAR, Period, add_months
 from duesbook.rules import NO_ORGANISATION, Run
@@ -171,9 +170,8 @@ def hierarchy_rollup(
         .groupBy(F.col("branch_id").alias("org_id"))
         .agg(F.sum("members").alias("members"), _earned("branch_rate").alias("remittance"))
     )
-    chains = ancestors(branches, snapshot.partners)
     return (
-        skew_join(chains, branches, ["org_id"], "inner", spread_by=["ancestor_id"])
+        ancestors(branches, snapshot.partners)
         .groupBy("ancestor_id")
         .agg(
             F.expr("sum(members) AS members"),

@@ -3,18 +3,23 @@
 import random
 from itertools import combinations, pairwise, product
 
+import pytest
+
 from duesbook.models.communities import group_by_affinity
-from duesbook.operators.graph import ancestors, connected_components
+from duesbook.operators.graph import ancestors, connected_components, links_in_reach
 from duesbook.operators.matching import similar_pairs
 from duesbook.sources.scratch import materialize
 from tests.tables import by_key, rows_of
 
+PARTNERS = "id long, partner_up_id long, organisation_type_id int"
+
 
 def table(spark, rows, schema):
     return materialize(spark.createDataFrame(list(rows), schema))
 
 
-def test_ancestors_of_deep_broken_and_circular_chains(spark):
+@pytest.mark.parametrize("kind", [1, None], ids=["organisations", "persons"])
+def test_ancestors_of_deep_broken_and_circular_chains(spark, kind):
     parents = {node: node + 1 for node in range(1, 130)} | {130: None}
     parents |= {200: 200, 210: 999, 211: 210, 220: 221, 221: 222, 222: 223, 223: 221}
     starts = [1, 67, 127, 130, 200, 211, 220, 222]
@@ -28,11 +33,17 @@ def test_ancestors_of_deep_broken_and_circular_chains(spark):
         expected += [(start, node, depth, links[depth]) for depth, node in enumerate(chain)]
     found = ancestors(
         table(spark, zip(starts), "org_id long"),
-        table(spark, parents.items(), "id long, partner_up_id long"),
+        table(spark, [(*link, kind) for link in parents.items()], PARTNERS),
     )
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+def test_households_that_no_chain_reaches_stay_out(spark):
+    partners = [(1, 2, 1), (2, 3, None), (3, None, None), (4, 5, None), (5, 1, None)]
+    found = links_in_reach(table(spark, [(1,)], "org_id long"), table(spark, partners, PARTNERS))
+    assert by_key(found, "id", "parent") == {1: 2, 2: 3, 3: None}
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(5)
     edges = list(pairwise(chance.sample(range(-100, 200), 300)))
