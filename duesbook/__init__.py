@@ -2,6 +2,14 @@
 
 from duesbook.period import Period
 from duesbook.rules import CountingRules, Run, StatementRules
-from duesbook.sources.tables import Snapshot, read_snapshot
+from duesbook.sources.tables import Snapshot, Sources, read_snapshot
 
-__all__ = ["CountingRules", "Period", "Run", "Snapshot", "StatementRules", "read_snapshot"]
+__all__ = [
+    "CountingRules",
+    "Period",
+    "Run",
+    "Snapshot",
+    "Sources",
+    "StatementRules",
+    "read_snapshot",
+]

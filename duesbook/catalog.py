@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from duesbook.models import anomalies, communities, forecast, lapse, segments, suggestion
 from duesbook.plans import (
+    advices,
     audits,
     books,
     estimates,
@@ -19,6 +20,7 @@ from duesbook.plans import (
     quality,
     reports,
     retention,
+    scenarios,
     stages,
     updates,
     variants,
@@ -30,7 +32,8 @@ from duesbook.streaming import statement as statement_stream
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that some modules define, by name."""
     return {
         name: value
         for module in modules
@@ -43,16 +46,16 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 TOPICS = {
-    "Payouts": _jobs_in(payouts),
-    "Members": _jobs_in(members),
-    "Edits after the snapshot": _jobs_in(updates),
-    "Older and trial rules": _jobs_in(variants),
-    "Audits": _jobs_in(audits),
-    "Data quality": _jobs_in(quality, books),
-    "Reports": _jobs_in(reports, retention, estimates),
-    "Models": _jobs_in(lapse, forecast, suggestion, segments, anomalies, communities),
-    "Streams": _jobs_in(statement_stream, member_streams, payment_streams),
-    "Steps of a run": _jobs_in(stages, explain),
+    "Payouts": jobs_in(payouts, advices),
+    "Members": jobs_in(members),
+    "Edits after the snapshot": jobs_in(updates),
+    "Older and trial rules": jobs_in(variants, scenarios),
+    "Audits": jobs_in(audits),
+    "Data quality": jobs_in(quality, books),
+    "Reports": jobs_in(reports, retention, estimates),
+    "Models": jobs_in(lapse, forecast, suggestion, segments, anomalies, communities),
+    "Streams": jobs_in(statement_stream, member_streams, payment_streams),
+    "Steps of a run": jobs_in(stages, explain),
 }
 
 JOBS = {name: job for jobs in TOPICS.values() for name, job in jobs.items()}

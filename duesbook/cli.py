@@ -5,17 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
-from duesbook.catalog import JOBS, TOPICS, Job
+from duesbook.catalog import TOPICS, Job
 from duesbook.period import PERIODS
 from duesbook.session import build_session
 from duesbook.sources import formats
 from duesbook.sources.store import MissingResult
-from duesbook.sources.tables import SourceError
+from duesbook.sources.tables import Sources
+
+Topics = Mapping[str, Mapping[str, Job]]
 
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
@@ -51,12 +54,12 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics = TOPICS) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="duesbook", description="Membership remittances on Spark")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     commands.add_parser("list", help="describe all jobs")
-    for name, job in JOBS.items():
+    for name, job in ChainMap(*topics.values()).items():
         command = commands.add_parser(
             name,
             description=inspect.getdoc(job),
@@ -64,27 +67,36 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder that holds the source tables")
         _add_job_options(command, job)
+        command.add_argument(
+            "--source",
+            action="append",
+            default=[],
+            metavar="TABLE=KIND:PLACE",
+            help="take a table from elsewhere, as partners=table:erp.people or products=csv:/dump",
+        )
         command.add_argument("--output", help="a new folder for the result, instead of showing it")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         command.add_argument("--show", type=int, default=40, help="rows to show without --output")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(topics).parse_args(arguments))
     name = options.pop("job")
     if name == "list":
-        for topic, jobs in TOPICS.items():
+        for topic, jobs in topics.items():
             print(topic, *(f"  {name:34}{_summary(job)}" for name, job in jobs.items()), sep="\n")
         return
 
     logging.basicConfig(format="duesbook: %(message)s")
     logging.getLogger("duesbook").setLevel(logging.INFO)
     output, file_format, shown = (options.pop(key) for key in ("output", "format", "show"))
+    job = ChainMap(*topics.values())[name]
+    named = dict(source.partition("=")[::2] for source in options.pop("source"))
     try:
-        result = JOBS[name](build_session(), **options)
-    except (SourceError, MissingResult) as error:
+        result = job(build_session(), Sources(options.pop("data_dir"), **named), **options)
+    except (ValueError, MissingResult) as error:
         raise SystemExit(f"duesbook: {error}") from error
     if output:
         formats.writer(result, file_format).save(output)

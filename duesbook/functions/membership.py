@@ -3,6 +3,7 @@
 Period bounds enter as literals, so the predicates on source columns reach the Parquet scan.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -30,9 +31,10 @@ def _between(column: str, first: date, last: date) -> Column:
     return F.expr(f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'")
 
 
-def is_eligible(rules: CountingRules = STANDARD_COUNTING) -> Column:
-    """A partner is active, or archived for an accepted reason. A null status never counts."""
-    accepted = F.expr(ARCHIVE_REASON).isin(*rules.accepted_reasons)
+def is_eligible(reasons: Column | Sequence[int] = STANDARD_COUNTING.accepted_reasons) -> Column:
+    """A partner is active, or archived for one of these reasons. A null status never counts."""
+    reasons = reasons if isinstance(reasons, Column) else F.lit(list(reasons))
+    accepted = F.array_contains(reasons.cast("array<long>"), F.expr(ARCHIVE_REASON))
     return F.expr("active") | (F.expr("NOT active") & accepted)
 
 
@@ -41,9 +43,9 @@ def is_person() -> Column:
     return F.expr("organisation_type_id IS NULL")
 
 
-def has_tenure(period: Period) -> Column:
+def has_tenure(cutoff: Column | date) -> Column:
     """A partner joined early enough to count as renewed."""
-    return F.expr(f"membership_start < DATE '{period.tenure_cutoff}'")
+    return F.col("membership_start") < cutoff
 
 
 def in_new_window(column: str, period: Period) -> Column:
@@ -112,6 +114,11 @@ def is_new() -> Column:
     return F.expr(f"cohort = '{NEW}'")
 
 
+def has_paid_by(cutoff: date) -> Column:
+    """A ledger row's latest payment is dated, and not after the cutoff day."""
+    return F.col("pay_date") <= cutoff
+
+
 def is_recruit() -> Column:
     """A ledger row is that of a new member whose recruiter is known by name."""
     return F.expr(f"cohort = '{NEW}' AND recruiter_name <> '{UNKNOWN}'")

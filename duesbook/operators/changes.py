@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesbook.operators.skew import skew_join
 from duesbook.sources.tables import Snapshot
 
 IS_DELETE = "op = 'delete'"
@@ -45,25 +44,6 @@ def changed_snapshot(
     )
 
 
-def touched_members(
-    before: Snapshot, partner_changes: DataFrame, line_changes: DataFrame
-) -> DataFrame:
-    """The ``id`` of the edited partners, and of everybody who has owned an edited line."""
-    edited_lines = before.lines.join(line_changes.select("id").distinct(), "id", "left_semi")
-    owners = edited_lines.select("partner").unionByName(line_changes.select("partner")).toDF("id")
-    return owners.dropna().unionByName(partner_changes.select("id")).distinct()
-
-
-def only_members(snapshot: Snapshot, members: DataFrame) -> Snapshot:
-    """The partners and lines of the members with an ``id`` in a table, enough to classify them."""
-    owners = members.selectExpr("id AS partner")
-    return Snapshot(
-        partners=snapshot.partners.join(members, "id", "left_semi"),
-        lines=skew_join(snapshot.lines, owners, ["partner"], "left_semi", spread_by=["id"]),
-        products=snapshot.products,
-    )
-
-
 def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The rows that differ, led by an ``action``; a deleted row shows its old values."""
     row = f"struct({', '.join(old.columns)})"
@@ -83,5 +63,5 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 def apply_diff(table: DataFrame, diff: DataFrame, key: str) -> DataFrame:
     """Merge the result of ``diff_tables`` into a table. Doing so twice alters nothing further."""
-    supplied = diff.where("action <> 'delete'").drop("action")
+    supplied = diff.where("action <> 'delete'").select(table.columns)
     return table.join(diff, key, "left_anti").unionByName(supplied)

@@ -38,7 +38,7 @@ def as_members(partners: DataFrame) -> DataFrame:
 
 def eligible_members(partners: DataFrame, rules: CountingRules = STANDARD_COUNTING) -> DataFrame:
     """The partners whose status lets them count."""
-    return as_members(partners.where(membership.is_eligible(rules)))
+    return as_members(partners.where(membership.is_eligible(rules.accepted_reasons)))
 
 
 def per_member(lines: DataFrame, *aggregates: Column) -> DataFrame:
@@ -134,20 +134,20 @@ def with_cohort(members: DataFrame, runs: Sequence[Run]) -> DataFrame:
         }
         for index, run in enumerate(runs)
     ]
-    accepted = f"array_contains(accepted_reasons, {membership.ARCHIVE_REASON})"
     joined = f"if(by_creation, {membership.CREATED_OR_START}, first_paid)"
     return (
         fan_out(members.selectExpr("*", *facts), settings)
-        .selectExpr(
+        .select(
             "*",
-            "first_paid_by_run[run_index] AS first_paid",
-            "renewing_by_run[run_index] AS renewing",
-            f"active OR (NOT active AND {accepted}) AS eligible",
+            F.expr("first_paid_by_run[run_index] AS first_paid"),
+            F.expr("renewing_by_run[run_index] AS renewing"),
+            membership.is_eligible(F.col("accepted_reasons")).alias("eligible"),
+            membership.has_tenure(F.col("tenure_cutoff")).alias("tenured"),
         )
         .selectExpr(
             "*",
             f"eligible AND {joined} BETWEEN new_from AND new_to AS is_new",
-            "eligible AND renewing AND membership_start < tenure_cutoff AS may_renew",
+            "eligible AND renewing AND tenured AS may_renew",
         )
         .selectExpr("*", f"if(is_new, '{NEW}', if(may_renew, '{RENEWAL}', NULL)) AS cohort")
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from duesbook.operators.cohorts import as_members, paid_lines, per_member
 from duesbook.operators.organisations import Directory, sum_by_branch
-from duesbook.period import BOUNDS, DECEMBER
+from duesbook.period import REPORT_YEAR, Period
 from duesbook.sources.tables import Snapshot
 
-_, _CUTOFF_MONTH, _ = BOUNDS["renewal_cutoff"][DECEMBER]
+_CUTOFF_MONTH = Period.of(REPORT_YEAR).renewal_cutoff.month
 
 # A line covers the years from the first whose cutoff it meets to the last that it runs into.
 FIRST_COVERED_YEAR = f"year(date_from) + if(month(date_from) > {_CUTOFF_MONTH}, 1, 0)"

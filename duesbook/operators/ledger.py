@@ -8,7 +8,6 @@ says whether they earn a remittance.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +68,18 @@ def build_ledger(
 
 
 def count_by_links(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
-    """Count the ``members`` of each run who have the same organisation links and cohort.
+    """Count the ``members`` of each run who have the same organisation links and cohort."""
+    return count_members(classify(snapshot, runs))
+
+
+def count_members(classified: DataFrame) -> DataFrame:
+    """``count_by_links`` for members who already have their ``run_index`` and ``cohort``.
 
     A recruiter matters only for new members, so it is blanked for the rest to get fewer groups.
     """
     recruiter = f"CASE WHEN cohort = '{NEW}' THEN recruiting_organisation_id END"
     return (
-        with_own_parent(classify(snapshot, runs))
+        with_own_parent(classified)
         .withColumn("recruiting_organisation_id", F.expr(recruiter))
         .groupBy("run_index", *LINKS, "cohort")
         .agg(F.expr("count(*) AS members"))
@@ -101,8 +105,3 @@ def ledger_groups(snapshot: Snapshot, runs: Sequence[Run]) -> DataFrame:
 def as_groups(ledger: DataFrame, rules: CountingRules = STANDARD_COUNTING) -> DataFrame:
     """Ledger rows as groups of one member each."""
     return ledger.withColumns({"members": F.expr("1L"), "earns": earns_remittance(rules)})
-
-
-def paid_by(ledger: DataFrame, cutoff: date) -> DataFrame:
-    """The rows of members whose latest payment is dated, and not after the cutoff day."""
-    return ledger.where(F.col("pay_date") <= cutoff)

@@ -57,17 +57,18 @@ class Directory:
         "remittance": "remittance_exist_member",
         "bonus": "remittance_new_member",
     }
+    COLUMNS = (*_FIELDS.values(), "organisation_type_id", "active")
 
-    def __init__(self, partners: DataFrame):
+    def __init__(self, partners: DataFrame, narrowed: bool = False):
+        """``narrowed`` says that the partners are a stored table of just those rows already."""
         self.partners, self._hot = partners, None
-        if not is_small(partners):
+        if not (narrowed or is_small(partners)):
             targets = materialize(_link_targets(partners))
             # Few links lead to anything but an organisation, so this join seldom needs a shuffle.
             strays = targets.where("NOT via_organisation").selectExpr("id", "true AS is_stray")
             linked = partners.join(shared(strays.distinct()), "id", "left")
             linked = linked.where(~is_person() | F.col("is_stray"))
-            columns = [*self._FIELDS.values(), "organisation_type_id", "active"]
-            self.partners = materialize(linked.select(columns))
+            self.partners = materialize(linked.select(*self.COLUMNS))
             self._hot = HotKeys(targets, ["id"], weight="uses")
 
     def look_up(self, rows: DataFrame, link: str, prefix: str) -> DataFrame:
@@ -209,19 +210,6 @@ def sum_by_branch(
     return resolve_branch(pairs, directory).groupBy("branch_id", *keys).agg(*totals)
 
 
-def dependants(partners: DataFrame, changed: DataFrame) -> DataFrame:
-    """The ``id`` of the partners whose organisations involve a ``changed`` one, with repeats."""
-
-    def linking_to(links: Sequence[str], targets: DataFrame) -> DataFrame:
-        linked = with_own_parent(partners).select("id", F.explode(F.array(*links)).alias("link"))
-        targets = targets.selectExpr("id AS link")
-        found = skew_join(linked.dropna(), targets, ["link"], "left_semi", spread_by=["id"])
-        return found.select("id")
-
-    children = linking_to(["partner_up_id"], changed)
-    return linking_to(LINKS, shared(changed.select("id").unionByName(children)))
-
-
 def override_rates(
     partners: DataFrame, overrides: DataFrame, flat_bonus: float | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duesbook.period import BOUNDS, PERIODS, Period, check_period
+from duesbook.period import BOUNDS, FIRST_DAY, PERIODS, Period, check_period
 from duesbook.rules import Run
 
 
@@ -48,15 +48,16 @@ def fan_out(rows: DataFrame, variants: Sequence[Mapping[str, object]]) -> DataFr
 def bind_period(rows: DataFrame, period: Period) -> DataFrame:
     """Add the period's year, name and bounds to every row."""
     bounds = {bound: getattr(period, bound) for bound in BOUNDS}
-    return fan_out(rows, [{"year": period.year, "period": period.name, **bounds}])
+    return fan_out(rows, [period.labels | bounds])
 
 
 def calendars(years: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
     """The bounds of the given periods for every ``year``."""
 
     def bound(name: str, period: str) -> Column:
-        offset, month, day = BOUNDS[name][period]
-        return F.expr(f"make_date(year + {offset}, {month}, {day})")
+        anchor, months = BOUNDS[name]
+        day = "make_date(year, 1, 1)" if anchor == FIRST_DAY else "make_date(year, 12, 31)"
+        return F.expr(f"add_months({day}, {months[period]})")
 
     return fan_out(
         years,

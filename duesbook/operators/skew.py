@@ -48,18 +48,19 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the rows' session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash rows over all shuffle partitions, which Spark then leaves unmerged however small."""
-    return rows.repartition(_shuffle_partitions(rows), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
 
 
 def lane_count(rows: DataFrame) -> int:
     """The number of parts into which a group that holds all the rows is split."""
-    return LANES_PER_PARTITION * _shuffle_partitions(rows)
+    return LANES_PER_PARTITION * shuffle_partitions(rows)
 
 
 def lane_of(columns: Sequence[str], lanes: int | Column) -> Column:
@@ -79,7 +80,7 @@ class HotKeys:
 
     @cached_property
     def _fingerprints_by_lanes(self) -> dict[int, list[int]]:
-        partitions = _shuffle_partitions(self._rows)
+        partitions = shuffle_partitions(self._rows)
         # The rollup's grand total sorts first.
         heaviest = (
             self._rows.dropna(subset=self._keys)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.functions.money import AMOUNT
@@ -35,30 +35,37 @@ from duesbook.rules import (
     Run,
     StatementRules,
 )
-from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import Snapshot
 
 COUNTS = ("members", "recruited")
 FIGURES = ("members", "remittance", "recruited", "bonus", "total")
+# What earnings are booked under: a role, and an organisation's id or, for bonuses, its name.
+ACCOUNT = ("role", "account")
 
 
-def earnings(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What each organisation earned per ``role``: as branch, as umbrella and as recruiter.
+def credits(groups: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row for each ``role`` in which a group earns its ``rate``: branch, umbrella or recruiter.
 
-    One aggregation gives all three, as ``members`` and ``amount``. The amount is null for a branch
-    without a rate. Renewals show a bonus rate in the ledger, but only new members earn it.
+    Renewals show a bonus rate in the ledger, but only new members earn it.
     """
-    credits = groups.selectExpr(
-        *by,
-        "members",
+    roles = groups.selectExpr(
+        *keep,
         f"""stack(3,
             'branch',    earns,            branch_id,    NULL,           branch_rate,
             'umbrella',  earns,            umbrella_id,  NULL,           umbrella_rate,
             'recruiter', cohort = '{NEW}', recruiter_id, recruiter_name, bonus_rate
         ) AS (role, credited, org_id, recruiter_name, rate)""",
     )
+    return roles.where("credited").drop("credited")
+
+
+def earnings(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What each organisation earned per ``role``, as ``members`` and ``amount``.
+
+    One aggregation gives all three roles. The amount is null for a branch without a rate.
+    """
     return (
-        credits.where("credited")
+        credits(groups, [*by, "members"])
         .groupBy(*by, "role", "org_id", "recruiter_name")
         .agg(
             F.expr("sum(members) AS members"),
@@ -78,53 +85,61 @@ def roster(partners: DataFrame, rules: StatementRules = STANDARD_STATEMENT) -> D
     )
 
 
-def fill_roster(listed: DataFrame, earned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``members`` and ``remittance`` to the listed organisations.
+def _account(name: str, rules: StatementRules) -> Column:
+    by_name = f"role = 'recruiter' AND {rules.bonus_match is BonusMatch.NAME}"
+    return F.expr(f"if({by_name}, {name}, string(org_id)) AS account")
 
-    Earnings as an umbrella come first, so a branch that is the parent of another branch shows
-    those instead of its own.
-    """
-    by_role = earned.groupBy(*by, "org_id").agg(
-        *(
-            F.expr(f"max({figure}) FILTER (WHERE role = '{role}') AS {role}_{figure}")
-            for role in ("branch", "umbrella")
-            for figure in ("members", "amount")
-        )
-    )
 
-    def pick(figure: str) -> str:
-        return f"""CASE
-            WHEN umbrella_members > 0 THEN umbrella_{figure}
-            WHEN branch_members > 0 AND tier = {BRANCH_TIER} THEN branch_{figure}
-            ELSE 0 END"""
+def in_accounts(earned: DataFrame, rules: StatementRules = STANDARD_STATEMENT) -> DataFrame:
+    """Credits or earnings under their ``ACCOUNT`` instead of their organisation."""
+    return earned.select("*", _account("recruiter_name", rules)).drop("org_id", "recruiter_name")
+
 
-    return listed.join(by_role, [*by, "org_id"], "left").selectExpr(
-        *listed.columns, f"{pick('members')} AS members", f"{pick('amount')} AS remittance"
+def claims(listed: DataFrame, rules: StatementRules = STANDARD_STATEMENT) -> DataFrame:
+    """Repeat each listed organisation for every ``ACCOUNT`` from which it may be paid."""
+    role, tier = F.col("role"), F.col("tier")
+    return (
+        listed.selectExpr("*", "explode(array('branch', 'umbrella', 'recruiter')) AS role")
+        .where((role != "branch") | (tier == BRANCH_TIER))
+        .where((role != "recruiter") | tier.isin(*rules.bonus_tiers))
+        .select("*", _account("org_name", rules))
     )
 
 
-def credit_recruiters(
+def fill_roster(
     listed: DataFrame,
     earned: DataFrame,
     rules: StatementRules = STANDARD_STATEMENT,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``recruited`` and ``bonus``. Matched by name, namesakes each get their joint bonus."""
-    keys = [*by, "org_name" if rules.bonus_match is BonusMatch.NAME else "org_id"]
-    bonuses = (
-        earned.where("role = 'recruiter'")
-        .withColumnRenamed("recruiter_name", "org_name")
+    """Add ``members``, ``remittance``, ``recruited`` and ``bonus`` to the listed organisations.
+
+    Earnings as an umbrella come first, so a branch that is the parent of another branch shows
+    those instead of its own. Matched by name, namesakes each get their joint bonus.
+    """
+    keys = [*by, *ACCOUNT]
+    accounts = (
+        in_accounts(earned, rules)
         .groupBy(*keys)
-        .agg(F.expr("sum(members) AS recruited"), F.expr("sum(amount) AS bonus"))
+        .agg(F.expr("sum(members) AS heads"), F.expr("sum(amount) AS amount"))
     )
-    is_paid = F.col("tier").isin(*rules.bonus_tiers)
+
+    def as_first_of(figure: str, *roles: str) -> str:
+        cases = (
+            f"WHEN bool_or(role = '{role}' AND heads > 0)"
+            f" THEN sum({figure}) FILTER (WHERE role = '{role}')"
+            for role in roles
+        )
+        return f"CASE {' '.join(cases)} ELSE 0 END"
+
     return (
-        skew_join(listed, bonuses, keys, spread_by=["org_id"])
-        .withColumn("is_paid", is_paid)
-        .selectExpr(
-            *listed.columns,
-            "if(is_paid, coalesce(recruited, 0), 0) AS recruited",
-            f"CAST(if(is_paid, coalesce(bonus, 0), 0) AS {AMOUNT}) AS bonus",
+        skew_join(claims(listed, rules), accounts, keys, spread_by=["org_id"])
+        .groupBy(*listed.columns)
+        .agg(
+            F.expr(as_first_of("heads", "umbrella", "branch")).alias("members"),
+            F.expr(as_first_of("amount", "umbrella", "branch")).cast(AMOUNT).alias("remittance"),
+            F.expr(as_first_of("heads", "recruiter")).alias("recruited"),
+            F.expr(as_first_of("amount", "recruiter")).cast(AMOUNT).alias("bonus"),
         )
     )
 
@@ -196,7 +211,7 @@ def statement_of_earnings(
     """The statement rows for ``earnings``; ``labels`` lists the runs that they belong to."""
     by = list(labels[0])
     listed = fan_out(drop_placeholder_rows(roster(partners, rules)), labels)
-    rows = fill_roster(credit_recruiters(listed, earned, rules, by), earned, by)
+    rows = fill_roster(listed, earned, rules, by)
     rows = with_grand_total(with_row_total(rows), labels)
     if rules.unknown_branch_row:
         rows = rows.unionByName(_unknown_branch_rows(earned, labels))
@@ -209,13 +224,8 @@ def statement_of_groups(
     rules: StatementRules = STANDARD_STATEMENT,
     labels: Sequence[Mapping] = ({},),
 ) -> DataFrame:
-    """The statement rows for ledger groups.
-
-    The earnings are read once by id and once by name. Writing these few rows per organisation down
-    keeps all the work on members from being done twice.
-    """
-    earned = materialize(earnings(groups, list(labels[0])))
-    return statement_of_earnings(earned, partners, rules, labels)
+    """The statement rows for ledger groups, which are read once."""
+    return statement_of_earnings(earnings(groups, list(labels[0])), partners, rules, labels)
 
 
 def statement_of_ledger(

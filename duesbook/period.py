@@ -11,22 +11,21 @@ APRIL = "APR"
 DECEMBER = "DEC"
 PERIODS = (APRIL, DECEMBER)
 
-# Every bound of a period, as (years from the report year, month, day).
+FIRST_DAY, LAST_DAY = "year_start", "year_end"
+
+# Every bound of a period, as the day of the year that it counts from and its months from there.
 BOUNDS = {
-    "year_start": {APRIL: (0, 1, 1), DECEMBER: (0, 1, 1)},
-    "year_end": {APRIL: (0, 12, 31), DECEMBER: (0, 12, 31)},
-    "new_from": {APRIL: (0, 1, 1), DECEMBER: (0, 1, 1)},
-    "new_to": {APRIL: (0, 4, 30), DECEMBER: (0, 12, 31)},
-    "renewal_cutoff": {APRIL: (0, 8, 31), DECEMBER: (0, 8, 31)},
-    "tenure_cutoff": {APRIL: (-1, 7, 1), DECEMBER: (-1, 7, 1)},
-    "renewal_from": {APRIL: (-1, 9, 1), DECEMBER: (0, 5, 1)},
-    "renewal_to": {APRIL: (0, 8, 31), DECEMBER: (0, 11, 30)},
-    "prior_midyear": {APRIL: (-1, 6, 30), DECEMBER: (-1, 6, 30)},
+    FIRST_DAY: (FIRST_DAY, {APRIL: 0, DECEMBER: 0}),
+    LAST_DAY: (LAST_DAY, {APRIL: 0, DECEMBER: 0}),
+    "new_from": (FIRST_DAY, {APRIL: 0, DECEMBER: 0}),
+    "new_to": (LAST_DAY, {APRIL: -8, DECEMBER: 0}),
+    "renewal_cutoff": (LAST_DAY, {APRIL: -4, DECEMBER: -4}),
+    "tenure_cutoff": (FIRST_DAY, {APRIL: -6, DECEMBER: -6}),
+    "renewal_from": (FIRST_DAY, {APRIL: -4, DECEMBER: 4}),
+    "renewal_to": (LAST_DAY, {APRIL: -4, DECEMBER: -1}),
+    "prior_midyear": (LAST_DAY, {APRIL: -18, DECEMBER: -18}),
 }
 
-# A month offset for one of these bounds counts from 1 January; for the others, from 31 December.
-_OPENING_BOUNDS = ("year_start", "new_from", "tenure_cutoff", "renewal_from")
-
 
 def check_period(name: str) -> str:
     """Return the name of a known period. A mistyped one must not silently yield no members."""
@@ -38,12 +37,15 @@ def check_period(name: str) -> str:
 def add_months(day: date, months: int) -> date:
     """Move a day by whole months, stopping at the last day of a shorter month."""
     year, month_index = divmod(day.year * 12 + day.month - 1 + months, 12)
+    # A placeholder date such as 0001-01-01 brings a backfill to a year with none before it.
+    if year < date.min.year:
+        return date.min
     return date(year, month_index + 1, min(day.day, monthrange(year, month_index + 1)[1]))
 
 
 @dataclass(frozen=True)
 class Period:
-    """One reporting period. Both periods count from 1 January, so December includes April.
+    """One reporting period. Both count from the year's first day, so December includes April.
 
     Attributes:
         new_from, new_to: a member whose first paid line starts in this range is new.
@@ -68,14 +70,31 @@ class Period:
 
     @classmethod
     def of(cls, year: int, name: str = DECEMBER, run_day: date | None = None) -> Period:
-        """The standard April or December period of a year."""
+        """The April or December period of a calendar year."""
+        return replace(cls.spanning(date(year, 1, 1), date(year, 12, 31), name), run_day=run_day)
+
+    @classmethod
+    def spanning(cls, first_day: date, last_day: date, name: str = DECEMBER) -> Period:
+        """A period of the year with these first and last days, from which all bounds follow."""
         check_period(name)
-        bounds = {}
-        for bound, by_period in BOUNDS.items():
-            years, month, day = by_period[name]
-            # A placeholder date such as 0001-01-01 brings a backfill to a year with none before it.
-            bounds[bound] = date(year + years, month, day) if year + years else date.min
-        return cls(year=year, name=name, run_day=run_day, **bounds)
+        if last_day < first_day:
+            raise ValueError(f"The year cannot end on {last_day}, before its first day {first_day}")
+        days = {FIRST_DAY: first_day, LAST_DAY: last_day}
+        bounds = {
+            bound: add_months(days[anchor], months[name])
+            for bound, (anchor, months) in BOUNDS.items()
+        }
+        return cls(year=first_day.year, name=name, **bounds)
+
+    @property
+    def labels(self) -> dict[str, int | str]:
+        """The columns that tell the period's rows from those of others."""
+        return {"year": self.year, "period": self.name}
+
+    @property
+    def calendar(self) -> dict[str, int | str | date | None]:
+        """The labels, every bound and the run day."""
+        return self.labels | {name: getattr(self, name) for name in (*BOUNDS, "run_day")}
 
     @property
     def is_advance(self) -> bool:
@@ -85,16 +104,21 @@ class Period:
     def with_bounds(self, **bounds: date | int) -> Period:
         """Replace bounds, each by a fixed date or by an offset in months.
 
-        Opening bounds are offset from 1 January and closing bounds from 31 December:
-        ``renewal_from=5`` is 1 June and ``renewal_to=-2`` is 31 October.
+        Opening bounds are offset from the year's first day and closing bounds from its last:
+        ``renewal_from=5`` is 1 June and ``renewal_to=-2`` is 31 October. When ``year_start`` or
+        ``year_end`` moves, the bounds that count from that day are derived anew.
         """
-        moved = {}
-        for bound, value in bounds.items():
+        for bound in bounds:
             if bound not in BOUNDS:
                 raise ValueError(f"Unknown bound {bound!r}: expected one of {', '.join(BOUNDS)}")
-            anchor = self.year_start if bound in _OPENING_BOUNDS else self.year_end
-            moved[bound] = value if isinstance(value, date) else add_months(anchor, value)
-        return replace(self, **moved)
+        period = self
+        for bound, (anchor, months) in BOUNDS.items():
+            if bound in bounds or anchor in bounds:
+                value = bounds.get(bound, months[self.name])
+                if not isinstance(value, date):
+                    value = add_months(getattr(period, anchor), value)
+                period = replace(period, **{bound: value})
+        return period
 
     def __str__(self) -> str:
         return f"{self.year}-{self.name}"

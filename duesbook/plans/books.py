@@ -7,17 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duesbook.functions.membership import covers_year, in_new_window, is_paid
-from duesbook.functions.money import CENTS
+from duesbook.functions.membership import covers_year, has_paid_by, in_new_window, is_paid
+from duesbook.functions.money import AMOUNT, CENTS
 from duesbook.operators import payments
 from duesbook.operators.cohorts import membership_product_lines, per_member
+from duesbook.operators.ledger import as_groups, build_ledgers
+from duesbook.operators.organisations import Directory
+from duesbook.operators.runs import fan_out
+from duesbook.operators.statement import in_order, statement_of_groups
 from duesbook.period import APRIL, REPORT_YEAR, Period
 from duesbook.plans.members import ledger_preview, paid_membership_lines
-from duesbook.rules import BOOKS_OPEN
+from duesbook.rules import BOOKS_OPEN, Run
 from duesbook.sources.schemas import SOURCE_SCHEMAS
 from duesbook.sources.store import ResultStore, StoredTable
 from duesbook.sources.tables import read_snapshot, read_table
 
+CUTOFF_BASES = ("payment", "reconciliation")
+
 UNMATCHED_ENTRIES = StoredTable("unmatched_entries", SOURCE_SCHEMAS["move_lines"])
 
 
@@ -39,14 +45,64 @@ def reconciliation_cutoff(
 
     ``payment_cutoff`` goes by a member's latest payment, which the next renewal overwrites. This
     goes by ``rec_date``, the earliest among the year's own lines, so it also works for past years.
+    A line without a reconciliation counts only if it is older than the books, and then by its
+    start; ``reconciled`` is false for a member who passes on such lines alone.
     """
     bounds = Period.of(year, period)
-    of_the_year = covers_year(bounds) | in_new_window("date_from", bounds)
+    payers = _reconciled_payers(spark, data_dir, bounds, cutoff or bounds.new_to)
+    return ledger_preview(spark, data_dir, year, period).join(payers, "member_id")
+
+
+def _reconciled_payers(
+    spark: SparkSession, data_dir: str, period: Period, cutoff: date
+) -> DataFrame:
+    of_the_year = covers_year(period) | in_new_window("date_from", period)
     lines = paid_membership_lines(spark, data_dir).where(of_the_year)
     dated = payments.with_reconciliation(lines, read_table(spark, data_dir, "move_lines"))
-    in_time = dated.where(F.col("rec_date") <= (cutoff or bounds.new_to))
-    payers = per_member(in_time, F.expr("min(rec_date) AS rec_date"))
-    return ledger_preview(spark, data_dir, year, period).join(payers, "member_id")
+    predates_books = F.coalesce(F.to_date("create_date"), "date_from") < BOOKS_OPEN
+    in_time = dated.where((F.col("reconciled") | predates_books) & (F.col("rec_date") <= cutoff))
+    return per_member(
+        in_time,
+        F.expr("coalesce(min(rec_date) FILTER (WHERE reconciled), min(rec_date)) AS rec_date"),
+        F.expr("bool_or(reconciled) AS reconciled"),
+    )
+
+
+def statement_after_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    period: str = APRIL,
+    cutoff: date | None = None,
+    basis: str | None = None,
+) -> DataFrame:
+    """The statement for the members who had paid by a cutoff day, and what that holds back.
+
+    The basis is ``payment``, as in ``payment_cutoff``, or ``reconciliation``, as in
+    ``reconciliation_cutoff``; without one both are given. Nothing is stored.
+    """
+    if basis not in (None, *CUTOFF_BASES):
+        raise ValueError(f"Unknown basis {basis!r}: expected one of {', '.join(CUTOFF_BASES)}")
+    bounds = Period.of(year, period)
+    cutoff = cutoff or bounds.new_to
+    snapshot = read_snapshot(spark, data_dir)
+    directory = Directory(snapshot.partners)
+    ledger = build_ledgers(snapshot, [Run(bounds)], directory=directory)
+    stays = {"uncut": F.lit(True)}
+    if basis != "reconciliation":
+        stays["payment"] = has_paid_by(cutoff)
+    if basis != "payment":
+        payers = _reconciled_payers(spark, data_dir, bounds, cutoff)
+        ledger = ledger.join(payers, "member_id", "left")
+        stays["reconciliation"] = F.isnotnull("rec_date")
+
+    variants = [{"basis": name, "stays": test} for name, test in stays.items()]
+    groups = as_groups(fan_out(ledger, variants).where("stays"))
+    rows = statement_of_groups(groups, directory.partners, labels=[{"basis": n} for n in stays])
+    uncut = F.max(F.expr("if(basis = 'uncut', total, NULL)")).over(Window.partitionBy("org_id"))
+    compared = rows.withColumn("uncut_total", uncut).where("basis <> 'uncut'")
+    held_back = F.expr("uncut_total - total").cast(AMOUNT)
+    return in_order(compared.withColumn("held_back", held_back), ["basis"])
 
 
 def renewal_invoice_runs(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs in ``books`` return, in DuckDB SQL."""
 
+from duesbook.plans import members_sql
 from duesbook.plans import rules_sql as sql
 
 RECONCILIATION_DATE = f"""
@@ -10,13 +11,22 @@ GROUP BY l.id, partner, date_from"""
 
 RECONCILIATION_CUTOFF = f"""
 SELECT * FROM {sql.ledger(new_to="04-30")} JOIN (
-    SELECT partner AS member_id, min(rec_date) AS rec_date
-    FROM ({RECONCILIATION_DATE})
-    WHERE line_id IN (
-        SELECT id FROM membership_lines
-        WHERE {sql.covers(2019)} OR date_from BETWEEN DATE '2019-01-01' AND DATE '2019-04-30')
-    GROUP BY partner) USING (member_id)
-WHERE rec_date <= DATE '2019-04-30'"""
+    SELECT partner AS member_id, rec_date, reconciled
+    FROM ({RECONCILIATION_DATE}) JOIN (
+        SELECT id AS line_id, date_to, create_date FROM membership_lines) USING (line_id)
+    WHERE ({sql.covers(2019)} OR date_from BETWEEN DATE '2019-01-01' AND DATE '2019-04-30')
+      AND (reconciled OR coalesce(create_date, date_from) < TIMESTAMP '2017-11-01')
+      AND rec_date <= DATE '2019-04-30'
+    QUALIFY row_number() OVER (PARTITION BY partner ORDER BY reconciled DESC, rec_date) = 1
+) USING (member_id)"""
+
+STATEMENT_AFTER_CUTOFF = f"""
+SELECT cut.*, uncut.total AS uncut_total, (uncut.total - cut.total)::DECIMAL(18, 1) AS held_back
+FROM (SELECT 'payment' AS basis, * FROM {sql.statement(f"({members_sql.PAYMENT_CUTOFF})")}
+      UNION ALL
+      SELECT 'reconciliation', * FROM {sql.statement(f"({RECONCILIATION_CUTOFF})")}) cut
+JOIN {sql.statement(sql.ledger(new_to="04-30"))} uncut
+  ON uncut.org_id IS NOT DISTINCT FROM cut.org_id"""
 
 RENEWAL_INVOICE_RUNS = f"""
 WITH advance AS (

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from duesbook.functions import membership
 from duesbook.functions.money import CENTS
 from duesbook.operators import cohorts
-from duesbook.operators.history import NAMED_BRANCH
 from duesbook.operators.ledger import ledger_groups
+from duesbook.operators.organisations import (
+    BRANCH_LINKS,
+    ORGANISATION_COLUMNS,
+    Directory,
+    resolve_members,
+)
 from duesbook.operators.statement import earnings
 from duesbook.period import APRIL, DECEMBER, REPORT_YEAR, Period
 from duesbook.plans.members import ledger_preview, paid_membership_lines
 from duesbook.plans.variants import LISTED_PRODUCTS
-from duesbook.rules import NO_ORGANISATION, Run
+from duesbook.rules import Run
 from duesbook.sources.tables import read_snapshot, read_table
 
 
@@ -57,13 +62,17 @@ def line_test_results(
 
 
 def defaulted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the rules take each partner's optional fields to be where those are empty."""
-    return cohorts.as_members(read_table(spark, data_dir, "partners")).select(
+    """Each partner's optional fields as stored, next to what the rules take them to be."""
+    partners = read_table(spark, data_dir, "partners")
+    return resolve_members(cohorts.as_members(partners), partners, Directory(partners)).select(
         "member_id",
+        "inactive_id",
         F.expr(membership.ARCHIVE_REASON).alias("reason_id"),
-        F.expr(NAMED_BRANCH).alias("named_branch_id"),
-        F.expr(f"coalesce(recruiting_organisation_id, {NO_ORGANISATION}) AS named_recruiter_id"),
+        "create_date",
         F.expr(membership.CREATED_OR_START).alias("created_or_start"),
+        *BRANCH_LINKS,
+        "recruiting_organisation_id",
+        *ORGANISATION_COLUMNS,
     )
 
 

@@ -19,12 +19,12 @@ SELECT id AS line_id, membership_id IN (2, 5, 6, 7, 205, 206, 207, 208) AS liste
        date_from BETWEEN DATE '2019-05-01' AND DATE '2019-11-30' AS in_renewal_window
 FROM {sql.PAID}"""
 
-DEFAULTED_FIELDS = """
-SELECT id AS member_id, coalesce(inactive_id, 0) AS reason_id,
-       coalesce(department_choice_id, department_id, 0) AS named_branch_id,
-       coalesce(recruiting_organisation_id, 0) AS named_recruiter_id,
-       coalesce(create_date::DATE, membership_start) AS created_or_start
-FROM partners"""
+DEFAULTED_FIELDS = f"""
+SELECT member_id, inactive_id, coalesce(inactive_id, 0) AS reason_id,
+       create_date, coalesce(create_date::DATE, membership_start) AS created_or_start,
+       department_choice_id, department_id, recruiting_organisation_id,
+       resolved.* EXCLUDE (member_id)
+FROM partners JOIN {sql.ORGANISATIONS} resolved ON member_id = id"""
 
 LEDGER_AS_TEXT = f"""
 SELECT * REPLACE (new_member_id::VARCHAR AS new_member_id, active::VARCHAR AS active)

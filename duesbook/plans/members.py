@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duesbook.functions.membership import has_paid_by
 from duesbook.operators import cohorts
-from duesbook.operators.ledger import build_ledger, paid_by
+from duesbook.operators.ledger import build_ledger
 from duesbook.operators.organisations import ORGANISATION_COLUMNS, Directory, resolve_members
 from duesbook.period import APRIL, DECEMBER, REPORT_YEAR, Period
 from duesbook.sources.tables import read_snapshot, read_table
@@ -65,7 +66,7 @@ def payment_cutoff(
     The cutoff is the period's last day unless another is given.
     """
     cutoff = cutoff or Period.of(year, period).new_to
-    return paid_by(ledger_preview(spark, data_dir, year, period), cutoff)
+    return ledger_preview(spark, data_dir, year, period).where(has_paid_by(cutoff))
 
 
 def cancellation_date(spark: SparkSession, data_dir: str) -> DataFrame:

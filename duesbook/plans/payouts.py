@@ -5,15 +5,17 @@ Each job writes to the result store in ``store_dir``, or to a new scratch folder
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duesbook.operators.changes import apply_diff, latest_per_key
 from duesbook.operators.cohorts import paid_lines
 from duesbook.operators.ledger import as_groups, build_ledger, build_ledgers
 from duesbook.operators.organisations import Directory
-from duesbook.operators.runs import bind_period, calendars
+from duesbook.operators.runs import calendars, fan_out
 from duesbook.operators.statement import (
     build_statement,
     build_statements,
@@ -25,64 +27,88 @@ from duesbook.operators.statement import (
 from duesbook.period import APRIL, DECEMBER, PERIODS, REPORT_YEAR, Period
 from duesbook.rules import STANDARD_COUNTING, STANDARD_STATEMENT, CountingRules, Run, StatementRules
 from duesbook.sources import schemas
+from duesbook.sources.exports import ExportFolder
 from duesbook.sources.store import ResultStore, StoredTable
-from duesbook.sources.tables import Snapshot, read_snapshot, read_table
+from duesbook.sources.tables import (
+    SNAPSHOT_TABLES,
+    Snapshot,
+    read_snapshot,
+    read_table,
+    source_stamp,
+)
 
 CALENDAR = StoredTable("calendar", schemas.CALENDAR)
 LEDGER = StoredTable("ledger", schemas.LEDGER)
 STATEMENT = StoredTable("statement", schemas.TIERED_STATEMENT)
 
 # The other jobs have tables of their own, so that they cannot alter a run that was actually paid.
-CURRENT_LEDGER = StoredTable("current/ledger", schemas.LEDGER)
+FIRST_LEDGER = StoredTable("current/ledger", schemas.LEDGER)
+LEDGER_CHANGES = StoredTable(
+    "current/ledger_changes",
+    schemas.led_by(schemas.LEDGER, revision=schemas.INT, action=schemas.TEXT),
+    merge=lambda rows: latest_per_key(rows, ["member_id"], ["revision"]),
+)
 EXPORTED_LEDGER = StoredTable("export/ledger", schemas.LEDGER)
 EXPORTED_STATEMENT = StoredTable("export/statement", schemas.TIERED_STATEMENT)
 LEDGER_CSV = StoredTable("export/ledger_csv", schemas.LEDGER, "csv")
 STATEMENT_CSV = StoredTable("export/statement_csv", schemas.STATEMENT, "csv")
 BACKFILLED_STATEMENT = StoredTable("backfill/statement", schemas.TIERED_STATEMENT)
+BACKFILL_PASS = StoredTable("backfill/pass", BACKFILLED_STATEMENT.labelled_schema)
 
 
 @dataclass(frozen=True)
 class StoredRun:
-    """The results of one period in a store. Asking for a missing one raises ``MissingResult``."""
+    """The results of one period in a store. Asking for a missing one raises ``MissingResult``.
+
+    Attributes:
+        advance: whether this is the April run as it was paid. That one has tables of its own, so
+            that working April out again cannot change what December is settled against.
+    """
 
     store: ResultStore
     period: Period
+    advance: bool = False
+
+    def table(self, table: StoredTable) -> StoredTable:
+        """The table in which this kind of run keeps its calendar, ledger or statement."""
+        return replace(table, name=f"advance/{table.name}") if self.advance else table
 
     @property
     def calendar(self) -> DataFrame:
-        """The one row of dates that bounded the run."""
-        return self.store.read_periods(CALENDAR, [self.period])
+        """The one row of dates that bounded the run, with its run day if it had one."""
+        return self.store.read_runs(self.table(CALENDAR), [self.period])
 
     @property
     def ledger(self) -> DataFrame:
         """The members who were counted."""
-        return self.store.read(LEDGER, self.period)
+        return self.store.read(self.table(LEDGER), self.period)
 
     @property
     def statement(self) -> DataFrame:
         """What each organisation is owed, in printing order."""
-        return in_order(self.store.read(STATEMENT, self.period))
+        return in_order(self.store.read(self.table(STATEMENT), self.period))
 
 
 def run_period(
     snapshot: Snapshot,
-    period: Period,
-    store: ResultStore,
+    run: StoredRun,
     counting: CountingRules = STANDARD_COUNTING,
     rules: StatementRules = STANDARD_STATEMENT,
 ) -> StoredRun:
-    """Store the calendar, ledger and statement of a period together, replacing an earlier run.
+    """Store the calendar, ledger and statement of a run together, replacing an earlier one.
 
     The statement is made from the ledger as written, so the two always agree.
     """
-    directory = Directory(snapshot.partners)
+    period, directory = run.period, Directory(snapshot.partners)
+    calendar = fan_out(run.store.spark.range(1, numPartitions=1), [period.calendar])
     ledger = build_ledgers(snapshot, [Run(period, counting)], directory=directory)
-    with store.publish() as draft:
-        draft.write(CALENDAR, bind_period(store.spark.range(1, numPartitions=1), period), period)
-        draft.write(LEDGER, ledger, period)
-        rows = statement_of_ledger(draft.read(LEDGER, period), directory.partners, counting, rules)
-        draft.write(STATEMENT, rows, period)
-    return StoredRun(store, period)
+    with run.store.publish() as draft:
+        draft.write(run.table(CALENDAR), calendar, period)
+        draft.write(run.table(LEDGER), ledger, period)
+        written = draft.read(run.table(LEDGER), period)
+        rows = statement_of_ledger(written, directory.partners, counting, rules)
+        draft.write(run.table(STATEMENT), rows, period)
+    return run
 
 
 def remittance_statement(
@@ -94,18 +120,26 @@ def remittance_statement(
 ) -> DataFrame:
     """What each branch and umbrella is owed for a period, with a grand total.
 
-    The run's calendar and ledger are stored along with it; ``StoredRun`` reads all three.
+    The run's calendar and ledger are stored along with it; ``StoredRun`` reads all three. An April
+    run made here sees all lines, and leaves the advance of ``april_statement`` as it is.
     """
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir, check=True)
-    return run_period(snapshot, bounds, ResultStore(spark, store_dir)).statement
+    return run_period(snapshot, StoredRun(ResultStore(spark, store_dir), bounds)).statement
 
 
 def store_current_ledger(snapshot: Snapshot, period: Period, store: ResultStore) -> DataFrame:
     """Replace the period's current ledger, and return it as stored."""
     with store.publish() as draft:
-        draft.write(CURRENT_LEDGER, build_ledger(snapshot, period), period)
-    return store.read(CURRENT_LEDGER, period)
+        draft.write(FIRST_LEDGER, build_ledger(snapshot, period), period)
+        draft.versions.pop(LEDGER_CHANGES.location(period), None)
+    return store.read(FIRST_LEDGER, period)
+
+
+def current_ledger(store: ResultStore, period: Period) -> DataFrame:
+    """The ledger that ``member_ledger`` stored, with all changes that were merged into it since."""
+    first, changes = store.read(FIRST_LEDGER, period), store.read(LEDGER_CHANGES, period)
+    return apply_diff(first, changes, "member_id")
 
 
 def member_ledger(
@@ -138,8 +172,8 @@ def april_statement(
 ) -> DataFrame:
     """The April advance, from the lines entered by the run day, stored for December to settle."""
     snapshot = read_snapshot(spark, data_dir, check=True)
-    store = ResultStore(spark, store_dir)
-    return run_period(snapshot, april_as_run(year, run_day), store).statement
+    advance = StoredRun(ResultStore(spark, store_dir), april_as_run(year, run_day), advance=True)
+    return run_period(snapshot, advance).statement
 
 
 def settle_december(snapshot: Snapshot, year: int, store: ResultStore) -> DataFrame:
@@ -147,7 +181,8 @@ def settle_december(snapshot: Snapshot, year: int, store: ResultStore) -> DataFr
 
     April is never recomputed here: lines entered since then would raise it above what was paid.
     """
-    advance = store.read(STATEMENT, Period.of(year, APRIL))
+    april = StoredRun(store, Period.of(year, APRIL), advance=True)
+    advance = store.read(april.table(STATEMENT), april.period)
     full_year = build_statement(snapshot, Period.of(year, DECEMBER))
     return in_order(subtract_statements(full_year, advance)).select(schemas.STATEMENT.names)
 
@@ -162,7 +197,7 @@ def settlement_delta(
     snapshot = read_snapshot(spark, data_dir, check=True)
     store = ResultStore(spark, store_dir)
     if store_dir is None:
-        run_period(snapshot, april_as_run(year), store)
+        run_period(snapshot, StoredRun(store, april_as_run(year), advance=True))
     return settle_december(snapshot, year, store)
 
 
@@ -175,51 +210,66 @@ def export_results(
 ) -> DataFrame:
     """Write ledger and statement as Parquet and CSV, and return the ledger as read from the CSV.
 
-    Both periods are exported unless one is named.
+    Both periods are exported unless one is named. The files lie in plain folders by year and
+    period below ``<store_dir>/export``, for any tool to read.
     """
     periods = [Period.of(year, name) for name in (PERIODS if period is None else [period])]
     runs = [Run.for_period(bounds) for bounds in periods]
     snapshot = read_snapshot(spark, data_dir, check=True)
-    store = ResultStore(spark, store_dir)
+    export = ExportFolder(spark, store_dir)
     directory = Directory(snapshot.partners)
     ledgers = build_ledgers(snapshot, runs, directory=directory)
-    with store.publish() as draft:
-        draft.write_periods(EXPORTED_LEDGER, ledgers, periods)
-        written = draft.read_periods(EXPORTED_LEDGER, periods)
-        draft.write_periods(LEDGER_CSV, written, periods)
+    with export.publish() as staging:
+        staging.write_runs(EXPORTED_LEDGER, ledgers, periods)
+        written = staging.read_runs(EXPORTED_LEDGER, periods)
+        staging.write_runs(LEDGER_CSV, written, periods)
 
         labels = [run.labels for run in runs]
         statements = statement_of_groups(as_groups(written), directory.partners, labels=labels)
-        draft.write_periods(EXPORTED_STATEMENT, statements, periods)
+        staging.write_runs(EXPORTED_STATEMENT, statements, periods)
         for bounds in periods:
-            draft.write(STATEMENT_CSV, in_order(draft.read(EXPORTED_STATEMENT, bounds)), bounds)
-    return store.read_periods(LEDGER_CSV, periods)
+            staging.write(STATEMENT_CSV, in_order(staging.read(EXPORTED_STATEMENT, bounds)), bounds)
+    return export.read_runs(LEDGER_CSV, periods)
 
 
 def _start_years(lines: DataFrame) -> DataFrame:
     return lines.where("date_from IS NOT NULL").selectExpr("year(date_from) AS year").distinct()
 
 
+def _periods_of(*years: int) -> list[Period]:
+    return [Period.of(year, name) for year in years for name in PERIODS]
+
+
 def statement_backfill(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, periods_per_pass: int = 32
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, years_per_pass: int = 16
 ) -> DataFrame:
     """Statements for all past periods under today's rules, so that years can be compared.
 
-    Periods that the store already holds are skipped, so a stopped backfill resumes where it was.
-    The periods of a pass share one scan of the lines and are published together: larger passes are
-    cheaper, and smaller ones lose less to a stop.
+    The years of a pass share one scan of the lines. Its result is stored, and then published year
+    by year. A stopped backfill repeats neither a finished pass nor a published year, unless a file
+    of the source tables has changed since; then every year is worked out again.
     """
     snapshot = read_snapshot(spark, data_dir, check=True)
     store = ResultStore(spark, store_dir)
-    years = _start_years(paid_lines(snapshot.lines, snapshot.products)).collect()
-    periods = [Period.of(row.year, name) for row in sorted(years) for name in PERIODS]
-    pending = [period for period in periods if not store.has(BACKFILLED_STATEMENT, period)]
-    for first in range(0, len(pending), periods_per_pass):
-        batch = pending[first : first + periods_per_pass]
+    stamp, progress = source_stamp(spark, data_dir, SNAPSHOT_TABLES), store.notes.get("backfill")
+    if not progress or progress["source"] != stamp:
+        started = _start_years(paid_lines(snapshot.lines, snapshot.products)).collect()
+        years = sorted(row.year for row in started)
+        progress = {"source": stamp, "years": years, "counted": 0, "published": 0}
+
+    years = progress["years"]
+    while (done := progress["published"]) < len(years):
         with store.publish() as draft:
-            statements = build_statements(snapshot, [Run.for_period(period) for period in batch])
-            draft.write_periods(BACKFILLED_STATEMENT, statements, batch)
-    return store.read_periods(BACKFILLED_STATEMENT, periods).drop("tier")
+            if done == progress["counted"]:
+                runs = list(map(Run.for_period, _periods_of(*years[done : done + years_per_pass])))
+                draft.write(BACKFILL_PASS, build_statements(snapshot, runs))
+                progress = progress | {"counted": done + years_per_pass}
+            else:
+                rows = draft.read(BACKFILL_PASS).where(F.col("year") == years[done])
+                draft.write_runs(BACKFILLED_STATEMENT, rows, _periods_of(years[done]))
+                progress = progress | {"published": done + 1}
+            draft.notes["backfill"] = progress
+    return store.read_runs(BACKFILLED_STATEMENT, _periods_of(*years)).drop("tier")
 
 
 def period_calendar(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:

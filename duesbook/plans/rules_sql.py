@@ -189,9 +189,12 @@ def after_changes(table: str, changes: str) -> str:
     return f"""(
         FROM {table} WHERE id NOT IN (SELECT id FROM {changes})
         UNION ALL BY NAME
-        SELECT * EXCLUDE (change_id, changed_at, op)
-        FROM (SELECT DISTINCT ON (id) * FROM {changes} ORDER BY id, changed_at DESC, change_id DESC)
-        WHERE op <> 'delete')"""
+        SELECT DISTINCT * EXCLUDE (change_id, changed_at, op)
+        FROM {changes} edit
+        WHERE op <> 'delete' AND NOT EXISTS (
+            FROM {changes} later
+            WHERE later.id = edit.id
+              AND (later.changed_at, later.change_id) > (edit.changed_at, edit.change_id)))"""
 
 
 PAID = paid()

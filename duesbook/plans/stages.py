@@ -25,7 +25,6 @@ from duesbook.rules import (
     Run,
 )
 from duesbook.sources import schemas
-from duesbook.sources.scratch import materialize
 from duesbook.sources.tables import read_snapshot, read_table
 
 _Step = Callable[[DataFrame, Directory], DataFrame]
@@ -104,7 +103,8 @@ def eligible_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenured_partners(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The partners who joined before July of the year before."""
-    partners = read_table(spark, data_dir, "partners").where(membership.has_tenure(Period.of(year)))
+    has_tenure = membership.has_tenure(Period.of(year).tenure_cutoff)
+    partners = read_table(spark, data_dir, "partners").where(has_tenure)
     return cohorts.as_members(partners).select("member_id", "membership_start")
 
 
@@ -252,7 +252,8 @@ def roster_remittances(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The whole roster with its members and remittances."""
-    return statement.fill_roster(_roster(spark, data_dir), _earnings(spark, data_dir, year, period))
+    earned = _earnings(spark, data_dir, year, period)
+    return statement.fill_roster(_roster(spark, data_dir), earned).drop("recruited", "bonus")
 
 
 def roster_bonuses(
@@ -260,16 +261,15 @@ def roster_bonuses(
 ) -> DataFrame:
     """The whole roster with the recruits and bonuses that match its names."""
     earned = _earnings(spark, data_dir, year, period)
-    return statement.credit_recruiters(_roster(spark, data_dir), earned)
+    return statement.fill_roster(_roster(spark, data_dir), earned).drop("members", "remittance")
 
 
 def row_total(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, period: str = DECEMBER
 ) -> DataFrame:
     """The printed organisations with all their figures, before the grand total is added."""
-    earned = materialize(_earnings(spark, data_dir, year, period))
-    rows = statement.fill_roster(printed_roster(spark, data_dir), earned)
-    return statement.with_row_total(statement.credit_recruiters(rows, earned))
+    earned = _earnings(spark, data_dir, year, period)
+    return statement.with_row_total(statement.fill_roster(printed_roster(spark, data_dir), earned))
 
 
 def tiered_statement(

@@ -3,32 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duesbook.operators.changes import (
-    IS_DELETE,
-    apply_diff,
-    changed_snapshot,
-    diff_tables,
-    latest_changes,
-    only_members,
-    touched_members,
-)
+from duesbook.operators.changes import IS_DELETE, changed_snapshot, diff_tables, latest_changes
 from duesbook.operators.history import TRACKED, branch_as_of, dated_versions
-from duesbook.operators.ledger import build_ledgers
-from duesbook.operators.organisations import Directory, dependants
+from duesbook.operators.ledger import build_ledger
 from duesbook.operators.statement import FIGURES, build_statement, subtract_statements
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.plans.copies import PARTNER_COPY
-from duesbook.plans.payouts import CURRENT_LEDGER, store_current_ledger
-from duesbook.rules import Run
+from duesbook.plans.payouts import (
+    FIRST_LEDGER,
+    LEDGER_CHANGES,
+    current_ledger,
+    store_current_ledger,
+)
 from duesbook.sources import schemas
 from duesbook.sources.scratch import materialize
 from duesbook.sources.store import ResultStore, StoredTable
 from duesbook.sources.tables import read_snapshot, read_table
 
-LEDGER_CHANGES = StoredTable(
-    "current/ledger_changes", schemas.led_by(schemas.LEDGER, action=schemas.TEXT)
-)
 PARTNER_HISTORY = StoredTable(
     "partner_history",
     schemas.schema_of(
@@ -67,30 +60,22 @@ def merge_ledger_changes(
 ) -> DataFrame:
     """Bring a stored ledger up to date with the edits, and list the rows that this changed.
 
-    A store without that ledger first gets the one of the snapshot. Only the members whom an
-    edit can reach are worked out again: through their record, their lines or their organisations.
-    The change tables must therefore hold all edits since the snapshot that the ledger came from.
+    A store without that ledger first gets the one of the snapshot. An edit to an organisation can
+    reach any member, so the new ledger is made in one ordinary pass and compared with the stored
+    one. Only the rows that differ are written; ``current_ledger`` reads the merged result. The
+    change tables must hold all edits since the snapshot.
     """
     bounds = Period.of(year, period)
     snapshot = read_snapshot(spark, data_dir)
     store = ResultStore(spark, store_dir)
-    if not store.has(CURRENT_LEDGER, bounds):
+    if not store.has(FIRST_LEDGER, bounds):
         store_current_ledger(snapshot, bounds, store)
 
-    partner_edits, line_edits = _latest_edits(spark, data_dir)
-    edited = changed_snapshot(snapshot, partner_edits, line_edits)
-    touched = touched_members(snapshot, partner_edits, read_table(spark, data_dir, "line_changes"))
-    reached = materialize(touched.union(dependants(snapshot.partners, partner_edits)).distinct())
-
-    stored = store.read(CURRENT_LEDGER, bounds)
-    old = stored.join(reached.toDF("member_id"), "member_id", "left_semi")
-    directory = Directory(edited.partners)
-    new = build_ledgers(only_members(edited, reached), [Run(bounds)], directory=directory)
+    new = build_ledger(changed_snapshot(snapshot, *_latest_edits(spark, data_dir)), bounds)
+    differences = diff_tables(current_ledger(store, bounds), new, "member_id")
     with store.publish() as draft:
-        draft.write(LEDGER_CHANGES, diff_tables(old, new, "member_id"), bounds)
-        changed = draft.read(LEDGER_CHANGES, bounds)
-        draft.write(CURRENT_LEDGER, apply_diff(stored, changed, "member_id"), bounds)
-    return changed
+        revised = differences.withColumn("revision", F.lit(draft.number))
+        return draft.append(LEDGER_CHANGES, revised, bounds).drop("revision")
 
 
 def statement_corrections(

@@ -162,7 +162,7 @@ def lines_by_product_list(
     found = _renewing_lines(lines.where(F.col("membership_id").isin(*product_ids)), runs)
     partners = found.select(F.lit(year).alias("year"), "period", "partner").distinct()
     with ResultStore(spark, store_dir).publish() as draft:
-        draft.write_periods(LISTED_PARTNERS, partners, [run.period for run in runs])
+        draft.write_runs(LISTED_PARTNERS, partners, [run.period for run in runs])
     return found.selectExpr(
         "period", "id AS line_id", "partner", "membership_id", "date_from", "date_to"
     )

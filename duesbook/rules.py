@@ -112,4 +112,4 @@ class Run:
     @classmethod
     def for_period(cls, period: Period) -> Run:
         """A standard run, labelled with its ``year`` and ``period``."""
-        return cls(period, labels={"year": period.year, "period": period.name})
+        return cls(period, labels=period.labels)

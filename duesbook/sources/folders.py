@@ -32,9 +32,15 @@ class Folder:
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files that end in ``old``; Spark's writers choose suffixes themselves."""
         for status in self._file_system.globStatus(self._child(f"*{old}")):
-            target = self._child(status.getPath().getName().removesuffix(old) + new)
-            if not self._file_system.rename(status.getPath(), target):
-                raise OSError(f"Could not create {target.toString()}")
+            name = status.getPath().getName()
+            self.move(name, name.removesuffix(old) + new)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a relative name that is not yet taken."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._file_system.rename(self._child(name), target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -43,8 +49,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and replaces nothing."""
-        unfinished = self._child(f"_{uuid.uuid4().hex}.part")
-        with closing(self._file_system.create(unfinished, False)) as stream:
+        unfinished = f"_{uuid.uuid4().hex}.part"
+        with closing(self._file_system.create(self._child(unfinished), False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self.has(name) or not self._file_system.rename(unfinished, self._child(name)):
-            raise FileExistsError(f"{self._child(name).toString()} was written by another job")
+        self.move(unfinished, name)

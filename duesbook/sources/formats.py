@@ -28,13 +28,27 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return result
 
 
-def reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFrameReader:
+def reader(spark: SparkSession, file_format: str, schema: StructType | None) -> DataFrameReader:
     """A reader for what ``writer`` wrote."""
-    result = spark.read.format(file_format).schema(schema)
+    result = spark.read.format(file_format)
     if file_format == "csv":
         # An empty field always reads as null. A null marker that no text equals keeps the
         # quoted empty field from doing so too.
         result = result.options(
             **_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
         )
-    return result
+    return result.schema(schema) if schema else result
+
+
+def read_files(
+    spark: SparkSession, file_format: str, schema: StructType, folders: list[str]
+) -> DataFrame:
+    """The rows of all files below some folders, whatever their subfolders are named."""
+    return reader(spark, file_format, schema).load(folders, recursiveFileLookup=True)
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as columns of text, named by their header, which must be the same in all."""
+    dump = reader(spark, "csv", None).option("enforceSchema", False)
+    texts = dump.load(path)
+    return dump.option("lineSep", "\r\n").load(path) if "\r" in "".join(texts.columns) else texts

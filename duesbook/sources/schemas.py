@@ -97,7 +97,7 @@ SOURCE_SCHEMAS = {
     ),
 }
 
-CALENDAR = schema_of(**dict.fromkeys(BOUNDS, DATE))
+CALENDAR = schema_of(**dict.fromkeys(BOUNDS, DATE), run_day=DATE)
 
 LEDGER = schema_of(
     member_id=LONG,

@@ -8,25 +8,32 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may do without that setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duesbook-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="duesbook-")).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path below ``spark.checkpoint.dir``, grouped by application."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/duesbook-{application}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/duesbook-{application}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A job writes its tables to new ``version=...`` folders and then publishes a small manifest that
 names the current folders of every table. Readers follow the latest manifest, so they never see a
-half-written result, and a rerun replaces its own tables and periods and no others. Nothing is
+half-written result, and a rerun replaces its own tables and runs and no others. Nothing is
 deleted: what was once paid out stays on file.
 
     <root>/statement/year=2019/period=DEC/version=00000002-5d41402a/part-*.parquet
@@ -16,25 +16,29 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duesbook.period import Period
+from duesbook.rules import Run
 from duesbook.sources import formats
 from duesbook.sources.folders import Folder
-from duesbook.sources.schemas import INT, TEXT, led_by
+from duesbook.sources.schemas import INT, TEXT, schema_of
 from duesbook.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Each time that appended parts are merged, the name of the result gets one more of these.
+_MERGED = "m"
+
 
 class MissingResult(LookupError):
-    """A table or period has not been stored."""
+    """A table or run has not been stored."""
 
 
 @dataclass(frozen=True)
@@ -43,104 +47,149 @@ class StoredTable:
 
     Attributes:
         merge: for a table that is appended to, how the appended parts combine into its rows.
+        bucket: SQL for a small integer by which rows are filed, so that readers can skip the rest.
+        labels: for a table that is kept per run, the columns that tell the runs apart.
     """
 
     name: str
     schema: StructType
     file_format: str = "parquet"
     merge: Callable[[DataFrame], DataFrame] | None = None
+    bucket: str | None = None
+    labels: StructType = field(default_factory=lambda: schema_of(year=INT, period=TEXT))
 
     @property
-    def period_schema(self) -> StructType:
-        """The schema of several periods taken together."""
-        return led_by(self.schema, year=INT, period=TEXT)
+    def labelled_schema(self) -> StructType:
+        """The schema of several runs taken together."""
+        return StructType(self.labels.fields + self.schema.fields)
+
+    def location(self, run: Period | Run | None = None) -> str:
+        """Where the table, or one run of it, lies within a store."""
+        labels = [f"{name}={run.labels[name]}" for name in self.labels.names] if run else []
+        return "/".join([self.name, *labels])
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets in which these rows would be filed."""
+        return {bucket for [bucket] in rows.selectExpr(self.bucket).distinct().collect()}
 
-    def location(self, period: Period | None = None) -> str:
-        """Where the table, or one period of it, lies within a store."""
-        return f"{self.name}/year={period.year}/period={period.name}" if period else self.name
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins to it cost nothing."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(nulls).limit(0)
 
 
 class StoreView:
-    """The tables of a store as one manifest describes them."""
+    """The tables of a store as one manifest describes them.
 
-    def __init__(self, spark: SparkSession, root: str, versions: dict[str, list[str]]):
+    Attributes:
+        notes: small facts that are published along with the tables, such as what they came from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, versions: dict[str, list[str]], notes: dict):
         self.spark = spark
         self.root = root
         self.versions = versions
+        self.notes = notes
 
-    def has(self, table: StoredTable, period: Period | None = None) -> bool:
-        """Whether the table, or this period of it, was written completely."""
-        return table.location(period) in self.versions
+    def has(self, table: StoredTable, run: Period | Run | None = None) -> bool:
+        """Whether the table, or this run of it, was written completely."""
+        return table.location(run) in self.versions
 
-    def folders(self, table: StoredTable, period: Period | None = None) -> list[str]:
+    def folders(self, table: StoredTable, run: Period | Run | None = None) -> list[str]:
         """The folders that hold the current files, for use by other tools."""
-        location = table.location(period)
+        location = table.location(run)
         if location not in self.versions:
             raise MissingResult(f"No finished {location} in {self.root}")
         return [f"{self.root}/{location}/version={name}" for name in self.versions[location]]
 
-    def read(self, table: StoredTable, period: Period | None = None) -> DataFrame:
+    def read(self, table: StoredTable, run: Period | Run | None = None) -> DataFrame:
         """The current rows. A table that is appended to starts out empty."""
-        if table.merge and not self.has(table):
-            return self._no_rows(table.schema)
-        folders = self.folders(table, period)
-        rows = formats.reader(self.spark, table.file_format, table.schema).load(folders)
-        return table.merge(rows) if len(folders) > 1 else rows
-
-    def read_periods(self, table: StoredTable, periods: Sequence[Period]) -> DataFrame:
-        """The current rows of several periods, led by their ``year`` and ``period``."""
-        schema = table.period_schema
-        folders = [folder for period in periods for folder in self.folders(table, period)]
+        if table.merge and not self.has(table, run):
+            return no_rows(self.spark, table.schema)
+        return self._load(table, self.folders(table, run))
+
+    def read_buckets(self, table: StoredTable, buckets: Collection[int]) -> DataFrame:
+        """The rows in some buckets, as they were appended. No other file is listed or opened."""
+        wanted = f"bucket={{{','.join(map(str, sorted(buckets)))}}}"
+        parts = self.folders(table) if buckets and self.has(table) else []
+        paths = [f"{part}/{wanted}" for part in parts if Folder(self.spark, part).last_name(wanted)]
+        if not paths:
+            return no_rows(self.spark, table.schema)
+        return formats.read_files(self.spark, table.file_format, table.schema, paths)
+
+    def read_runs(self, table: StoredTable, runs: Sequence[Period | Run]) -> DataFrame:
+        """The current rows of several runs, led by their labels."""
+        schema = table.labelled_schema
+        folders = [folder for run in runs for folder in self.folders(table, run)]
         if not folders:
-            return self._no_rows(schema)
+            return no_rows(self.spark, schema)
         reader = formats.reader(self.spark, table.file_format, schema)
         return reader.load(folders, basePath=f"{self.root}/{table.name}").select(schema.names)
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        # The limit tells the optimizer that there are none, so that joins to them cost nothing.
-        return self.spark.createDataFrame([], schema).limit(0)
+    def _load(self, table: StoredTable, parts: list[str]) -> DataFrame:
+        rows = formats.read_files(self.spark, table.file_format, table.schema, parts)
+        return table.merge(rows) if len(parts) > 1 else rows
 
 
 class Draft(StoreView):
     """The next state of a store. It reads its own writes; nobody else sees them yet."""
 
-    # Appended parts are merged on every read, so after this many they are rewritten as one.
+    # This many appended parts of one generation are merged to one part of the next. Older, larger
+    # parts stay as they are, so a row is rewritten only a logarithmic number of times.
     MAX_PARTS = 16
 
     def __init__(self, base: StoreView, number: int):
-        super().__init__(base.spark, base.root, dict(base.versions))
+        super().__init__(base.spark, base.root, dict(base.versions), dict(base.notes))
         self.number = number
 
-    def _new_version(self) -> str:
-        return f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
-
-    def write(self, table: StoredTable, rows: DataFrame, period: Period | None = None) -> None:
-        """Replace the table, or one period of it. Files keep the order of the rows."""
-        self.versions[table.location(period)] = [self._new_version()]
-        (folder,) = self.folders(table, period)
-        formats.writer(rows.to(table.schema), table.file_format).save(folder)
-
-    def write_periods(self, table: StoredTable, rows: DataFrame, periods: Sequence[Period]) -> None:
-        """Replace several periods in one job, from rows that carry ``year`` and ``period``."""
+    def _new_version(self, generation: int = 0) -> str:
+        return f"{self.number:08d}-{uuid.uuid4().hex[:8]}{_MERGED * generation}"
+
+    def write(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        run: Period | Run | None = None,
+        generation: int = 0,
+    ) -> None:
+        """Replace the table, or one run of it. Without buckets, files keep the row order."""
+        self.versions[table.location(run)] = [self._new_version(generation)]
+        (folder,) = self.folders(table, run)
+        rows, filed_by = rows.to(table.schema), []
+        if table.bucket:
+            rows = rows.withColumn("bucket", F.expr(table.bucket)).hint("rebalance", "bucket")
+            filed_by = ["bucket"]
+        formats.writer(rows, table.file_format).partitionBy(*filed_by).save(folder)
+
+    def write_runs(self, table: StoredTable, rows: DataFrame, runs: Sequence[Period | Run]) -> None:
+        """Replace several runs in one job, from rows that carry their labels."""
         version = self._new_version()
-        stamped = rows.to(table.period_schema).withColumn("version", F.lit(version))
-        writer = formats.writer(stamped, table.file_format).partitionBy("year", "period", "version")
-        writer.mode("append").save(f"{self.root}/{table.name}")
+        stamped = rows.to(table.labelled_schema).withColumn("version", F.lit(version))
+        writer = formats.writer(stamped, table.file_format).mode("append")
+        writer.partitionBy(*table.labels.names, "version").save(f"{self.root}/{table.name}")
         root = Folder(self.spark, self.root)
-        for period in periods:
-            location = table.location(period)
+        for run in runs:
+            location = table.location(run)
             self.versions[location] = [version]
             if not root.has(f"{location}/version={version}"):
-                self.write(table, rows.limit(0), period)
+                self.write(table, rows.limit(0), run)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+    def append(
+        self, table: StoredTable, rows: DataFrame, run: Period | Run | None = None
+    ) -> DataFrame:
         """Add rows, at most one per key, without rewriting the table; returns them as written."""
-        if len(self.versions.get(table.name, [])) >= self.MAX_PARTS:
-            self.write(table, self.read(table))
-        earlier = self.versions.get(table.name, [])
-        self.write(table, rows)
-        added = self.read(table)
-        self.versions[table.name] = earlier + self.versions[table.name]
+        location = table.location(run)
+        while len(parts := self.versions.get(location, [])) >= self.MAX_PARTS:
+            generation = parts[-1].count(_MERGED)
+            if parts[-self.MAX_PARTS].count(_MERGED) != generation:
+                break
+            youngest = self._load(table, self.folders(table, run)[-self.MAX_PARTS :])
+            self.write(table, youngest, run, generation + 1)
+            self.versions[location] = parts[: -self.MAX_PARTS] + self.versions[location]
+        self.write(table, rows, run)
+        added = self.read(table, run)
+        self.versions[location] = parts + self.versions[location]
         return added
 
 
@@ -156,7 +205,7 @@ class ResultStore(StoreView):
         self._manifests = Folder(spark, f"{root}/_manifests")
         latest = self._manifests.last_name("*.json")
         manifest = json.loads(self._manifests.read_text(latest)) if latest else {}
-        super().__init__(spark, root, manifest.get("versions", {}))
+        super().__init__(spark, root, manifest.get("versions", {}), manifest.get("notes", {}))
         self._number = manifest.get("number", 0)
         self.last_batch = manifest.get("last_batch", -1)
 
@@ -167,8 +216,14 @@ class ResultStore(StoreView):
         last_batch = self.last_batch if batch_id is None else batch_id
         draft = Draft(self, number)
         yield draft
-        manifest = {"number": number, "last_batch": last_batch, "versions": draft.versions}
+        manifest = {
+            "number": number,
+            "last_batch": last_batch,
+            "versions": draft.versions,
+            "notes": draft.notes,
+        }
         self._manifests.create_text(f"{number:08d}.json", json.dumps(manifest, indent=1))
         changed = [name for name, now in draft.versions.items() if now != self.versions.get(name)]
         logger.info("Published in %s: %s", self.root, ", ".join(changed))
-        self._number, self.last_batch, self.versions = number, last_batch, draft.versions
+        self._number, self.last_batch = number, last_batch
+        self.versions, self.notes = draft.versions, draft.notes

@@ -1,20 +1,49 @@
-"""The source tables: ``<data_dir>/<table>.parquet``, each a Parquet file or a folder of them."""
+"""The source tables: ``<data_dir>/<table>.parquet``, each a Parquet file or a folder of them.
+
+``Sources`` stands in for ``data_dir`` where tables lie elsewhere, in a catalog or in CSV dumps.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duesbook.sources import formats
 from duesbook.sources.schemas import SOURCE_SCHEMAS
+from duesbook.sources.scratch import materialize, shared_folder
 
 SNAPSHOT_TABLES = ("partners", "membership_lines", "products")
+SOURCE_KINDS = ("table", "parquet", "orc", "csv")
 
 
 class SourceError(ValueError):
     """A source table cannot be used for a run."""
 
 
+class Sources(str):
+    """A ``data_dir`` with some tables named as ``<kind>:<place>``, for any job.
+
+        Sources("/data/erp", partners="table:erp.people", products="csv:/dumps/products.csv")
+
+    The kind is ``table`` for a name in the session's catalog, or else the format of the files.
+    """
+
+    def __new__(cls, data_dir: str = "", **named: str):
+        sources = super().__new__(cls, data_dir)
+        sources.named = {table: tuple(source.split(":", 1)) for table, source in named.items()}
+        for table, (kind, *place) in sources.named.items():
+            if table not in SOURCE_SCHEMAS:
+                raise SourceError(f"Unknown table {table!r}")
+            if kind not in SOURCE_KINDS or not place:
+                raise SourceError(f"Table {table}: expected <kind>:<place>, of {SOURCE_KINDS}")
+        return sources
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The three tables that a remittance run reads. They may come from any Spark source."""
@@ -24,28 +53,60 @@ class Snapshot:
     products: DataFrame
 
 
-def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Stop on a missing column or a wrong type. Further columns are allowed.
+def _locate(data_dir: str, table: str) -> tuple[str, str]:
+    named = data_dir.named if isinstance(data_dir, Sources) else {}
+    return named.get(table, ("parquet", f"{data_dir}/{table}.parquet"))
+
+
+def _open_checked(spark: SparkSession, table: str, kind: str, place: str) -> DataFrame:
+    """A table as it is stored. Stops on a missing column or a wrong type, but not on further ones.
 
     Reading under a declared schema would fill a missing column with nulls without complaint.
     """
-    stored = dict(spark.read.parquet(f"{data_dir}/{table}.parquet").dtypes)
-    faults = []
+    try:
+        if kind == "csv":
+            rows = formats.read_dump(spark, place)
+        else:
+            rows = spark.table(place) if kind == "table" else spark.read.format(kind).load(place)
+    except AnalysisException as error:
+        raise SourceError(f"Table {table} cannot be read from {place}") from error
+    stored, faults = dict(rows.dtypes), []
     for field in SOURCE_SCHEMAS[table]:
         declared = field.dataType.simpleString()
         if field.name not in stored:
             faults.append(f"column {field.name} is missing")
-        elif stored[field.name] != declared:
+        elif kind != "csv" and stored[field.name] != declared:
             faults.append(f"column {field.name} is {stored[field.name]}, not {declared}")
     if faults:
         raise SourceError(f"Table {table}: {'; '.join(faults)}")
+    return rows.select(SOURCE_SCHEMAS[table].names)
+
+
+def _parsed(texts: DataFrame, table: str) -> DataFrame:
+    """Give columns of text their declared types, failing on any value that has another."""
+    columns = []
+    for field in SOURCE_SCHEMAS[table]:
+        text, declared = F.col(field.name), field.dataType.simpleString()
+        value = text.try_cast(field.dataType)
+        fault = F.concat(F.lit(f"Table {table}: column {field.name} is no {declared}: "), text)
+        checked = F.when(text.isNotNull() & value.isNull(), F.raise_error(fault)).otherwise(value)
+        columns.append(checked.alias(field.name))
+    return texts.select(columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, check: bool = False) -> DataFrame:
-    """Read a table with its declared schema, after comparing it with the files if ``check``."""
-    if check:
-        check_schema(spark, data_dir, table)
-    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read a table with its declared schema, after comparing it with the files if ``check``.
+
+    Catalog tables and CSV dumps are always checked. A dump is parsed once, into a scratch table.
+    """
+    # Small tables may never need the folder, but a job must not start to fail as they grow.
+    shared_folder(spark)
+    kind, place = _locate(data_dir, table)
+    if kind == "csv":
+        return materialize(_parsed(_open_checked(spark, table, kind, place), table))
+    if check or kind == "table":
+        return _open_checked(spark, table, kind, place)
+    return spark.read.format(kind).schema(SOURCE_SCHEMAS[table]).load(place)
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, check: bool = False) -> Snapshot:
@@ -53,9 +114,30 @@ def read_snapshot(spark: SparkSession, data_dir: str, check: bool = False) -> Sn
     return Snapshot(*(read_table(spark, data_dir, table, check) for table in SNAPSHOT_TABLES))
 
 
+def source_stamp(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A text that changes when any file of the tables does, going by names, sizes and dates.
+
+    For a catalog table that is not made of files it is new every time.
+    """
+    places = []
+    for table in tables:
+        kind, place = _locate(data_dir, table)
+        found = spark.table(place).inputFiles() if kind == "table" else [place]
+        if not found:
+            return uuid.uuid4().hex
+        places += found
+    files = spark.read.format("binaryFile").load(places, recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with its declared schema."""
+    shared_folder(spark)
+    kind, place = _locate(data_dir, table)
+    if kind in ("table", "csv"):
+        raise SourceError(f"Table {table}: a stream needs a folder of Parquet or ORC files")
     # By default Spark skips a file that is dated a week before the newest one that it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream refuses a path to a single file, but accepts a pattern that matches one.
-    return reader.schema(SOURCE_SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
+    parent, slash, name = place.rstrip("/").rpartition("/")
+    return reader.format(kind).schema(SOURCE_SCHEMAS[table]).load(f"{parent}{slash}{{{name}}}")

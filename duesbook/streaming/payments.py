@@ -19,7 +19,8 @@ from duesbook.sources.store import Draft, StoredTable
 from duesbook.sources.tables import read_table, stream_table
 from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
-PAYMENT_TERM = "INTERVAL 45 DAYS"
+TERM_DAYS = 45
+PAYMENT_TERM = f"INTERVAL {TERM_DAYS} DAYS"
 SNAPSHOT_DAY = date(2020, 2, 1)
 
 
@@ -47,10 +48,12 @@ DAILY_TOTALS = StoredTable(
     merge=lambda rows: _sum_daily(rows, "branch_id"),
 )
 
+# A bucket spans one payment term, so a bill's timely payments lie in its own bucket or the next.
 BILLS_AND_PAYMENTS = StoredTable(
     "bills_and_payments",
     schema_of(is_bill=BOOLEAN, id=LONG, line_id=LONG, create_date=TIMESTAMP, credit=PRICE),
     merge=lambda rows: rows,
+    bucket=f"int(floor(unix_date(CAST(create_date AS date)) / {TERM_DAYS}))",
 )
 
 MATCHES = StoredTable(
@@ -153,13 +156,16 @@ def stream_payment_matches(
 
     Either of a line and its payment may arrive first; they are matched in the batch that brings the
     other. Both sides wait in the store, where a line with very many payments can be spread over
-    tasks, which the keyed state of a stream-to-stream join would not allow.
+    tasks, which the keyed state of a stream-to-stream join would not allow. They are filed by date,
+    and a batch opens only the dates within a payment term of its own.
     """
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        earlier = draft.read(BILLS_AND_PAYMENTS)
         arrived = draft.append(BILLS_AND_PAYMENTS, batch)
-        for_any_bill = _timely_payments(arrived, _bills(draft.read(BILLS_AND_PAYMENTS)))
+        reached = BILLS_AND_PAYMENTS.buckets_of(arrived)
+        in_reach = {bucket + step for bucket in reached for step in (-1, 0, 1)}
+        earlier = store.read_buckets(BILLS_AND_PAYMENTS, in_reach)
+        for_any_bill = _timely_payments(arrived, _bills(earlier.unionByName(arrived)))
         matched = for_any_bill.unionByName(_timely_payments(earlier, _bills(arrived)))
         rows = matched.unionByName(_bills(arrived), allowMissingColumns=True)
         draft.append(MATCHES, _sum_matches(rows))

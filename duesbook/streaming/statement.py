@@ -1,33 +1,56 @@
-"""The statement, kept current while edits to partners and lines stream in."""
+"""The statement, kept current while edits to partners and lines stream in.
+
+The source tables are read once, as part of the first batch. From then on the store has what it
+takes to reclassify any member: a few facts per line, and per partner their record and those facts
+summed. Both are filed in buckets by id. A batch appends its changes and opens only the buckets that
+it reaches; all that it rewrites is per organisation.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.operators.changes import (
-    changed_snapshot,
-    latest_changes,
-    only_members,
-    touched_members,
-)
-from duesbook.operators.ledger import count_by_links, resolve_groups
+from duesbook.functions import membership
+from duesbook.operators.changes import IS_DELETE, latest_changes
+from duesbook.operators.cohorts import with_cohort
+from duesbook.operators.ledger import count_members, resolve_groups
 from duesbook.operators.organisations import LINKS, Directory
+from duesbook.operators.skew import broadcast_codes, shared, shuffle_partitions
 from duesbook.operators.statement import in_order, statement_of_groups
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.rules import Run
-from duesbook.sources.schemas import INT, LONG, SOURCE_SCHEMAS, TEXT, TIERED_STATEMENT, schema_of
+from duesbook.sources import schemas
+from duesbook.sources.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
 from duesbook.sources.scratch import materialize
-from duesbook.sources.store import Draft, StoredTable
-from duesbook.sources.tables import Snapshot, read_snapshot, stream_table
+from duesbook.sources.store import Draft, StoredTable, no_rows
+from duesbook.sources.tables import read_table, stream_table
 from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
 
+_STREAMED = ("partner_changes", "line_changes")
 _GROUP_KEYS = {"run_index": INT, **dict.fromkeys(LINKS, LONG), "cohort": TEXT}
+# A row of the source tables is an insert without a time, which every edit outranks.
+_CHANGE = {"changed_at": TIMESTAMP, "change_id": LONG, "op": TEXT}
+# The numbers of paid lines that start before the period and in it, and of those that renew it.
+_TALLIES = dict.fromkeys(("paid_before", "paid_within", "renewing_lines"), LONG)
+_RECORD = {
+    name: schemas.PARTNERS[name].dataType
+    for name in (
+        *Directory.COLUMNS,
+        "inactive_id",
+        "department_id",
+        "department_choice_id",
+        "recruiting_organisation_id",
+        "create_date",
+        "membership_start",
+    )
+}
 
-PARTNER_EDITS = StoredTable("partner_changes", SOURCE_SCHEMAS["partner_changes"])
-LINE_EDITS = StoredTable("line_changes", SOURCE_SCHEMAS["line_changes"])
 MEMBER_COUNTS = StoredTable("member_counts", schema_of(**_GROUP_KEYS, members=LONG))
-STATEMENT = StoredTable("statement", TIERED_STATEMENT)
+DIRECTORY = StoredTable(
+    "directory", schema_of(op=TEXT, **{name: _RECORD[name] for name in Directory.COLUMNS})
+)
+STATEMENT = StoredTable("statement", schemas.TIERED_STATEMENT)
 
 
 def stream_statement(
@@ -43,63 +66,138 @@ def stream_statement(
     The store keeps member counts per cohort and organisation links. A batch reclassifies only the
     members whom it touches, and moves them between those counts. The counts are then priced against
     the organisations as they now are, which is how a new rate or parent reaches every member.
+    A store gets as many buckets as there are shuffle partitions when it is first written.
     """
     run = Run(Period.of(year, period))
-    start = read_snapshot(spark, data_dir)
     store = stream_store(spark, store_dir, f"stream_statement/{run.period}")
 
-    def current(draft: Draft) -> Snapshot:
-        return changed_snapshot(start, draft.read(PARTNER_EDITS), draft.read(LINE_EDITS))
-
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        before = current(draft) if draft.has(MEMBER_COUNTS) else None
-        partner_edits = _absorb(draft, PARTNER_EDITS, batch)
-        line_edits = _absorb(draft, LINE_EDITS, batch)
-        after = current(draft)
-        if before is None:
-            counts = count_by_links(after, [run])
-        else:
-            touched = materialize(touched_members(before, partner_edits, line_edits))
-            were, are = only_members(before, touched), only_members(after, touched)
-            counts = _recount(draft.read(MEMBER_COUNTS), were, are, run)
-        _restate(draft, counts, after.partners, run)
+        edits = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in _STREAMED)
+        _apply_edits(draft, data_dir, run, *edits)
 
     partner_stream, line_stream = (
         stream_table(spark, data_dir, name, files_per_batch).selectExpr(f"struct(*) AS {name}")
-        for name in (PARTNER_EDITS.name, LINE_EDITS.name)
+        for name in _STREAMED
     )
-    catch_up(partner_stream.unionByName(line_stream, allowMissingColumns=True), store, take_in)
+    stream = partner_stream.unionByName(line_stream, allowMissingColumns=True)
+    catch_up(stream, store, take_in)
     if not store.has(STATEMENT):
         with store.publish() as draft:
-            _restate(draft, count_by_links(start, [run]), start.partners, run)
+            take_in(draft, no_rows(spark, stream.schema))
     return in_order(store.read(STATEMENT))
 
 
-def _absorb(draft: Draft, edits: StoredTable, batch: DataFrame) -> DataFrame:
-    """Merge a batch's edits of one table into the stored ones, and return them.
+def keyed_tables(buckets: int) -> tuple[StoredTable, StoredTable]:
+    """The stored lines and the stored members."""
+    bucket = f"int(pmod(xxhash64(id), {buckets}))"
+    lines = schema_of(id=LONG, **_CHANGE, partner=LONG, **_TALLIES)
+    members = schema_of(**_RECORD, **_CHANGE, **_TALLIES)
+    return (
+        StoredTable("lines", lines, merge=latest_changes, bucket=bucket),
+        StoredTable("members", members, merge=_merge_members, bucket=bucket),
+    )
 
-    They are merged now rather than appended, because each batch reads the result many times.
-    """
-    arrived = batch.where(f"{edits.name} IS NOT NULL").select(f"{edits.name}.*")
-    known = draft.read(edits).unionByName(arrived) if draft.has(edits) else arrived
-    draft.write(edits, latest_changes(known))
-    return arrived
 
+def _apply_edits(
+    draft: Draft, data_dir: str, run: Run, partner_edits: DataFrame, line_edits: DataFrame
+) -> None:
+    def source(table: str) -> DataFrame:
+        return read_table(draft.spark, data_dir, table).withColumn("op", F.lit("insert"))
 
-def _recount(counts: DataFrame, before: Snapshot, after: Snapshot, run: Run) -> DataFrame:
-    """Take some members out of the counts as they were, and put them in as they are."""
-    withdrawn = count_by_links(before, [run]).withColumn("members", -F.col("members"))
-    return (
-        counts.unionByName(withdrawn)
-        .unionByName(count_by_links(after, [run]))
-        .groupBy(*_GROUP_KEYS)
-        .agg(F.expr("sum(members) AS members"))
-        .where("members <> 0")
-    )
+    lines, members = keyed_tables(draft.notes.setdefault("buckets", shuffle_partitions(line_edits)))
+    edited_lines = latest_changes(line_edits)
+    if not draft.has(members):
+        paid = source("membership_lines").where(membership.is_paid())
+        edited_lines = _stacked(edited_lines, paid.join(line_edits, "id", "left_anti"))
+        partner_edits = _stacked(partner_edits, source("partners"))
 
+    lines_were, lines_are = _update(draft, lines, _tally(edited_lines, source("products"), run))
+    taken_back = lines_were.withColumns({name: -F.col(name) for name in _TALLIES})
+    tallies = lines_are.unionByName(taken_back).selectExpr("partner AS id", *_TALLIES).dropna()
+    were, are = _update(draft, members, _merge_members(_stacked(partner_edits, tallies)))
 
-def _restate(draft: Draft, counts: DataFrame, partners: DataFrame, run: Run) -> None:
-    draft.write(MEMBER_COUNTS, counts)
-    directory = Directory(partners)
+    withdrawn = _count(were, run).withColumn("members", -F.col("members"))
+    counts = _stored(draft, MEMBER_COUNTS).unionByName(withdrawn).unionByName(_count(are, run))
+    counts = counts.groupBy(*_GROUP_KEYS).agg(F.expr("sum(members) AS members"))
+    draft.write(MEMBER_COUNTS, counts.where("members <> 0"))
+
+    directory = Directory(_update_directory(draft, members, are), narrowed=True)
     groups = resolve_groups(draft.read(MEMBER_COUNTS), directory, [run])
     draft.write(STATEMENT, statement_of_groups(groups, directory.partners))
+
+
+def _stacked(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)
+
+
+def _stored(draft: Draft, table: StoredTable) -> DataFrame:
+    return draft.read(table) if draft.has(table) else no_rows(draft.spark, table.schema)
+
+
+def _look_up(draft: Draft, table: StoredTable, ids: DataFrame) -> DataFrame:
+    """The current rows with some ids, from the buckets of those ids alone."""
+    rows = draft.read_buckets(table, table.buckets_of(ids))
+    return table.merge(rows.join(ids.select("id"), "id", "left_semi"))
+
+
+def _update(draft: Draft, table: StoredTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append changes, one per id, and give the rows of those ids as they were and as they are."""
+    if not draft.has(table):
+        return no_rows(draft.spark, table.schema), draft.append(table, changes)
+    earlier = Draft(draft, draft.number)
+    changes = draft.append(table, changes)
+    were = shared(_look_up(earlier, table, changes))
+    return were, table.merge(were.unionByName(changes))
+
+
+def _tally(lines: DataFrame, products: DataFrame, run: Run) -> DataFrame:
+    """Each line with what it adds to the ``_TALLIES`` of its partner."""
+    flags = products.selectExpr("id AS membership_id", "membership_product")
+    counts = F.expr(f"membership_product AND NOT {IS_DELETE}") & membership.is_paid()
+    tests = (
+        F.col("date_from") < run.period.new_from,
+        membership.in_new_window("date_from", run.period),
+        membership.renews(run.period),
+    )
+    tallies = {name: F.when(counts & test, 1).otherwise(0) for name, test in zip(_TALLIES, tests)}
+    return lines.join(broadcast_codes(flags), "membership_id", "left").withColumns(tallies)
+
+
+def _merge_members(rows: DataFrame) -> DataFrame:
+    """Each partner's latest record and summed tallies. A row of tallies alone has no ``op``."""
+    fields = [name for name in (*_RECORD, *_CHANGE) if name != "id"]
+    latest = F.expr(f"max_by(struct({', '.join(fields)}), struct({', '.join(_CHANGE)})) AS latest")
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TALLIES]
+    return rows.groupBy("id").agg(latest, *sums).select("id", "latest.*", *_TALLIES)
+
+
+def _count(members: DataFrame, run: Run) -> DataFrame:
+    # Any day of the period will do as the first paid one of a member who is new in it.
+    is_first = F.expr("paid_before = 0 AND paid_within > 0")
+    facts = {
+        "first_paid_0": F.when(is_first, run.period.new_from),
+        "renewing_0": F.col("renewing_lines") > 0,
+    }
+    classified = with_cohort(members.where(f"NOT {IS_DELETE}").withColumns(facts), [run])
+    return count_members(classified.where("cohort IS NOT NULL"))
+
+
+def _update_directory(draft: Draft, members: StoredTable, changed: DataFrame) -> DataFrame:
+    """Keep every organisation on file, and whoever else is linked to; return those that exist.
+
+    An id that leads nowhere stays on file without a record, so that it is looked up only once.
+    """
+    known = _stored(draft, DIRECTORY)
+    fresh = changed.join(known.selectExpr("id", "true AS is_known"), "id", "left")
+    fresh = fresh.where(~membership.is_person() | F.col("is_known")).select(known.columns)
+    draft.write(DIRECTORY, known.join(changed, "id", "left_anti").unionByName(fresh))
+
+    def add_missing(linked: DataFrame) -> None:
+        known = draft.read(DIRECTORY)
+        missing = shared(linked.toDF("id").dropna().distinct().join(known, "id", "left_anti"))
+        found = missing.join(_look_up(draft, members, missing), "id", "left")
+        draft.write(DIRECTORY, known.unionByName(found.select(known.columns)))
+
+    add_missing(draft.read(MEMBER_COUNTS).select(F.explode(F.array(*LINKS))))
+    add_missing(draft.read(DIRECTORY).select("partner_up_id"))
+    return draft.read(DIRECTORY).where(f"NOT {IS_DELETE}")

@@ -29,13 +29,17 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
+def rows_in(files):
+    """The number of rows in some Parquet files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def run_sql(data_dir, query):
     """The result of a DuckDB query over the tables in a folder, as an Arrow table."""
-    with duckdb.connect() as database:
-        for table in SOURCE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+    with duckdb.connect(config={"threads": 1}) as database:
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(query))
 
 
@@ -55,12 +59,13 @@ def _bag(table):
     )
 
 
-def assert_matches_sql(result, data_dir, query):
+def assert_matches_sql(result, data_dir, query, may_be_empty=False):
     """The result has the query's column names, types and rows, in any row order."""
     actual, expected = result.toArrow(), run_sql(data_dir, query)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert _bag(actual) == _bag(expected)
+    assert may_be_empty or len(expected), "two empty results prove nothing"
 
 
 def rows_of(result, *columns):

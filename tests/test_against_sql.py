@@ -9,26 +9,6 @@ from tests.tables import assert_matches_sql, sql_of
 
 EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
 
-# Between them, these jobs use every salted join and sliced window.
-SKEW_SENSITIVE_JOBS = [
-    "bonus_without_recruiter",
-    "branch_at_line_change",
-    "duplicate_person_clusters",
-    "hierarchy_rollup",
-    "load_source_tables",
-    "member_organisations",
-    "merge_ledger_changes",
-    "namesake_organisations",
-    "overlapping_paid_lines",
-    "partner_history",
-    "payment_matching",
-    "repeat_recruit_bonuses",
-    "rule_version_comparison",
-    "similar_member_pairs",
-    "stream_branch_moves",
-    "stream_payment_matches",
-]
-
 # Jobs that promise a row, or that loop or write, even when there is nothing to work on.
 EMPTY_SENSITIVE_JOBS = [
     "branch_headcount",
@@ -36,8 +16,14 @@ EMPTY_SENSITIVE_JOBS = [
     "export_results",
     "ledger_rollup",
     "load_source_tables",
+    "organisation_ancestors",
+    "remittance_advices",
     "remittance_statement",
+    "scenario_run",
+    "statement_after_cutoff",
     "statement_backfill",
+    "stream_payment_matches",
+    "stream_statement",
     "unknown_branch_bucket",
 ]
 
@@ -45,14 +31,14 @@ MAIN_JOBS = ["remittance_statement", "member_ledger", "settlement_delta", "payme
 
 CASES = [
     *((name, "odd_dir", "spark") for name in EXACT_JOBS),
-    *((name, "odd_dir", "spark_without_broadcasts") for name in SKEW_SENSITIVE_JOBS),
+    *((name, "odd_dir", "spark_without_broadcasts") for name in EXACT_JOBS),
     *((name, "empty_dir", "spark") for name in EMPTY_SENSITIVE_JOBS),
     *((name, "medium_dir", "spark") for name in MAIN_JOBS),
 ]
 
 
-def compare(name, data_dir, spark):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]))
+def compare(name, data_dir, spark, may_be_empty):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]), may_be_empty)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +48,8 @@ def comparisons(request):
     pool, started = ThreadPoolExecutor(max_workers=6), {}
     for item in selected:
         name, *fixtures = case = item.callspec.params["case"]
-        started[case] = pool.submit(compare, name, *map(request.getfixturevalue, fixtures))
+        inputs = map(request.getfixturevalue, fixtures)
+        started[case] = pool.submit(compare, name, *inputs, may_be_empty="empty_dir" in fixtures)
     yield started
     pool.shutdown(cancel_futures=True)
 

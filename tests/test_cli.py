@@ -28,5 +28,5 @@ def test_a_result_is_shown_or_written(spark, association_dir, tmp_path, capsys):
 
 
 def test_a_missing_april_run_is_reported_plainly(spark, association_dir, tmp_path):
-    with pytest.raises(SystemExit, match="No finished statement/year=2019/period=APR"):
+    with pytest.raises(SystemExit, match="No finished advance/statement/year=2019/period=APR"):
         main(["settlement_delta", association_dir, "--store-dir", str(tmp_path)])

@@ -8,11 +8,11 @@ import pytest
 
 from duesbook import Period
 from duesbook.operators.statement import FIGURES
-from duesbook.plans import payouts, payouts_sql
+from duesbook.plans import advices, payouts, payouts_sql
 from duesbook.sources import schemas
 from duesbook.sources.store import Draft, MissingResult, ResultStore
 from tests import association
-from tests.association import DECEMBER_STATEMENT, figures, line
+from tests.association import DECEMBER_STATEMENT, euros, figures, line
 from tests.tables import add_file, assert_matches_sql, by_key, rows_of, write_tables
 
 APRIL, DECEMBER = Period.of(2019, "APR"), Period.of(2019, "DEC")
@@ -39,11 +39,14 @@ def test_december_settles_against_april_as_it_was_stored(spark, tmp_path, store_
 
     # An undated line would move member 113 into April if that were worked out again.
     add_file(data_dir, "membership_lines", [line(90, 113, "2019-03-01", "2019-12-31")])
+    assert rows_of(payouts.remittance_statement(spark, data_dir, 2019, "APR", store_dir)) != april
     delta = payouts.settlement_delta(spark, data_dir, store_dir=store_dir)
     payout = by_key(delta, "org_id", *FIGURES)
     assert payout[70] == figures(0, "0.0", 1, "5.0", "5.0")
     assert payout[None] == figures(0, "0.0", 0, "25.0", "5.0")
-    assert rows_of(payouts.StoredRun(ResultStore(spark, store_dir), APRIL).statement) == april
+    advance = payouts.StoredRun(ResultStore(spark, store_dir), APRIL, advance=True)
+    assert rows_of(advance.statement) == april
+    assert rows_of(advance.calendar, "run_day") == [(date(2019, 5, 22),)]
 
 
 def test_settlement_stops_without_a_stored_april_run(spark, association_dir, store_dir):
@@ -62,42 +65,76 @@ def test_april_knows_the_lines_entered_until_the_end_of_its_run_day(spark, tmp_p
     assert (recruited[12], recruited[70]) == (1, 0)
 
 
-def test_export_is_readable_as_plain_csv_and_replaces_one_period(spark, association_dir, store_dir):
-    payouts.export_results(spark, association_dir, store_dir=store_dir)
-    before = ResultStore(spark, store_dir)
-    assert payouts.export_results(spark, association_dir, 2019, "APR", store_dir).count() == 9
-    after = ResultStore(spark, store_dir)
-    assert after.folders(payouts.LEDGER_CSV, APRIL) != before.folders(payouts.LEDGER_CSV, APRIL)
-    assert after.read_periods(payouts.EXPORTED_LEDGER, [APRIL, DECEMBER]).count() == 9 + 11
-
-    (folder,) = after.folders(payouts.STATEMENT_CSV, DECEMBER)
-    assert [folder] == before.folders(payouts.STATEMENT_CSV, DECEMBER)
+def csv_rows(folder, columns):
+    """The rows of a folder's files in the order of their names, as another tool would read them."""
     printed = []
     for file in sorted(Path(folder).glob("*.csv")):
         header, *rows = csv.reader(file.read_text(encoding="utf-8").splitlines())
-        assert header == schemas.STATEMENT.names
+        assert header == columns
         printed += rows
+    return printed
+
+
+def test_a_repeated_export_has_each_row_once_for_any_reader(spark, association_dir, store_dir):
+    payouts.export_results(spark, association_dir, store_dir=store_dir)
+    december = set(Path(store_dir).glob("export/*/year=2019/period=DEC/*"))
+    assert payouts.export_results(spark, association_dir, 2019, "APR", store_dir).count() == 9
+    assert set(Path(store_dir).glob("export/*/year=2019/period=DEC/*")) == december
+    assert spark.read.parquet(f"{store_dir}/export/ledger").count() == 9 + 11
+    assert spark.read.csv(f"{store_dir}/export/ledger_csv", header=True).count() == 9 + 11
+    assert len(list(Path(store_dir).glob("_earlier/*/export/*/year=2019/period=APR"))) == 4
+
+    folder = f"{store_dir}/export/statement_csv/year=2019/period=DEC"
     expected = [["" if cell is None else str(cell) for cell in row] for row in DECEMBER_STATEMENT]
-    assert printed == expected
+    assert csv_rows(folder, schemas.STATEMENT.names) == expected
+
+
+def test_each_organisation_gets_its_own_advice_and_none_goes_stale(spark, tmp_path, store_dir):
+    folder = Path(store_dir, "export/advices/year=2019/period=DEC")
+    for edits, advised in [({}, [10, 11, 12, 70, 71]), ({12: {"active": False}}, [10, 11, 70, 71])]:
+        data_dir = write_tables(tmp_path / f"data{len(edits)}", **association.tables(edits))
+        lines = advices.remittance_advices(spark, data_dir, store_dir=store_dir)
+        assert sorted(int(own.name[-2:]) for own in folder.glob("organisation=*")) == advised
+    assert sum(amount for [amount] in rows_of(lines, "amount")) == euros("31.5")
+    assert [row[2:] for row in csv_rows(folder / "organisation=70", lines.columns)] == [
+        ["1", "recruiter", "113", "new", "", "5.0"],
+        ["2", "umbrella", "101", "new", "", "2.5"],
+        ["3", "umbrella", "104", "renewal", "", "2.5"],
+        ["4", "umbrella", "105", "renewal", "", "2.5"],
+    ]
 
 
-def test_a_stopped_backfill_resumes_with_the_unfinished_periods(
-    spark, association_dir, store_dir, monkeypatch
+def test_a_backfill_resumes_after_a_stop_and_starts_over_on_new_input(
+    spark, tmp_path, store_dir, monkeypatch
 ):
-    write_periods, passes = Draft.write_periods, []
+    data_dir = write_tables(tmp_path / "data", **association.tables())
+    write_runs, build_statements, steps = Draft.write_runs, payouts.build_statements, []
 
-    def stop_after_writing_the_second_pass(draft, table, rows, periods):
-        write_periods(draft, table, rows, periods)
-        passes.append([str(period) for period in periods])
-        if len(passes) == 2:
+    def stop_once_after_writing_the_second_year(draft, table, rows, periods):
+        write_runs(draft, table, rows, periods)
+        steps.append(periods[0].year)
+        if len(steps) == 3:
             raise InterruptedError
 
-    monkeypatch.setattr(Draft, "write_periods", stop_after_writing_the_second_pass)
+    def noted_pass(*arguments):
+        steps.append("pass")
+        return build_statements(*arguments)
+
+    def check_backfill():
+        backfill = payouts.statement_backfill(spark, data_dir, store_dir)
+        assert_matches_sql(backfill, data_dir, payouts_sql.STATEMENT_BACKFILL)
+
+    monkeypatch.setattr(Draft, "write_runs", stop_once_after_writing_the_second_year)
+    monkeypatch.setattr(payouts, "build_statements", noted_pass)
     with pytest.raises(InterruptedError):
-        payouts.statement_backfill(spark, association_dir, store_dir, periods_per_pass=3)
-    resumed = payouts.statement_backfill(spark, association_dir, store_dir, periods_per_pass=3)
-    assert passes == [["2018-APR", "2018-DEC", "2019-APR"], ["2019-DEC"], ["2019-DEC"]]
-    assert_matches_sql(resumed, association_dir, payouts_sql.STATEMENT_BACKFILL)
+        check_backfill()
+    check_backfill()
+    check_backfill()
+    assert steps == ["pass", 2018, 2019, 2019]
+
+    add_file(data_dir, "membership_lines", [line(90, 101, "2018-03-01", "2018-12-31")])
+    check_backfill()
+    assert steps[4:] == ["pass", 2018, 2019]
 
 
 def test_a_backfill_copes_with_mistyped_and_placeholder_years(spark, tmp_path):

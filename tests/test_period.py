@@ -35,6 +35,13 @@ def test_a_bound_moves_to_a_date_or_by_months():
         moved.with_bounds(year=1)
 
 
+def test_all_bounds_follow_from_the_first_and_last_day():
+    shifted = Period.spanning(date(2018, 7, 1), date(2019, 6, 30), "APR")
+    assert (shifted.new_from, shifted.new_to) == (date(2018, 7, 1), date(2018, 10, 30))
+    assert (shifted.tenure_cutoff, shifted.renewal_cutoff) == (date(2018, 1, 1), date(2019, 2, 28))
+    assert Period.of(2018, "APR").with_bounds(year_start=6, year_end=date(2019, 6, 30)) == shifted
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from duesbook import Period, Run, read_snapshot
+from duesbook.models.lapse import member_profiles
 from duesbook.operators.ledger import ledger_groups
+from duesbook.operators.statement import build_statement
 from duesbook.plans import audits, members, quality, retention, variants
 
 
@@ -31,6 +33,12 @@ def test_any_number_of_runs_share_one_scan_of_the_lines(spark, small_dir, plan_o
     assert "member_price" not in scan and "create_date" not in scan
 
 
+def test_a_statement_and_the_lapse_profiles_each_scan_the_lines_once(spark, small_dir, plan_of):
+    snapshot = read_snapshot(spark, small_dir)
+    for rows in (build_statement(snapshot, Period.of(2019)), member_profiles(snapshot, 2018)):
+        assert len(scans(plan_of(rows), "membership_lines")) == 1
+
+
 def test_period_bounds_reach_the_scan(spark, small_dir, plan_of):
     (scan,) = scans(plan_of(members.renewal_candidates(spark, small_dir)), "membership_lines")
     assert "LessThanOrEqual(date_from,2019-08-31)" in scan

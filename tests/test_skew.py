@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from duesbook.operators.skew import broadcast_codes, skew_join
+from duesbook.operators.skew import HotKeys, broadcast_codes, skew_join
 from duesbook.operators.timeline import along_timeline, following, last_known, previous, running_sum
 from tests.tables import by_key, rows_of
 
@@ -42,6 +42,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(session, facts, lookup):
     assert max(tasks.values()) < 2000 / 3
 
 
+def test_only_keys_beyond_a_partitions_share_get_lanes_by_their_weight(session):
+    assert not HotKeys(session.range(6000).selectExpr("id % 10 AS key"), ["key"])
+    skewed = session.range(1000).selectExpr("if(id < 600, -1, if(id < 800, -2, id)) AS key")
+    lanes = dict(rows_of(skewed, "key", HotKeys(skewed, ["key"]).lanes(["key"])))
+    assert (lanes.pop(-1), lanes.pop(-2), set(lanes.values())) == (32, 8, {1})
+
+
 def test_a_table_of_codes_is_broadcast_only_while_it_is_short(facts, lookup, monkeypatch, capsys):
     for limit, expected in [(450, "BroadcastHashJoin"), (449, "SortMergeJoin")]:
         monkeypatch.setattr("duesbook.operators.skew.MAX_CODES", limit)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from duesbook import Period
 from duesbook.sources.schemas import LONG, TEXT, schema_of
 from duesbook.sources.scratch import materialize, scratch_folder
 from duesbook.sources.store import Draft, MissingResult, ResultStore, StoredTable
+from duesbook.sources.tables import read_table
 from tests.tables import by_key, rows_of
 
 NUMBERS = StoredTable("numbers", schema_of(id=LONG))
@@ -27,7 +29,7 @@ def test_a_rewrite_replaces_only_its_own_period(spark, open_store):
     for period, number in [(APRIL, 1), (DECEMBER, 2), (DECEMBER, 3)]:
         with open_store().publish() as draft:
             draft.write(NUMBERS, spark.range(number, number + 1), period)
-    stored = open_store().read_periods(NUMBERS, [APRIL, DECEMBER])
+    stored = open_store().read_runs(NUMBERS, [APRIL, DECEMBER])
     assert sorted(rows_of(stored)) == [(2019, "APR", 1), (2019, "DEC", 3)]
 
 
@@ -35,8 +37,8 @@ def test_a_period_without_rows_replaces_one_that_had_some(spark, open_store):
     for name in ("DEC", "APR"):
         rows = spark.range(1).selectExpr("2019 AS year", f"'{name}' AS period", "id")
         with open_store().publish() as draft:
-            draft.write_periods(NUMBERS, rows, [APRIL, DECEMBER])
-    assert rows_of(open_store().read_periods(NUMBERS, [APRIL, DECEMBER])) == [(2019, "APR", 0)]
+            draft.write_runs(NUMBERS, rows, [APRIL, DECEMBER])
+    assert rows_of(open_store().read_runs(NUMBERS, [APRIL, DECEMBER])) == [(2019, "APR", 0)]
 
 
 def test_a_stop_while_writing_leaves_the_earlier_result(spark, open_store):
@@ -68,9 +70,24 @@ def test_appended_parts_are_merged_and_stay_few(spark, open_store, monkeypatch):
             added = draft.append(TALLY, spark.range(size).withColumn("seen", F.lit(1)))
         assert added.count() == size
     assert by_key(open_store().read(TALLY), "id", "seen") == {0: 4, 1: 3, 2: 2, 3: 1}
+    oldest, *younger = open_store().folders(TALLY)
+    assert "version=00000003" in oldest and len(younger) == 2
+    with open_store().publish() as draft:
+        draft.append(TALLY, added)
     assert len(open_store().folders(TALLY)) == 2
 
 
+def test_a_reader_of_some_buckets_opens_no_others(spark, open_store):
+    table = replace(TALLY, bucket="int(id % 10)")
+    for size in (30, 3):
+        with open_store().publish() as draft:
+            draft.append(table, spark.range(size).withColumn("seen", F.lit(1)))
+    some = open_store().read_buckets(table, {2, 7})
+    assert sorted(key for key, _ in rows_of(some)) == [2, 2, 7, 12, 17, 22, 27]
+    assert len(some.inputFiles()) == 3
+    assert open_store().read_buckets(table, {11}).isEmpty()
+
+
 def test_csv_keeps_awkward_text(spark, open_store):
     # Made-up text that CSV readers tend to get wrong.
     texts = [None, "", " ", " a ", '"', '""', "a\\", '\\"', "a,b", "#a", "\\N", "null", "é"]
@@ -86,7 +103,10 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
+def test_a_cluster_must_name_its_checkpoint_folder_however_small_its_tables(association_dir):
     context = SimpleNamespace(master="yarn", applicationId="a", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+        read_table(cluster, association_dir, "partners")

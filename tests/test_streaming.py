@@ -3,6 +3,7 @@
 import os
 import time
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,16 @@ from duesbook.catalog import JOBS
 from duesbook.sources.store import Draft, MissingResult, ResultStore
 from duesbook.streaming.runner import STATE_SETTINGS, stream_store
 from tests import association, odd_rows
-from tests.tables import add_file, assert_matches_sql, rows_of, sql_of
+from tests.association import euros, line
+from tests.tables import (
+    add_file,
+    assert_matches_sql,
+    by_key,
+    rows_in,
+    rows_of,
+    sql_of,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_statement": ["partner_changes", "line_changes"],
@@ -82,6 +92,34 @@ def test_the_statement_exists_before_any_edit_arrives(spark, tmp_path):
     assert rows_of(JOBS["stream_statement"](spark, str(tmp_path))) == association.DECEMBER_STATEMENT
 
 
+def test_one_edit_neither_reads_the_source_tables_nor_rewrites_the_members(spark, tmp_path):
+    data_dir, store_dir = write_tables(tmp_path / "in", **association.tables()), tmp_path / "store"
+    JOBS["stream_statement"](spark, data_dir, store_dir=str(store_dir))
+    earlier_files = set(store_dir.rglob("bucket=*/*.parquet"))
+    for table in ("partners", "membership_lines"):
+        Path(data_dir, f"{table}.parquet", "unreadable.parquet").write_text("made-up damage")
+
+    edit = {"change_id": 1, "changed_at": datetime(2020, 2, 1), "op": "insert"}
+    add_file(data_dir, "line_changes", [line(90, 115, "2019-01-01", "2019-12-31", **edit)])
+    statement = JOBS["stream_statement"](spark, data_dir, store_dir=str(store_dir))
+    assert by_key(statement, "org_id", "members")[10] == 3
+    assert rows_in(set(store_dir.rglob("bucket=*/*.parquet")) - earlier_files) == 2
+
+
+def test_one_payment_neither_reads_distant_history_nor_rewrites_any(spark, tmp_path):
+    bills = [{"id": year, "create_date": datetime(year, 3, 1)} for year in (2018, 2019)]
+    data_dir, store_dir = write_tables(tmp_path / "in", membership_lines=bills), tmp_path / "store"
+    JOBS["stream_payment_matches"](spark, data_dir, store_dir=str(store_dir))
+    earlier_files = set(store_dir.rglob("*.parquet"))
+    Path(min(store_dir.rglob("bucket=*")), "unreadable.parquet").write_text("made-up damage")
+
+    payment = {"id": 1, "line_id": 2019, "credit": euros("5"), "create_date": datetime(2019, 4, 15)}
+    add_file(data_dir, "move_lines", [payment])
+    matches = JOBS["stream_payment_matches"](spark, data_dir, store_dir=str(store_dir))
+    assert by_key(matches, "line_id", "payments", "overdue") == {2018: (0, True), 2019: (1, False)}
+    assert rows_in(set(store_dir.rglob("part-*.parquet")) - earlier_files) == 2
+
+
 def test_a_store_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
     with stream_store(spark, str(tmp_path), "stream_daily_payments").publish(batch_id=3):
         pass

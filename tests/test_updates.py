@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from duesbook import Period
-from duesbook.plans import books, rules_sql, updates, updates_sql, variants, variants_sql
+from duesbook.plans import books, payouts, rules_sql, updates, updates_sql, variants, variants_sql
 from duesbook.sources.store import ResultStore
 from tests import association, odd_rows
 from tests.association import line
-from tests.tables import add_file, assert_matches_sql, by_key, write_tables
+from tests.tables import add_file, assert_matches_sql, by_key, rows_in, write_tables
 
 
 def test_partner_changes_may_come_in_any_batches_and_twice(spark, odd_dir, tmp_path):
@@ -20,15 +20,46 @@ def test_partner_changes_may_come_in_any_batches_and_twice(spark, odd_dir, tmp_p
     assert_matches_sql(merged, odd_dir, updates_sql.MERGE_PARTNER_CHANGES)
 
 
+def applied(rows, changes):
+    """A table after its changes, played one by one."""
+    current = {row["id"]: row for row in rows}
+    for change in sorted(changes, key=lambda change: (change["changed_at"], change["change_id"])):
+        current[change["id"]] = change
+    return [row for row in current.values() if row.get("op") != "delete"]
+
+
 def test_merging_gives_the_new_ledger_and_merging_again_alters_nothing(spark, odd_dir, tmp_path):
     assert not updates.merge_ledger_changes(spark, odd_dir, store_dir=str(tmp_path)).isEmpty()
     assert updates.merge_ledger_changes(spark, odd_dir, store_dir=str(tmp_path)).isEmpty()
-    new_ledger = rules_sql.ledger(
-        partners=rules_sql.after_changes("partners", "partner_changes"),
-        lines=rules_sql.after_changes("membership_lines", "line_changes"),
+    tables = odd_rows.tables()
+    edited_dir = write_tables(
+        tmp_path / "edited",
+        partners=applied(tables["partners"], tables["partner_changes"]),
+        membership_lines=applied(tables["membership_lines"], tables["line_changes"]),
+        products=tables["products"],
     )
-    stored = ResultStore(spark, str(tmp_path)).read(updates.CURRENT_LEDGER, Period.of(2019))
-    assert_matches_sql(stored, odd_dir, f"FROM {new_ledger}")
+    stored = payouts.current_ledger(ResultStore(spark, str(tmp_path)), Period.of(2019))
+    assert_matches_sql(stored, edited_dir, f"FROM {rules_sql.LEDGER}")
+
+
+def test_only_the_last_change_counts_and_only_changed_rows_are_written(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **association.tables())
+    store_dir = tmp_path / "store"
+    payouts.member_ledger(spark, data_dir, store_dir=str(store_dir))
+    earlier_files = set(store_dir.rglob("*.parquet"))
+    edit = {"changed_at": datetime(2020, 2, 1), "op": "update"}
+    changes = [
+        line(90, 114, "2019-01-01", "2019-12-31", change_id=1, **edit),
+        {"id": 90, "change_id": 2, **edit},
+        line(91, 115, "2019-01-01", "2019-12-31", change_id=3, **edit),
+    ]
+    add_file(data_dir, "line_changes", changes)
+    merged = updates.merge_ledger_changes(spark, data_dir, store_dir=str(store_dir))
+    assert by_key(merged, "member_id", "action") == {115: "insert"}
+    assert rows_in(set(store_dir.rglob("*.parquet")) - earlier_files) == 1
+
+    payouts.member_ledger(spark, data_dir, store_dir=str(store_dir))
+    assert payouts.current_ledger(ResultStore(spark, str(store_dir)), Period.of(2019)).count() == 11
 
 
 def test_a_line_that_moves_on_leaves_the_ledger_row_of_its_interim_owner(spark, tmp_path):
@@ -56,6 +87,6 @@ def test_every_book_entry_is_matched_or_set_aside(spark, odd_dir, tmp_path):
 def test_the_partners_of_listed_products_are_stored_per_period(spark, odd_dir, tmp_path):
     variants.lines_by_product_list(spark, odd_dir, store_dir=str(tmp_path))
     periods = [Period.of(2019, "APR"), Period.of(2019, "DEC")]
-    stored = ResultStore(spark, str(tmp_path)).read_periods(variants.LISTED_PARTNERS, periods)
+    stored = ResultStore(spark, str(tmp_path)).read_runs(variants.LISTED_PARTNERS, periods)
     expected = f"SELECT DISTINCT period, partner FROM ({variants_sql.LINES_BY_PRODUCT_LIST})"
     assert_matches_sql(stored.drop("year"), odd_dir, expected)
