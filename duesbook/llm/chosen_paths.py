@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesbook.llm.frames import screen
 from duesbook.llm.shingles import TOKENS
 from duesbook.operators.skew import HotKeys, skew_join
 from duesbook.sources.scratch import materialize
@@ -76,13 +77,16 @@ def leaves(sets: DataFrame, forest: Forest, leaf_size: int, seed: int) -> DataFr
             .drop("parent_size")
         )
         hot = HotKeys(shared, ["node"], weight="size")
+        accompanied, _ = screen(children.drop("size"), shared, "node")
         members = materialize(
-            skew_join(children.drop("size"), shared, ["node"], "inner", spread_by=["id"], hot=hot)
+            skew_join(accompanied, shared, ["node"], "inner", spread_by=["id"], hot=hot)
         )
         found.append(members.where("is_leaf").select("id", "size", "least_id"))
         if shared.where("NOT is_leaf").isEmpty():
             return reduce(DataFrame.unionByName, found)
-        nodes = members.where("NOT is_leaf").select("id", "node", "size").join(signatures, "id")
+        growing = members.where("NOT is_leaf").select("id", "node", "size")
+        likely, _ = screen(signatures, growing, "id")
+        nodes = growing.join(likely, "id")
 
 
 def _branch(nodes: DataFrame, forest: Forest) -> DataFrame:

@@ -11,6 +11,10 @@ from duesbook.operators.skew import lane_count
 
 RANDOM_SPAN = 2**62
 
+# A Bloom filter has one 64-bit word for this many keys, up to a size that is safe to broadcast.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def carried(rows: DataFrame, *replaced: str) -> Column:
     """The caller's columns in one struct, ``row``, so that no working column can clash with them.
@@ -26,6 +30,23 @@ def random_position(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 2)
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those whose ``key`` may be in a stored table and the rest.
+
+    This is a Bloom filter to put before an exact join: it passes every wanted row, and about one in
+    a hundred others. That share grows once there are more keys than the largest filter is for.
+    The exact join must not be a semi or anti join, which Spark would move in front of the filter.
+    """
+    words = min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(xxhash64({key}), {words}) AS word")
+    bits = " | ".join(f"shiftleft(1L, pmod(hash({key}, {bit}), 64))" for bit in range(3))
+    bloom = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
+    passes = F.expr(f"bits = (bits | {bits})")
+    passed, others = probed.where(passes), probed.where(F.isnull("bits") | ~passes)
+    return passed.select(rows.columns), others.select(rows.columns)
+
+
 def with_total_before(
     rows: DataFrame,
     group: Sequence[str],

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook.llm.chosen_paths import Forest, leaves
-from duesbook.llm.frames import carried
+from duesbook.llm.frames import carried, screen
 from duesbook.llm.shingles import SKETCH_SCHEMA, linked_groups, shingle_sets, sketch
 from duesbook.llm.texts import over_texts
 from duesbook.operators.graph import connected_components
@@ -147,9 +147,9 @@ def _links(found: DataFrame, sets: DataFrame, rows: DataFrame, similarity: Simil
         .agg(F.sum("size").alias("company"))
         .join(sets.selectExpr(*_TEXT_KEY, load), "id")
     )
-    texts = materialize(
-        rows.join(members, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY).select("id", "text")
-    )
+    likely, _ = screen(rows, members, "id")
+    wanted = likely.join(members.select(*_TEXT_KEY).distinct(), _TEXT_KEY)
+    texts = materialize(wanted.dropDuplicates(_TEXT_KEY).select("id", "text"))
     # The member that was in the largest leaves most often is the nearest to the family's middle.
     crowds = materialize(
         members.groupBy("family")
