@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from duesbook.llm.arrays import offsets_of
 from duesbook.llm.frames import carried
-from duesbook.operators.skew import lane_count
+from duesbook.operators.skew import lane_count, shuffle_partitions
 from duesbook.sources.scratch import scratch_folder
 
 _CHUNK_ROWS = 1 << 20
@@ -60,7 +60,7 @@ def shuffle_table(spark: SparkSession, path: str, shards: int, seed: int = 0) ->
     part_sizes = np.diff(shard_sizes[:, None] * np.arange(parts + 1) // parts).ravel()
     sizes = spark.sparkContext.broadcast((first_chunks, chunk_sizes, part_sizes))
 
-    @F.arrow_udf("part long, lot long")
+    @F.arrow_udf("part int, lot long")
     def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         first_chunk, *margins = sizes.value
         dealt_chunk, dealt = None, None
@@ -72,7 +72,7 @@ def shuffle_table(spark: SparkSession, path: str, shards: int, seed: int = 0) ->
                 if current != dealt_chunk:
                     dealt_chunk, dealt = current, deal_chunk(*margins, current, seed)
                 found[:, chunk == current] = dealt[:, place[chunk == current]]
-            yield pa.StructArray.from_arrays(list(found), ["part", "lot"])
+            yield pa.StructArray.from_arrays([found[0].astype(np.int32), found[1]], ["part", "lot"])
 
     shard = f"part DIV {parts}"
     shard_size = f"({total // shards}L + int({shard} < {total % shards}))"
@@ -80,6 +80,7 @@ def shuffle_table(spark: SparkSession, path: str, shards: int, seed: int = 0) ->
     return (
         rows.select("row", deal("file", "index").alias("dealt"))
         .select("row", "dealt.*")
+        .repartitionById(shuffle_partitions(rows), "part")
         .withColumn("place", place_in_part)
         .selectExpr(
             "row.*",
