@@ -27,6 +27,7 @@ _KINDS = (
 )
 _WORD_BUCKETS, _SHAPES, _LENGTHS, _GAPS = 1024, 32 * 5, 8, 8
 _TERMS = _WORD_BUCKETS + _SHAPES + _LENGTHS + _GAPS
+_PACKED_TERM = np.float16
 
 # A block of cosines has at most this many cells.
 _BLOCK_CELLS = 1 << 20
@@ -79,7 +80,7 @@ def fit_quality(
 
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their ids. It
-            bounds what is collected (5 kB each) and broadcast (8 bytes per dimension each).
+            bounds what is collected (2.4 kB each) and broadcast (8 bytes per dimension each).
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = (
@@ -97,15 +98,16 @@ def fit_quality(
         .groupBy("id", "label")
         .agg(F.max("terms").alias("terms"))
         .toArrow()
-        .sort_by("id")
     )
-    data, _ = unpack_bytes(examples["terms"].combine_chunks())
-    terms = data.view(np.float32).reshape(-1, _TERMS).astype(np.float64)
-    centre = terms.sum(axis=0) / max(len(terms), 1)
+    order = np.argsort(examples["id"].to_numpy())
+    terms = np.empty((len(order), _TERMS), np.float32)
+    for row, place in enumerate(order):
+        terms[row] = np.frombuffer(examples["terms"][place].as_py(), _PACKED_TERM)
+    centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
     terms -= centre
-    spreads, axes = np.linalg.eigh(terms.T @ terms)
-    axes = axes[:, spreads > _ROUNDING][:, -dimensions:].copy()
-    return QualityModel(centre, axes, _unit(terms @ axes), examples["label"].to_numpy())
+    axes = _main_axes(terms, dimensions)
+    vectors = _unit((terms @ axes).astype(np.float64))
+    return QualityModel(centre, axes, vectors, examples["label"].to_numpy()[order])
 
 
 def quality_score(
@@ -146,7 +148,16 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
 
 
 def _packed_terms(texts: pa.Array) -> pa.Array:
-    return pack_rows(term_vectors(texts).astype(np.float32))
+    return pack_rows(term_vectors(texts).astype(_PACKED_TERM))
+
+
+def _main_axes(terms: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors, by subspace iteration from a fixed random start."""
+    basis = np.random.default_rng(0).standard_normal((_TERMS, 2 * dimensions), np.float32)
+    for _ in range(4):
+        basis, _ = np.linalg.qr(terms.T @ (terms @ basis))
+    _, strengths, turns = np.linalg.svd(terms @ basis, full_matrices=False)
+    return basis @ turns[strengths > 1e-3][:dimensions].T
 
 
 def _shapes_and_lengths(words: Words) -> tuple[np.ndarray, np.ndarray]:
