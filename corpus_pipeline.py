@@ -7,27 +7,25 @@ the last return the columns of their input. An empty input gives an empty result
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duesbook.llm import jobs
 from duesbook.llm.encoding import encode_pieces
-from duesbook.llm.frames import carried
-from duesbook.llm.mixing import mix_sources, word_count
+from duesbook.llm.mixing import mix_whole_texts
 from duesbook.llm.near_duplicates import drop_near_duplicates
 from duesbook.llm.packing import pack_pieces
 from duesbook.llm.quality import fit_quality, quality_score
-from duesbook.operators.skew import HotKeys, skew_join
 from duesbook.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, fitted to the table ``labels``, rejects.
+    """Drop what the quality classifier, fitted to the folder's labelled documents, rejects.
 
     Only the text decides, so repeated rows and null ids share the fate of their text. A null or
     blank text scores the mean label. Without usable labels every document stays.
     """
     labels = jobs.read_corpus(spark, sf_dir, "labels").where(~jobs.is_held_out())
-    return docs.where(quality_score(spark, fit_quality(docs, labels)) >= jobs.LEAST_QUALITY)
+    model = fit_quality(jobs.read_corpus(spark, sf_dir, "documents"), labels)
+    return docs.where(quality_score(spark, model) >= jobs.LEAST_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,21 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     nearest number of copies; equal rows are rounded alike. Null is a source of its own. Documents
     without words add nothing to a mix and go.
     """
-    key = F.xxhash64("doc_id", "source", F.isnull("source"), "text").alias("key")
-    sized = materialize(docs.select(key, "doc_id", "source", word_count("text").alias("size")))
-    taken = mix_sources(sized, jobs.source_targets(sized)).selectExpr("key", "length", "0 AS size")
-    copies = materialize(
-        taken.unionByName(sized.selectExpr("key", "0 AS length", "size"))
-        .groupBy("key")
-        .agg(F.expr("int(round(try_divide(sum(length), sum(size)))) AS copies"))
-        .where("copies > 0")
-    )
-    rows = docs.select(carried(docs), key, F.spark_partition_id().alias("origin"))
-    return (
-        skew_join(rows, copies, ["key"], "inner", spread_by=["origin"], hot=HotKeys(sized, ["key"]))
-        .selectExpr("row", "explode(sequence(1, copies))")
-        .select("row.*")
-    )
+    return mix_whole_texts(docs, jobs.source_targets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

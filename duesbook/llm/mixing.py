@@ -12,7 +12,7 @@ exactly once, and every source gets exactly the slots that its target needs.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +25,12 @@ PIECE_COLUMNS = ("slot", "offset", "epoch", "start", "length")
 
 # Points find their source by an equi-join on cells of this many points.
 _POINTS_PER_CELL = 64
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def source_key() -> Column:
@@ -137,6 +138,44 @@ def mix_sources(
     )
 
 
+def mix_whole_texts(
+    documents: DataFrame, targets_for: Callable[[DataFrame], DataFrame], seed: int = 0
+) -> DataFrame:
+    """Each row (``doc_id``, ``source``, ``text``) as often as a mix by words takes it.
+
+    The one document at which a source's target is reached is rounded to whole copies, and equal
+    rows are rounded alike. Texts without words go. All columns are kept, and no text is shuffled
+    unless the sources are too many to broadcast.
+
+    Args:
+        targets_for: gives the targets for a table with the ``source`` and ``size`` of each row.
+    """
+    rows = documents.where(F.col("text").rlike(_WORD)).select(
+        carried(documents), "source", "text", F.xxhash64("doc_id", "text").alias("key")
+    )
+    sized = materialize(rows.select("source", "key", word_count("text").alias("size")))
+    pieces = mix_sources(sized, targets_for(sized), ["key"], seed=seed)
+    position = random_position(seed, "key").alias("position")
+    # Along a source's shuffled order the copies only fall, so a few ranges per source say it all.
+    ranges = materialize(
+        pieces.selectExpr("source", "key", "0 AS size", "length")
+        .unionByName(sized, allowMissingColumns=True)
+        .groupBy(source_key(), position)
+        .agg(F.expr("int(round(sum(length) / sum(size))) AS copies"))
+        .where("copies > 0")
+        .groupBy("source_key", "copies")
+        .agg(F.expr("min(position) AS first"), F.expr("max(position) AS last"))
+    )
+    placed = rows.select("row", source_key(), position)
+    hot = HotKeys(sized.select(source_key()), ["source_key"])
+    return (
+        skew_join(placed, ranges, ["source_key"], "inner", spread_by=["position"], hot=hot)
+        .where("position BETWEEN first AND last")
+        .selectExpr("row", "explode(sequence(1, copies))")
+        .select("row.*")
+    )
+
+
 def golden_stride(slots: int) -> int:
     """A step near ``slots`` / phi that visits every point of the grid, as evenly as can be.
 
@@ -160,9 +199,11 @@ def _schedule(quotas: DataFrame, seed: int) -> DataFrame:
     point = f"bigint(pmod(cast(id AS decimal(19)) * {golden_stride(slots)} + {seed}, {slots}))"
     points = quotas.sparkSession.range(slots).selectExpr("id AS position", f"{point} AS point")
     cells = f"first_point DIV {_POINTS_PER_CELL}, (first_point + blocks - 1) DIV {_POINTS_PER_CELL}"
+    # The cells grow with the schedule, which Spark cannot tell from the size of the quotas.
+    spans = quotas.selectExpr("*", f"explode(sequence({cells})) AS cell").hint("merge")
     owned = (
         points.withColumn("cell", F.expr(f"point DIV {_POINTS_PER_CELL}"))
-        .join(quotas.selectExpr("*", f"explode(sequence({cells})) AS cell").hint("merge"), "cell")
+        .join(spans, "cell")
         .where("point >= first_point AND point < first_point + blocks")
         .select("source_key", "source_size", "position")
     )

@@ -86,17 +86,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. Only rows that may have to go are shuffled.
     """
     rows = _keyed(documents, id_column, text_column)
-    dropped = _label(rows, similarity).where("id <> component_id").select(*_TEXT_KEY).distinct()
+    key = F.xxhash64(*_TEXT_KEY).alias("key")
+    affected = materialize(
+        _label(rows, similarity)
+        .groupBy(*_TEXT_KEY, key)
+        .agg(F.expr("bool_or(id <> component_id) AS goes"), F.expr("count(*) AS repeats"))
+        .where("goes OR repeats > 1")
+    )
+    suspects, others = screen(rows.select("row", *_TEXT_KEY, key), affected, "key")
     copy = F.row_number().over(Window.partitionBy(*_TEXT_KEY).orderBy("id"))
-    return (
-        rows.select("row", *_TEXT_KEY, copy.alias("copy"))
+    cleared = (
+        suspects.withColumn("copy", copy)
         .where("copy = 1")
-        .join(dropped, _TEXT_KEY, "left_anti")
-        .select("row.*")
+        .join(affected, _TEXT_KEY, "left")
+        .where("goes IS NOT TRUE")
     )
+    return others.select("row.*").union(cleared.select("row.*"))
 
 
 def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
