@@ -2,6 +2,7 @@
 
 Spark counts the pieces per length, ``layouts`` turns that histogram into a plan by non-negative
 least squares, and each piece finds its place in the plan by its rank among those of its length.
+Sequences with the same layout have neighbouring ids, so shuffle them (``sharding``) for training.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.llm.frames import carried
-from duesbook.operators.skew import HotKeys, lane_count, skew_join
+from duesbook.operators.skew import lane_count, skew_join
 from duesbook.sources.scratch import materialize
 
 VERDICTS = ("allow", "block")
@@ -63,13 +63,9 @@ def judge_urls(
         .mapInArrow(_sweep, _FIT_SCHEMA)
     )
     longest = F.expr("max(struct(length(rule), depth, rule, verdict)) AS best")
-    winners = materialize(
-        fits.groupBy("host", "path")
-        .agg(longest, F.expr("count(*) AS uses"))
-        .select("host", "path", "best.rule", "best.verdict", "uses")
-    )
-    hot = HotKeys(winners, ["host", "path"], weight="uses")
-    return skew_join(rows, winners, ["host", "path"], spread_by=["origin"], hot=hot).select(
+    winners = fits.groupBy("host", "path").agg(longest)
+    winners = materialize(winners.select("host", "path", "best.rule", "best.verdict"))
+    return skew_join(rows, winners, ["host", "path"], spread_by=["origin"]).select(
         "row.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 

@@ -51,15 +51,15 @@ def write_archives(
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "binary(url) AS url", "binary(nvl(html, '')) AS payload"
     ).selectExpr("*", "length(payload) AS size", "unhex(sha1(payload)) AS sha1")
+    rows = rows.withColumn("key", F.when(F.col("size") >= min_revisit_bytes, F.col("sha1")))
     repeated = materialize(
-        rows.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("sha1")
+        rows.groupBy("key")
         .agg(F.expr("min(page_id) AS first_id"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    hot = HotKeys(repeated, ["sha1"], weight="copies")
+    hot = HotKeys(repeated, ["key"], weight="copies")
     typed = (
-        skew_join(rows, repeated, ["sha1"], spread_by=["page_id", "url"], hot=hot)
+        skew_join(rows, repeated, ["key"], spread_by=["page_id", "url"], hot=hot)
         .selectExpr("*", "if(first_id <=> page_id, NULL, first_id) AS original_id")
         .withColumn("payload", F.expr("if(original_id IS NULL, payload, NULL)"))
         .select("page_id", "url", "payload", "size", "sha1", "original_id")

@@ -79,14 +79,16 @@ def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Entry]:
     """Every sound record of an archive, plain or gzipped, and the gaps between them, in order.
 
     After a failed check the search goes on from the next byte, not from the length that the record
-    claims, so a cut or a wrong length costs no later record.
+    claims, so a cut or a wrong length costs no later record. What a sound gzip member holds is
+    salvaged in the same way, and has that member's offset and length.
     """
     offset, gap_start, fault = 0, 0, None
     while offset < len(archive):
         try:
             if archive.startswith(_GZIP_MAGIC, offset):
                 content, end = _inflate(archive, offset, max_member_bytes)
-                records = [r._replace(offset=offset, length=end - offset) for r in _all(content)]
+                inside = salvage(content, max_member_bytes=0)
+                records = (entry._replace(offset=offset, length=end - offset) for entry in inside)
             else:
                 records = [_record(archive, offset)]
                 end = offset + records[0].length
@@ -121,13 +123,6 @@ def _inflate(archive: bytes, offset: int, limit: int) -> tuple[bytes, int]:
     return b"".join(parts), offset - len(inflater.unused_data)
 
 
-def _all(content: bytes) -> Iterator[Entry]:
-    offset = 0
-    while offset < len(content):
-        yield (record := _record(content, offset))
-        offset += record.length
-
-
 def _record(data: bytes, offset: int) -> Entry:
     head = _HEAD.match(data, offset)
     if not head:

@@ -1,12 +1,40 @@
-"""The jobs whose result can be stated exactly agree with their SQL, on either kind of join."""
+"""The jobs agree with their SQL on either kind of join, and run on empty tables."""
 
 import pytest
 
+from duesbook.cli import main
 from duesbook.llm import jobs
+from duesbook.llm.__main__ import CORPUS_JOBS
+from tests.llm.corpus import frame
 from tests.tables import assert_matches_sql, sql_of
 
+TABLES = {
+    "documents": "doc_id long, text string, source string",
+    "labels": "doc_id long, quality int",
+    "embeddings": "vec_id long, embedding array<float>",
+    "pages": "page_id long, url string, html string",
+}
+
+
+@pytest.fixture(scope="module")
+def empty_corpus(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    for table, schema in TABLES.items():
+        frame(spark, [], schema).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
 
 @pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
 @pytest.mark.parametrize("job", [jobs.top_inner_products, jobs.url_verdicts, jobs.near_duplicates])
 def test_job_agrees_with_its_sql(request, medium_dir, job, session):
     assert_matches_sql(job(request.getfixturevalue(session), medium_dir), medium_dir, sql_of(job))
+
+
+@pytest.mark.parametrize("name", CORPUS_JOBS)
+def test_empty_tables_give_an_empty_result(spark, empty_corpus, name):
+    assert CORPUS_JOBS[name](spark, empty_corpus).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["token_counts", small_dir, "--output", f"{tmp_path}/out"], {"Corpus": CORPUS_JOBS})
+    assert spark.read.parquet(f"{tmp_path}/out").where("n_tokens > 0").count() == 200

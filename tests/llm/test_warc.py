@@ -60,10 +60,10 @@ def test_no_flipped_byte_yields_a_wrong_payload_or_costs_another_record(zipped):
 
 def test_noise_around_plain_and_gzipped_records():
     noise = random.Random(9).randbytes(5000) + b"\x1f\x8b\x08WARC/1.0\r\n" * 50
-    both = gzip_member(record(2, b"two", False) + record(3, b"three", False))
+    both = gzip_member(record(2, b"two", False) + noise + record(3, b"three", False))
     payloads, gaps = read(noise + record(1, b"one", False) + noise + both + noise)
     assert payloads == [b"one", b"two", b"three"]
-    assert [gap.payload for gap in gaps] == [noise] * 3
+    assert [gap.payload for gap in gaps] == [noise] * 4
 
 
 def test_a_member_that_inflates_too_far_is_quarantined():
