@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duesbook.operators.ledger import as_groups, build_ledgers
 from duesbook.operators.organisations import Directory

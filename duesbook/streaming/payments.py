@@ -157,14 +157,17 @@ def stream_payment_matches(
     Either of a line and its payment may arrive first; they are matched in the batch that brings the
     other. Both sides wait in the store, where a line with very many payments can be spread over
     tasks, which the keyed state of a stream-to-stream join would not allow. They are filed by date,
-    and a batch opens only the dates within a payment term of its own.
+    and a batch opens only the dates within a payment term of its own. That is also where it finds
+    the first copy of a redelivered entry, so the stream itself keeps no state.
     """
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(BILLS_AND_PAYMENTS, batch)
-        reached = BILLS_AND_PAYMENTS.buckets_of(arrived)
+        delivered = materialize(batch.distinct(), spark)
+        reached = BILLS_AND_PAYMENTS.buckets_of(delivered)
         in_reach = {bucket + step for bucket in reached for step in (-1, 0, 1)}
         earlier = store.read_buckets(BILLS_AND_PAYMENTS, in_reach)
+        unseen = delivered.join(earlier, ["is_bill", "id"], "left_anti")
+        arrived = draft.append(BILLS_AND_PAYMENTS, unseen)
         for_any_bill = _timely_payments(arrived, _bills(earlier.unionByName(arrived)))
         matched = for_any_bill.unionByName(_timely_payments(earlier, _bills(arrived)))
         rows = matched.unionByName(_bills(arrived), allowMissingColumns=True)
@@ -176,12 +179,12 @@ def stream_payment_matches(
         .selectExpr("true AS is_bill", "id", "id AS line_id", "create_date")
     )
     payments = (
-        _first_deliveries(stream_table(spark, data_dir, "move_lines", files_per_batch))
+        stream_table(spark, data_dir, "move_lines", files_per_batch)
         .where("credit > 0 AND line_id IS NOT NULL AND create_date IS NOT NULL")
         .selectExpr("false AS is_bill", "id", "line_id", "create_date", "credit")
     )
     store = stream_store(spark, store_dir, "stream_payment_matches")
     events = bills.unionByName(payments, allowMissingColumns=True)
-    catch_up(events, store, take_in, output_mode="update")
+    catch_up(events, store, take_in)
     lapsed = F.expr(f"billed_at + {PAYMENT_TERM}") < F.lit(as_of).cast("timestamp_ntz")
     return store.read(MATCHES).withColumn("overdue", (F.col("payments") == 0) & lapsed)

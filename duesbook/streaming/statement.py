@@ -22,7 +22,6 @@ from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.rules import Run
 from duesbook.sources import schemas
 from duesbook.sources.schemas import INT, LONG, TEXT, TIMESTAMP, schema_of
-from duesbook.sources.scratch import materialize
 from duesbook.sources.store import Draft, StoredTable, no_rows
 from duesbook.sources.tables import read_table, stream_table
 from duesbook.streaming.runner import FILES_PER_BATCH, catch_up, stream_store
