@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duesbook.operators.skew import HotKeys, lane_count, shared
+from duesbook.operators.skew import HotKeys, is_small, lane_count, shared
 from duesbook.sources.scratch import materialize
 
 
@@ -80,7 +80,7 @@ def along_timeline(events: DataFrame, key: str, order: Sequence[str], **scans: S
     plain = {name: scan.within(whole) for name, scan in scans.items()}
     events = shared(events)
     hot_keys = HotKeys(events, [key])
-    if not hot_keys:
+    if is_small(events) or not hot_keys:
         return events.withColumns(plain)
     hot = hot_keys.lanes([key]) > 1
     sliced = _scan_slices(events.where(hot), key, order, scans)

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from adaptive
     # execution unless the outliers are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A job is many small queries with much generated code in common, which is then compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds jars, and a class loader per session slows the code generator down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
