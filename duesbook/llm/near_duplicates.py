@@ -2,14 +2,15 @@
 
 1. Documents with equal sets are reduced to one, so exact copies cost nothing further.
 2. Chosen-path trees bring similar sets together in leaves (``chosen_paths``). Only ids move.
-3. Leaves with the same least id are merged to a family, since most trees find the same leaves.
-   The members of a family are compared exhaustively, on their full sets.
+3. Leaves with the same least id are merged to a family, since most trees find the same leaves, and
+   so are large families that mostly overlap. A family is compared exhaustively, on its full sets.
 4. Each comparison gives a spanning forest, never all pairs, and the forests are joined up.
 
 A family that is too large for one task is cut into blocks that each get its most central member.
 Whoever is linked to that member there is settled, because links among the settled would change no
-group. Only the others are then compared with all blocks. So a crowd of close copies costs linear
-work, and no link that matters is left untried.
+group. For the others, exact bounds say whom they can still be linked to (``crowds``), and they are
+compared with those, block by block. So a crowd of close copies, or of texts around one passage,
+costs linear work, and no link that matters is left untried.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duesbook.llm.arrays import offsets_of, pack_lists
 from duesbook.llm.chosen_paths import Forest, leaves
+from duesbook.llm.crowds import split_crowds
 from duesbook.llm.frames import carried, screen
 from duesbook.llm.shingles import SKETCH_SCHEMA, linked_groups, shingle_sets, sketch
 from duesbook.llm.texts import over_texts
@@ -33,6 +36,9 @@ from duesbook.sources.scratch import materialize
 
 _TEXT_KEY = ["id", "text_hash"]
 _TILE = ("family", "tile")
+_COMPARED_SCHEMA = (
+    "family long, id long, first_id long, settled boolean, n_shingles long, own array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,17 @@ class Similarity:
     block_shingles: int = 1 << 19
     seed: int = 0
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that rounding decides no link."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
+    def blocks(self, among: str = "true") -> Column:
+        """How many blocks some members of a family fill, as an aggregate of ``n_shingles``."""
+        room = self.block_shingles
+        load = f"least(greatest(n_shingles, {room // self.block_rows}), {room // 2})"
+        return F.expr(f"ceil(sum(if({among}, {load}, 0)) / {room})")
+
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -147,23 +164,15 @@ def _label(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(found: DataFrame, sets: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (``a``, ``b``) that join whatever the similar pairs within the leaves join."""
-    room = similarity.block_shingles
-    load = f"least(greatest(n_shingles, {room // similarity.block_rows}), {room // 2}) AS load"
-    blocks = F.expr(f"ceil(sum(load) / {room})")
     members = materialize(
         found.groupBy(F.col("least_id").alias("family"), "id")
         .agg(F.sum("size").alias("company"))
-        .join(sets.selectExpr(*_TEXT_KEY, load), "id")
+        .join(sets.select(*_TEXT_KEY, "n_shingles"), "id")
     )
     likely, _ = screen(rows, members, "id")
     wanted = likely.join(members.select(*_TEXT_KEY).distinct(), _TEXT_KEY)
     texts = materialize(wanted.dropDuplicates(_TEXT_KEY).select("id", "text"))
-    # The member that was in the largest leaves most often is the nearest to the family's middle.
-    crowds = materialize(
-        members.groupBy("family")
-        .agg(blocks.alias("blocks"), F.expr("max_by(id, struct(company, id)) AS centre"))
-        .where("blocks > 1")
-    )
+    members, crowds = _merge_crowds(members, similarity)
     hot = HotKeys(crowds, ["family"], weight="blocks")
     placed = skew_join(members, crowds, ["family"], spread_by=["id"], hot=hot)
 
@@ -174,28 +183,68 @@ def _links(found: DataFrame, sets: DataFrame, rows: DataFrame, similarity: Simil
         "id <=> centre AS is_centre",
         f"explode(if(id = centre, sequence(0, blocks - 1), {own_block})) AS tile",
     )
-    linked = _compare(seats, texts, similarity)
-    if not crowds.isEmpty():
-        settled = linked.where("settled").select("family", "id", "settled").distinct()
-        crowded = placed.where("blocks > 1").join(settled, ["family", "id"], "left")
-        seats = _seats_across_blocks(materialize(crowded), blocks, hot)
-        linked = linked.unionByName(_compare(seats, texts, similarity))
-    return linked.selectExpr("id AS a", "first_id AS b")
-
-
-def _seats_across_blocks(members: DataFrame, blocks: Column, hot: HotKeys) -> DataFrame:
-    """Put a family's unsettled members in blocks of their own, and pair those with every block."""
-    unsettled = materialize(
-        members.where("settled IS NULL").groupBy("family").agg(blocks.alias("loose"))
+    compared = _compare(seats, texts, similarity)
+    around_centres = compared.where("own IS NOT NULL")
+    if not (unsettled := around_centres.where("NOT settled")).isEmpty():
+        still_open = materialize(unsettled.select("family").distinct())
+        crowded = skew_join(
+            around_centres, still_open, ["family"], "left_semi", spread_by=["id"], hot=hot
+        )
+        families = materialize(split_crowds(crowded, similarity.fraction, similarity.leaf_size))
+        seats = _seats_across_blocks(families, similarity)
+        compared = compared.unionByName(_compare(seats, texts, similarity))
+    return compared.selectExpr("id AS a", "first_id AS b")
+
+
+def _crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The families that fill several ``blocks``, each with its ``size`` and ``centre``."""
+    # The member that was in the largest leaves most often is the nearest to the family's middle.
+    centre = F.expr("max_by(id, struct(company, id)) AS centre")
+    return materialize(
+        members.groupBy("family")
+        .agg(similarity.blocks().alias("blocks"), F.expr("count(*) AS size"), centre)
+        .where("blocks > 1")
+    )
+
+
+def _merge_crowds(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members and crowds once every crowd has joined an earlier one that holds most of it."""
+    crowds = _crowds(members, similarity)
+    hot = HotKeys(crowds, ["family"], weight="size")
+    moves = materialize(
+        skew_join(members, crowds, ["family"], "inner", spread_by=["id"], hot=hot)
+        .withColumn("home", F.min("family").over(Window.partitionBy("id")))
+        .groupBy("family", "home")
+        .agg(F.expr("count(*) / max(size) AS share"))
+        .where("home <> family AND share > 0.5")
+    )
+    if moves.isEmpty():
+        return members, crowds
+    members = materialize(
+        skew_join(members, moves, ["family"], spread_by=["id"], hot=hot)
+        .groupBy(F.expr("nvl(home, family) AS family"), "id", "n_shingles")
+        .agg(F.sum("company").alias("company"))
+    )
+    return members, _crowds(members, similarity)
+
+
+def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put a family's active members in blocks of their own, and pair those with every block."""
+    blocks, loose = similarity.blocks(), similarity.blocks("NOT passive")
+    families = materialize(
+        members.groupBy("family")
+        .agg(blocks.alias("blocks"), loose.alias("loose"), F.expr("count(*) AS size"))
+        .where("size > 1 AND loose > 0")
     )
+    hot = HotKeys(families, ["family"], weight="size")
     lot = "xxhash64(family, id)"
     return (
-        skew_join(members, unsettled, ["family"], "inner", spread_by=["id"], hot=hot)
+        skew_join(members, families, ["family"], "inner", spread_by=["id"], hot=hot)
         .selectExpr(
             "family",
             "id",
-            f"if(settled, loose + pmod({lot}, blocks - loose + 1), pmod({lot}, loose)) AS block",
-            "explode(sequence(0, if(settled, loose - 1, blocks))) AS other",
+            f"if(passive, loose + pmod({lot}, blocks - loose + 1), pmod({lot}, loose)) AS block",
+            "explode(sequence(0, if(passive, loose - 1, blocks))) AS other",
         )
         .where("block <> other")
         .selectExpr(
@@ -208,21 +257,37 @@ def _seats_across_blocks(members: DataFrame, blocks: Column, hot: HotKeys) -> Da
 
 
 def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare all documents of each tile, and give those with a link their group's ``first_id``."""
-    width, threshold = similarity.width, Fraction(similarity.threshold).limit_denominator(10**6)
+    """Compare all documents of each tile, and give those with a link their group's ``first_id``.
+
+    Whoever shares a tile with a centre gets a row in any case, with the shingles that the centre
+    lacks as ``own``.
+    """
+    width, threshold = similarity.width, similarity.fraction
 
     def compare(tile):
         tile = tile.sort_by("id")
-        groups = linked_groups(shingle_sets(tile["text"].combine_chunks(), width), threshold)
+        sets = shingle_sets(tile["text"].combine_chunks(), width)
+        groups, is_centre = linked_groups(sets, threshold), tile["is_centre"].to_numpy()
+        beside_centre = ~is_centre & is_centre.any()
         links = {
             "family": tile["family"],
             "id": tile["id"],
             "first_id": tile["id"].take(groups),
-            "settled": np.isin(groups, groups[tile["is_centre"].to_numpy()]),
+            "settled": np.isin(groups, groups[is_centre]),
+            "n_shingles": [len(shingles) for shingles in sets],
+            "own": _beyond_centre(sets, is_centre),
         }
-        return pa.table(links).filter(np.bincount(groups)[groups] > 1)
+        return pa.table(links).filter((np.bincount(groups)[groups] > 1) | beside_centre)
 
     tiles = spread(seats.join(texts, "id"), *_TILE).groupBy(*_TILE)
-    return materialize(
-        tiles.applyInArrow(compare, "family long, id long, first_id long, settled boolean")
-    )
+    return materialize(tiles.applyInArrow(compare, _COMPARED_SCHEMA))
+
+
+def _beyond_centre(sets: list[np.ndarray], is_centre: np.ndarray) -> pa.Array:
+    """The shingles of each set that the centre lacks; null for the centre, and without one."""
+    if not is_centre.any():
+        return pa.nulls(len(sets), pa.list_(pa.int64()))
+    centre = sets[is_centre.argmax()]
+    own = [held[centre.take(centre.searchsorted(held), mode="clip") != held] for held in sets]
+    lists = pack_lists(np.concatenate(own).view(np.int64), offsets_of(list(map(len, own))))
+    return lists.take(pa.array(np.arange(len(sets)), mask=is_centre))

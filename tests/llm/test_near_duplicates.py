@@ -1,14 +1,17 @@
 """Groups of near duplicates equal those from comparing all pairs."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from duesbook.llm import near_duplicates
 from duesbook.llm.chosen_paths import Forest, leaves
+from duesbook.llm.crowds import split_crowds
 from duesbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from duesbook.llm.shingles import sketch
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clutter
@@ -94,6 +97,48 @@ def test_crowds_chains_and_common_passages_in_blocks_far_too_small(spark_without
     assert grouped(rows, leaf_size=60, block_rows=25) == brute_force(texts)
 
 
+@pytest.mark.parametrize("rare", [1, 4, 1000])
+def test_splitting_crowds_parts_no_similar_pair(spark, rare):
+    chance, crowds, rows = random.Random(rare), defaultdict(dict), []
+    for member in range(900):
+        family, settled = member % 30, chance.random() < 0.4
+        own = chance.sample(range(100, 110 + 3 * family), chance.randint(family % 4, 9))
+        held = {*chance.sample(range(24), chance.randint(21, 24)), *own}
+        crowds[family][member] = held, settled
+        rows.append((family, member, settled, len(held), own))
+    schema = "family long, id long, settled boolean, n_shingles long, own array<long>"
+    found = split_crowds(frame(spark, rows, schema), Fraction(3, 4), rare)
+    families, active = defaultdict(set), defaultdict(set)
+    for family, member, passive in rows_of(found, "family", "id", "passive"):
+        families[member].add(family)
+        if not passive:
+            active[member].add(family)
+
+    similar = [
+        (a, b)
+        for crowd in crowds.values()
+        for (a, (first, a_settled)), (b, (second, b_settled)) in combinations(crowd.items(), 2)
+        if 4 * len(first & second) >= 3 * len(first | second) and not (a_settled and b_settled)
+    ]
+    assert len(similar) > 300
+    assert all(active[a] & families[b] or active[b] & families[a] for a, b in similar)
+
+
+def test_texts_from_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    texts = [f"{numbered('form', 0, 86)} {numbered(f'd{i}w', 0, 18)}" for i in range(600)]
+    texts += [f"{text} signed" for text in texts[:20]]
+    compare, seated = near_duplicates._compare, []
+
+    def noted(seats, *arguments):
+        seated.append(seats.count())
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", noted)
+    assert grouped(documents(spark, texts), leaf_size=20, block_rows=25) == brute_force(texts)
+    # Pairing all blocks would seat every text 25 times.
+    assert len(texts) < sum(seated) < 4 * len(texts)
+
+
 def test_odd_and_long_texts(spark):
     long = prose(300_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two WORDS", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
