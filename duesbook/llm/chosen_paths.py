@@ -59,13 +59,14 @@ def leaves(sets: DataFrame, forest: Forest, leaf_size: int, seed: int) -> DataFr
 
     Gives a row for each ``id`` in a leaf of several, with the leaf's ``size`` and ``least_id``.
     A node is a leaf if it has at most ``leaf_size`` members. It is one too if it kept so much of
-    its parent that branching multiplies the comparisons instead of saving them: its members are
-    then nearly all alike. Every other node has shrunk, so the depth is logarithmic.
+    its parent that branching on would multiply its rows: its members then have most of their text
+    in common, and ``crowds`` tells them apart. Every other node has shrunk, so the depth is
+    logarithmic.
     """
     signatures = sets.select("id", "signature")
     roots = f"explode(transform(sequence(1, {forest.trees}), tree -> xxhash64({seed}, tree)))"
     nodes = signatures.selectExpr("*", f"{roots} AS node", "bigint(NULL) AS size")
-    is_dense = f"{forest.branches} * pow(size / parent_size, 2) >= 0.8"
+    is_dense = f"{forest.branches} * size >= parent_size"
     found = []
     while True:
         children = _branch(nodes, forest)

@@ -1,13 +1,15 @@
 """Who in a crowd can still be linked, once everybody has been compared with its centre.
 
 Documents that share a long passage, or fill in one template, stay together in every tree without
-being near duplicates. Two exact bounds spare comparing all of them with each other:
-
-* With each set's shingles in order, rarest first, similar sets meet early in both (the prefix
-  filter of Chaudhuri, Ganti and Kaushik, 2006). If they meet at a rare shingle, the few who hold
-  it make a small family.
-* Otherwise they share no rare shingle at all, so each of those widens their union. That leaves only
-  members who have hardly any.
+being near duplicates. With each set's shingles in order, rarest first and the centre's last,
+similar sets meet early in both (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Where two
+of them meet says where they are compared:
+
+* At a rare shingle: among the few who hold it.
+* At a common one that the centre lacks: among its holders, who make a crowd of their own. The two
+  then share no rare shingle, which leaves only members who have hardly any.
+* At one of the centre's: in what is left of the crowd. The two then share nothing beyond the
+  centre, which leaves only members who have hardly anything else.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from duesbook.operators.skew import HotKeys, skew_join
 from duesbook.sources.scratch import materialize
 
 _MEMBER = ("family", "id", "settled", "n_shingles")
+_PLACED = ("id", "n_shingles", "n_rare", "passive")
 
 
 def split_crowds(members: DataFrame, threshold: Fraction, rare: int) -> DataFrame:
-    """Smaller families, as rows of ``family``, ``id``, ``n_shingles`` and ``passive``.
+    """Smaller families, as rows of ``family``, ``id``, ``n_shingles``, ``n_rare`` and ``passive``.
 
     Any two similar members of a crowd who are not both settled share a family in which they are not
     both passive.
@@ -35,20 +38,21 @@ def split_crowds(members: DataFrame, threshold: Fraction, rare: int) -> DataFram
             that the centre lacks. The centres are left out.
         rare: a shingle is rare if the centre lacks it and at most this many members hold it.
     """
-    sharing = _sharing(members, threshold, rare)
-    by_rare_shingles = sharing.selectExpr(
-        "explode(families) AS family", "id", "n_shingles", "settled AS passive"
-    )
-    counted = (
+    sharing = _sharing(members, threshold, rare).drop("settled", "n_shingles")
+    counted = materialize(
         members.selectExpr(*_MEMBER, "size(own) AS n_own")
-        .join(sharing.select("family", "id", "n_common"), ["family", "id"], "left")
-        .selectExpr(*_MEMBER, "n_own - nvl(n_common, 0) AS n_rare")
+        .join(sharing, ["family", "id"], "left")
+        .selectExpr("*", "n_own - nvl(n_common, 0) AS n_rare", "settled AS passive")
     )
-    return by_rare_shingles.unionByName(_with_few_rare(counted, threshold))
+    at_rare = counted.selectExpr("explode(rare_families) AS family", *_PLACED)
+    few_rare = materialize(_within_reach(counted, "n_rare", threshold))
+    at_common = few_rare.selectExpr("explode(common_families) AS family", *_PLACED)
+    at_centre = _within_reach(few_rare, "n_own", threshold).select("family", *_PLACED)
+    return at_rare.unionByName(at_common).unionByName(at_centre)
 
 
 def _sharing(members: DataFrame, threshold: Fraction, rare: int) -> DataFrame:
-    """Per member, ``n_common`` of its own shingles, and the ``families`` of its rarest ones."""
+    """Per member, ``n_common`` of its own shingles, and the families of the early ones."""
     held = members.selectExpr(*_MEMBER, "size(own) AS n_own", "own").selectExpr(
         *_MEMBER, "n_own", "explode(own) AS shingle"
     )
@@ -67,43 +71,48 @@ def _sharing(members: DataFrame, threshold: Fraction, rare: int) -> DataFrame:
     is_early = (
         f"(n_shingles - rarer) * {threshold.denominator} >= n_shingles * {threshold.numerator}"
     )
-    leads_on = f"holders <= {rare} AND NOT all_settled AND {is_early}"
-    return materialize(
+    leads_to = f"if({is_early} AND NOT all_settled, xxhash64(family, least_id, is_rare), NULL)"
+    return (
         skew_join(likely, shared, ["shingle"], "inner", spread_by=["id"], hot=hot)
         .withColumn("rarer", F.col("n_own") - F.row_number().over(rarest_last))
+        .withColumn("is_rare", F.col("holders") <= rare)
         .groupBy(*_MEMBER)
         .agg(
-            F.expr(f"count_if(holders > {rare}) AS n_common"),
-            F.expr(f"collect_set(if({leads_on}, xxhash64(family, least_id), NULL)) AS families"),
+            F.expr("count_if(NOT is_rare) AS n_common"),
+            F.expr(f"collect_set({leads_to}) FILTER (WHERE is_rare) AS rare_families"),
+            F.expr(f"collect_set({leads_to}) FILTER (WHERE NOT is_rare) AS common_families"),
         )
     )
 
 
-def _with_few_rare(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members who could be linked by common shingles alone, under their old ``family``.
+def _within_reach(members: DataFrame, unshared: str, threshold: Fraction) -> DataFrame:
+    """The members who could be linked without the shingles that the column ``unshared`` counts.
 
-    A member's ``slack`` is the most rare shingles that such a partner can have. Of any such pair
-    one is unsettled, and one is ``lean``: within its own slack. Whichever kind is scarcer is
-    compared with all the others, who are passive.
+    A member's ``reach`` is the size of the largest set that its other shingles could link it to. Of
+    any pair that matters one is unsettled, and the smaller one is ``lean``: within its own reach.
+    Whichever kind is scarcer is compared with all the others, who are passive.
     """
-    spare = threshold.denominator - threshold.numerator
-    slack = f"(n_shingles - n_rare) * {spare} DIV {threshold.numerator} - n_rare AS slack"
-    members = materialize(
-        members.selectExpr("*", slack).where("slack >= 0").selectExpr("*", "n_rare <= slack lean")
+    part, whole = threshold.numerator, threshold.denominator
+    usable = f"(n_shingles - {unshared})"
+    hopeful = (
+        members.where(f"{usable} * {whole} >= n_shingles * {part}")
+        .selectExpr("*", f"{usable} * {part + whole} DIV {part} - n_shingles AS reach")
+        .selectExpr("*", "n_shingles <= reach AS lean")
     )
     figures = (
         "count(*) AS size",
         "count_if(lean) < count_if(NOT settled) AS few_lean",
-        "min(n_rare) AS fewest_rare",
-        "max(slack) AS most_slack",
-        "min(n_rare) FILTER (WHERE NOT settled) AS fewest_rare_unsettled",
-        "max(slack) FILTER (WHERE NOT settled) AS most_slack_unsettled",
+        "min(n_shingles) AS smallest",
+        "max(reach) AS furthest",
+        "min(n_shingles) FILTER (WHERE NOT settled) AS smallest_unsettled",
+        "max(reach) FILTER (WHERE NOT settled) AS furthest_unsettled",
     )
-    families = materialize(members.groupBy("family").agg(*map(F.expr, figures)))
+    families = materialize(hopeful.groupBy("family").agg(*map(F.expr, figures)))
     hot = HotKeys(families, ["family"], weight="size")
     return (
-        skew_join(members, families, ["family"], "inner", spread_by=["id"], hot=hot)
-        .where("slack >= if(settled, fewest_rare_unsettled, fewest_rare)")
-        .where("n_rare <= if(settled, most_slack_unsettled, most_slack)")
-        .selectExpr("family", "id", "n_shingles", "if(few_lean, NOT lean, settled) AS passive")
+        skew_join(hopeful, families, ["family"], "inner", spread_by=["id"], hot=hot)
+        .where("reach >= if(settled, smallest_unsettled, smallest)")
+        .where("n_shingles <= if(settled, furthest_unsettled, furthest)")
+        .withColumn("passive", F.expr("if(few_lean, NOT lean, settled)"))
+        .select(members.columns)
     )

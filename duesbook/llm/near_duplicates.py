@@ -8,16 +8,17 @@
 
 A family that is too large for one task is cut into blocks that each get its most central member.
 Whoever is linked to that member there is settled, because links among the settled would change no
-group. For the others, exact bounds say whom they can still be linked to (``crowds``), and they are
-compared with those, block by block. So a crowd of close copies, or of texts around one passage,
-costs linear work, and no link that matters is left untried.
+group. For the others, exact bounds give smaller families (``crowds``). Those that are still large
+get a centre of their own in a further pass, and the rest are compared block by block. So crowds of
+close copies, or of texts around one passage, cost linear work, and no link that matters is left
+untried.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ _TILE = ("family", "tile")
 _COMPARED_SCHEMA = (
     "family long, id long, first_id long, settled boolean, n_shingles long, own array<long>"
 )
+# Up to this many blocks of active members, pairing the blocks is cheaper than another centre.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,8 @@ class Similarity:
             trees. An ordinary pair, or a more similar one, is missed far more rarely.
         leaf_size: the largest node that is compared instead of branched.
         block_rows, block_shingles: about the most that a block of a family holds.
+        further_centres: how often what is left of a crowd may get new centres before its blocks
+            are paired. It affects the work, never the result.
     """
 
     threshold: float = 0.75
@@ -60,6 +65,7 @@ class Similarity:
     leaf_size: int = 512
     block_rows: int = 1024
     block_shingles: int = 1 << 19
+    further_centres: int = 3
     seed: int = 0
 
     @property
@@ -172,28 +178,49 @@ def _links(found: DataFrame, sets: DataFrame, rows: DataFrame, similarity: Simil
     likely, _ = screen(rows, members, "id")
     wanted = likely.join(members.select(*_TEXT_KEY).distinct(), _TEXT_KEY)
     texts = materialize(wanted.dropDuplicates(_TEXT_KEY).select("id", "text"))
+
+    compared = []
+    for centres_left in range(similarity.further_centres, -1, -1):
+        compared.append(_compare(_seats_around_centres(members, similarity), texts, similarity))
+        if (crowded := _open_crowds(compared[-1])) is None:
+            break
+        families = materialize(split_crowds(crowded, similarity.fraction, similarity.leaf_size))
+        families = _with_blocks(families, similarity)
+        goes_on = (F.col("loose") > _FEW_BLOCKS) & F.lit(centres_left > 0)
+        compared.append(_compare(_seats_across_blocks(families.where(~goes_on)), texts, similarity))
+        # The next centre is the active member with the least of its own.
+        company = F.expr("if(passive, 0, 1 / (1 + n_rare)) AS company")
+        members = materialize(families.where(goes_on).select("family", "id", "n_shingles", company))
+        if members.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, compared).selectExpr("id AS a", "first_id AS b")
+
+
+def _seats_around_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put each member in one block of its family, and a crowd's centre in all of them."""
     members, crowds = _merge_crowds(members, similarity)
     hot = HotKeys(crowds, ["family"], weight="blocks")
-    placed = skew_join(members, crowds, ["family"], spread_by=["id"], hot=hot)
-
     own_block = "array(pmod(xxhash64(family, id), nvl(blocks, 1)))"
-    seats = placed.selectExpr(
+    return skew_join(members, crowds, ["family"], spread_by=["id"], hot=hot).selectExpr(
         "family",
         "id",
         "id <=> centre AS is_centre",
         f"explode(if(id = centre, sequence(0, blocks - 1), {own_block})) AS tile",
     )
-    compared = _compare(seats, texts, similarity)
-    around_centres = compared.where("own IS NOT NULL")
-    if not (unsettled := around_centres.where("NOT settled")).isEmpty():
-        still_open = materialize(unsettled.select("family").distinct())
-        crowded = skew_join(
-            around_centres, still_open, ["family"], "left_semi", spread_by=["id"], hot=hot
-        )
-        families = materialize(split_crowds(crowded, similarity.fraction, similarity.leaf_size))
-        seats = _seats_across_blocks(families, similarity)
-        compared = compared.unionByName(_compare(seats, texts, similarity))
-    return compared.selectExpr("id AS a", "first_id AS b")
+
+
+def _open_crowds(compared: DataFrame) -> DataFrame | None:
+    """All members but the centre of the crowds in which somebody is unsettled, if there are any."""
+    members = compared.where("own IS NOT NULL")
+    if members.where("NOT settled").isEmpty():
+        return None
+    still_open = materialize(
+        members.groupBy("family")
+        .agg(F.expr("count(*) AS size"), F.expr("every(settled) AS closed"))
+        .where("NOT closed")
+    )
+    hot = HotKeys(still_open, ["family"], weight="size")
+    return skew_join(members, still_open, ["family"], "left_semi", spread_by=["id"], hot=hot)
 
 
 def _crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,8 +255,8 @@ def _merge_crowds(members: DataFrame, similarity: Similarity) -> tuple[DataFrame
     return members, _crowds(members, similarity)
 
 
-def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Put a family's active members in blocks of their own, and pair those with every block."""
+def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the families with a pair to compare; add their ``blocks``, of which ``loose`` active."""
     blocks, loose = similarity.blocks(), similarity.blocks("NOT passive")
     families = materialize(
         members.groupBy("family")
@@ -237,10 +264,14 @@ def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFram
         .where("size > 1 AND loose > 0")
     )
     hot = HotKeys(families, ["family"], weight="size")
+    return skew_join(members, families, ["family"], "inner", spread_by=["id"], hot=hot)
+
+
+def _seats_across_blocks(members: DataFrame) -> DataFrame:
+    """Put a family's active members in blocks of their own, and pair those with every block."""
     lot = "xxhash64(family, id)"
     return (
-        skew_join(members, families, ["family"], "inner", spread_by=["id"], hot=hot)
-        .selectExpr(
+        members.selectExpr(
             "family",
             "id",
             f"if(passive, loose + pmod({lot}, blocks - loose + 1), pmod({lot}, loose)) AS block",

@@ -124,21 +124,41 @@ def test_splitting_crowds_parts_no_similar_pair(spark, rare):
     assert all(active[a] & families[b] or active[b] & families[a] for a, b in similar)
 
 
-def test_texts_from_one_template_are_not_compared_with_each_other(spark, monkeypatch):
-    texts = [f"{numbered('form', 0, 86)} {numbered(f'd{i}w', 0, 18)}" for i in range(600)]
-    texts += [f"{text} signed" for text in texts[:20]]
-    compare, seated = near_duplicates._compare, []
+@pytest.fixture
+def seated(monkeypatch):
+    """How many texts each comparison took in."""
+    compare, counts = near_duplicates._compare, []
 
     def noted(seats, *arguments):
-        seated.append(seats.count())
+        counts.append(seats.count())
         return compare(seats, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", noted)
+    return counts
+
+
+def test_texts_from_one_template_are_not_compared_with_each_other(spark, seated):
+    texts = [f"{numbered('form', 0, 86)} {numbered(f'd{i}w', 0, 18)}" for i in range(600)]
+    texts += [f"{text} signed" for text in texts[:20]]
     assert grouped(documents(spark, texts), leaf_size=20, block_rows=25) == brute_force(texts)
     # Pairing all blocks would seat every text 25 times.
     assert len(texts) < sum(seated) < 4 * len(texts)
 
 
+def test_crowds_of_copies_that_resemble_each_other_each_get_a_centre(spark, seated):
+    form = numbered("form", 0, 86)
+    texts = [f"{form} {numbered(f'v{i % 3}w', 0, 15)} d{i}" for i in range(900)]
+    # The only text that is linked to two of the crowds.
+    texts += [f"{form} {numbered('v0w', 0, 15)} {numbered('v1w', 0, 15)}"]
+    rows, expected, work = documents(spark, texts), brute_force(texts), []
+    assert {component for _, component, _ in expected.values()} == {0, 2}
+    for centres in (0, 3):
+        seated.clear()
+        assert grouped(rows, leaf_size=20, block_rows=25, further_centres=centres) == expected
+        work.append(sum(seated) / len(texts))
+    assert work[1] < 4 < work[0]
+
+
 def test_odd_and_long_texts(spark):
     long = prose(300_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two WORDS", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
