@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.sources.scratch import materialize
@@ -22,6 +22,9 @@ LANES_PER_PARTITION = 4
 # A table of codes with at most this many rows is broadcast, whatever Spark estimates.
 MAX_CODES = 100_000
 
+# This many rows of a few hundred bytes are sorted comfortably within the memory of one task.
+ROWS_PER_TASK = 1_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table that the rows are computed from is under the broadcast threshold."""
@@ -58,6 +61,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *columns)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and to give none more than ``ROWS_PER_TASK`` of the rows.
+
+    Spark sizes tasks by compressed bytes, which can be a small part of what rows take in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def lane_count(rows: DataFrame) -> int:
     """The number of parts into which a group that holds all the rows is split."""
     return LANES_PER_PARTITION * shuffle_partitions(rows)

@@ -152,14 +152,19 @@ class Draft(StoreView):
         rows: DataFrame,
         run: Period | Run | None = None,
         generation: int = 0,
+        dealt: bool = False,
     ) -> None:
-        """Replace the table, or one run of it. Without buckets, files keep the row order."""
+        """Replace the table, or one run of it. Without buckets, files keep the row order.
+
+        ``dealt`` says that the rows are dealt to tasks by bucket already, and are to stay there.
+        """
         self.versions[table.location(run)] = [self._new_version(generation)]
         (folder,) = self.folders(table, run)
         rows, filed_by = rows.to(table.schema), []
         if table.bucket:
-            rows = rows.withColumn("bucket", F.expr(table.bucket)).hint("rebalance", "bucket")
-            filed_by = ["bucket"]
+            rows, filed_by = rows.withColumn("bucket", F.expr(table.bucket)), ["bucket"]
+            if not dealt:
+                rows = rows.hint("rebalance", "bucket")
         formats.writer(rows, table.file_format).partitionBy(*filed_by).save(folder)
 
     def write_runs(self, table: StoredTable, rows: DataFrame, runs: Sequence[Period | Run]) -> None:
@@ -176,7 +181,11 @@ class Draft(StoreView):
                 self.write(table, rows.limit(0), run)
 
     def append(
-        self, table: StoredTable, rows: DataFrame, run: Period | Run | None = None
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        run: Period | Run | None = None,
+        dealt: bool = False,
     ) -> DataFrame:
         """Add rows, at most one per key, without rewriting the table; returns them as written."""
         location = table.location(run)
@@ -187,7 +196,7 @@ class Draft(StoreView):
             youngest = self._load(table, self.folders(table, run)[-self.MAX_PARTS :])
             self.write(table, youngest, run, generation + 1)
             self.versions[location] = parts[: -self.MAX_PARTS] + self.versions[location]
-        self.write(table, rows, run)
+        self.write(table, rows, run, dealt=dealt)
         added = self.read(table, run)
         self.versions[location] = parts + self.versions[location]
         return added

@@ -3,7 +3,8 @@
 The source tables are read once, as part of the first batch. From then on the store has what it
 takes to reclassify any member: a few facts per line, and per partner their record and those facts
 summed. Both are filed in buckets by id. A batch appends its changes and opens only the buckets that
-it reaches; all that it rewrites is per organisation.
+it reaches; all that it rewrites is per organisation. A larger batch gets more tasks rather than
+larger ones.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions import membership
-from duesbook.operators.changes import IS_DELETE, latest_changes
+from duesbook.operators.changes import IS_DELETE, latest_changes, latest_per_key
 from duesbook.operators.cohorts import with_cohort
 from duesbook.operators.ledger import count_members, resolve_groups
 from duesbook.operators.organisations import LINKS, Directory
-from duesbook.operators.skew import broadcast_codes, shared, shuffle_partitions
+from duesbook.operators.skew import broadcast_codes, shared, shuffle_partitions, task_count
 from duesbook.operators.statement import in_order, statement_of_groups
 from duesbook.period import DECEMBER, REPORT_YEAR, Period
 from duesbook.rules import Run
@@ -71,8 +72,7 @@ def stream_statement(
     store = stream_store(spark, store_dir, f"stream_statement/{run.period}")
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        edits = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in _STREAMED)
-        _apply_edits(draft, data_dir, run, *edits)
+        _apply_edits(draft, data_dir, run, batch)
 
     partner_stream, line_stream = (
         stream_table(spark, data_dir, name, files_per_batch).selectExpr(f"struct(*) AS {name}")
@@ -97,23 +97,30 @@ def keyed_tables(buckets: int) -> tuple[StoredTable, StoredTable]:
     )
 
 
-def _apply_edits(
-    draft: Draft, data_dir: str, run: Run, partner_edits: DataFrame, line_edits: DataFrame
-) -> None:
+def _apply_edits(draft: Draft, data_dir: str, run: Run, batch: DataFrame) -> None:
     def source(table: str) -> DataFrame:
         return read_table(draft.spark, data_dir, table).withColumn("op", F.lit("insert"))
 
-    lines, members = keyed_tables(draft.notes.setdefault("buckets", shuffle_partitions(line_edits)))
+    lines, members = keyed_tables(draft.notes.setdefault("buckets", shuffle_partitions(batch)))
+    partner_edits, line_edits = (
+        batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in _STREAMED
+    )
+    records = latest_per_key(partner_edits.select(*_RECORD, *_CHANGE), ["id"], list(_CHANGE))
     edited_lines = latest_changes(line_edits)
-    if not draft.has(members):
-        paid = source("membership_lines").where(membership.is_paid())
-        edited_lines = _stacked(edited_lines, paid.join(line_edits, "id", "left_anti"))
-        partner_edits = _stacked(partner_edits, source("partners"))
-
-    lines_were, lines_are = _update(draft, lines, _tally(edited_lines, source("products"), run))
-    taken_back = lines_were.withColumns({name: -F.col(name) for name in _TALLIES})
-    tallies = lines_are.unionByName(taken_back).selectExpr("partner AS id", *_TALLIES).dropna()
-    were, are = _update(draft, members, _merge_members(_stacked(partner_edits, tallies)))
+    if draft.has(members):
+        tasks = task_count(draft.spark, batch.count())
+    else:
+        partners, all_lines = source("partners"), source("membership_lines")
+        tasks = task_count(draft.spark, batch.count() + partners.count() + all_lines.count())
+        # Unless these ids are broadcast, the lines follow them into as many tasks.
+        replaced = edited_lines.select("id").repartition(tasks, "id")
+        unedited = all_lines.where(membership.is_paid()).join(replaced, "id", "left_anti")
+        edited_lines, records = _stacked(edited_lines, unedited), _stacked(records, partners)
+
+    tallied = _tally(edited_lines, source("products"), run)
+    tallies = _net_tallies(*_update(draft, lines, tallied, tasks), tasks)
+    edited_members = _merge_members(_stacked(records, tallies).repartition(tasks, "id"))
+    were, are = _update(draft, members, edited_members, tasks)
 
     withdrawn = _count(were, run).withColumn("members", -F.col("members"))
     counts = _stored(draft, MEMBER_COUNTS).unionByName(withdrawn).unionByName(_count(are, run))
@@ -139,14 +146,19 @@ def _look_up(draft: Draft, table: StoredTable, ids: DataFrame) -> DataFrame:
     return table.merge(rows.join(ids.select("id"), "id", "left_semi"))
 
 
-def _update(draft: Draft, table: StoredTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _update(
+    draft: Draft, table: StoredTable, changes: DataFrame, tasks: int
+) -> tuple[DataFrame, DataFrame]:
     """Append changes, one per id, and give the rows of those ids as they were and as they are."""
-    if not draft.has(table):
-        return no_rows(draft.spark, table.schema), draft.append(table, changes)
     earlier = Draft(draft, draft.number)
-    changes = draft.append(table, changes)
+    # Each task writes an equal stretch of the buckets: several of them, or a part of one.
+    place = f"bigint({table.bucket}) * {tasks} + pmod(hash(id), {tasks})"
+    task = F.expr(f"int(({place}) div {draft.notes['buckets']})")
+    changes = draft.append(table, changes.repartitionById(tasks, task), dealt=True)
+    if not earlier.has(table):
+        return no_rows(draft.spark, table.schema), changes
     were = shared(_look_up(earlier, table, changes))
-    return were, table.merge(were.unionByName(changes))
+    return were, table.merge(were.unionByName(changes).repartition(tasks, "id"))
 
 
 def _tally(lines: DataFrame, products: DataFrame, run: Run) -> DataFrame:
@@ -162,6 +174,19 @@ def _tally(lines: DataFrame, products: DataFrame, run: Run) -> DataFrame:
     return lines.join(broadcast_codes(flags), "membership_id", "left").withColumns(tallies)
 
 
+def _net_tallies(lines_were: DataFrame, lines_are: DataFrame, tasks: int) -> DataFrame:
+    """What the changed lines add to the ``_TALLIES`` of each partner, as one row per partner.
+
+    Lines are summed before they meet the records, whose merge sorts its rows at their full width.
+    """
+    taken_back = lines_were.withColumns({name: -F.col(name) for name in _TALLIES})
+    adds = " OR ".join(f"{name} <> 0" for name in _TALLIES)
+    counted = lines_are.unionByName(taken_back).where(f"partner IS NOT NULL AND ({adds})")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _TALLIES]
+    # Stored lines compress so well that one scan task would hold the sums of millions of partners.
+    return counted.repartition(tasks, "id").groupBy(F.col("partner").alias("id")).agg(*sums)
+
+
 def _merge_members(rows: DataFrame) -> DataFrame:
     """Each partner's latest record and summed tallies. A row of tallies alone has no ``op``."""
     fields = [name for name in (*_RECORD, *_CHANGE) if name != "id"]

@@ -8,9 +8,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from duesbook.catalog import JOBS
+from duesbook.operators import skew
 from duesbook.sources.store import Draft, MissingResult, ResultStore
+from duesbook.streaming import statement as statement_stream
 from duesbook.streaming.runner import STATE_SETTINGS, stream_store
 from tests import association, odd_rows
 from tests.association import euros, line
@@ -106,6 +109,52 @@ def test_one_edit_neither_reads_the_source_tables_nor_rewrites_the_members(spark
     assert rows_in(set(store_dir.rglob("bucket=*/*.parquet")) - earlier_files) == 2
 
 
+@pytest.fixture
+def merged_per_task(monkeypatch):
+    """The number of rows that each task gets, for every merge of members."""
+    merges, merge = [], statement_stream._merge_members
+
+    def counting(rows):
+        merges.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return merge(rows)
+
+    monkeypatch.setattr(statement_stream, "_merge_members", counting)
+    return merges
+
+
+def test_a_members_lines_meet_the_record_as_one_row(spark, tmp_path, merged_per_task):
+    job, tables = JOBS["stream_statement"], association.tables()
+    tables["membership_lines"] = [line(n, 115, "2019-01-01", "2019-12-31") for n in range(1, 501)]
+    data_dir = write_tables(tmp_path, **tables)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql_of(job))
+    assert sum(merged_per_task[0]) == len(tables["partners"]) + 1
+
+
+def test_a_large_batch_gets_more_tasks_rather_than_larger_ones(
+    spark, tmp_path, monkeypatch, merged_per_task
+):
+    limit, ids = 200, range(10_000, 11_000)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    job, tables, store_dir = JOBS["stream_statement"], association.tables(), tmp_path / "store"
+    (member,) = (row for row in tables["partners"] if row["id"] == 115)
+    tables["partners"] = [*tables["partners"], *(member | {"id": n} for n in ids)]
+    tables["membership_lines"] = [line(n, n, "2019-01-01", "2019-12-31") for n in ids]
+    data_dir = write_tables(tmp_path / "in", **tables)
+    assert_matches_sql(job(session, data_dir, store_dir=str(store_dir)), data_dir, sql_of(job))
+
+    edit = {"changed_at": datetime(2020, 2, 1), "op": "update"}
+    moved = [line(n, n - n % 2, "2019-01-01", "2019-12-31", change_id=n, **edit) for n in ids]
+    add_file(data_dir, "line_changes", moved)
+    add_file(data_dir, "partner_changes", [member | edit | {"id": n, "change_id": n} for n in ids])
+    assert_matches_sql(job(session, data_dir, store_dir=str(store_dir)), data_dir, sql_of(job))
+
+    # An edited member is merged from two rows, the stored one and the change.
+    assert max(size for merge in merged_per_task for size in merge) <= 2 * limit
+    assert max(rows_in([file]) for file in store_dir.rglob("bucket=*/*.parquet")) <= limit
+
+
 def test_one_payment_neither_reads_distant_history_nor_rewrites_any(spark, tmp_path):
     bills = [{"id": year, "create_date": datetime(year, 3, 1)} for year in (2018, 2019)]
     data_dir, store_dir = write_tables(tmp_path / "in", membership_lines=bills), tmp_path / "store"
